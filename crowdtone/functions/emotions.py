@@ -28,7 +28,8 @@ def emotion_vector(sorted_pairs: str) -> Column:
         usable = F.filter(pairs, lambda pair: (pair["label"] == name) & pair["score"].between(0, 1))
         return F.array_max(usable["score"])
 
-    return F.when(regular, F.expr(f"array({places})")).otherwise(F.transform(emotion_names(), search))
+    searched = F.transform(emotion_names(), search)
+    return F.when(regular, F.expr(f"array({places})")).otherwise(searched)
 
 
 def top_emotion(vector: str) -> Column:

@@ -1,5 +1,6 @@
 """Words of a comment."""
 
+import re
 from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
@@ -19,26 +20,32 @@ def is_scorable(text: Column | str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(r"(?U)[^\s\x1c-\x1f]")), F.lit(False))
 
 
-def lowered(text: Column | str) -> Column:
-    """The text in lower case, empty if it is null."""
-    return F.lower(F.coalesce(text, F.lit("")))
+def tokens_sql(text: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({text}, '')), '{TOKEN}', 0)"
 
 
-def tokens(text: Column | str) -> Column:
-    """Runs of ASCII letters, digits and underscores, lower-cased, in order and with repeats."""
-    return F.regexp_extract_all(lowered(text), F.lit(TOKEN), 0)
+def tokens(text: str) -> Column:
+    """The runs of ASCII letters, digits and underscores in the named column, lower-cased."""
+    return F.expr(tokens_sql(text))
 
 
 @cache
-def stop_words() -> list[str]:
-    """Spark's default English stop words."""
-    return StopWordsRemover.loadDefaultStopWords("english")
+def _stop_word_list() -> str:
+    """Spark's default English stop words as SQL, less those that no token can equal."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return ", ".join(f"'{word}'" for word in words if re.fullmatch(TOKEN, word))
 
 
-def is_keyword(token: Column) -> Column:
-    return ~token.isin(stop_words())
+def is_keyword(token: str) -> Column:
+    """Whether the token in the named column is no stop word."""
+    return F.expr(f"{token} NOT IN ({_stop_word_list()})")
 
 
-def keywords(text: Column | str) -> Column:
-    """The tokens that are no stop words, in order and with repeats."""
-    return F.filter(tokens(text), is_keyword)
+def without_stop_words(token_list: str) -> Column:
+    """The tokens of a column or SQL expression that are no stop words, in order, with repeats."""
+    return F.expr(f"filter({token_list}, token -> token NOT IN ({_stop_word_list()}))")
+
+
+def keywords(text: str) -> Column:
+    """The tokens of the named text column that are no stop words."""
+    return without_stop_words(tokens_sql(text))

@@ -30,9 +30,9 @@ def refresh_dashboard(comments: DataFrame, entities: DataFrame, dashboard: Snaps
         HEADLINES: video_headlines(comments, entities),
     }
     with dashboard.replacing() as folder, ThreadPoolExecutor(len(reports)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(dashboard.spark)(report.write.parquet), f"{folder}/{name}")
-            for name, report in reports.items()
-        ]
-        for write in writes:
-            write.result()
+        writes = []
+        for name, report in reports.items():
+            write = inheritable_thread_target(dashboard.spark)(report.write.parquet)
+            writes.append(pool.submit(write, f"{folder}/{name}"))
+        for pending in writes:
+            pending.result()

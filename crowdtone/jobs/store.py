@@ -12,7 +12,7 @@ from crowdtone.operators.joins import matching
 from crowdtone.operators.messages import parse_comments
 from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.threads import new_comments
-from crowdtone.schemas import COMMENT, LONG, STRING, struct
+from crowdtone.schemas import COMMENT, LONG, RECORD_POSITION, STRING, struct
 from crowdtone.scoring import Backend
 from crowdtone.storage.tables import AppendTable, KeyedTable, Snapshot
 
@@ -73,7 +73,7 @@ class CommentStore:
 
     def _usable(self, parsed: DataFrame) -> DataFrame:
         """The records with an id. The others, which include all corrupt ones, are quarantined."""
-        position = [name for name in ("record_partition", "record_offset") if name in parsed.columns]
+        position = [name for name in RECORD_POSITION.names if name in parsed.columns]
         self.quarantine.append_new(parsed.where(F.isnull("id")), position)
         return parsed.where(F.isnotnull("id"))
 

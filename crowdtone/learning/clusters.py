@@ -24,22 +24,25 @@ def emotion_clusters(
     It ends when at most ``unsettled_share`` of the comments lie nearer another cluster's mean.
     """
     profile = F.array(*EMOTIONS).cast("array<double>").alias("profile")
-    profiles = comments.select("id", "most_relevant_emotion", profile)
-    profiles = materialize(profiles.where(F.forall("profile", F.isnotnull)))
+    # One test per column: Spark's constraint inference is exponential in the columns of one test.
+    complete = comments.where(" AND ".join(f"{name} IS NOT NULL" for name in EMOTIONS))
+    profiles = materialize(complete.select("id", "most_relevant_emotion", profile))
 
     counts = profiles.groupBy("most_relevant_emotion").count()
     commonest = counts.orderBy(F.desc("count"), "most_relevant_emotion").take(k - 1)
     seeds = F.lit([row[0] for row in commonest]).cast("array<string>")
     assignment = F.array_position(seeds, F.col("most_relevant_emotion")).cast("int")
     clusters = _describe(profiles, assignment, assignment)
+    tolerated = unsettled_share * sum(row.comments for row in clusters)
     for _ in range(max_iterations if clusters else 0):
         nearest = _nearest(clusters)
         moved = _describe(profiles, nearest, assignment)
-        if sum(row.newcomers for row in moved) <= unsettled_share * sum(row.comments for row in moved):
+        if sum(row.newcomers for row in moved) <= tolerated:
             break
         assignment, clusters = nearest, moved
 
-    summary = comments.sparkSession.createDataFrame([row[:-1] for row in clusters], _CLUSTERS)
+    figures = pa.table({name: [row[name] for row in clusters] for name in _CLUSTERS.names})
+    summary = comments.sparkSession.createDataFrame(figures, _CLUSTERS)
     return profiles.select("id", "most_relevant_emotion", assignment.alias("cluster")), summary
 
 
@@ -48,7 +51,8 @@ def _describe(profiles: DataFrame, assignment: Column, previous: Column) -> list
     assigned = profiles.withColumns({"cluster": assignment, "previous": previous})
     means = [F.expr(f"avg(profile[{place}]) AS {name}") for place, name in enumerate(EMOTIONS)]
     newcomers = F.count_if(F.col("cluster") != F.col("previous")).alias("newcomers")
-    return sorted(assigned.groupBy("cluster").agg(F.count("*").alias("comments"), *means, newcomers).collect())
+    described = assigned.groupBy("cluster").agg(F.count("*").alias("comments"), *means, newcomers)
+    return sorted(described.collect())
 
 
 def _nearest(clusters: list[Row]) -> Column:

@@ -26,14 +26,12 @@ log = logging.getLogger(__name__)
 # The commonest terms get a weight; this bounds the model, whatever the number of comments.
 MODEL_TERMS = 2**18
 
-_NEGATION = f"(?<![{text.WORD_CHARACTERS}])(?:{'|'.join(text.NEGATIONS)})[^{text.WORD_CHARACTERS}.!?]+"
 # A negated word becomes a term of its own. Every text also has the term "*", so none is empty.
-_TERMS = f"""
-    SELECT *, array_append(
-        regexp_extract_all(
-            regexp_replace(lower(coalesce(text, '')), '{_NEGATION}', 'not_'), '{text.TOKEN}', 0),
-        '*') AS terms
-    FROM __THIS__"""
+_NEGATION = "(?<![{word}])(?:{negations})[^{word}.!?]+".format(
+    word=text.WORD_CHARACTERS, negations="|".join(text.NEGATIONS)
+)
+_MARKED_TOKENS = text.tokens_sql(f"regexp_replace(lower(text), '{_NEGATION}', 'not_')")
+_TERMS = f"SELECT *, array_append({_MARKED_TOKENS}, '*') AS terms FROM __THIS__"
 
 
 @dataclass(frozen=True)
@@ -46,12 +44,14 @@ class HeldOutError:
     constant: float | None
 
 
-def train_sentiment_model(comments: DataFrame, penalty: float = 3.0) -> PipelineModel:
+def train_sentiment_model(
+    comments: DataFrame, penalty: float = 3.0, iterations: int = 15
+) -> PipelineModel:
     """Ridge regression of ``sentiment_score`` on the terms of the text."""
     with persisted(_training_rows(comments, "sentiment_score")) as rows:
         count, spread = rows.agg(F.count("*"), F.stddev("answer")).first()
         _require_examples(count)
-        return _fit(rows, ridge(penalty, count, spread or 0.0, label="answer"))
+        return _fit(rows, ridge(penalty, count, spread or 0.0, "answer").setMaxIter(iterations))
 
 
 def predict_sentiment(model: PipelineModel, comments: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def sentiment_error(predicted: DataFrame) -> HeldOutError:
     score = F.col("sentiment_score")
     known = predicted.where(score.isNotNull())
     mean = known.where("NOT held_out").agg(F.avg(score)).scalar()
-    return _measure("mean absolute error", known, F.abs(score - F.col("predicted_score")), F.abs(score - mean))
+    errors = F.abs(score - F.col("predicted_score")), F.abs(score - mean)
+    return _measure("mean absolute error", known, *errors)
 
 
 def train_emotion_model(comments: DataFrame) -> PipelineModel:
@@ -90,7 +91,8 @@ def emotion_error(predicted: DataFrame) -> HeldOutError:
     emotion = F.col("most_relevant_emotion")
     known = predicted.where(emotion.isNotNull())
     commonest = known.where("NOT held_out").agg(F.mode(emotion, deterministic=True)).scalar()
-    return _measure("error rate", known, emotion != F.col("predicted_emotion"), emotion != commonest)
+    errors = emotion != F.col("predicted_emotion"), emotion != commonest
+    return _measure("error rate", known, *errors)
 
 
 def save_model(model: PipelineModel, error: HeldOutError, store: Snapshot) -> None:
@@ -112,13 +114,14 @@ def ridge(penalty: float, rows: int, label_stddev: float, label: str) -> LinearR
     """
     strength = penalty * label_stddev / rows
     return LinearRegression(
-        labelCol=label, regParam=strength, standardization=False, solver="l-bfgs", tol=1e-5
+        labelCol=label, regParam=strength, standardization=False, solver="l-bfgs", tol=1e-4
     )
 
 
 def _training_rows(comments: DataFrame, answer: str) -> DataFrame:
     usable = comments.where(~F.col("held_out") & F.isnotnull(answer))
-    return SQLTransformer(statement=_TERMS).transform(usable.select("text", F.col(answer).alias("answer"))).drop("text")
+    with_terms = SQLTransformer(statement=_TERMS).transform(usable.select("text", answer))
+    return with_terms.select("terms", F.col(answer).alias("answer"))
 
 
 def _require_examples(count: int) -> None:
@@ -127,7 +130,9 @@ def _require_examples(count: int) -> None:
 
 
 def _fit(rows: DataFrame, *stages: Estimator) -> PipelineModel:
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True)
+    counts = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True
+    )
     fitted = Pipeline(stages=[counts, *stages]).fit(rows)
     return PipelineModel([SQLTransformer(statement=_TERMS), *fitted.stages])
 
@@ -140,4 +145,5 @@ def _predict(model: PipelineModel, comments: DataFrame, value: Column, name: str
 def _measure(measure: str, known: DataFrame, model: Column, constant: Column) -> HeldOutError:
     errors = known.where("held_out").select(model.cast("double"), constant.cast("double"))
     errors = errors.toDF("model", "constant").where(F.isnotnull("model"))
-    return HeldOutError(measure, *errors.agg(F.count("*"), F.avg("model"), F.avg("constant")).first())
+    figures = errors.agg(F.count("*"), F.avg("model"), F.avg("constant")).first()
+    return HeldOutError(measure, *figures)

@@ -15,7 +15,7 @@ from crowdtone.functions.text import keywords
 from crowdtone.learning.text_models import MODEL_TERMS
 from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.ranking import top_per_group
-from crowdtone.storage.workspace import materialize
+from crowdtone.storage.workspace import materialize, staged
 
 
 def comment_topics(
@@ -23,12 +23,12 @@ def comment_topics(
 ) -> DataFrame:
     """The ``words`` and ``topic`` of each comment that has a word, with its ``id`` and video."""
     worded = comments.select("id", "video_id", keywords("text").alias("words"))
-    with persisted(worded):
+    with staged(worded) as worded:
         worded = worded.where(F.size("words") > 0)
         # Copies of a text start, and so stay, together instead of seeding every topic alike.
         random_topic = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topics)).cast("int")
         if worded.isEmpty():
-            return worded.withColumn("topic", random_topic)
+            return materialize(worded.withColumn("topic", random_topic))
         vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_TERMS)
         with persisted(vectorizer.fit(worded).transform(worded)) as counts:
             assigned = counts.withColumn("topic", random_topic)
@@ -41,14 +41,16 @@ def _reassign(counts: DataFrame, assigned: DataFrame) -> DataFrame:
     """Move each comment by its words alone; weighing in size would let one topic take over."""
     model = NaiveBayes(labelCol="topic", smoothing=0.5).fit(assigned)
     priors = F.lit(model.pi.toArray().tolist())
-    fits = F.zip_with(vector_to_array(F.col("rawPrediction")), priors, lambda fit, prior: fit - prior)
+    fits = F.zip_with(vector_to_array(F.col("rawPrediction")), priors, lambda a, b: a - b)
     best = F.array_position("fits", F.array_max("fits")).cast("int") - 1
-    return model.transform(counts).withColumn("fits", fits).select(*counts.columns, best.alias("topic"))
+    fitted = model.transform(counts).withColumn("fits", fits)
+    return fitted.select(*counts.columns, best.alias("topic"))
 
 
 def describe_topics(assigned: DataFrame, words: int = 5) -> DataFrame:
     """Each topic's ``comments``, and its commonest words as the text ``topic_words``."""
-    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    occurrences = assigned.select("topic", F.explode("words").alias("word"))
+    counts = occurrences.groupBy("topic", "word").count()
     top = top_per_group(counts, ["topic"], [F.desc("count"), "word"], words)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     labels = top.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))

@@ -46,14 +46,14 @@ def tokenize(comments: DataFrame) -> DataFrame:
 
 def remove_stop_words(tokenized: DataFrame) -> DataFrame:
     """Add ``filtered_tokens``: the ``tokens`` that are no stop words."""
-    return tokenized.withColumn("filtered_tokens", F.filter("tokens", text.is_keyword))
+    return tokenized.withColumn("filtered_tokens", text.without_stop_words("tokens"))
 
 
 def explode_keywords(comments: DataFrame, *keep: str, distinct: bool = False) -> DataFrame:
     """One row per keyword of each text, as ``word``, beside the columns in ``keep``."""
     tokens = F.array_distinct(text.tokens("text")) if distinct else text.tokens("text")
     words = comments.select(*keep, F.explode(tokens).alias("word"))
-    return words.where(text.is_keyword(F.col("word")))
+    return words.where(text.is_keyword("word"))
 
 
 def keep_first_deliveries(selected: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -63,4 +63,5 @@ def keep_first_deliveries(selected: DataFrame, deliveries: DataFrame) -> DataFra
     """
     firsts = deliveries.groupBy(F.col("id").alias("_id")).agg(F.min("delivery_id").alias("_first"))
     is_first = (F.col("id") == F.col("_id")) & (F.col("delivery_id") <= F.col("_first"))
-    return first_per_key(selected, ["id"], "delivery_id").join(firsts.hint("merge"), is_first, "semi")
+    candidates = first_per_key(selected, ["id"], "delivery_id")
+    return candidates.join(firsts.hint("merge"), is_first, "semi")

@@ -11,7 +11,7 @@ from crowdtone.storage.workspace import materialize
 
 
 def connected_components(links: DataFrame, scratch: str) -> DataFrame:
-    """For links between nodes ``a`` and ``b``: each ``node`` and its component's smallest, ``root``.
+    """From links between ``a`` and ``b``: each ``node`` with its component's smallest, ``root``.
 
     The roots themselves get no row. The result is stored below ``scratch``.
     """
@@ -44,5 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a root has any other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "node"))
-    degrees = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("edges")
+    )
     return degrees.where((F.col("has_root") == 1) & (F.col("edges") > 1)).isEmpty()

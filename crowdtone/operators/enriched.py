@@ -17,7 +17,8 @@ def explode_entities(comments: DataFrame, keep_empty: bool = False) -> DataFrame
     items = comments.select("*", F.posexplode_outer("entities").alias("entity_position", "_item"))
     if not keep_empty:
         items = items.where(F.isnotnull("entity_position"))
-    fields = {f"entity_{name}": F.col("_item")[name] for name in items.schema["_item"].dataType.names}
+    names = items.schema["_item"].dataType.names
+    fields = {f"entity_{name}": F.col(f"_item.{name}") for name in names}
     return label_sentiment(items.withColumns(fields), "entity_").drop("entities", "_item")
 
 
@@ -33,7 +34,8 @@ def mentions(comments: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, then those of ``schema`` in its order and types."""
-    return rows.select(*keep, *(F.col(field.name).cast(field.dataType) for field in schema))
+    casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return rows.selectExpr(*keep, *casts)
 
 
 def comment_table(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -34,7 +34,9 @@ def flatten_threads(pages: DataFrame) -> DataFrame:
         F.col("items.snippet.topLevelComment.snippet").alias("snippet"),
     )
     threads = top_level.select(
-        "fetch_id", "video_id", F.posexplode(F.arrays_zip("id", "snippet")).alias("position", "item")
+        "fetch_id",
+        "video_id",
+        F.posexplode(F.arrays_zip("id", "snippet")).alias("position", "item"),
     ).select(*THREAD_PLACE, "video_id", "item.id", "item.snippet.*")
     missing = F.coalesce(*(F.when(F.isnull(field), field) for field in REQUIRED_FIELDS))
     return threads.withColumn("missing_field", missing).withColumnsRenamed(REQUIRED_FIELDS)

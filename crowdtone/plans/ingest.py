@@ -40,7 +40,8 @@ def parse_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of each comment, and how often it was delivered."""
     data = Dataset(spark, data_dir)
-    counted = data.comments().join(comments.count_deliveries(data.table("video_comments")).hint("merge"), "id")
+    counts = comments.count_deliveries(data.table("video_comments"))
+    counted = data.comments().join(counts.hint("merge"), "id")
     return counted.select("delivery_id", "video_id", *COMMENT.names, "deliveries")
 
 

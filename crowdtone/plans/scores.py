@@ -33,7 +33,8 @@ def score_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     backend = LexiconBackend(data.table("lexicon"), data.table("gazetteer"))
     entities = explode_entities(backend.score(data.comments().select("id", "text")))
-    return entities.select("id", *ENTITY_KEY, *(f"entity_{name}" for name in SENTIMENT_COLUMNS.names))
+    sentiment = (f"entity_{name}" for name in SENTIMENT_COLUMNS.names)
+    return entities.select("id", *ENTITY_KEY, *sentiment)
 
 
 def score_emotions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 -- uses: analyses, comment_words
-WITH labelled AS (SELECT DISTINCT id, word, sentiment_label FROM comment_words JOIN analyses USING (id)),
+WITH labelled AS (
+    SELECT DISTINCT id, word, sentiment_label FROM comment_words JOIN analyses USING (id)),
 weights AS (
-    SELECT sentiment_label, word, inside, total - inside AS outside, inside / (outside + 10) AS weight
+    SELECT sentiment_label, word, inside, total - inside AS outside,
+        inside / (outside + 10) AS weight
     FROM (SELECT sentiment_label, word, count(*) AS inside FROM labelled GROUP BY ALL)
     JOIN (SELECT word, count(*) AS total FROM labelled GROUP BY ALL) USING (word))
 SELECT sentiment_label,

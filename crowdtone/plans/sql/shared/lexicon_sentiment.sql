@@ -8,7 +8,8 @@ SELECT *,
          WHEN sentiment_score < -0.6 THEN 'very negative' END AS sentiment_label
 FROM (
     SELECT id,
-        if(scorable, coalesce(sum(polarity) / (1000 * count(polarity)), 0), NULL) AS sentiment_score,
+        if(scorable, coalesce(sum(polarity) / (1000 * count(polarity)), 0), NULL)
+            AS sentiment_score,
         if(scorable, coalesce(sum(abs(polarity)) / 1000, 0), NULL) AS sentiment_magnitude
     FROM tokenized LEFT JOIN hits USING (id)
     GROUP BY id, scorable)

@@ -1,6 +1,8 @@
 -- uses: entity_sentiment_over_time as weekly
 SELECT week,
-    (row_number() OVER (PARTITION BY week ORDER BY rise DESC, entity_name, entity_type))::INT AS rank,
+    (row_number() OVER (
+        PARTITION BY week ORDER BY rise DESC, entity_name, entity_type
+    ))::INT AS rank,
     entity_name, entity_type, comments, previous_comments, rise
 FROM (
     SELECT w.*, coalesce(p.comments, 0) AS previous_comments, w.comments - previous_comments AS rise

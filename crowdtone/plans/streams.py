@@ -168,5 +168,6 @@ def stream_join_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enrich(run: _Run, backend: LexiconBackend, table: str) -> DataFrame:
     target = FolderTarget(run.data.spark, run.output)
-    enrichment.start_enrichment(run.topic(), target, backend, run.progress, [table]).awaitTermination()
+    job = enrichment.start_enrichment(run.topic(), target, backend, run.progress, [table])
+    job.awaitTermination()
     return with_joined_tokens(target.table(table).read()).drop("record_partition")

@@ -43,13 +43,14 @@ def emotion_correlations(comments: DataFrame) -> DataFrame:
 
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     scale = F.sqrt(pooled("squares_a", "a", "a") * pooled("squares_b", "b", "b"))
+    correlation = F.try_divide(pooled("products", "a", "b"), scale)
     return (
         partials.unionByName(nothing)
         .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
         .groupBy("emotion_a", "emotion_b")
         .agg(
             F.sum(weight).alias("comments"),
-            F.when(both_vary, F.try_divide(pooled("products", "a", "b"), scale)).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
     )
 

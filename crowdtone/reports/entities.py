@@ -87,7 +87,12 @@ def polarizing_entities(mentions: DataFrame) -> DataFrame:
 def entity_comment_disagreement(mentions: DataFrame) -> DataFrame:
     """Mentions whose sentiment opposes that of their comment."""
     return mentions.where(are_opposed("sentiment_label", "entity_sentiment_label")).select(
-        "id", "entity_position", "video_id", *ENTITY_KEY, "sentiment_score", "entity_sentiment_score"
+        "id",
+        "entity_position",
+        "video_id",
+        *ENTITY_KEY,
+        "sentiment_score",
+        "entity_sentiment_score",
     )
 
 

@@ -17,10 +17,13 @@ from crowdtone.schemas import EMOTIONS, ENTITY_KEY
 SPAN_HOURS = 48
 
 
-def sentiment_shift(comments: DataFrame, marks: DataFrame, span_hours: int = SPAN_HOURS) -> DataFrame:
+def sentiment_shift(
+    comments: DataFrame, marks: DataFrame, span_hours: int = SPAN_HOURS
+) -> DataFrame:
     """The mean score before and after every mark, also one that covers nothing."""
     covered = _around(comments.withColumnRenamed("sentiment_score", "score"), marks, span_hours)
-    shifts = marks.select("mark_id", "name").join(_compare(covered, [], "scored"), "mark_id", "left")
+    compared = _compare(covered, [], "scored")
+    shifts = marks.select("mark_id", "name").join(compared, "mark_id", "left")
     return shifts.fillna(0, ["scored_before", "scored_after"])
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +17,17 @@ from crowdtone.reports import PER_VIDEO
 def latest_comments(comments: DataFrame, by: Sequence[str] = PER_VIDEO, n: int = 30) -> DataFrame:
     """The ``n`` newest comments, with a ``position`` that counts from the oldest of them."""
     shown = ["id", "published_at", "author", "text", "like_count"]
-    newest = top_per_group(dated(comments).select(*by, *shown), by, [F.desc("published_at"), "id"], n)
+    candidates = dated(comments).select(*dict.fromkeys([*by, *shown]))
+    newest = top_per_group(candidates, by, [F.desc("published_at"), "id"], n)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("rank")))
-    return newest.select(*by, position.alias("position"), *shown)
+    return newest.select(*by, position.alias("position"), *candidates.drop(*by).columns)
 
 
 def top_liked_comments(comments: DataFrame, by: Sequence[str] = PER_VIDEO, k: int = 3) -> DataFrame:
     """The ``k`` best-liked comments of each sentiment label."""
     groups = [*by, "sentiment_label"]
-    shown = scored(comments).select(*groups, "id", "author", "text", "like_count", "sentiment_score")
+    columns = dict.fromkeys([*groups, "id", "author", "text", "like_count", "sentiment_score"])
+    shown = scored(comments).select(*columns)
     return top_per_group(shown, groups, [F.desc_nulls_last("like_count"), "id"], k)
 
 
@@ -35,11 +39,12 @@ def sample_comments(
     The comments with the lowest hashes of their ids are drawn, so neither row order nor a retried
     task changes the sample.
     """
-    candidates = scored(comments).select(F.struct(*by).alias("_group"), "id", "text", "sentiment_score")
+    shown = ["text", "sentiment_score"]
+    candidates = scored(comments).select(F.struct(*by).alias("_group"), "id", *shown)
     drawn = top_per_group(candidates, ["_group"], [F.xxhash64(F.lit(seed), "id"), "id"], size)
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
     weights = candidates.groupBy("_group").agg(weight.alias("weight"))
-    return drawn.join(weights, "_group").select("id", "_group.*", "text", "sentiment_score", "weight")
+    return drawn.join(weights, "_group").select("id", "_group.*", *shown, "weight")
 
 
 def search_comments(
@@ -55,15 +60,18 @@ def search_comments(
     in ``filters``, and be written in ``[since, until)``. What isn't given doesn't restrict. Times
     without a zone are UTC.
     """
+    terms = sorted({term.lower() for term in terms})
+    wanted = F.lit(terms).cast("array<string>")
     for field, value in (filters or {}).items():
         comments = comments.where(F.col(field) == value)
+    if terms:
+        # A substring search rules out most texts at a fraction of the cost of tokenizing them.
+        comments = comments.where(reduce(or_, (F.lower("text").contains(term) for term in terms)))
+        comments = comments.where(F.arrays_overlap(wanted, tokens("text")))
     if since:
         comments = comments.where(F.col("published_at") >= _zoned(since))
     if until:
         comments = comments.where(F.col("published_at") < _zoned(until))
-    wanted = F.lit(sorted({term.lower() for term in terms})).cast("array<string>")
-    if terms:
-        comments = comments.where(F.arrays_overlap(wanted, tokens("text")))
     matched = F.array_join(F.array_intersect(wanted, tokens("text")), " ")
     return comments.withColumn("matched_terms", matched)
 

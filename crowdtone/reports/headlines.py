@@ -65,6 +65,8 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
         names, types = (F.lit(list(values)) for values in zip(*table.dtypes))
         columns = F.arrays_zip(names.alias("column_name"), types.alias("data_type"), "filled_rows")
         described = counts.select(F.lit(name).alias("table_name"), "table_rows", F.inline(columns))
-        return described.select("table_name", "column_name", "data_type", "table_rows", "filled_rows")
+        return described.select(
+            "table_name", "column_name", "data_type", "table_rows", "filled_rows"
+        )
 
     return reduce(DataFrame.union, (describe(name, table) for name, table in tables.items()))

@@ -20,10 +20,13 @@ _TILE = 64
 
 
 def entity_pairs(comments: DataFrame, min_comments: int = 2) -> DataFrame:
-    """Entities that share ``min_comments`` comments, their Jaccard overlap and those comments' mood."""
+    """Entities that share ``min_comments`` comments, with their Jaccard overlap and mood."""
     pairs = _co_mentions(materialize(_memberships(comments)), min_comments)
     return pairs.where(F.col("comments") >= min_comments).select(
-        *(F.col(f"{end}.entity_{part}").alias(f"{part}_{end}") for end in "ab" for part in ("name", "type")),
+        F.col("a.entity_name").alias("name_a"),
+        F.col("a.entity_type").alias("type_a"),
+        F.col("b.entity_name").alias("name_b"),
+        F.col("b.entity_type").alias("type_b"),
         "comments",
         (F.col("comments") / F.col("either")).alias("overlap"),
         (F.col("score_sum") / F.col("comments")).alias("mean_score"),
@@ -97,10 +100,13 @@ def _memberships(comments: DataFrame, min_size: int = 1) -> DataFrame:
     """
     names = F.col("entities.name").alias("entity_name")
     listed = F.arrays_zip(names, F.col("entities.type").alias("entity_type"))
-    named = F.filter(listed, lambda item: item.entity_name.isNotNull() & item.entity_type.isNotNull())
+    named = F.filter(listed, lambda e: e.entity_name.isNotNull() & e.entity_type.isNotNull())
+    # On structs ``array_distinct`` is quadratic; in a sorted list, repeats follow each other.
+    distinct = F.filter("named", lambda entity, i: ~entity.eqNullSafe(F.get("named", i - 1)))
     members = (
         comments.where(F.size("entities") >= min_size)
-        .groupBy(F.array_distinct(F.sort_array(named)).alias("members"))
+        .withColumn("named", F.sort_array(named))
+        .groupBy(distinct.alias("members"))
         .agg(
             F.min("id").alias("group"),
             F.count("*").alias("comments"),

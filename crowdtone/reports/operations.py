@@ -41,7 +41,9 @@ def model_coverage(
     return (
         with_call_status(comments, analyses)
         .groupBy(*by, "status", "error")
-        .agg(F.count("*").alias("comments"), F.count("most_relevant_emotion").alias("with_emotions"))
+        .agg(
+            F.count("*").alias("comments"), F.count("most_relevant_emotion").alias("with_emotions")
+        )
     )
 
 

@@ -21,7 +21,7 @@ def top_tokens(comments: DataFrame, by: Sequence[str] = PER_VIDEO, k: int = 20)
     words = (
         comments.select(*by, F.sort_array(text.tokens("text")).alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("place", "word"))
-        .where(text.is_keyword(F.col("word")))
+        .where(text.is_keyword("word"))
     )
     is_first = ~F.col("word").eqNullSafe(F.get("tokens", F.col("place") - 1))
     counts = words.groupBy(*by, "word").agg(

@@ -106,7 +106,7 @@ def _explode_tokens(
     copying a text once per word.
     """
     lowered, sentence, place = F.col("_lowered"), F.col("_sentence"), F.col("_place")
-    texts = rows.withColumn("_lowered", text.lowered("text"))
+    texts = rows.withColumn("_lowered", F.lower(F.coalesce("text", F.lit(""))))
     if early_tokens is None:
         early = F.lit(True)
     else:

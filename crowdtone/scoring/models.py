@@ -66,9 +66,13 @@ def _ask(model: Model, texts: list[str], arrow_type: pa.DataType) -> pa.Array:
         return given
     except Exception as error:
         if len(texts) == 1:
-            return pa.array([{"error": str(error) or type(error).__name__}], arrow_type)
-    middle = len(texts) // 2
-    return pa.concat_arrays([_ask(model, half, arrow_type) for half in (texts[:middle], texts[middle:])])
+            return pa.array([{"error": error_message(error)}], arrow_type)
+    halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+    return pa.concat_arrays([_ask(model, half, arrow_type) for half in halves])
+
+
+def error_message(error: Exception) -> str:
+    return str(error) or type(error).__name__
 
 
 @dataclass(frozen=True)

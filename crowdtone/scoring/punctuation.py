@@ -7,10 +7,10 @@ MAX_CHARACTERS = 2_000
 
 def load_punctuation_model() -> Model:
     """Exclamations count for a text and questions against it. It refuses long texts."""
-    return lambda texts: [_judge(text) for text in texts]
+    return lambda texts: [_rate(text) for text in texts]
 
 
-def _judge(text: str) -> dict[str, float]:
+def _rate(text: str) -> dict[str, float]:
     if len(text) > MAX_CHARACTERS:
         raise ValueError("text too long")
     exclamations, questions = text.count("!"), text.count("?")

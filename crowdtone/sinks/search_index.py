@@ -40,9 +40,12 @@ def export_documents(comments: DataFrame, entities: DataFrame, export: Snapshot)
 
     A document's ``doc_id`` follows from its row, so loading it twice stores it once.
     """
-    entity_id = F.concat_ws(":", "id", "entity_position")
+    indices = {
+        COMMENTS: (comments, F.col("id")),
+        ENTITIES: (entities, F.concat_ws(":", "id", "entity_position")),
+    }
     with export.replacing() as folder:
-        for index, rows, doc_id in ((COMMENTS, comments, F.col("id")), (ENTITIES, entities, entity_id)):
+        for index, (rows, doc_id) in indices.items():
             documents = rows.select(F.lit(index).alias("index_name"), doc_id.alias("doc_id"), "*")
             documents.write.options(**_JSON_TIMES).json(f"{folder}/{index}")
         files.write_text(export.spark, f"{folder}/mapping.json", json.dumps({"mappings": MAPPING}))
@@ -78,7 +81,7 @@ class SearchIndexTarget:
 
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         """Documents are named after their record, so a replayed batch writes over its own."""
-        place = [name for name in (*RECORD_POSITION.names, "entity_position") if name in rows.columns]
+        place = [*RECORD_POSITION.names, *(["entity_position"] if table == ENTITIES else [])]
         settings = {
             "es.nodes": self.url,
             "es.net.ssl": str(urlsplit(self.url).scheme == "https").lower(),
@@ -91,4 +94,5 @@ class SearchIndexTarget:
     def _put(self, resource: str, body: dict) -> None:
         headers = {"Content-Type": "application/json", **self.headers}
         address = f"{self.url.rstrip('/')}/{resource}"
-        urlopen(Request(address, json.dumps(body).encode(), headers, method="PUT"), timeout=60).close()
+        request = Request(address, json.dumps(body).encode(), headers, method="PUT")
+        urlopen(request, timeout=60).close()

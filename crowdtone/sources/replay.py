@@ -63,7 +63,9 @@ class Replay:
         return spark.readStream.schema(self._schema).options(**options).parquet(released)
 
 
-def _cut(rows: DataFrame, order: str, folder: str, max_batch_rows: int | None, batches: int) -> None:
+def _cut(
+    rows: DataFrame, order: str, folder: str, max_batch_rows: int | None, batches: int
+) -> None:
     spark, total = rows.sparkSession, max(rows.count(), 1)
     if max_batch_rows:
         batches = max(batches, math.ceil(total / (_PLANNED_FILL * max_batch_rows)))

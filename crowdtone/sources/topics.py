@@ -60,7 +60,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a folder of Parquet files. Each write appears once, whole, as its own partition."""
+    """A topic in a folder of Parquet files. Each write appears once and whole, as a partition."""
 
     spark: SparkSession
     path: str

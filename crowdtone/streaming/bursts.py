@@ -30,7 +30,9 @@ class CommentBursts:
         self._table = KeyedTable(spark, path, [_FIRST, "video_id"])
         self._gap = gap_minutes * 60
 
-    def start(self, deliveries: DataFrame, analyses: DataFrame, progress: Progress) -> StreamingQuery:
+    def start(
+        self, deliveries: DataFrame, analyses: DataFrame, progress: Progress
+    ) -> StreamingQuery:
         """``analyses`` is a stored table, of which each batch joins only its own rows."""
 
         def update(batch: Batch) -> None:

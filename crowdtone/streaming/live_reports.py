@@ -12,12 +12,13 @@ from crowdtone.functions.times import utc_hour
 from crowdtone.operators import answers
 from crowdtone.operators.comments import dated
 from crowdtone.operators.enriched import mentions
-from crowdtone.operators.joins import matching
+from crowdtone.operators.joins import broadcast_if_small
 from crowdtone.operators.messages import parse_comments
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.schemas import DOUBLE, ENTITY_KEY, LONG, STRING, TIME, struct
 from crowdtone.scoring import Backend
 from crowdtone.storage.tables import KeyedTable, Snapshot
+from crowdtone.storage.workspace import materialize
 from crowdtone.streaming.runner import Batch, Progress, start_on_first_versions
 from crowdtone.streaming.totals import add_to_totals, with_mean_score
 
@@ -37,7 +38,8 @@ class HourlySentiment:
     def start(self, records: DataFrame, backend: Backend, progress: Progress) -> StreamingQuery:
         def update(batch: Batch) -> None:
             hour = utc_hour("published_at").alias("window_start")
-            comments = backend.score(dated(batch.rows).select("id", "video_id", hour, "text"), ["id"])
+            texts = dated(batch.rows).select("id", "video_id", hour, "text")
+            comments = backend.score(texts, ["id"])
             hours = comments.groupBy(*self._table.keys).agg(
                 F.count("*").alias("comments"),
                 F.count("sentiment_score").alias("scored"),
@@ -45,7 +47,9 @@ class HourlySentiment:
             )
             add_to_totals(self._table, hours, batch.name, "window_start")
 
-        parsed = parse_comments(records).select("record_offset", "id", "video_id", "published_at", "text")
+        parsed = parse_comments(records).select(
+            "record_offset", "id", "video_id", "published_at", "text"
+        )
         return start_on_first_versions(parsed, "record_offset", progress, update)
 
     def read(self) -> DataFrame:
@@ -55,17 +59,22 @@ class HourlySentiment:
 class SlidingEmotions:
     """Comments per top emotion in sliding windows of arrival time, unfinished ones included."""
 
-    def __init__(self, spark: SparkSession, path: str, width: str = "24 hours", step: str = "6 hours"):
+    def __init__(
+        self, spark: SparkSession, path: str, width: str = "24 hours", step: str = "6 hours"
+    ):
         self._table = KeyedTable(spark, path, _WINDOWS.names[:-1])
         self._width, self._step = width, step
 
-    def start(self, deliveries: DataFrame, predictions: DataFrame, progress: Progress) -> StreamingQuery:
-        """``predictions`` is a stored table, of which each batch widens only its own rows."""
+    def start(
+        self, deliveries: DataFrame, predictions: DataFrame, progress: Progress
+    ) -> StreamingQuery:
+        """``predictions`` is a stored table; it is reduced to top emotions once, at the start."""
+        top = answers.widen_emotions(predictions).select("id", "most_relevant_emotion")
+        top_emotions = materialize(top).dropna()
 
         def update(batch: Batch) -> None:
-            comments = answers.with_emotions(batch.rows, matching(predictions, batch.rows, ["id"]))
             windows = (
-                comments.where(F.isnotnull("most_relevant_emotion"))
+                top_emotions.join(broadcast_if_small(batch.rows), "id")
                 .groupBy(F.window("timestamp", self._width, self._step), "most_relevant_emotion")
                 .count()
                 .select("window.start", "window.end", "most_relevant_emotion", "count")

@@ -3,18 +3,19 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtone.operators.dedupe import first_per_key
 from crowdtone.operators.partitioning import persisted
 from crowdtone.storage import files
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def start(
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return writer.start(checkpointLocation=progress.folder)
 
 
@@ -90,7 +91,8 @@ def start_on_first_versions(
 
     def first_versions(rows: DataFrame) -> DataFrame:
         first = F.min_by(F.struct(*stream.columns), order).alias("first")
-        return rows.groupBy("id").agg(first, F.max("_new").alias("new")).where("new").select("first.*")
+        ids = rows.groupBy("id").agg(first, F.max("_new").alias("new"))
+        return ids.where("new").select("first.*")
 
     flagged = identified.unionByName(flags, allowMissingColumns=True)
     return start(flagged, progress, handle, prepare=first_versions)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.joins import matching
-from crowdtone.operators.partitioning import persisted
 from crowdtone.storage.tables import KeyedTable
+from crowdtone.storage.workspace import staged
 
 
 def add_to_totals(
@@ -21,7 +21,7 @@ def add_to_totals(
     if not table.exists():
         table.upsert(increments, batch)
         return
-    with persisted(increments):
+    with staged(increments) as increments:
         stored = table.read(increments.schema)
         if time_key:
             stored = stored.where(F.col(time_key).between(*time_range(increments, time_key)))

@@ -1,18 +1,24 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from crowdtone.plans.catalog import QUERIES
+from crowdtone.scoring.lexicon import LexiconBackend
 from crowdtone.session import build_session
+from tests.awkward_tables import awkward_tables
+from tests.samples import GAZETTEER, LEXICON, frame, land
+from tests.support import records
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving and a half-hour offset shows any dependence on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -23,10 +29,43 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Folders of landed tables: a realistic one, one of edge cases, and one without rows."""
+    return {
+        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": land(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": land(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def data_dir(folders, tables) -> str:
+    return folders[tables]
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, folders):
+    """Runs each query that a selected test is parametrized with once, several at a time.
+
+    On small tables a query mostly waits for planning, so this shortens the suite a good deal.
+    """
+
+    def run(query: str, tables: str) -> list[dict]:
+        return records(QUERIES[query](spark, folders[tables]))
+
+    tests = [item for item in request.session.items if "result" in item.fixturenames]
+    parameters = [test.callspec.params for test in tests]
+    wanted = dict.fromkeys((given["query"], given["tables"]) for given in parameters)
+    with ThreadPoolExecutor(5) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+@pytest.fixture
+def result(query_runs, query, tables) -> list[dict]:
+    """The rows of the test's ``query`` over its ``tables``."""
+    return query_runs[query, tables].result()
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def word_lists(spark) -> LexiconBackend:
+    return LexiconBackend(frame(spark, "lexicon", LEXICON), frame(spark, "gazetteer", GAZETTEER))

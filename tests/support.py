@@ -1,13 +1,25 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, counting model calls and making jobs fail."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import product
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from crowdtone.plans import sql
 from crowdtone.schemas import INPUT_TABLES
+from crowdtone.storage import files
+
+
+def of_query(*queries: str, tables: Iterable[str] = ("realistic", "awkward")):
+    """Parametrize a test so that its ``result`` is that of each query over each set of tables."""
+    return pytest.mark.parametrize("query, tables", list(product(queries, tables)))
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -27,6 +39,24 @@ def run_sql(statement: str, data_dir: str) -> list[dict]:
         return records(pa.table(connection.sql(statement)))
 
 
+def relation(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's DuckDB statements."""
+    return run_sql(sql.statement(name), data_dir)
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The values of one column, or tuples of several, ordered by these columns."""
+    rows = [tuple(row.values()) for row in records(result.select(*columns).orderBy(*columns))]
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def grouped(rows: Iterable[Mapping], column: str) -> dict[object, list]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[column], []).append(row)
+    return groups
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Equal rows in any order, where floats may differ by 1e-9."""
     actual = records(actual) if isinstance(actual, DataFrame) else actual
@@ -39,12 +69,51 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[M
 
 
 def _sort_key(row: Mapping) -> tuple:
-    values = [row[name] for name in sorted(row)]
-    exact = [repr(value) for value in values if not isinstance(value, float)]
-    return exact, [value for value in values if isinstance(value, float)]
+    fields = [row[name] for name in sorted(row)]
+    exact = [repr(value) for value in fields if not isinstance(value, float)]
+    return exact, [value for value in fields if isinstance(value, float)]
 
 
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12, abs_tol=1e-9)
     return found == wanted
+
+
+def logged_model(folder, answer):
+    """A loader for a model that notes each text it answers in a file of its own."""
+
+    def model(batch):
+        answered = [answer(text) for text in batch]
+        for text in batch:
+            (folder / f"call-{uuid4().hex}").write_text(text)
+        return answered
+
+    return lambda: model
+
+
+def calls(folder) -> list[str]:
+    return sorted(path.read_text() for path in folder.glob("call-*"))
+
+
+@contextmanager
+def crash_after_write(path: str) -> Iterator[None]:
+    """Raise right after anything has been moved into place below ``path``."""
+    move = files.move
+
+    def move_and_crash(spark, source: str, destination: str) -> None:
+        move(spark, source, destination)
+        if destination.startswith(path):
+            raise OSError("power cut, made up for the test")
+
+    with patch.object(files, "move", move_and_crash):
+        yield
+
+
+@contextmanager
+def setting(spark, key: str, value: object) -> Iterator[None]:
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -4,11 +4,23 @@ import pytest
 
 from crowdtone.plans import sql
 from crowdtone.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, of_query, relation
 
+NEED_EXAMPLES = ["train_emotion_model", "train_sentiment_model"]
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_landed_tables(spark, data_dir, name):
-    expected = run_sql(sql.statement(name), data_dir)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+@of_query(*sql.names(), tables=["realistic", "awkward", "empty"])
+def test_query_equals_its_statement(result, query, tables, data_dir):
+    assert result or tables == "empty"
+    assert_same_rows(result, relation(query, data_dir))
+
+
+@of_query(*sorted(QUERIES.keys() - {*sql.names(), *NEED_EXAMPLES}), tables=["empty"])
+def test_other_queries_give_no_rows_for_no_input(result):
+    assert result == []
+
+
+@pytest.mark.parametrize("name", NEED_EXAMPLES)
+def test_training_without_examples_says_so(spark, folders, name):
+    with pytest.raises(ValueError, match="to learn from"):
+        QUERIES[name](spark, folders["empty"])
