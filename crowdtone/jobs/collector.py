@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.operators import threads
-from crowdtone.operators.joins import broadcast_if_small
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.messages import encode_messages
 from crowdtone.operators.partitioning import persisted
 from crowdtone.schemas import COMMENT_MESSAGE, INPUT_TABLES
-from crowdtone.sources.landed import read_thread_pages
+from crowdtone.sources.landed import UNPARSED, read_thread_pages
 from crowdtone.sources.topics import FolderTopic, Topic
 from crowdtone.storage.tables import AppendTable, Snapshot
 
@@ -24,24 +24,42 @@ class Collector:
 
     A batch's new comments are stored in an outbox, then published, and only then added to the seen
     ids. After a failure at any point, handling that batch again finishes it from the outbox.
+
+    ``seen_before`` has the ids that were handled elsewhere. With ``videos``, a table of distinct
+    ``video_id`` values, the pages of other videos are ignored.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, topic: Topic, seen_before: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: Topic,
+        seen_before: DataFrame | None = None,
+        videos: DataFrame | None = None,
     ):
         self.topic = topic
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.malformed_pages = AppendTable(spark, f"{folder}/malformed_pages")
         self._outbox = AppendTable(spark, f"{folder}/outbox")
         self._seen = AppendTable(spark, f"{folder}/seen")
-        self._seen_before = seen_before
+        self._seen_before, self._videos = seen_before, videos
 
     def published_ids(self) -> DataFrame:
         return self._seen.read(INPUT_TABLES["seen_ids"])
 
     def handle(self, pages: DataFrame, batch: str) -> None:
-        """Quarantine the pages' incomplete threads, and publish the first copy of each new one."""
+        """Set broken pages and threads aside, and publish the first copy of each new thread."""
         if self._seen.has(batch):
             return
+        readable = F.isnotnull("fetch_id") & F.isnotnull("video_id")
+        if UNPARSED in pages.columns:
+            malformed = pages.where(F.isnotnull(UNPARSED) | ~readable)
+            lines = malformed.select(F.coalesce(UNPARSED, F.to_json(F.struct("*"))))
+            self.malformed_pages.append_new(lines.toDF("line").distinct(), ["line"], batch)
+        pages = pages.where(readable)
+        if (videos := self._videos) is not None:
+            pages = Lookup(videos).join(pages, videos, ["video_id"], ["fetch_id"], "semi")
+
         complete, rejected = threads.split_incomplete(threads.flatten_threads(pages))
         self.quarantine.append_new(rejected, threads.THREAD_PLACE, batch)
         seen = self.published_ids()
@@ -90,10 +108,9 @@ def collect_comments(
     with Snapshot(spark, f"{target}/report").replacing() as report:
         unusable.write.parquet(f"{report}/unusable_urls")
 
-    watched = broadcast_if_small(urls.select("video_id").distinct())
-    pages = read_thread_pages(spark, pages_path, file_format=page_format)
-    collector = Collector(spark, target, topic or FolderTopic(spark, f"{target}/topic"))
-    collector.run(pages.join(watched, "video_id", "semi"))
+    topic = topic or FolderTopic(spark, f"{target}/topic")
+    collector = Collector(spark, target, topic, videos=urls.select("video_id").distinct())
+    collector.run(read_thread_pages(spark, pages_path, file_format=page_format))
 
     totals = CollectorTotals(
         collector.published_ids().count(), collector.quarantine.read().count(), unusable.count()

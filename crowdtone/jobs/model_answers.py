@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from crowdtone.functions.text import is_scorable
 from crowdtone.operators.answers import has_score
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.partitioning import spread
 from crowdtone.schemas import ANALYSIS, INPUT_TABLES, PREDICTIONS, STRING, struct
 from crowdtone.scoring.models import ModelLoader, score_with_model
@@ -42,7 +43,8 @@ def _request(
     first_serial = (stored.agg(F.max(serial)).first()[0] or 0) + 1
     texts = comments.where(is_scorable("text")).select("id", "text")
     with scratch_folder(table.spark) as scratch:
-        waiting = materialize(texts.join(stored.where(answered), "id", "left_anti"), scratch)
+        done = stored.where(answered).select("id").distinct()
+        waiting = materialize(texts.join(done, "id", "left_anti"), scratch)
         distinct = spread(waiting.select("text").distinct(), F.xxhash64("text"))
         # Written at once, so that no executor lost during the join has the calls made again.
         answers = materialize(score_with_model(distinct, load_model, answer), scratch)
@@ -50,4 +52,5 @@ def _request(
             serial: F.monotonically_increasing_id() + first_serial,
             "analyzed_at": F.current_timestamp(),
         }
-        table.append(waiting.join(answers, "text").withColumns(stamps).to(table.schema()))
+        answered_now = Lookup(answers).join(waiting, answers, ["text"], split_by=["id"])
+        table.append(answered_now.withColumns(stamps).to(table.schema()))

@@ -110,8 +110,9 @@ def compact_comments(deliveries: DataFrame, compacted: Snapshot) -> None:
     """
     comments = dedupe_comments(deliveries).withColumn("day", utc_day("published_at"))
     with compacted.replacing() as folder:
-        # Rebalancing merges quiet days into few files, and splits a busy day over many tasks.
-        comments.hint("rebalance", "day").write.partitionBy("day").parquet(f"{folder}/comments")
+        # Ranges of day and id give a quiet day few files, and split a busy day over many tasks.
+        by_day = comments.repartitionByRange("day", "id")
+        by_day.write.partitionBy("day").parquet(f"{folder}/comments")
         deliveries.where(F.isnull("id")).hint("rebalance").write.parquet(f"{folder}/without_id")
 
 

@@ -1,12 +1,13 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014).
 
 The number of iterations grows with the logarithm of a component's size and not with the length of
-its chains, and no step gathers a node's neighbours in one place.
+its chains. The edges never grow in number, and no step gathers a node's neighbours in one place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.operators.joins import Lookup
 from crowdtone.storage.workspace import materialize
 
 
@@ -19,8 +20,9 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     edges = materialize(edges, scratch)
+    lookup = Lookup(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), scratch)
+        edges = materialize(_small_star(_large_star(edges, lookup), lookup), scratch)
     return edges
 
 
@@ -28,16 +30,16 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lookup: Lookup) -> DataFrame:
     """Move the lower end of every edge on to the smallest node that it knows."""
-    moved = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
+    moved = lookup.join(edges, _smallest_neighbours(edges, "root"), ["root"], ["node"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lookup: Lookup) -> DataFrame:
     """Attach every node, and its other smaller neighbours, to the smallest of them."""
     upper = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_smallest_neighbours(edges, "node"), "node")
+    moved = lookup.join(edges, _smallest_neighbours(edges, "node"), ["node"], ["root"])
     return moved.select(upper.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

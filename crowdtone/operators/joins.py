@@ -1,6 +1,6 @@
-"""Join helpers. This is the only place that asks Spark to broadcast, and it measures first."""
+"""Joins that hold up under skew. This is the only module that asks Spark to broadcast."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,22 +9,61 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
 
+_HOT_KEYS = 1_000
+_ROWS_PER_SALT = 1_000
+_MAX_SALTS = 4_096
 
-def broadcaster_for(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Measure ``rows`` with one job, and return how to prepare tables of that size for a join.
 
-    They are marked for broadcast if they fit. If not they stay as they are, and the join shuffles.
-    """
-    row_bytes = sum(
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _FIELD_OVERHEAD_BYTES
-        for name in rows.columns
-    )
-    fits = (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-    return F.broadcast if fits else lambda table: table
+def is_small(rows: DataFrame) -> bool:
+    """Measure, with one job, whether the rows fit into a broadcast."""
+    lengths = " + ".join(f"coalesce(octet_length(string(`{name}`)), 0L)" for name in rows.columns)
+    overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
+    [[size]] = rows.selectExpr(f"sum({lengths} + {overhead})").collect()
+    return (size or 0) < BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return broadcaster_for(rows)(rows)
+    """Mark the rows for broadcast if they fit; if they don't, a join with them shuffles."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+class Lookup:
+    """Joins tables with about one row per key onto rows in which any key may be hot.
+
+    ``sized_like`` is measured once, and stands for all the tables. If it fits, they are broadcast.
+    If not, the commonest keys are salted over many tasks, and each of the others, which holds less
+    than a thousandth of the rows, is joined in one.
+    """
+
+    def __init__(self, sized_like: DataFrame):
+        self._fits = is_small(sized_like)
+
+    def join(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        split_by: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """An inner, left or semi join. ``split_by`` are columns that vary among a key's rows."""
+        if self._fits:
+            return rows.join(F.broadcast(table), list(keys), how)
+        key_hash = F.xxhash64(*keys)
+        counts = rows.groupBy(key_hash.alias("_hash")).count()
+        parts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+        hot = counts.orderBy(F.desc("count"), "_hash").limit(_HOT_KEYS)
+        # Two numbers for each of a fixed number of keys, whatever the data.
+        hot = F.broadcast(hot.select("_hash", parts.alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            known = side.join(hot, key_hash == F.col("_hash"), "left")
+            return known.select(*side.columns, salt.alias("_salt"))
+
+        split = salted(rows, F.pmod(F.xxhash64(*split_by), salts))
+        repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:

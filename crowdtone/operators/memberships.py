@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtone.operators.joins import broadcaster_for
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.partitioning import persisted
 
 GroupSums = Callable[[DataFrame], DataFrame]
@@ -30,13 +30,13 @@ def group_sums(
     value and with its ``total`` over the group.
 
     The memberships are cached by group. While the values fit into a broadcast, a pass therefore
-    moves nothing else; beyond that it is a shuffle join, whose hot members Spark splits.
+    moves nothing else; beyond that it is a shuffle join with the hot members salted.
     """
-    broadcast = broadcaster_for(members.select(*keys, F.lit(0.0).alias("value")))
+    lookup = Lookup(members.select(*keys, F.lit(0.0).alias("value")))
     grouped = memberships.repartition("group").sortWithinPartitions("group")
 
     def one_pass(values: DataFrame) -> DataFrame:
-        joined = grouped.join(broadcast(values.select(*keys, "value")), list(keys))
+        joined = lookup.join(grouped, values.select(*keys, "value"), keys, split_by=["group"])
         return joined.withColumn("total", F.sum("value").over(Window.partitionBy("group")))
 
     with persisted(grouped):

@@ -2,11 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdtone.operators.messages import parse_comments
 from crowdtone.reports import operations
 from crowdtone.scoring.lexicon import LexiconBackend
 from crowdtone.sources.dataset import Dataset
 
 
+def watch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested videos are never polled, and which polled ones nobody asked for."""
+    data = Dataset(spark, data_dir)
+    return operations.watch_coverage(data.table("watch_urls"), data.table("thread_pages"))
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many topic records are corrupt or lack an id, a time or a text, day by day."""
+    return operations.topic_health(parse_comments(Dataset(spark, data_dir).table("topic_records")))
+
+
+def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls to the language service, their failures and the commonest error, day by day."""
+    return operations.service_health(Dataset(spark, data_dir).table("text_analyses"))
+
+
+def comment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that were edited after their first delivery, and how their sentiment moved."""
+    data = Dataset(spark, data_dir)
+    backend = LexiconBackend(data.table("lexicon"))
+    return operations.comment_revisions(data.table("video_comments"), backend)
+
+
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after being written comments arrive, which tells live traffic from backfill."""
     return operations.ingest_lag(Dataset(spark, data_dir).comments())

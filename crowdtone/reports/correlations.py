@@ -31,7 +31,9 @@ def emotion_correlations(comments: DataFrame) -> DataFrame:
     """The Pearson correlation of each pair of emotions; null where either score is constant."""
     partials = comments.select(*_NAMES).mapInPandas(_task_moments, _PARTIAL)
     # An input without partitions runs no task, and every pair still gets its row.
-    nothing = comments.sparkSession.createDataFrame(next(_task_moments(iter(()))), _PARTIAL)
+    nothing = comments.sparkSession.range(1, numPartitions=1).mapInPandas(
+        lambda _: _task_moments(iter(())), _PARTIAL
+    )
     pair, weight = Window.partitionBy("emotion_a", "emotion_b"), F.col("comments")
 
     def offset(side: str) -> Column:

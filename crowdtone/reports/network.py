@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.operators.components import connected_components
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.memberships import PASSES_PER_WRITE, group_sums
 from crowdtone.operators.partitioning import spread
 from crowdtone.schemas import ENTITY_KEY
@@ -21,7 +22,8 @@ _TILE = 64
 
 def entity_pairs(comments: DataFrame, min_comments: int = 2) -> DataFrame:
     """Entities that share ``min_comments`` comments, with their Jaccard overlap and mood."""
-    pairs = _co_mentions(materialize(_memberships(comments)), min_comments)
+    memberships, _ = _memberships(comments)
+    pairs = _co_mentions(memberships, min_comments)
     return pairs.where(F.col("comments") >= min_comments).select(
         F.col("a.entity_name").alias("name_a"),
         F.col("a.entity_type").alias("type_a"),
@@ -41,7 +43,7 @@ def entity_groups(
     A subject is named after its smallest entity, and an entity in no close pair is one by itself.
     """
     with scratch_folder(comments.sparkSession) as scratch:
-        memberships = materialize(_memberships(comments), scratch)
+        memberships, entities = _memberships(comments, scratch)
         shared = F.col("comments")
         links = _co_mentions(memberships, min_comments, min_overlap).where(
             (shared >= min_comments)
@@ -49,13 +51,12 @@ def entity_groups(
         )
         ends = (F.col(end).dropFields("entity_comments").alias(end) for end in "ab")
         roots = connected_components(links.select(*ends), scratch)
+        nodes = entities.withColumn("node", F.struct(*ENTITY_KEY))
+        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         followers = roots.groupBy("root").count()
-        entities = memberships.select(*ENTITY_KEY).distinct().withColumn("node", F.struct("*"))
+        sized = Lookup(followers).join(rooted, followers, ["root"], split_by=["node"], how="left")
         return materialize(
-            entities.join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-            .join(followers, "root", "left")
-            .select(
+            sized.select(
                 *ENTITY_KEY,
                 F.col("root.entity_name").alias("group_name"),
                 F.col("root.entity_type").alias("group_type"),
@@ -73,8 +74,7 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
     if iterations < 1:
         raise ValueError("iterations must be positive")
     with scratch_folder(comments.sparkSession) as scratch:
-        memberships = materialize(_memberships(comments, min_size=2), scratch)
-        entities = memberships.select(*ENTITY_KEY, "link_weight").distinct()
+        memberships, entities = _memberships(comments, scratch, min_size=2)
         even = 1 / max(entities.count(), 1)
         ranks = entities.withColumn("centrality", F.lit(even))
         received = F.sum(F.col("comments") * (F.col("total") - F.col("value")))
@@ -92,18 +92,20 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
             return materialize(ranked.drop("link_weight"))
 
 
-def _memberships(comments: DataFrame, min_size: int = 1) -> DataFrame:
-    """One row per ``group`` and entity in it.
+def _memberships(
+    comments: DataFrame, folder: str | None = None, min_size: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """One row per ``group`` and entity in it, and one row per entity; stored below ``folder``.
 
-    ``size``, ``comments`` and ``score_sum`` are the group's. ``entity_comments`` and
-    ``link_weight`` are the entity's totals over all groups.
+    Both have the entity's totals, ``entity_comments`` and ``link_weight``. The first also has the
+    group's ``size``, ``comments`` and ``score_sum``.
     """
     names = F.col("entities.name").alias("entity_name")
     listed = F.arrays_zip(names, F.col("entities.type").alias("entity_type"))
     named = F.filter(listed, lambda e: e.entity_name.isNotNull() & e.entity_type.isNotNull())
     # On structs ``array_distinct`` is quadratic; in a sorted list, repeats follow each other.
     distinct = F.filter("named", lambda entity, i: ~entity.eqNullSafe(F.get("named", i - 1)))
-    members = (
+    groups = (
         comments.where(F.size("entities") >= min_size)
         .withColumn("named", F.sort_array(named))
         .groupBy(distinct.alias("members"))
@@ -114,13 +116,14 @@ def _memberships(comments: DataFrame, min_size: int = 1) -> DataFrame:
         )
         .withColumn("size", F.size("members"))
         .where(F.col("size") >= min_size)
-        .select("group", "size", "comments", "score_sum", F.inline("members"))
     )
+    members = materialize(groups, folder).select("*", F.inline("members")).drop("members")
     totals = members.groupBy(*ENTITY_KEY).agg(
         F.sum("comments").alias("entity_comments"),
         F.sum(F.col("comments") * (F.col("size") - 1)).alias("link_weight"),
     )
-    return members.join(totals, list(ENTITY_KEY))
+    entities = materialize(totals, folder)
+    return Lookup(entities).join(members, entities, ENTITY_KEY, split_by=["group"]), entities
 
 
 def _co_mentions(

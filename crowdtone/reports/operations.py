@@ -2,16 +2,85 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.sentiment import sentiment_label
+from crowdtone.functions.text import is_scorable
 from crowdtone.functions.times import DAY, HOUR, seconds_between, utc_day
-from crowdtone.operators.answers import with_call_status
+from crowdtone.operators.answers import has_score, with_call_status
+from crowdtone.operators.dedupe import first_per_key
+from crowdtone.operators.joins import side_by_side
+from crowdtone.operators.threads import extract_video_ids
 from crowdtone.reports import PER_VIDEO
 from crowdtone.scoring import Backend
 
 
+def watch_coverage(watch_urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each video that is asked for or polled, and whether it is both.
+
+    The null video stands for the links that name none.
+    """
+    asked = extract_video_ids(watch_urls).groupBy("video_id").agg(
+        F.count("*").alias("links"), F.min("added_at").alias("first_requested")
+    )
+    polled = pages.groupBy("video_id").agg(
+        F.count_distinct("fetch_id").alias("pages"), F.max("fetched_at").alias("last_polled")
+    )
+    status = (
+        F.when(F.isnull("video_id"), "unusable link")
+        .when(F.isnull("pages"), "never polled")
+        .when(F.isnull("links"), "not requested")
+        .otherwise("watched")
+    )
+    videos = side_by_side([asked, polled], ["video_id"]).withColumn("status", status)
+    return videos.fillna(0, ["links", "pages"])
+
+
+def topic_health(parsed: DataFrame) -> DataFrame:
+    """Per UTC day of record time: the parsed records, and how many lack what reports need.
+
+    A record counts under the first of its faults only.
+    """
+    identified = F.isnotnull("id")
+    placed = identified & F.isnotnull("published_at")
+    return parsed.groupBy(utc_day("timestamp").alias("day")).agg(
+        F.count("*").alias("records"),
+        F.count_if("corrupt").alias("corrupt"),
+        F.count_if(~F.col("corrupt") & ~identified).alias("without_id"),
+        F.count_if(identified & ~placed).alias("without_time"),
+        F.count_if(placed & ~is_scorable("text")).alias("without_text"),
+    )
+
+
+def comment_revisions(deliveries: DataFrame, backend: Backend) -> DataFrame:
+    """The comments whose last text differs from their first, with the sentiment of both.
+
+    Reports count a comment's first version; this shows what they miss by that.
+    """
+    versions = deliveries.where(F.isnotnull("id"))
+    first = first_per_key(versions, ["id"], "delivery_id").select("id", "video_id", "text")
+    last = first_per_key(versions, ["id"], F.desc("delivery_id"))
+    edited = (
+        first.join(last.select("id", F.col("text").alias("last_text")).hint("merge"), "id")
+        .where(~F.col("text").eqNullSafe(F.col("last_text")))
+        .select("id", "video_id", F.posexplode(F.array("text", "last_text")).alias("later", "text"))
+    )
+
+    def of_version(later: int, column: str) -> Column:
+        return F.max(F.when(F.col("later") == later, F.col(column)))
+
+    return (
+        backend.score(edited, ["id", "later"])
+        .groupBy("id", "video_id")
+        .agg(
+            of_version(0, "sentiment_label").alias("first_label"),
+            of_version(1, "sentiment_label").alias("last_label"),
+            (of_version(1, "sentiment_score") - of_version(0, "sentiment_score")).alias("shift"),
+        )
+    )
+
+
 def ingest_lag(comments: DataFrame) -> DataFrame:
     """How long after being written comments arrive, per day of arrival and band of lag."""
     lag = F.col("lag")
@@ -47,13 +116,24 @@ def model_coverage(
     )
 
 
+def service_health(analyses: DataFrame) -> DataFrame:
+    """Calls to the language service per UTC day, how many gave no score, and the usual reason."""
+    failed = ~F.coalesce(has_score(), F.lit(False))
+    error = F.when(failed, F.col("error")).alias("error")
+    reasons = analyses.groupBy(utc_day("analyzed_at").alias("day"), error).agg(
+        F.count("*").alias("calls"), F.count_if(failed).alias("failed")
+    )
+    commonest_first = F.when(F.isnotnull("error"), F.struct(-F.col("failed"), "error"))
+    return reasons.groupBy("day").agg(
+        F.sum("calls").alias("calls"),
+        F.sum("failed").alias("failed"),
+        F.min_by("error", commonest_first).alias("top_error"),
+    )
+
+
 def backend_agreement(comments: DataFrame, lexicon: Backend) -> DataFrame:
     """The service's labels against the lexicon's, with the mean gap between the two scores."""
-    service = comments.select(
-        "id",
-        "text",
-        F.col("sentiment_score").alias("service_score"),
-    )
+    service = comments.select("id", "text", F.col("sentiment_score").alias("service_score"))
     gap = F.abs(F.col("service_score") - F.col("sentiment_score"))
     return (
         lexicon.score(service, ["id"])

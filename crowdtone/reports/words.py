@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions import text
 from crowdtone.operators.comments import explode_keywords, scored
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.reports import PER_VIDEO
 from crowdtone.storage.workspace import materialize
@@ -56,7 +57,8 @@ def video_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
     )
     all_videos = counts.select("video_id").distinct().count()
     spread = counts.groupBy("word").agg(F.count("*").alias("videos"))
-    weights = counts.join(spread.where(F.col("videos") < all_videos), "word").withColumn(
+    telling = materialize(spread.where(F.col("videos") < all_videos))
+    weights = Lookup(telling).join(counts, telling, ["word"], split_by=["video_id"]).withColumn(
         "weight", F.col("occurrences") * F.ln(all_videos / F.col("videos"))
     )
     return top_per_group(weights, ["video_id"], [F.round("weight", 6).desc(), "word"], k)
@@ -69,20 +71,15 @@ def frequent_tokens(comments: DataFrame, share: float = 0.002) -> DataFrame:
     of that. The sketches are sized so that a count is off by at most a quarter of that share.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    # The outer explode and the added null text give even an input without words its one sketch.
-    texts = comments.select("text").union(comments.sparkSession.range(1).select(F.lit(None)))
-    words = texts.select(F.explode_outer(text.keywords("text")).alias("word"))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
-    parts = words.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
-        sketch.alias("sketch"), F.count("word").alias("words")
+    parts = explode_keywords(comments).groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
+        F.count("*").alias("words"),
     )
-    whole = parts.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+    # A constant group, because a global aggregate fails on a task that has no sketch to combine.
+    whole = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("words").alias("total_words"),
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported + 1))
-    return (
-        whole.select(F.inline(top).alias("word", "occurrences"), "total_words")
-        .where(F.isnotnull("word"))
-        .where(F.col("occurrences") >= 0.75 * share * F.col("total_words"))
-    )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    estimates = whole.select(top.alias("word", "occurrences"), "total_words")
+    return estimates.where(F.col("occurrences") >= 0.75 * share * F.col("total_words"))

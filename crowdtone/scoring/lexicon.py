@@ -6,7 +6,7 @@ models do, for free and far more crudely.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions import text
 from crowdtone.functions.emotions import emotion_names
 from crowdtone.operators.answers import label_sentiment, spread_emotions
-from crowdtone.operators.joins import broadcast_if_small
+from crowdtone.operators.joins import Lookup
 from crowdtone.schemas import EMOTIONS, LONG, STRING, struct
 
 # The input length of the pretrained emotion model, whose scores the lexicon's stand in for.
@@ -46,7 +46,8 @@ class LexiconBackend:
             raise ValueError("give a lexicon, a gazetteer or both")
         if emotion_tokens is not None and emotion_tokens < 1:
             raise ValueError("emotion_tokens must be positive or None")
-        self._words = broadcast_if_small(_word_list(lexicon, gazetteer))
+        self._words = _word_list(lexicon, gazetteer)
+        self._lookup = Lookup(self._words)
         self._emotion_tokens = emotion_tokens
 
     def score(self, rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -58,7 +59,7 @@ class LexiconBackend:
         carried = [name for name in rows.columns if name not in keys] + ["_scorable"]
         flagged = rows.withColumn("_scorable", text.is_scorable("text"))
         tokens = _explode_tokens(flagged, keys, carried, self._emotion_tokens)
-        matched = tokens.join(self._words, "_word", "left").where(
+        matched = self._lookup.join(tokens, self._words, ["_word"], keys, "left").where(
             F.isnotnull("_scorable") | F.isnotnull("_polarity") | F.isnotnull("_entity")
         )
 
@@ -80,8 +81,8 @@ class LexiconBackend:
             *rows.columns,
             F.when(scorable, F.col("_score")).alias("sentiment_score"),
             F.when(scorable, F.col("_magnitude")).alias("sentiment_magnitude"),
-            _entities(F.col("_mentions"), F.col("_hits")).alias("entities"),
-            F.when(scorable, _emotion_shares(F.col("_felt"))).alias("emotion_vector"),
+            _entities("_mentions", "_hits").alias("entities"),
+            F.when(scorable, _emotion_shares("_felt")).alias("emotion_vector"),
         )
         return spread_emotions(label_sentiment(scores))
 
@@ -156,8 +157,10 @@ def _mean_polarity(total: Column, hits: Column) -> Column:
     return F.coalesce(F.try_divide(total, hits * 1000.0), F.lit(0.0))
 
 
-def _entities(mentions: Column, hits: Column) -> Column:
+@cache
+def _entities(mention_list: str, hit_list: str) -> Column:
     """The entities of one text, the most salient first."""
+    mentions, hits = F.col(mention_list), F.col(hit_list)
 
     def describe(own: Column) -> Column:
         nearby = F.filter(hits, lambda hit: F.exists(own, lambda m: m.sentence == hit.sentence))
@@ -183,7 +186,8 @@ def _entities(mentions: Column, hits: Column) -> Column:
     return F.transform(F.array_sort(by_entity, lambda a, b: F.size(b) - F.size(a)), describe)
 
 
-def _emotion_shares(felt: Column) -> Column:
+@cache
+def _emotion_shares(felt: str) -> Column:
     count = F.size(felt)
     shares = F.transform(
         emotion_names(), lambda name: (count - F.size(F.array_remove(felt, name))) / count

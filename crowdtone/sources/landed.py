@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crowdtone.schemas import RELAY_REQUEST, THREAD_PAGE
+from crowdtone.schemas import RELAY_REQUEST, STRING, THREAD_PAGE, struct
 
 FILES_PER_BATCH = 1_000
 
+# The extra column of JSON input, which holds the lines that don't fit the schema.
+UNPARSED = "unparsed"
+
 
 def read_thread_pages(
     spark: SparkSession, path: str, streaming: bool = False, file_format: str = "json"
 ) -> DataFrame:
     """Pages of comment threads, one per row."""
-    return _read(spark, path, THREAD_PAGE, streaming, file_format)
+    schema = struct(THREAD_PAGE, **{UNPARSED: STRING}) if file_format == "json" else THREAD_PAGE
+    return _read(spark, path, schema, streaming, file_format)
 
 
 def read_relay_requests(
@@ -28,4 +32,4 @@ def _read(
     reader = spark.read
     if streaming:
         reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.schema(schema).format(file_format).load(path)
+    return reader.load(path, file_format, schema, columnNameOfCorruptRecord=UNPARSED)

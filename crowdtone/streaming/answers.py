@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtone.functions.times import seconds_between, slot
+from crowdtone.functions.times import plus_seconds, seconds_between, slot
 from crowdtone.storage.tables import AppendTable
-from crowdtone.streaming.runner import Progress, start
+from crowdtone.streaming.runner import Progress, start, without_nearby_copies
+
+_WAITS_PER_SLOT = 6
 
 
 def start_answer_matching(
@@ -24,23 +26,24 @@ def start_answer_matching(
     only that much and the wait.
     """
     wait = wait_minutes * 60
+    # A time slot in the join key spreads an id that is sent over and over. An answer early in its
+    # slot may also belong to deliveries of the slot before.
+    width = _WAITS_PER_SLOT * wait
+    slots = F.sequence(slot(plus_seconds("analyzed_at", -wait), width), slot("analyzed_at", width))
+    identified = deliveries.select("delivery_id", "id", "timestamp").where(F.isnotnull("id"))
     arrived = (
-        deliveries.select("delivery_id", "id", "timestamp")
+        without_nearby_copies(identified)
         .withWatermark("timestamp", disorder)
-        .where(F.isnotnull("id"))
         .dropDuplicates(["delivery_id", "timestamp"])
-        .withColumn("slot", slot("timestamp", wait))
+        .withColumn("slot", slot("timestamp", width))
     )
-    # The time slot in the join key spreads an id that is sent over and over. An answer belongs to
-    # deliveries of its own slot or the one before.
-    own_slot = slot("analyzed_at", wait)
     answered = analyses.withWatermark("analyzed_at", disorder).select(
         "analysis_id",
         F.col("id").alias("answered_id"),
         "analyzed_at",
         F.col("document_sentiment_score").alias("sentiment_score"),
         "error",
-        F.explode(F.array(own_slot - 1, own_slot)).alias("answered_slot"),
+        F.explode(slots).alias("answered_slot"),
     )
     in_time = [
         F.col("id") == F.col("answered_id"),

@@ -17,14 +17,14 @@ def start_dedupe(deliveries: DataFrame, table: AppendTable, progress: Progress)
 
 
 def start_bounded_dedupe(
-    deliveries: DataFrame, table: AppendTable, progress: Progress, remember: str = "24 hours"
+    deliveries: DataFrame, table: AppendTable, progress: Progress, hours: int = 24
 ) -> StreamingQuery:
     """Append the earliest arrival of each comment, from a stream that is in order of arrival.
 
-    Ids expire from the state, so a repeat that comes more than ``remember`` later may get through.
+    Ids expire from the state, so a repeat that comes more than ``hours`` later may get through.
     """
     table.ensure(deliveries.schema)
-    return start_on_first_versions(deliveries, "timestamp", progress, _appending(table), remember)
+    return start_on_first_versions(deliveries, "timestamp", progress, _appending(table), hours)
 
 
 def _appending(table: AppendTable) -> Handler:

@@ -10,7 +10,7 @@ from crowdtone.operators.threads import THREAD_PLACE, flatten_threads
 from crowdtone.schemas import LONG, STRING, struct
 from crowdtone.sources.topics import Topic
 from crowdtone.storage.tables import KeyedTable
-from crowdtone.streaming.runner import Batch, Progress, start
+from crowdtone.streaming.runner import Batch, Progress, start, without_nearby_copies
 
 _TOTALS = struct(video_id=STRING, pages=LONG, threads=LONG, rejected=LONG, comments=LONG)
 
@@ -43,7 +43,7 @@ class IngestedCount:
     def start(self, pages: DataFrame, progress: Progress) -> StreamingQuery:
         """Publish the changed totals after each batch of pages, which may come in any order."""
         totals = (
-            _facts(pages)
+            without_nearby_copies(_facts(pages))
             .dropDuplicates()
             .groupBy("video_id")
             .agg(

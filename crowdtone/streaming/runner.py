@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,32 +71,50 @@ def start_on_first_versions(
     order: str,
     progress: Progress,
     handle: Handler,
-    forget_after: str | None = None,
+    remember_hours: int | None = None,
 ) -> StreamingQuery:
     """Like ``start``, but pass on each non-null ``id`` once, as its row with the lowest ``order``.
 
-    ``dropDuplicates`` alone would keep an arbitrary row of those in one batch. So the state store,
-    which holds nothing but ids, only says which ids are new, and an aggregation over the batch
-    picks their rows. The work per batch doesn't grow with the ids seen before.
+    ``dropDuplicates`` would keep an arbitrary row of those in one batch, and send every copy of a
+    hot id to one task. Instead the state counts each id's rows. An id is new if all of those are in
+    this batch, and an aggregation over the batch then picks the first. Both steps pre-aggregate,
+    and the work per batch doesn't grow with the ids seen before.
 
-    By default no id is forgotten and no row is late. With ``forget_after``, ``order`` must be the
-    arrival time, and an id may be passed on again that long after it last was.
+    By default no id is forgotten and no row is late. With ``remember_hours``, ``order`` must be the
+    arrival time, and an id may be passed on again once it has not arrived for that long.
     """
     identified = stream.where(F.isnotnull("id"))
-    if forget_after:
-        watermarked = identified.select("id", order).withWatermark(order, forget_after)
-        new_ids = watermarked.dropDuplicatesWithinWatermark(["id"])
+    if remember_hours:
+        # Two arrivals within that time share one of these windows, and each arrival lies in two.
+        width, step = f"{2 * remember_hours} hours", f"{remember_hours} hours"
+        windowed = identified.withWatermark(order, step).groupBy("id", F.window(order, width, step))
+        counted, counts_per_row = windowed, 2
     else:
-        new_ids = identified.select("id").dropDuplicates()
-    flags = new_ids.select("id", F.lit(True).alias("_new"))
+        counted, counts_per_row = identified.groupBy("id"), 1
+    so_far = counted.agg(F.count("*").alias("_so_far")).select("id", "_so_far")
 
     def first_versions(rows: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct(*stream.columns), order).alias("first")
-        ids = rows.groupBy("id").agg(first, F.max("_new").alias("new"))
+        is_new = F.coalesce(F.sum("_so_far"), F.lit(0)) <= counts_per_row * F.count(order)
+        first = F.min_by(F.struct(*stream.columns), order)
+        ids = rows.groupBy("id").agg(first.alias("first"), is_new.alias("new"))
         return ids.where("new").select("first.*")
 
-    flagged = identified.unionByName(flags, allowMissingColumns=True)
-    return start(flagged, progress, handle, prepare=first_versions)
+    both = identified.unionByName(so_far, allowMissingColumns=True)
+    return start(both, progress, handle, output_mode="update", prepare=first_versions)
+
+
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop equal rows within each Arrow batch, without state or shuffle.
+
+    On a stream ``dropDuplicates`` doesn't pre-aggregate; after this, a hot row is no hot spot.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
 
 
 def _writer_id(spark: SparkSession, folder: str) -> str:

@@ -38,11 +38,15 @@ def test_the_collector_reports_and_publishes_only_what_is_new(spark, tmp_path):
     with crash_after_write(str(tmp_path / "topic")), pytest.raises(OSError, match="power cut"):
         collect()
     land(page(3, thread("a", "edited"), thread("b", "whole")))
+    # A page that was cut off on landing, made up for the test.
+    cut_off = '{"fetch_id": 4, "video_id": "v", "items": [{"id": "c'
+    (tmp_path / "pages" / "cut.json").write_text(cut_off)
     assert collect() == collect() == CollectorTotals(2, rejected_threads=1, unusable_urls=1)
     published = decode_records(FolderTopic(spark, str(tmp_path / "topic")).read())
     assert values(published, "id", "text") == [("a", "R&B"), ("b", "whole")]
     report = Snapshot(spark, str(tmp_path / "report"))
     assert values(report.read("unusable_urls"), "url") == links[2:]
+    assert values(spark.read.parquet(str(tmp_path / "malformed_pages")), "line") == [cut_off]
 
 
 @pytest.mark.parametrize(

@@ -100,6 +100,12 @@ def test_frequent_words_are_found_among_more_words_than_a_sketch_holds(spark):
     assert found["occurrences"] == pytest.approx(445, abs=100)
 
 
+def test_frequent_words_when_some_tasks_have_none(spark):
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        found = words.frequent_tokens(texts(spark, "echo echo").coalesce(1))
+        assert values(found, *found.columns) == [("echo", 2, 2)]
+
+
 def test_more_top_rows_than_spark_limits_by_itself(spark):
     rows = spark.range(5000).withColumn("side", F.col("id") % 2)
     top = top_per_group(rows, ["side"], ["id"], 1200)

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtone.operators import joins
 from crowdtone.plans.catalog import QUERIES
-from tests.support import assert_same_rows, relation, setting
+from tests.support import assert_same_rows, relation, setting, values
 
 
 @pytest.fixture
@@ -70,11 +71,33 @@ def test_unused_columns_are_not_read(plan_of, name, unread):
 
 
 @pytest.mark.parametrize(
-    "name", ["score_entities", "sentiment_shift", "upsert_comment_versions", "expand_lexicon"]
+    "name",
+    [
+        "score_entities",
+        "sentiment_shift",
+        "upsert_comment_versions",
+        "video_keywords",
+        "expand_lexicon",
+        "entity_groups",
+    ],
 )
 def test_results_are_the_same_when_nothing_fits_into_a_broadcast(spark, folders, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(joins.F, "broadcast", None)
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 2)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         result = QUERIES[name](spark, folders["awkward"])
         assert_same_rows(result, relation(name, folders["awkward"]))
+
+
+def test_a_lookup_that_is_too_large_to_broadcast_splits_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    rows = spark.range(300_000).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
+    table = spark.range(300_000).toDF("key")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        joined = joins.Lookup(table).join(rows, table, ["key"], split_by=["id"])
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(per_task) == 300_000 and max(per_task) < 1.5 * min(per_task)

@@ -50,9 +50,9 @@ def test_bounded_dedupe_forgets_old_ids(spark, tmp_path, progress, output):
     feed, table = Feed(spark, "video_comments", tmp_path), AppendTable(spark, output)
     feed.add(delivery(2, "a"), delivery(1, "a"))
     feed.add(delivery(3, "a", timestamp=at(hours=23)), delivery(4, "b", timestamp=at(days=5)))
-    query = dedupe.start_bounded_dedupe(feed.stream, table, progress)
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    dedupe.start_bounded_dedupe(feed.stream, table, progress).awaitTermination()
+    remembered = spark.read.format("statestore").load(progress.folder)
+    assert set(values(remembered.select("key.id"), "id")) == {"b"}
     feed.add(delivery(5, "a", timestamp=at(days=5)), delivery(6, "b", timestamp=at(days=5.5)))
     dedupe.start_bounded_dedupe(feed.stream, table, progress).awaitTermination()
     assert values(table.read(), "delivery_id") == [1, 4, 5]
