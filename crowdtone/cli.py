@@ -23,7 +23,7 @@ from crowdtone.scoring.lexicon import LexiconBackend
 from crowdtone.scoring.models import ModelBackend
 from crowdtone.session import build_session
 from crowdtone.sinks.search_index import SearchIndexTarget
-from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget, Target
+from crowdtone.sinks.targets import FolderTarget, Target
 from crowdtone.sources import landed
 from crowdtone.sources.dataset import Dataset
 from crowdtone.sources.topics import MAX_BATCH_RECORDS, FolderTopic, KafkaTopic, Topic
@@ -101,9 +101,7 @@ def ask(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the dashboard's report tables from a folder of enriched tables."""
-    target = FolderTarget(spark, args.tables)
-    enriched = (target.table(name).read() for name in (COMMENTS, ENTITIES))
-    dashboard.refresh_dashboard(*enriched, Snapshot(spark, args.folder))
+    dashboard.refresh_from_stream(FolderTarget(spark, args.tables), Snapshot(spark, args.folder))
 
 
 def export(spark: SparkSession, args: Arguments) -> None:

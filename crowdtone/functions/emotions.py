@@ -1,15 +1,19 @@
 """Emotion vectors: arrays of 28 scores in the order of ``EMOTIONS``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crowdtone.schemas import EMOTIONS
 
 
+@cache
 def emotion_names() -> Column:
-    return F.split(F.lit(" ".join(EMOTIONS)), " ")
+    return F.lit(list(EMOTIONS))
 
 
+@cache
 def emotion_vector(sorted_pairs: str) -> Column:
     """Each emotion's highest score in [0, 1] from a column of sorted (label, score) lists.
 

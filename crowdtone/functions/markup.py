@@ -29,7 +29,7 @@ def unescape_html(text: Column) -> Column:
 
 def strip_tags(text: Column) -> Column:
     """Delete every span from "<" to the next ">" on the same line, and insert nothing."""
-    return F.regexp_replace(text, _TAG, "$1")
+    return F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1")).otherwise(text)
 
 
 def plain_text(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Instants and UTC calendar buckets. None of them depends on the session's time zone."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"\A\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})\z"
 
 
-def parse_instant(text: Column) -> Column:
+@cache
+def parse_instant(column: str) -> Column:
     """The instant of an RFC 3339 time, or null for anything else, impossible dates included."""
+    text = F.col(column)
     # A cast accepts many other forms, yet no offset beyond 18 hours, so both are handled here.
     clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
     minutes = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")

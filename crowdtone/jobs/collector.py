@@ -1,6 +1,7 @@
 """The collector: pages of comment threads in, one message per new comment out."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,6 +16,7 @@ from crowdtone.schemas import COMMENT_MESSAGE, INPUT_TABLES
 from crowdtone.sources.landed import UNPARSED, read_thread_pages
 from crowdtone.sources.topics import FolderTopic, Topic
 from crowdtone.storage.tables import AppendTable, Snapshot
+from crowdtone.storage.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +112,10 @@ def collect_comments(
 
     topic = topic or FolderTopic(spark, f"{target}/topic")
     collector = Collector(spark, target, topic, videos=urls.select("video_id").distinct())
-    collector.run(read_thread_pages(spark, pages_path, file_format=page_format))
+    pages = read_thread_pages(spark, pages_path, file_format=page_format)
+    # The collector reads its pages more than once, so text formats are parsed ahead of that.
+    with nullcontext(pages) if page_format == "parquet" else staged(pages) as pages:
+        collector.run(pages)
 
     totals = CollectorTotals(
         collector.published_ids().count(), collector.quarantine.read().count(), unusable.count()

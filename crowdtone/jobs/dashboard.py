@@ -6,11 +6,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from crowdtone.operators.comments import dated
+from crowdtone.operators.dedupe import first_per_key
 from crowdtone.operators.enriched import named
 from crowdtone.reports import emotions, sentiment, words
 from crowdtone.reports.entities import entity_type_summary, top_entities
 from crowdtone.reports.headlines import video_headlines
+from crowdtone.schemas import RECORD_POSITION
+from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget
 from crowdtone.storage.tables import Snapshot
+from crowdtone.storage.workspace import staged
 
 HEADLINES = "headlines"
 
@@ -36,3 +40,12 @@ def refresh_dashboard(comments: DataFrame, entities: DataFrame, dashboard: Snaps
             writes.append(pool.submit(write, f"{folder}/{name}"))
         for pending in writes:
             pending.result()
+
+
+def refresh_from_stream(target: FolderTarget, dashboard: Snapshot) -> None:
+    """Refresh from the streaming job's tables, counting only the first record of each comment."""
+    position = RECORD_POSITION.names
+    identified = target.table(COMMENTS).read().dropna(subset="id")
+    with staged(first_per_key(identified, ["id"], "timestamp", *position)) as comments:
+        entities = target.table(ENTITIES).read().join(comments, position, "semi")
+        refresh_dashboard(comments, entities, dashboard)

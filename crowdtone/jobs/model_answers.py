@@ -13,7 +13,7 @@ from crowdtone.operators.answers import has_score
 from crowdtone.operators.joins import Lookup
 from crowdtone.operators.partitioning import spread
 from crowdtone.schemas import ANALYSIS, INPUT_TABLES, PREDICTIONS, STRING, struct
-from crowdtone.scoring.models import ModelLoader, score_with_model
+from crowdtone.scoring.models import TEXTS_PER_TASK, ModelLoader, score_with_model
 from crowdtone.storage.tables import AppendTable
 from crowdtone.storage.workspace import materialize, scratch_folder
 
@@ -45,7 +45,8 @@ def _request(
     with scratch_folder(table.spark) as scratch:
         done = stored.where(answered).select("id").distinct()
         waiting = materialize(texts.join(done, "id", "left_anti"), scratch)
-        distinct = spread(waiting.select("text").distinct(), F.xxhash64("text"))
+        tasks = waiting.count() / TEXTS_PER_TASK
+        distinct = spread(waiting.select("text").distinct(), F.xxhash64("text"), tasks=tasks)
         # Written at once, so that no executor lost during the join has the calls made again.
         answers = materialize(score_with_model(distinct, load_model, answer), scratch)
         stamps = {

@@ -17,6 +17,9 @@ from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.storage.workspace import materialize, staged
 
+# A rarer word says little about topics, and would only tie a comment to the one it started in.
+_MIN_COMMENTS = 3
+
 
 def comment_topics(
     comments: DataFrame, topics: int = 12, iterations: int = 8, seed: int = 0
@@ -27,19 +30,19 @@ def comment_topics(
         worded = worded.where(F.size("words") > 0)
         # Copies of a text start, and so stay, together instead of seeding every topic alike.
         random_topic = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topics)).cast("int")
-        if worded.isEmpty():
-            return materialize(worded.withColumn("topic", random_topic))
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_TERMS)
-        with persisted(vectorizer.fit(worded).transform(worded)) as counts:
+        vectorizer = CountVectorizer(
+            inputCol="words", outputCol="features", minDF=_MIN_COMMENTS, vocabSize=MODEL_TERMS
+        ).fit(worded)
+        with persisted(vectorizer.transform(worded)) as counts:
             assigned = counts.withColumn("topic", random_topic)
-            for _ in range(iterations):
+            for _ in range(iterations if vectorizer.vocabulary else 0):
                 assigned = _reassign(counts, assigned)
             return materialize(assigned.drop("features"))
 
 
 def _reassign(counts: DataFrame, assigned: DataFrame) -> DataFrame:
     """Move each comment by its words alone; weighing in size would let one topic take over."""
-    model = NaiveBayes(labelCol="topic", smoothing=0.5).fit(assigned)
+    model = NaiveBayes(labelCol="topic").fit(assigned)
     priors = F.lit(model.pi.toArray().tolist())
     fits = F.zip_with(vector_to_array(F.col("rawPrediction")), priors, lambda a, b: a - b)
     best = F.array_position("fits", F.array_max("fits")).cast("int") - 1

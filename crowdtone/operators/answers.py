@@ -68,8 +68,9 @@ def spread_emotions(rows: DataFrame) -> DataFrame:
 def widen_emotions(predictions: DataFrame) -> DataFrame:
     """Top emotion and 28 scores for each id, from its first run with a usable score."""
     runs = vectorize_predictions(predictions.select("id", "prediction_id", "predictions"))
-    firsts = first_per_key(runs, ["id"], F.isnull(F.array_max("emotion_vector")), "prediction_id")
-    return spread_emotions(firsts.drop("prediction_id"))
+    # Spread before the shuffle, so that it carries only the emotions that are used.
+    usable_first = F.isnull("most_relevant_emotion"), "prediction_id"
+    return first_per_key(spread_emotions(runs), ["id"], *usable_first).drop("prediction_id")
 
 
 def with_emotions(comments: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from crowdtone.operators.dedupe import first_per_key
 
 def type_timestamps(comments: DataFrame) -> DataFrame:
     """Turn ``published_at`` into an instant; an invalid time becomes null and keeps its row."""
-    return comments.withColumn("published_at", parse_instant(F.col("published_at")))
+    return comments.withColumn("published_at", parse_instant("published_at"))
 
 
 def dedupe_comments(deliveries: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Spreading rows over tasks, and keeping them there."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash the rows over the session's shuffle partitions, ahead of work that is heavy per row.
+def spread(rows: DataFrame, *keys: Column | str, tasks: float = math.inf) -> DataFrame:
+    """Hash the rows over the session's shuffle partitions, or over fewer if fewer ``tasks`` do.
 
-    Naming the number keeps Spark from merging the partitions because they hold few bytes.
+    This is for work that is heavy per row, whose few bytes Spark would merge into few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(1, math.ceil(min(tasks, available))), *keys)
 
 
 @contextmanager

@@ -1,10 +1,11 @@
 """The network of entities that are mentioned together.
 
-The reports take one row per comment with its ``id``, ``sentiment_score`` and ``entities`` list.
+The reports take one row per comment with its ``sentiment_score`` and ``entities`` list.
 Comments that name the same set of entities, pasted copies above all, are first merged into one
 weighted group.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -78,18 +79,18 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
         even = 1 / max(entities.count(), 1)
         ranks = entities.withColumn("centrality", F.lit(even))
         received = F.sum(F.col("comments") * (F.col("total") - F.col("value")))
-        slim = memberships.select("group", *ENTITY_KEY, "comments", "link_weight")
-        with group_sums(slim, entities, ENTITY_KEY) as one_pass:
+        slim = memberships.select("group", "entity", "comments", "link_weight")
+        with group_sums(slim, entities, ["entity"]) as one_pass:
             for done in range(1, iterations + 1):
                 ranks = (
                     one_pass(ranks.withColumn("value", F.col("centrality") / F.col("link_weight")))
-                    .groupBy(*ENTITY_KEY, "link_weight")
+                    .groupBy("entity", "link_weight")
                     .agg(((1 - damping) * even + damping * received).alias("centrality"))
                 )
                 if done % PASSES_PER_WRITE == 0:
                     ranks = materialize(ranks, scratch)
-            ranked = _neighbours(memberships).join(ranks, list(ENTITY_KEY))
-            return materialize(ranked.drop("link_weight"))
+            ranked = entities.join(_neighbours(memberships), "entity").join(ranks, "entity")
+            return materialize(ranked.select(*ENTITY_KEY, "neighbours", "centrality"))
 
 
 def _memberships(
@@ -97,8 +98,9 @@ def _memberships(
 ) -> tuple[DataFrame, DataFrame]:
     """One row per ``group`` and entity in it, and one row per entity; stored below ``folder``.
 
-    Both have the entity's totals, ``entity_comments`` and ``link_weight``. The first also has the
-    group's ``size``, ``comments`` and ``score_sum``.
+    Both have the ``entity`` number and its totals, ``entity_comments`` and ``link_weight``. The
+    first also has the group's ``size``, ``comments`` and ``score_sum``. The numbers are stored
+    before they are used, so a retried task cannot change them.
     """
     names = F.col("entities.name").alias("entity_name")
     listed = F.arrays_zip(names, F.col("entities.type").alias("entity_type"))
@@ -109,25 +111,25 @@ def _memberships(
         comments.where(F.size("entities") >= min_size)
         .withColumn("named", F.sort_array(named))
         .groupBy(distinct.alias("members"))
-        .agg(
-            F.min("id").alias("group"),
-            F.count("*").alias("comments"),
-            F.sum("sentiment_score").alias("score_sum"),
-        )
+        .agg(F.count("*").alias("comments"), F.sum("sentiment_score").alias("score_sum"))
         .withColumn("size", F.size("members"))
         .where(F.col("size") >= min_size)
+        .withColumn("group", F.monotonically_increasing_id())
     )
     members = materialize(groups, folder).select("*", F.inline("members")).drop("members")
     totals = members.groupBy(*ENTITY_KEY).agg(
         F.sum("comments").alias("entity_comments"),
         F.sum(F.col("comments") * (F.col("size") - 1)).alias("link_weight"),
     )
-    entities = materialize(totals, folder)
+    entities = materialize(totals.withColumn("entity", F.monotonically_increasing_id()), folder)
     return Lookup(entities).join(members, entities, ENTITY_KEY, split_by=["group"]), entities
 
 
 def _co_mentions(
-    memberships: DataFrame, min_comments: int, min_overlap: Fraction = Fraction(0)
+    memberships: DataFrame,
+    min_comments: int,
+    min_overlap: Fraction = Fraction(0),
+    keys: Sequence[str] = ENTITY_KEY,
 ) -> DataFrame:
     """Entities ``a`` < ``b`` with the ``comments`` that name both and those that name ``either``.
 
@@ -135,7 +137,7 @@ def _co_mentions(
     reach the two minimums are left out beforehand, which changes no pair that does reach them. A
     long list is cut into tiles that go to different tasks.
     """
-    member = F.struct(*ENTITY_KEY, "entity_comments")
+    member = F.struct(*keys, "entity_comments")
     size, step = F.size("members"), F.lit(_TILE)
     tiles = (
         memberships.where((F.col("entity_comments") >= min_comments) & (F.col("size") > 1))
@@ -169,12 +171,8 @@ def _neighbours(memberships: DataFrame) -> DataFrame:
     """
     one_off = F.col("entity_comments") == 1
     one_offs_beside = F.count_if(one_off).over(Window.partitionBy("group"))
-    unlisted = memberships.select(
-        *ENTITY_KEY, F.when(one_off, F.col("size") - 1).otherwise(one_offs_beside).alias("links")
-    )
-    listed = _co_mentions(memberships, min_comments=2).select(F.inline(F.array("a", "b")))
-    return (
-        unlisted.union(listed.select(*ENTITY_KEY, F.lit(1)))
-        .groupBy(*ENTITY_KEY)
-        .agg(F.sum("links").alias("neighbours"))
-    )
+    links = F.when(one_off, F.col("size") - 1).otherwise(one_offs_beside)
+    unlisted = memberships.select("entity", links.alias("links"))
+    pairs = _co_mentions(memberships, min_comments=2, keys=["entity"])
+    listed = pairs.select(F.explode(F.array("a.entity", "b.entity")), F.lit(1))
+    return unlisted.union(listed).groupBy("entity").agg(F.sum("links").alias("neighbours"))

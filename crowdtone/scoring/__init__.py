@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 class Backend(Protocol):
     """What the jobs need of a way to score; see ``LexiconBackend`` and ``ModelBackend``."""
 
+    # How many texts are worth a task of their own.
+    texts_per_task: int
+
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Score the ``text`` of rows whose ``keys`` are unique, and keep every row.
 

@@ -36,6 +36,8 @@ class LexiconBackend:
       neutral. Emotions look at the first ``emotion_tokens`` tokens, or at all if that is None.
     """
 
+    texts_per_task = 2_500
+
     def __init__(
         self,
         lexicon: DataFrame | None = None,
@@ -189,8 +191,10 @@ def _entities(mention_list: str, hit_list: str) -> Column:
 @cache
 def _emotion_shares(felt: str) -> Column:
     count = F.size(felt)
-    shares = F.transform(
-        emotion_names(), lambda name: (count - F.size(F.array_remove(felt, name))) / count
-    )
+
+    def share(name: Column) -> Column:
+        times = count - F.size(F.array_remove(felt, name))
+        return F.when(F.array_contains(felt, name), times / count).otherwise(0.0)
+
     only_neutral = F.lit([float(name == "neutral") for name in EMOTIONS])
-    return F.when(count > 0, shares).otherwise(only_neutral)
+    return F.when(count > 0, F.transform(emotion_names(), share)).otherwise(only_neutral)

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from crowdtone.functions.text import is_scorable
 from crowdtone.operators import answers
-from crowdtone.operators.partitioning import spread
 from crowdtone.schemas import ANALYSIS, DOUBLE, PREDICTIONS, STRING, struct
 
 Model = Callable[[list[str]], Sequence[Mapping]]
@@ -26,6 +25,9 @@ SENTIMENT = struct(sentiment_score=DOUBLE, sentiment_magnitude=DOUBLE)
 # The error of null and blank texts, which never reach a model.
 EMPTY_TEXT = "Empty text"
 
+# Models are slow enough for this many texts to be worth a task of their own.
+TEXTS_PER_TASK = 256
+
 
 def score_with_model(
     rows: DataFrame, load_model: ModelLoader, schema: StructType = SENTIMENT, batch_size: int = 64
@@ -86,10 +88,11 @@ class ModelBackend:
     load_analyzer: ModelLoader
     load_emotion_model: ModelLoader
     batch_size: int = 64
+    texts_per_task: int = TEXTS_PER_TASK
 
     def score(self, rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-        """Add sentiment, ``entities`` and emotions, after spreading the rows by their ``keys``."""
-        rows = score_with_model(spread(rows, *keys), self.load_analyzer, ANALYSIS, self.batch_size)
+        """Add sentiment, ``entities`` and emotions row by row, which needs no ``keys``."""
+        rows = score_with_model(rows, self.load_analyzer, ANALYSIS, self.batch_size)
         rows = answers.flatten_sentiment(rows.withColumnRenamed("error", "analysis_error"))
         rows = score_with_model(rows, self.load_emotion_model, PREDICTIONS, self.batch_size)
         rows = answers.vectorize_predictions(rows.withColumnRenamed("error", "emotion_error"))

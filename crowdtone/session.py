@@ -21,3 +21,8 @@ def build_session(
     """Get or create the session. Without a master, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("crowdtone").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -45,7 +45,9 @@ def start_enrichment(
     def write(batch: Batch) -> None:
         keys = RECORD_POSITION.names
         target.append(CORRUPT_RECORDS, batch.rows.where("corrupt").select(RECORD.names), batch.name)
-        scored = backend.score(spread(batch.rows.drop("value", "corrupt"), *keys), keys)
+        tasks = batch.size / backend.texts_per_task
+        comments = spread(batch.rows.drop("value", "corrupt"), *keys, tasks=tasks)
+        scored = backend.score(comments, keys)
         errors = [name for name in scored.columns if name.endswith("_error")]
         reused = len(tables) > 1 or errors or echo_rows
         with persisted(scored) if reused else nullcontext():

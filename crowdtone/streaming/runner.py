@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query, and seeing each key only once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.operators.partitioning import persisted
+from crowdtone.session import is_local
 from crowdtone.storage import files
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
@@ -36,6 +40,7 @@ class Batch:
     """A micro-batch. Its ``name`` is the same when it is replayed, and unique among all jobs."""
 
     rows: DataFrame
+    size: int
     number: int
     name: str
 
@@ -57,8 +62,9 @@ def start(
     def each_batch(rows: DataFrame, number: int) -> None:
         with persisted(prepare(rows)) as prepared:
             # The count also commits the batch's state when a replay finds nothing left to write.
-            if prepared.count():
-                handle(Batch(prepared, number, f"{writer_id}-{number:09d}"))
+            if size := prepared.count():
+                handle(Batch(prepared, size, number, f"{writer_id}-{number:09d}"))
+        log.info("%s: batch %d had %d rows", progress.folder, number, size)
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).outputMode(output_mode).trigger(**trigger)
@@ -130,8 +136,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        # State partitions are never merged, and the default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -23,7 +23,7 @@ def crowdtone(spark, tmp_path):
     pages = [page(1, thread("a", "I love Ada")), page(2, thread("b", "sad"), video="other")]
     frame(spark, "thread_pages", pages).write.json(str(tmp_path / "pages"))
     request = {"http": {"method": "POST"}, "video_id": "v", "id": "c", "text": "hate"}
-    frame(spark, "relay_requests", [request]).write.json(str(tmp_path / "requests"))
+    frame(spark, "relay_requests", [request, request]).write.json(str(tmp_path / "requests"))
     return lambda line: main(line.replace("@", f"{tmp_path}/").split())
 
 

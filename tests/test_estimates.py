@@ -9,11 +9,14 @@ from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from crowdtone.learning import lexicons
+from crowdtone.learning import lexicons, topics
 from crowdtone.plans import learning
 from crowdtone.schemas import EMOTIONS
-from tests.support import assert_same_rows, grouped, of_query, records, relation, run_sql
+from crowdtone.sources.dataset import Dataset
+from tests.samples import texts
+from tests.support import assert_same_rows, grouped, of_query, records, relation, run_sql, values
 
 
 def scored_comments(data_dir: str) -> list[dict]:
@@ -179,6 +182,20 @@ def test_emotion_clusters(result, data_dir):
     assert (own <= nearest + 1e-12).mean() >= 0.99
 
 
+def information_gain(word_lists: list[list[str]], assigned: list[int]) -> float:
+    """The mutual information of word and topic, less that with the topics shuffled."""
+
+    def entropy(outcomes) -> float:
+        counts = np.array(list(Counter(outcomes).values()))
+        return -(counts / counts.sum() * np.log(counts / counts.sum())).sum()
+
+    def information(numbers: list[int]) -> float:
+        pairs = [(word, topic) for words, topic in zip(word_lists, numbers) for word in words]
+        return sum(map(entropy, zip(*pairs))) - entropy(pairs)
+
+    return information(assigned) - information(Random(0).sample(assigned, len(assigned)))
+
+
 @of_query("comment_topics")
 def test_topics(result, tables, data_dir):
     words = words_by_comment(data_dir)
@@ -188,15 +205,17 @@ def test_topics(result, tables, data_dir):
         commonest = sorted(counts, key=lambda word: (-counts[word], word))[:5]
         assert {row["topic_words"] for row in rows} == {" ".join(commonest)}
         assert topic in range(12) and len(rows) <= len(result) / 2
+    if tables == "realistic":
+        assigned = [row["topic"] for row in result]
+        assert information_gain([words[row["id"]] for row in result], assigned) >= 0.25
 
-    def entropy(outcomes) -> float:
-        counts = np.array(list(Counter(outcomes).values()))
-        return -(counts / counts.sum() * np.log(counts / counts.sum())).sum()
 
-    def information(topics: list[int]) -> float:
-        pairs = [(word, topic) for row, topic in zip(result, topics) for word in words[row["id"]]]
-        return sum(map(entropy, zip(*pairs))) - entropy(pairs)
+def test_topics_emerge_from_few_comments(spark, folders):
+    few = Dataset(spark, folders["realistic"]).comments().orderBy("id").limit(2000)
+    found = topics.comment_topics(few).toArrow().to_pydict()
+    assert information_gain(found["words"], found["topic"]) >= 0.25
 
-    if tables == "realistic":
-        topics = [row["topic"] for row in result]
-        assert information(topics) - information(Random(0).sample(topics, len(topics))) >= 0.25
+
+def test_comments_without_a_shared_word_still_get_topics(spark):
+    comments = texts(spark, "one", "two", "the").withColumn("video_id", F.lit("v"))
+    assert values(topics.comment_topics(comments), "id") == [0, 1]

@@ -128,11 +128,11 @@ def test_parse_instant(spark):
         "",
         None,
     ]
-    check(spark, times.parse_instant(F.col("x")), valid | dict.fromkeys(invalid))
+    check(spark, times.parse_instant("x"), valid | dict.fromkeys(invalid))
 
 
 def test_days_and_weeks_are_those_of_utc(spark):
-    instant = times.parse_instant(F.col("x"))
+    instant = times.parse_instant("x")
     cases = {
         "2024-01-08T00:00:00Z": [date(2024, 1, 8), date(2024, 1, 8)],
         "2024-01-07T23:59:59.999999Z": [date(2024, 1, 7), date(2024, 1, 1)],
