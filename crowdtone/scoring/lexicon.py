@@ -58,9 +58,14 @@ class LexiconBackend:
         Every text is tokenized once, and Spark prunes whatever the caller doesn't select. Rows
         that are already partitioned by their keys are not shuffled.
         """
-        carried = [name for name in rows.columns if name not in keys] + ["_scorable"]
-        flagged = rows.withColumn("_scorable", text.is_scorable("text"))
-        tokens = _explode_tokens(flagged, keys, carried, self._emotion_tokens)
+        others = [name for name in rows.columns if name not in (*keys, "text")]
+        packed = rows.select(
+            *keys,
+            "text",
+            F.struct(*others).alias("_others"),
+            text.is_scorable("text").alias("_scorable"),
+        )
+        tokens = _explode_tokens(packed, keys, self._emotion_tokens)
         matched = self._lookup.join(tokens, self._words, ["_word"], keys, "left").where(
             F.isnotnull("_scorable") | F.isnotnull("_polarity") | F.isnotnull("_entity")
         )
@@ -70,7 +75,10 @@ class LexiconBackend:
         mention = F.struct(F.col("_sentence").alias("sentence"), F.col("_entity").alias("entity"))
         felt = F.when(F.col("_early") & ~F.col("_negated"), F.col("_emotion"))
         totals = matched.groupBy(*keys).agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
+            # Lists of one; ``first`` would copy these values again for every later word.
+            F.collect_list("text").alias("text"),
+            F.collect_list("_others").alias("_others"),
+            F.bool_or("_scorable").alias("_scorable"),
             _mean_polarity(F.sum(polarity), F.count(polarity)).alias("_score"),
             (F.coalesce(F.sum(F.abs(polarity)), F.lit(0)) / 1000).alias("_magnitude"),
             F.collect_list(F.when(polarity.isNotNull(), hit)).alias("_hits"),
@@ -79,14 +87,16 @@ class LexiconBackend:
         )
 
         scorable = F.col("_scorable")
-        scores = totals.select(
-            *rows.columns,
-            F.when(scorable, F.col("_score")).alias("sentiment_score"),
-            F.when(scorable, F.col("_magnitude")).alias("sentiment_magnitude"),
-            _entities("_mentions", "_hits").alias("entities"),
-            F.when(scorable, _emotion_shares("_felt")).alias("emotion_vector"),
-        )
-        return spread_emotions(label_sentiment(scores))
+        scores = {
+            "sentiment_score": F.when(scorable, F.col("_score")),
+            "sentiment_magnitude": F.when(scorable, F.col("_magnitude")),
+            "entities": _entities("_mentions", "_hits"),
+            "emotion_vector": F.when(scorable, _emotion_shares("_felt")),
+        }
+        unpacked = {name: F.get("_others", 0)[name] for name in others} | {"text": F.get("text", 0)}
+        columns = dict.fromkeys([*rows.columns, *scores])
+        scored = totals.withColumns(unpacked | scores).select(*columns)
+        return spread_emotions(label_sentiment(scored))
 
 
 def _word_list(lexicon: DataFrame | None, gazetteer: DataFrame | None) -> DataFrame:
@@ -100,9 +110,7 @@ def _word_list(lexicon: DataFrame | None, gazetteer: DataFrame | None) -> DataFr
     return reduce(DataFrame.union, (part.to(_WORD_LIST) for part in parts))
 
 
-def _explode_tokens(
-    rows: DataFrame, keys: Sequence[str], carried: Sequence[str], early_tokens: int | None
-) -> DataFrame:
+def _explode_tokens(rows: DataFrame, keys: Sequence[str], early_tokens: int | None) -> DataFrame:
     """One row per token, and at least one per text.
 
     The other columns ride on a text's first row only. That saves joining the scores back, without
@@ -131,7 +139,7 @@ def _explode_tokens(
     negated = (place > 0) & F.get("_tokens", place - 1).isin(*text.NEGATIONS)
     return tokens.where(leads | place.isNotNull()).select(
         *keys,
-        *(F.when(leads, F.col(name)).alias(name) for name in carried),
+        *(F.when(leads, F.col(name)).alias(name) for name in rows.columns if name not in keys),
         "_sentence",
         "_word",
         negated.alias("_negated"),
@@ -140,7 +148,7 @@ def _explode_tokens(
 
 
 def _head(lowered: Column, tokens: int) -> Column:
-    """The text up to the end of that many tokens, or null if it has no more than these."""
+    """The text up to the end of that many tokens, or null if it is too short to be cut."""
     word, gap = f"[{text.WORD_CHARACTERS}]++", f"[^{text.WORD_CHARACTERS}]*+"
     head = F.regexp_substr(lowered, F.lit(rf"\A(?:{gap}{word}){{{tokens}}}+"))
     return F.when(F.octet_length(lowered) > 2 * tokens, head)
@@ -164,28 +172,30 @@ def _entities(mention_list: str, hit_list: str) -> Column:
     """The entities of one text, the most salient first."""
     mentions, hits = F.col(mention_list), F.col(hit_list)
 
-    def describe(own: Column) -> Column:
-        nearby = F.filter(hits, lambda hit: F.exists(own, lambda m: m.sentence == hit.sentence))
-        zero = F.lit(0).cast("long")
+    def gather(entity: Column) -> Column:
+        own = F.filter(mentions, lambda mention: mention["entity"] == entity)
+        return entity.withField("sentences", own["sentence"])
+
+    def describe(entity: Column) -> Column:
+        nearby = F.filter(hits, lambda hit: F.array_contains(entity["sentences"], hit["sentence"]))
+        count, zero = F.size(entity["sentences"]).cast("long"), F.lit(0).cast("long")
         return F.aggregate(
             nearby["polarity"],
             F.array(zero, zero, zero),
             lambda sums, value: F.array(sums[0] + value, sums[1] + F.abs(value), sums[2] + 1),
             lambda sums: F.struct(
-                own[0]["entity"]["name"].alias("name"),
-                own[0]["entity"]["type"].alias("type"),
-                (F.size(own) / F.size(mentions)).alias("salience"),
-                _mean_polarity(sums[0], sums[2]).alias("sentiment_score"),
+                entity["name"].alias("name"),
+                entity["type"].alias("type"),
+                (count / F.size(mentions)).alias("salience"),
+                _mean_polarity(total=sums[0], hits=sums[2]).alias("sentiment_score"),
                 (sums[1] / 1000).alias("sentiment_magnitude"),
-                F.size(own).cast("long").alias("mentions"),
+                count.alias("mentions"),
             ),
         )
 
-    by_entity = F.transform(
-        F.sort_array(F.array_distinct(mentions["entity"])),
-        lambda entity: F.filter(mentions, lambda mention: mention["entity"] == entity),
-    )
-    return F.transform(F.array_sort(by_entity, lambda a, b: F.size(b) - F.size(a)), describe)
+    by_name = F.transform(F.sort_array(F.array_distinct(mentions["entity"])), gather)
+    by_salience = F.array_sort(by_name, lambda a, b: F.size(b.sentences) - F.size(a.sentences))
+    return F.transform(by_salience, describe)
 
 
 @cache

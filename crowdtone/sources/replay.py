@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.storage import files
 
-_MIN_FILE_ROWS = 2_000
+_MIN_FILE_ROWS = 10_000
 _MAX_FILE_ROWS = 1_000_000
 # Range boundaries come from a sample, so files are planned with room to spare.
 _PLANNED_FILL = 0.8
