@@ -13,7 +13,7 @@ from crowdtone.operators.joins import Lookup
 from crowdtone.operators.messages import encode_messages
 from crowdtone.operators.partitioning import persisted
 from crowdtone.schemas import COMMENT_MESSAGE, INPUT_TABLES
-from crowdtone.sources.landed import UNPARSED, read_thread_pages
+from crowdtone.sources.landed import read_thread_pages, split_malformed
 from crowdtone.sources.topics import FolderTopic, Topic
 from crowdtone.storage.tables import AppendTable, Snapshot
 from crowdtone.storage.workspace import staged
@@ -24,63 +24,48 @@ log = logging.getLogger(__name__)
 class Collector:
     """Publishes the comments it has not handled before, and remembers them below ``folder``.
 
-    A batch's new comments are stored in an outbox, then published, and only then added to the seen
-    ids. After a failure at any point, handling that batch again finishes it from the outbox.
-
-    ``seen_before`` has the ids that were handled elsewhere. With ``videos``, a table of distinct
-    ``video_id`` values, the pages of other videos are ignored.
+    ``seen_before`` has the ids that were handled elsewhere.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        topic: Topic,
-        seen_before: DataFrame | None = None,
-        videos: DataFrame | None = None,
+        self, spark: SparkSession, folder: str, topic: Topic, seen_before: DataFrame | None = None
     ):
-        self.topic = topic
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
         self.malformed_pages = AppendTable(spark, f"{folder}/malformed_pages")
         self._outbox = AppendTable(spark, f"{folder}/outbox")
-        self._seen = AppendTable(spark, f"{folder}/seen")
-        self._seen_before, self._videos = seen_before, videos
-
-    def published_ids(self) -> DataFrame:
-        return self._seen.read(INPUT_TABLES["seen_ids"])
-
-    def handle(self, pages: DataFrame, batch: str) -> None:
-        """Set broken pages and threads aside, and publish the first copy of each new thread."""
-        if self._seen.has(batch):
-            return
-        readable = F.isnotnull("fetch_id") & F.isnotnull("video_id")
-        if UNPARSED in pages.columns:
-            malformed = pages.where(F.isnotnull(UNPARSED) | ~readable)
-            lines = malformed.select(F.coalesce(UNPARSED, F.to_json(F.struct("*"))))
-            self.malformed_pages.append_new(lines.toDF("line").distinct(), ["line"], batch)
-        pages = pages.where(readable)
-        if (videos := self._videos) is not None:
-            pages = Lookup(videos).join(pages, videos, ["video_id"], ["fetch_id"], "semi")
-
-        complete, rejected = threads.split_incomplete(threads.flatten_threads(pages))
-        self.quarantine.append_new(rejected, threads.THREAD_PLACE, batch)
-        seen = self.published_ids()
-        if self._seen_before is not None:
-            seen = seen.union(self._seen_before.select("id"))
+        self._published = AppendTable(spark, f"{folder}/seen")
+        self._topic, self._seen_before = topic, seen_before
+
+    def seen_ids(self) -> DataFrame:
+        own = self._published.read(INPUT_TABLES["seen_ids"])
+        return own if self._seen_before is None else own.union(self._seen_before.select("id"))
+
+    def publish(self, comments: DataFrame, batch: str) -> None:
+        """Send the comments and only then add them to the seen ids, so that none can be lost."""
+        self._topic.publish(encode_messages(comments), batch)
+        self._published.append(comments.select("id"), batch)
+
+    def run(self, pages: DataFrame, videos: DataFrame) -> None:
+        """Publish the first complete copy of each new thread on the pages of those ``videos``.
+
+        The new comments are stored in an outbox first, from which the next run finishes the work
+        of one that failed.
+        """
+        for unfinished in sorted(set(self._outbox.batches()) - set(self._published.batches())):
+            self.publish(self._outbox.read(COMMENT_MESSAGE, unfinished), unfinished)
+
+        readable, malformed = split_malformed(pages)
+        self.malformed_pages.append_new(malformed.distinct(), ["line"])
+        wanted = videos.select("video_id").distinct()
+        watched = Lookup(wanted).join(readable, wanted, ["video_id"], ["fetch_id"], "semi")
+        complete, rejected = threads.split_incomplete(threads.flatten_threads(watched))
+        self.quarantine.append_new(rejected, threads.THREAD_PLACE)
+
+        batch = uuid4().hex
         with persisted(threads.first_copies(complete)) as firsts:
-            self._outbox.append(threads.as_comments(threads.new_comments(firsts, seen)), batch)
-        self._publish(batch)
-
-    def run(self, pages: DataFrame) -> None:
-        """Handle the pages as one batch, after finishing that of a run that failed."""
-        for batch in sorted(set(self._outbox.batches()) - set(self._seen.batches())):
-            self._publish(batch)
-        self.handle(pages, uuid4().hex)
-
-    def _publish(self, batch: str) -> None:
-        comments = self._outbox.read(COMMENT_MESSAGE, batch)
-        self.topic.publish(encode_messages(comments), batch)
-        self._seen.append(comments.select("id"), batch)
+            new = threads.new_comments(firsts, self.seen_ids())
+            self._outbox.append(threads.as_comments(new), batch)
+        self.publish(self._outbox.read(COMMENT_MESSAGE, batch), batch)
 
 
 @dataclass(frozen=True)
@@ -110,15 +95,14 @@ def collect_comments(
     with Snapshot(spark, f"{target}/report").replacing() as report:
         unusable.write.parquet(f"{report}/unusable_urls")
 
-    topic = topic or FolderTopic(spark, f"{target}/topic")
-    collector = Collector(spark, target, topic, videos=urls.select("video_id").distinct())
+    collector = Collector(spark, target, topic or FolderTopic(spark, f"{target}/topic"))
     pages = read_thread_pages(spark, pages_path, file_format=page_format)
     # The collector reads its pages more than once, so text formats are parsed ahead of that.
     with nullcontext(pages) if page_format == "parquet" else staged(pages) as pages:
-        collector.run(pages)
+        collector.run(pages, urls)
 
     totals = CollectorTotals(
-        collector.published_ids().count(), collector.quarantine.read().count(), unusable.count()
+        collector.seen_ids().count(), collector.quarantine.read().count(), unusable.count()
     )
     log.log(logging.WARNING if totals.unusable_urls else logging.INFO, "%s", totals)
     return totals

@@ -1,0 +1,36 @@
+"""MLlib stages that the learners share."""
+
+import math
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The commonest terms get a weight; this bounds a model, whatever the number of comments.
+MODEL_TERMS = 2**18
+_CANDIDATE_TERMS = 16 * MODEL_TERMS
+
+
+def term_counter(rows: DataFrame, terms: str, min_comments: int = 1) -> CountVectorizer:
+    """A stage that turns the lists in column ``terms`` into ``features``.
+
+    MLlib gathers every task's best terms in one place to choose among them. Requiring a share of
+    all occurrences bounds how many there can be, however large the vocabulary is.
+    """
+    occurrences = rows.agg(F.sum(F.size(terms))).first()[0] or 0
+    required = max(min_comments, math.ceil(occurrences / _CANDIDATE_TERMS))
+    return CountVectorizer(
+        inputCol=terms, outputCol="features", minDF=required, vocabSize=MODEL_TERMS
+    )
+
+
+def ridge(penalty: float, rows: int, label_stddev: float, label: str) -> LinearRegression:
+    """A regression that minimises the squared errors plus ``penalty`` times the squared weights.
+
+    MLlib averages the errors and divides its parameter by the label's deviation; this undoes both.
+    """
+    strength = penalty * label_stddev / rows
+    return LinearRegression(
+        labelCol=label, regParam=strength, standardization=False, solver="l-bfgs", tol=1e-4
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import keywords
-from crowdtone.learning.text_models import ridge
+from crowdtone.learning.features import ridge
 from crowdtone.operators.comments import explode_keywords, scored
 from crowdtone.operators.joins import broadcast_if_small
 from crowdtone.operators.memberships import PASSES_PER_WRITE, group_sums
@@ -74,7 +74,9 @@ def learn_lexicon(comments: DataFrame, min_comments: int = 5, penalty: float = 1
         size, most = vocabulary.agg(F.count("*"), F.max("comments")).first()
         # MLlib scales by deviations, so it can fit neither a constant score nor a constant word.
         if 0 < size <= MAX_VECTOR_WORDS and spread and most < rows:
-            vectors = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
+            vectors = CountVectorizer(
+                inputCol="words", outputCol="features", minDF=min_comments, vocabSize=size
+            )
             regression = ridge(penalty, rows, spread, "sentiment_score").setFitIntercept(False)
             weights = _fit_vector(examples, Pipeline(stages=[vectors, regression]))
         else:

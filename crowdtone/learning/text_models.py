@@ -11,21 +11,18 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions import text
+from crowdtone.learning.features import ridge, term_counter
 from crowdtone.operators.partitioning import persisted
 from crowdtone.storage import files
 from crowdtone.storage.tables import Snapshot
 
 log = logging.getLogger(__name__)
 
-# The commonest terms get a weight; this bounds the model, whatever the number of comments.
-MODEL_TERMS = 2**18
-
 # A negated word becomes a term of its own. Every text also has the term "*", so none is empty.
 _NEGATION = "(?<![{word}])(?:{negations})[^{word}.!?]+".format(
     word=text.WORD_CHARACTERS, negations="|".join(text.NEGATIONS)
@@ -107,17 +104,6 @@ def load_model(store: Snapshot) -> PipelineModel:
     return PipelineModel.load(f"{store.current()}/pipeline")
 
 
-def ridge(penalty: float, rows: int, label_stddev: float, label: str) -> LinearRegression:
-    """A regression that minimises the squared errors plus ``penalty`` times the squared weights.
-
-    MLlib averages the errors and divides its parameter by the label's deviation; this undoes both.
-    """
-    strength = penalty * label_stddev / rows
-    return LinearRegression(
-        labelCol=label, regParam=strength, standardization=False, solver="l-bfgs", tol=1e-4
-    )
-
-
 def _training_rows(comments: DataFrame, answer: str) -> DataFrame:
     usable = comments.where(~F.col("held_out") & F.isnotnull(answer))
     with_terms = SQLTransformer(statement=_TERMS).transform(usable.select("text", answer))
@@ -130,9 +116,7 @@ def _require_examples(count: int) -> None:
 
 
 def _fit(rows: DataFrame, *stages: Estimator) -> PipelineModel:
-    counts = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True
-    )
+    counts = term_counter(rows, "terms").setBinary(True)
     fitted = Pipeline(stages=[counts, *stages]).fit(rows)
     return PipelineModel([SQLTransformer(statement=_TERMS), *fitted.stages])
 

@@ -6,13 +6,12 @@ every iteration fits naive Bayes to the current topics and moves each comment to
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import keywords
-from crowdtone.learning.text_models import MODEL_TERMS
+from crowdtone.learning.features import term_counter
 from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.storage.workspace import materialize, staged
@@ -30,9 +29,7 @@ def comment_topics(
         worded = worded.where(F.size("words") > 0)
         # Copies of a text start, and so stay, together instead of seeding every topic alike.
         random_topic = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topics)).cast("int")
-        vectorizer = CountVectorizer(
-            inputCol="words", outputCol="features", minDF=_MIN_COMMENTS, vocabSize=MODEL_TERMS
-        ).fit(worded)
+        vectorizer = term_counter(worded, "words", _MIN_COMMENTS).fit(worded)
         with persisted(vectorizer.transform(worded)) as counts:
             assigned = counts.withColumn("topic", random_topic)
             for _ in range(iterations if vectorizer.vocabulary else 0):

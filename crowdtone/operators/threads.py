@@ -1,6 +1,6 @@
 """From watch URLs and pages of the comment API to flat comments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions import markup, urls
@@ -63,9 +63,14 @@ def clean_texts(threads: DataFrame) -> DataFrame:
     return decoded.withColumn("text", markup.strip_tags(F.col("decoded")))
 
 
+def received_order() -> Column:
+    """What sorts threads in the order they were received. Pages list their newest thread first."""
+    return F.struct("fetch_id", (-F.col("position")).alias("from_end"))
+
+
 def first_copies(complete: DataFrame) -> DataFrame:
-    """The copy of each thread that was received first. Pages list their newest thread first."""
-    return first_per_key(complete, ["id"], "fetch_id", F.desc("position"))
+    """The copy of each thread that was received first."""
+    return first_per_key(complete, ["id"], received_order())
 
 
 def new_comments(incoming: DataFrame, seen: DataFrame) -> DataFrame:

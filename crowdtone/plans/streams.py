@@ -161,8 +161,10 @@ def stream_join_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     analyses = run.replay(
         "text_analyses", "analyzed_at", "analysis_id", "id", "document_sentiment_score", "error"
     ).stream()
-    answers.start_answer_matching(deliveries, analyses, table, run.progress).awaitTermination()
-    answers.close_answer_matching(run.data.table("video_comments"), table)
+    stored = run.data.table("video_comments")
+    job = answers.start_answer_matching(deliveries, analyses, table, run.progress, history=stored)
+    job.awaitTermination()
+    answers.close_answer_matching(stored, table)
     return table.read()
 
 

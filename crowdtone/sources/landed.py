@@ -1,6 +1,7 @@
 """Files that other programs land: pages of the comment API, and requests to the relay."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdtone.schemas import RELAY_REQUEST, STRING, THREAD_PAGE, struct
@@ -8,17 +9,29 @@ from crowdtone.schemas import RELAY_REQUEST, STRING, THREAD_PAGE, struct
 FILES_PER_BATCH = 1_000
 
 # The extra column of JSON input, which holds the lines that don't fit the schema.
-UNPARSED = "unparsed"
+_UNPARSED = "unparsed"
 
 
 def read_thread_pages(
     spark: SparkSession, path: str, streaming: bool = False, file_format: str = "json"
 ) -> DataFrame:
     """Pages of comment threads, one per row."""
-    schema = struct(THREAD_PAGE, **{UNPARSED: STRING}) if file_format == "json" else THREAD_PAGE
+    schema = struct(THREAD_PAGE, **{_UNPARSED: STRING}) if file_format == "json" else THREAD_PAGE
     return _read(spark, path, schema, streaming, file_format)
 
 
+def split_malformed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages that can be used, and the ``line`` of each that could not be read in full.
+
+    A page with one mistyped field is in both: it lacks only that value.
+    """
+    usable = F.isnotnull("fetch_id") & F.isnotnull("video_id")
+    line = F.when(~usable, F.to_json(F.struct(*THREAD_PAGE.names)))
+    if _UNPARSED in pages.columns:
+        line = F.coalesce(_UNPARSED, line)
+    return pages.where(usable), pages.select(line.alias("line")).dropna()
+
+
 def read_relay_requests(
     spark: SparkSession, path: str, streaming: bool = False, file_format: str = "json"
 ) -> DataFrame:
@@ -32,4 +45,4 @@ def _read(
     reader = spark.read
     if streaming:
         reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.load(path, file_format, schema, columnNameOfCorruptRecord=UNPARSED)
+    return reader.load(path, file_format, schema, columnNameOfCorruptRecord=_UNPARSED)

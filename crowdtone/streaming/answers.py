@@ -1,14 +1,20 @@
 """Matching deliveries with the answers that the language service gives soon after them."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.functions.times import plus_seconds, seconds_between, slot
+from crowdtone.operators.comments import count_deliveries
 from crowdtone.storage.tables import AppendTable
-from crowdtone.streaming.runner import Progress, start, without_nearby_copies
+from crowdtone.streaming.repeats import without_nearby_copies
+from crowdtone.streaming.runner import Progress, start
 
 _WAITS_PER_SLOT = 6
+_HOT_SHARE = 0.01
+_SALTS = 64
 
 
 def start_answer_matching(
@@ -18,16 +24,22 @@ def start_answer_matching(
     progress: Progress,
     wait_minutes: int = 60,
     disorder: str = "10 minutes",
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append each delivery with every answer for its id within ``wait_minutes``, failed ones too.
 
     A delivery that gets none is appended with null answer columns once both streams have moved
     past its wait. Each stream may be out of time order by up to ``disorder``, and the state holds
     only that much and the wait.
+
+    ``history`` is a stored table of deliveries. The ids that dominate it when the job first starts
+    are salted over several tasks.
     """
+    hot = progress.pinned(deliveries.sparkSession, "hot-ids", lambda: _hot_ids(history))
+    salts = F.when(F.col("id").isin(json.loads(hot)), _SALTS).otherwise(1)
     wait = wait_minutes * 60
-    # A time slot in the join key spreads an id that is sent over and over. An answer early in its
-    # slot may also belong to deliveries of the slot before.
+    # A time slot in the join key keeps the state that a row must search short. An answer early in
+    # its slot may also belong to deliveries of the slot before.
     width = _WAITS_PER_SLOT * wait
     slots = F.sequence(slot(plus_seconds("analyzed_at", -wait), width), slot("analyzed_at", width))
     identified = deliveries.select("delivery_id", "id", "timestamp").where(F.isnotnull("id"))
@@ -36,6 +48,7 @@ def start_answer_matching(
         .withWatermark("timestamp", disorder)
         .dropDuplicates(["delivery_id", "timestamp"])
         .withColumn("slot", slot("timestamp", width))
+        .withColumn("salt", F.pmod(F.hash("delivery_id"), salts))
     )
     answered = analyses.withWatermark("analyzed_at", disorder).select(
         "analysis_id",
@@ -44,10 +57,12 @@ def start_answer_matching(
         F.col("document_sentiment_score").alias("sentiment_score"),
         "error",
         F.explode(slots).alias("answered_slot"),
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("answered_salt"),
     )
     in_time = [
         F.col("id") == F.col("answered_id"),
         F.col("slot") == F.col("answered_slot"),
+        F.col("salt") == F.col("answered_salt"),
         F.col("analyzed_at") >= F.col("timestamp"),
         F.col("analyzed_at") <= F.col("timestamp") + F.expr(f"INTERVAL {wait:d} SECONDS"),
     ]
@@ -71,3 +86,12 @@ def close_answer_matching(deliveries: DataFrame, table: AppendTable) -> None:
     """
     waiting = deliveries.select("delivery_id", "id").where(F.isnotnull("id")).distinct()
     table.append_new(waiting.to(table.schema()), ["delivery_id"])
+
+
+def _hot_ids(history: DataFrame | None) -> str:
+    """A JSON list of the ids with more than ``_HOT_SHARE`` of the deliveries, so at most 99."""
+    if history is None:
+        return "[]"
+    counts = count_deliveries(history.where(F.isnotnull("id")))
+    threshold = max(_HOT_SHARE * history.count(), _SALTS)
+    return json.dumps([row.id for row in counts.where(F.col("deliveries") > threshold).collect()])

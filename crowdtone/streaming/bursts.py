@@ -15,7 +15,8 @@ from crowdtone.operators.joins import matching
 from crowdtone.operators.partitioning import persisted
 from crowdtone.schemas import DOUBLE, LONG, STRING, TIME, struct
 from crowdtone.storage.tables import KeyedTable
-from crowdtone.streaming.runner import Batch, Progress, start_on_first_versions
+from crowdtone.streaming.repeats import start_on_first_versions
+from crowdtone.streaming.runner import Batch, Progress
 from crowdtone.streaming.totals import time_range, with_mean_score
 
 _FIRST, _LAST = "first_published", "last_published"

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.storage.tables import AppendTable
-from crowdtone.streaming.runner import Handler, Progress, start_on_first_versions
+from crowdtone.streaming.repeats import start_on_first_versions
+from crowdtone.streaming.runner import Handler, Progress
 
 
 def start_dedupe(deliveries: DataFrame, table: AppendTable, progress: Progress) -> StreamingQuery:
@@ -24,7 +25,9 @@ def start_bounded_dedupe(
     Ids expire from the state, so a repeat that comes more than ``hours`` later may get through.
     """
     table.ensure(deliveries.schema)
-    return start_on_first_versions(deliveries, "timestamp", progress, _appending(table), hours)
+    return start_on_first_versions(
+        deliveries, "timestamp", progress, _appending(table), remember_hours=hours
+    )
 
 
 def _appending(table: AppendTable) -> Handler:

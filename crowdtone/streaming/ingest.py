@@ -6,18 +6,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.jobs.collector import Collector
 from crowdtone.operators import messages
-from crowdtone.operators.threads import THREAD_PLACE, flatten_threads
+from crowdtone.operators.threads import THREAD_PLACE, as_comments, flatten_threads, received_order
 from crowdtone.schemas import LONG, STRING, struct
+from crowdtone.sources.landed import split_malformed
 from crowdtone.sources.topics import Topic
 from crowdtone.storage.tables import KeyedTable
-from crowdtone.streaming.runner import Batch, Progress, start, without_nearby_copies
+from crowdtone.streaming.repeats import start_on_first_versions, without_nearby_copies
+from crowdtone.streaming.runner import Batch, Progress, start
 
 _TOTALS = struct(video_id=STRING, pages=LONG, threads=LONG, rejected=LONG, comments=LONG)
 
 
 def start_collector(pages: DataFrame, collector: Collector, progress: Progress) -> StreamingQuery:
-    """Publish the new comments of each batch of pages, however old they are."""
-    return start(pages, progress, lambda batch: collector.handle(batch.rows, batch.name))
+    """Publish the new comments of each batch of pages, however old they are.
+
+    The collector's seen ids are loaded into the state at the first start, so no later batch has to
+    read them. Rejected threads and malformed pages pass through that state too, under keys of
+    their own, and so are set aside once each.
+    """
+    readable, malformed = split_malformed(pages)
+    threads = flatten_threads(readable)
+    is_line, is_rejected = F.isnotnull("line"), F.isnotnull("missing_field")
+    comment_key = F.concat(F.lit("comment "), "id")
+    key = (
+        F.when(is_line, F.concat(F.lit("line "), F.sha2("line", 256)))
+        .when(is_rejected, F.concat_ws(" ", F.lit("rejected"), *THREAD_PLACE))
+        .otherwise(comment_key)
+    )
+
+    def handle(batch: Batch) -> None:
+        collector.malformed_pages.append(batch.rows.where(is_line).select("line"), batch.name)
+        collector.quarantine.append(batch.rows.where(is_rejected)[threads.columns], batch.name)
+        collector.publish(as_comments(batch.rows.where(~is_line & ~is_rejected)), batch.name)
+
+    arrivals = threads.unionByName(malformed, allowMissingColumns=True)
+    keyed = arrivals.withColumns({"key": key, "received": received_order()})
+    known = collector.seen_ids().select(comment_key.alias("key"))
+    return start_on_first_versions(keyed, "received", progress, handle, "key", known)
 
 
 def start_relay(

@@ -19,7 +19,8 @@ from crowdtone.schemas import DOUBLE, ENTITY_KEY, LONG, STRING, TIME, struct
 from crowdtone.scoring import Backend
 from crowdtone.storage.tables import KeyedTable, Snapshot
 from crowdtone.storage.workspace import materialize
-from crowdtone.streaming.runner import Batch, Progress, start_on_first_versions
+from crowdtone.streaming.repeats import start_on_first_versions
+from crowdtone.streaming.runner import Batch, Progress
 from crowdtone.streaming.totals import add_to_totals, with_mean_score
 
 _HOURS = struct(video_id=STRING, window_start=TIME, comments=LONG, scored=LONG, score_sum=DOUBLE)

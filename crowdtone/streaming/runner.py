@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting a query, and seeing each key only once."""
+"""Starting a query that hands each micro-batch to a function."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -7,9 +7,7 @@ from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.operators.partitioning import persisted
@@ -34,6 +32,13 @@ class Progress:
     folder: str
     every: str | None = None
 
+    def pinned(self, spark: SparkSession, name: str, choose: Callable[[], str]) -> str:
+        """A text that is chosen at the job's first start, and stays the same on every restart."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(spark, path):
+            files.write_text(spark, path, choose())
+        return files.read_text(spark, path)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -57,7 +62,8 @@ def start(
 ) -> StreamingQuery:
     """Run ``handle`` on every micro-batch that has rows after ``prepare``, with those cached."""
     spark = stream.sparkSession
-    writer_id = _writer_id(spark, progress.folder)
+    # Batch numbers alone would not do as names: they restart from 0 with new progress.
+    writer_id = progress.pinned(spark, "writer", lambda: uuid4().hex)
 
     def each_batch(rows: DataFrame, number: int) -> None:
         with persisted(prepare(rows)) as prepared:
@@ -72,64 +78,6 @@ def start(
         return writer.start(checkpointLocation=progress.folder)
 
 
-def start_on_first_versions(
-    stream: DataFrame,
-    order: str,
-    progress: Progress,
-    handle: Handler,
-    remember_hours: int | None = None,
-) -> StreamingQuery:
-    """Like ``start``, but pass on each non-null ``id`` once, as its row with the lowest ``order``.
-
-    ``dropDuplicates`` would keep an arbitrary row of those in one batch, and send every copy of a
-    hot id to one task. Instead the state counts each id's rows. An id is new if all of those are in
-    this batch, and an aggregation over the batch then picks the first. Both steps pre-aggregate,
-    and the work per batch doesn't grow with the ids seen before.
-
-    By default no id is forgotten and no row is late. With ``remember_hours``, ``order`` must be the
-    arrival time, and an id may be passed on again once it has not arrived for that long.
-    """
-    identified = stream.where(F.isnotnull("id"))
-    if remember_hours:
-        # Two arrivals within that time share one of these windows, and each arrival lies in two.
-        width, step = f"{2 * remember_hours} hours", f"{remember_hours} hours"
-        windowed = identified.withWatermark(order, step).groupBy("id", F.window(order, width, step))
-        counted, counts_per_row = windowed, 2
-    else:
-        counted, counts_per_row = identified.groupBy("id"), 1
-    so_far = counted.agg(F.count("*").alias("_so_far")).select("id", "_so_far")
-
-    def first_versions(rows: DataFrame) -> DataFrame:
-        is_new = F.coalesce(F.sum("_so_far"), F.lit(0)) <= counts_per_row * F.count(order)
-        first = F.min_by(F.struct(*stream.columns), order)
-        ids = rows.groupBy("id").agg(first.alias("first"), is_new.alias("new"))
-        return ids.where("new").select("first.*")
-
-    both = identified.unionByName(so_far, allowMissingColumns=True)
-    return start(both, progress, handle, output_mode="update", prepare=first_versions)
-
-
-def without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop equal rows within each Arrow batch, without state or shuffle.
-
-    On a stream ``dropDuplicates`` doesn't pre-aggregate; after this, a hot row is no hot spot.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
-def _writer_id(spark: SparkSession, folder: str) -> str:
-    """A name that lasts as long as the saved progress. Batch numbers alone restart from 0."""
-    if not files.exists(spark, f"{folder}/writer"):
-        files.write_text(spark, f"{folder}/writer", uuid4().hex)
-    return files.read_text(spark, f"{folder}/writer")
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, a starting query keeps its state on disk in RocksDB."""

@@ -58,18 +58,20 @@ def test_bounded_dedupe_forgets_old_ids(spark, tmp_path, progress, output):
     assert values(table.read(), "delivery_id") == [1, 4, 5]
 
 
-@pytest.mark.parametrize("step", ["state/outbox", "topic", "state/seen"])
+@pytest.mark.parametrize("step", ["state/quarantine", "topic", "state/seen"])
 def test_the_collector_survives_a_crash_after_each_step(spark, tmp_path, progress, step):
     feed, topic = Feed(spark, "thread_pages", tmp_path), FolderTopic(spark, str(tmp_path / "topic"))
     seen = frame(spark, "seen_ids", [{"id": "old"}])
     collector = Collector(spark, str(tmp_path / "state"), topic, seen)
     feed.add(page(1, thread("a", "first"), thread("b", likeCount=None), thread("old")))
-    feed.add(page(2, thread("b", "whole"), thread("a", "edited")))
+    feed.add(page(2, thread("b", "whole"), thread("a", "edited"), thread("old")), page(None))
     crash_and_restart(
         lambda: ingest.start_collector(feed.stream, collector, progress), str(tmp_path / step)
     )
     assert values(decode_records(topic.read()), "id", "text") == [("a", "first"), ("b", "whole")]
     assert values(collector.quarantine.read(), "id", "missing_field") == [("b", "likeCount")]
+    assert values(collector.seen_ids(), "id") == ["a", "b", "old"]
+    assert collector.malformed_pages.read().count() == 1
 
 
 def test_the_relay_sends_bodies_without_their_envelope(spark, tmp_path, progress, output, capsys):
