@@ -13,7 +13,7 @@ _LIKES = [None, 0, 0, 1, -5, 7, 2**31 - 1]
 _SCORES = [None, -1.0, -0.61, -0.6, -0.25, -0.2, 0.0, 0.2, 0.21, 0.6, 0.75, 1.0]
 _WORDS = [row["word"] for row in LEXICON + GAZETTEER] + [
     "not", "No", "isn't", "the", "LOVE", "AUDIO", "music", "musical", "editing_", "café", "42",
-    "slang", ".", "!", "?!", ",", "\n", "😀",
+    "slang", "\x00", "\r", "\u2028", '"', "\\", ".", "!", "?!", ",", "\n", "😀",
 ]
 _SPECIAL_TEXTS = [
     None, "", " \t\u00a0\u3000\x1f", "\u200b", "...", "not. good", "Ada is good. Ada is good.",
@@ -25,6 +25,7 @@ _SPECIAL_TIMES = [
     "2024-01-10t00:00:00z", "2024-01-10T23:59:60Z", "2024-01-10T05:30:00+05:30",
     "2024-01-09T23:59:59.999999999Z", "1969-12-31T23:59:59.5Z", "2024-02-20T00:00:00Z",
     "2024-03-10T06:30:00Z", written(hours=48), written(hours=-48), written(hours=-48, seconds=-1),
+    "0001-01-08T00:00:00Z", "1582-10-10T12:00:00Z", "9999-12-01T00:00:00-08:00",
 ]
 _NAMES = [None, "", "Ada", "ada", "Acme", "Bo", "Cy", "Dee", "\uff21", "😀"]
 

@@ -14,6 +14,7 @@ from crowdtone.storage.tables import AppendTable
 from crowdtone.streaming import answers, dedupe, enrichment, ingest, recovery
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
+from crowdtone.streaming.repeats import start_on_first_versions
 from crowdtone.streaming.runner import Progress
 from tests.samples import Feed, analysis, at, delivery, frame, page, record, thread, written
 from tests.support import calls, crash_after_write, logged_model, values
@@ -125,6 +126,22 @@ def test_each_model_sees_each_record_once(spark, tmp_path, progress, output, cap
     assert long_text in capsys.readouterr().out
 
 
+def test_a_batch_outlives_the_executors_that_held_it(spark, tmp_path, progress, output):
+    def lose_executors_then_write(batch):
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        table.append(batch.rows, batch.name)
+
+    feed, table = Feed(spark, "video_comments", tmp_path), AppendTable(spark, output)
+    feed.add(delivery(2, "a"), delivery(1, "a"))
+    feed.add(delivery(3, "a"), delivery(4, "b"))
+    job = start_on_first_versions(feed.stream, "delivery_id", progress, lose_executors_then_write)
+    job.awaitTermination()
+    assert values(table.read(), "delivery_id") == [1, 4]
+
+
 def test_the_drill_fails_between_the_two_writes(spark, tmp_path, output, word_lists, caplog):
     stored = frame(spark, "topic_records", [record(n, text="Ada and Acme") for n in range(6)])
     source, target = StoredTopic(stored, str(tmp_path / "topic"), 2), FolderTarget(spark, output)
