@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.jobs import collector, dashboard, model_answers, store, tables
 from crowdtone.jobs.end_to_end import run_end_to_end
+from crowdtone.learning import text_models
 from crowdtone.plans.audience import search_comments
 from crowdtone.plans.catalog import QUERIES
 from crowdtone.schemas import INPUT_TABLES
@@ -123,7 +124,18 @@ def search(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of landed tables."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    function, place = QUERIES[args.name], {"folder": args.keep} if args.keep else {}
+    if place and "folder" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} writes nothing to keep; use --output for its result")
+    _deliver(function(spark, args.data, **place), args)
+
+
+def predict(spark: SparkSession, args: Arguments) -> None:
+    """Score the landed comments with a model that a training query has kept."""
+    scorers = {"sentiment": text_models.predict_sentiment, "emotion": text_models.predict_emotion}
+    model = text_models.load_model(Snapshot(spark, args.trained))
+    texts = Dataset(spark, args.data).comments().select("id", "video_id", "text")
+    _deliver(scorers[args.kind](model, texts), args)
 
 
 def _urls(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -166,6 +178,7 @@ _OPTIONS = {
     "name": dict(choices=QUERIES, metavar="NAME", help="one of the queries below"),
     "terms": dict(nargs="*", help="words of which a comment must hold one"),
     "answers": dict(choices=["analyses", "emotions"], help="what the model answers with"),
+    "kind": dict(choices=["sentiment", "emotion"], help="what the model was trained for"),
     "--urls": dict(nargs="+", metavar="URL", help="links to the videos to watch"),
     "--url-table": dict(help="Parquet table of such links in a url column"),
     "--pages": dict(required=True, help="folder of landed thread pages"),
@@ -176,6 +189,8 @@ _OPTIONS = {
     "--tables": dict(required=True, help="folder that holds the two enriched tables"),
     "--seen-ids": dict(help="Parquet table of ids that were handled elsewhere"),
     "--folder": dict(required=True, help="where this job keeps what it writes"),
+    "--keep": dict(metavar="FOLDER", help="where the query writes its tables, progress or model"),
+    "--trained": dict(required=True, metavar="FOLDER", help="where the model was kept"),
     "--topic": dict(required=True, help="folder or kafka://host:port/name"),
     "--target": dict(required=True, help="folder or URL of a search index"),
     "--word-lists": dict(help="folder with lexicon.parquet and gazetteer.parquet"),
@@ -207,7 +222,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     export: "--data --folder",
     compact: "--deliveries --folder",
     search: f"terms --data --where --since --until {_RESULT}",
-    query: f"name --data {_RESULT}",
+    query: f"name --data --keep {_RESULT}",
+    predict: f"kind --data --trained {_RESULT}",
 }
 
 

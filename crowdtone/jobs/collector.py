@@ -92,8 +92,7 @@ def collect_comments(
     spark = watch_urls.sparkSession
     urls = threads.extract_video_ids(watch_urls)
     unusable = urls.where(F.isnull("video_id")).drop("video_id")
-    with Snapshot(spark, f"{target}/report").replacing() as report:
-        unusable.write.parquet(f"{report}/unusable_urls")
+    Snapshot(spark, f"{target}/report").replace_with("unusable_urls", unusable)
 
     collector = Collector(spark, target, topic or FolderTopic(spark, f"{target}/topic"))
     pages = read_thread_pages(spark, pages_path, file_format=page_format)

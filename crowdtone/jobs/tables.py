@@ -9,6 +9,7 @@ from crowdtone.operators.partitioning import persisted
 from crowdtone.sinks.search_index import export_documents
 from crowdtone.sinks.targets import COMMENTS, ENTITIES
 from crowdtone.storage.tables import Snapshot
+from crowdtone.storage.workspace import write_and_read
 
 UNSCORED = "unscored"
 
@@ -19,9 +20,7 @@ _ENTITY_ORIGIN = ["video_id", "entity_position"]
 def build_comment_table(enriched: DataFrame, analyses: DataFrame, output: Snapshot) -> None:
     """Replace ``comments``, and ``unscored``, which says why each of those has no sentiment."""
     with output.replacing() as folder:
-        table = comment_table(enriched, _COMMENT_ORIGIN)
-        table.write.parquet(f"{folder}/{COMMENTS}")
-        written = output.spark.read.schema(table.schema).parquet(f"{folder}/{COMMENTS}")
+        written = write_and_read(comment_table(enriched, _COMMENT_ORIGIN), f"{folder}/{COMMENTS}")
         unscored = written.where(F.isnull("sentiment_score")).select("id", "video_id")
         failed_calls = analyses.where(~has_score().eqNullSafe(True))
         with_call_status(unscored, failed_calls).write.parquet(f"{folder}/{UNSCORED}")
@@ -29,8 +28,7 @@ def build_comment_table(enriched: DataFrame, analyses: DataFrame, output: Snapsh
 
 def build_entity_table(enriched: DataFrame, output: Snapshot) -> None:
     """Replace ``entities``."""
-    with output.replacing() as folder:
-        entity_table(enriched, _ENTITY_ORIGIN).write.parquet(f"{folder}/{ENTITIES}")
+    output.replace_with(ENTITIES, entity_table(enriched, _ENTITY_ORIGIN))
 
 
 def export_tables(enriched: DataFrame, export: Snapshot) -> None:

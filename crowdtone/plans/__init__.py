@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of landed tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. One that writes tables does so in a new
-folder below ``spark.checkpoint.dir`` and returns what it reads back from there. To keep the output
-somewhere of your own, call the job that the query wraps.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write tables, progress or
+models also take the ``folder`` to keep them in. Without one, they use a new folder below
+``spark.checkpoint.dir``.
 """

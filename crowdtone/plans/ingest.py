@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from crowdtone.operators import comments, messages, threads
 from crowdtone.schemas import COMMENT
 from crowdtone.sources.dataset import Dataset
-from crowdtone.storage.workspace import materialize, new_folder
+from crowdtone.storage.tables import Snapshot
+from crowdtone.storage.workspace import new_folder, write_and_read
 
 
 def extract_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,11 +16,11 @@ def extract_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.extract_video_ids(urls.select("watch_id", "url"))
 
 
-def validate_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_threads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Whether each fetched thread is accepted; rejected ones are quarantined with the reason."""
     fetched = threads.flatten_threads(Dataset(spark, data_dir).table("thread_pages"))
     _, rejected = threads.split_incomplete(fetched)
-    rejected.write.parquet(new_folder(spark, "quarantined-threads"))
+    Snapshot(spark, folder or new_folder(spark, "validation")).replace_with("quarantine", rejected)
     return threads.validate_threads(fetched)
 
 
@@ -29,12 +30,14 @@ def clean_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.clean_texts(threads.flatten_threads(pages))
 
 
-def parse_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_comments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The typed comment fields of each topic record; corrupt payloads are kept for inspection."""
-    records, folder = Dataset(spark, data_dir).table("topic_records"), new_folder(spark, "parsed")
-    parsed = materialize(messages.parse_comments(records), folder)
-    parsed.where("corrupt").select(records.columns).write.parquet(f"{folder}/corrupt_records")
-    return parsed.select("record_offset", "video_id", *COMMENT.names, "corrupt")
+    records = Dataset(spark, data_dir).table("topic_records")
+    output = Snapshot(spark, folder or new_folder(spark, "parsed-records"))
+    with output.replacing() as version:
+        parsed = write_and_read(messages.parse_comments(records), f"{version}/records")
+        parsed.where("corrupt").select(records.columns).write.parquet(f"{version}/corrupt_records")
+    return output.read("records").select("record_offset", "video_id", *COMMENT.names, "corrupt")
 
 
 def dedupe_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,30 +10,33 @@ from crowdtone.storage.tables import Snapshot
 from crowdtone.storage.workspace import materialize, new_folder
 
 
-def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each comment's score from a saved local model that learned from the service's answers."""
     comments = _with_holdout(Dataset(spark, data_dir).with_sentiment(), "sentiment_score")
     model = text_models.train_sentiment_model(comments)
     predicted = text_models.predict_sentiment(model, comments)
-    store = Snapshot(spark, new_folder(spark, "sentiment-model"))
+    store = Snapshot(spark, folder or new_folder(spark, "sentiment-model"))
     text_models.save_model(model, text_models.sentiment_error(predicted), store)
     return predicted.drop("text").withColumnRenamed("sentiment_score", "service_score")
 
 
-def train_emotion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_emotion_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each comment's emotion from a saved light classifier that learned from the large model."""
     comments = _with_holdout(Dataset(spark, data_dir).with_emotions(), "most_relevant_emotion")
     model = text_models.train_emotion_model(comments)
     predicted = text_models.predict_emotion(model, comments)
-    store = Snapshot(spark, new_folder(spark, "emotion-model"))
+    store = Snapshot(spark, folder or new_folder(spark, "emotion-model"))
     text_models.save_model(model, text_models.emotion_error(predicted), store)
     return predicted.drop("text").withColumnRenamed("most_relevant_emotion", "model_emotion")
 
 
-def learn_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_lexicon(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A table of word weights fitted to the service's scores."""
-    weights = lexicons.learn_lexicon(Dataset(spark, data_dir).with_sentiment())
-    return materialize(weights, new_folder(spark, "learned-lexicon"))
+    output = Snapshot(spark, folder or new_folder(spark, "learned-lexicon"))
+    output.replace_with("words", lexicons.learn_lexicon(Dataset(spark, data_dir).with_sentiment()))
+    return output.read("words")
 
 
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +45,19 @@ def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicons.expand_lexicon(data.comments(), data.table("lexicon"))
 
 
-def emotion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def emotion_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each comment's kind of reaction, out of eight; their sizes and means are written too."""
     assigned, summary = clusters.emotion_clusters(Dataset(spark, data_dir).with_emotions())
-    summary.write.parquet(new_folder(spark, "emotion-clusters"))
+    Snapshot(spark, folder or new_folder(spark, "clusters")).replace_with("clusters", summary)
     return assigned
 
 
-def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each comment's topic, out of twelve; their sizes and words are written too."""
     assigned = topics.comment_topics(Dataset(spark, data_dir).comments())
-    summary = materialize(topics.describe_topics(assigned), new_folder(spark, "topics"))
-    described = assigned.join(broadcast_if_small(summary), "topic")
+    output = Snapshot(spark, folder or new_folder(spark, "topics"))
+    output.replace_with("topics", topics.describe_topics(assigned))
+    described = assigned.join(broadcast_if_small(output.read("topics")), "topic")
     return described.select("id", "video_id", "topic", "topic_words")
 
 

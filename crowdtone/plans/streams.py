@@ -1,4 +1,8 @@
-"""The streaming jobs, run to the end over replays of the landed tables."""
+"""The streaming jobs, run to the end over replays of the landed tables.
+
+A folder holds one replay. Running a job again in the same ``folder`` finishes that replay if it was
+stopped, and takes no notice of rows that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +28,11 @@ MAX_REPLAY_BATCH_ROWS = 1_000_000_000
 
 
 class _Run:
-    """The landed tables, and new places for one job's replays, progress and output."""
+    """The landed tables, and the places for one job's replays, progress and output."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
         self.data = Dataset(spark, data_dir)
-        self.folder = new_folder(spark, purpose)
+        self.folder = folder
         self.output = f"{self.folder}/output"
         self.progress = Progress(f"{self.folder}/progress")
 
@@ -44,9 +48,11 @@ class _Run:
         return LexiconBackend(self.data.table("lexicon"), self.data.table("gazetteer"))
 
 
-def collect_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_new_comments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The messages of a collector that skips seen ids, and is stopped and restarted midway."""
-    run = _Run(spark, data_dir, "collector")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "collector"))
     topic = FolderTopic(spark, run.output)
     for pages in run.replay("thread_pages", "fetch_id", batches=2).in_parts(2):
         collector = Collector(spark, f"{run.folder}/state", topic, run.data.table("seen_ids"))
@@ -54,108 +60,128 @@ def collect_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(topic.read()).select(COMMENT_MESSAGE.names)
 
 
-def relay_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_comments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The bodies of the POST requests, read back from the messages that the relay published."""
-    run = _Run(spark, data_dir, "relay")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "relay"))
     topic = FolderTopic(spark, run.output)
     requests = run.replay("relay_requests", "request_id", batches=1).stream()
     ingest.start_relay(requests, topic, run.progress).awaitTermination()
     return decode_records(topic.read()).select(COMMENT_MESSAGE.names)
 
 
-def enrich_comment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_comment_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The comment table that the main streaming job writes from the topic, one row per record."""
-    run = _Run(spark, data_dir, "enrichment")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "enrichment"))
     return _enrich(run, LexiconBackend(run.data.table("lexicon")), COMMENTS)
 
 
-def enrich_entity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_entity_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The entity table that the main streaming job writes, one row per record and entity."""
-    run = _Run(spark, data_dir, "enrichment")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "enrichment"))
     return _enrich(run, run.word_lists(), ENTITIES).drop("entity_position")
 
 
-def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_enrichment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each record's rows in both tables after a failure between their writes and a restart."""
-    run = _Run(spark, data_dir, "recovery-drill")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "recovery-drill"))
     target = FolderTarget(spark, run.output)
     recovery.run_drill(run.topic(REPLAY_BATCHES), target, run.word_lists(), run.progress.folder)
     return recovery.rows_per_record(target).drop("record_partition")
 
 
-def replay_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_backlog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every topic record with the batch that handled it, after draining the topic in order."""
-    run = _Run(spark, data_dir, "backlog")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "backlog"))
     table = AppendTable(spark, run.output)
     enrichment.replay_backlog(run.topic(), table, run.progress.folder)
     return table.read().select("record_offset", "timestamp", "id", "batch_number")
 
 
-def stream_dedupe_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_comments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The first delivery of each comment, from a stream that is stopped and restarted midway."""
-    run = _Run(spark, data_dir, "dedupe")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "dedupe"))
     table = AppendTable(spark, run.output)
     for deliveries in run.replay("video_comments", "delivery_id").in_parts(2):
         dedupe.start_dedupe(deliveries, table, run.progress).awaitTermination()
     return table.read()
 
 
-def stream_dedupe_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_bounded_state(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The deliveries that pass when ids are remembered for only a day of arrival time."""
-    run = _Run(spark, data_dir, "bounded-dedupe")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "bounded-dedupe"))
     table = AppendTable(spark, run.output)
     deliveries = run.replay("video_comments", "timestamp").stream()
     dedupe.start_bounded_dedupe(deliveries, table, run.progress).awaitTermination()
     return table.read()
 
 
-def stream_ingested_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingested_count(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each video's running totals of pages, threads, rejected threads and distinct comments."""
-    run = _Run(spark, data_dir, "ingest-totals")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "ingest-totals"))
     report = ingest.IngestedCount(spark, run.output)
     report.start(run.replay("thread_pages", "fetch_id").stream(), run.progress).awaitTermination()
     return report.read()
 
 
-def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each video's live hourly sentiment curve, once the whole topic has been read."""
-    run = _Run(spark, data_dir, "hourly-sentiment")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "hourly-sentiment"))
     report, backend = HourlySentiment(spark, run.output), LexiconBackend(run.data.table("lexicon"))
     records = run.replay("topic_records", "record_offset").stream()
     report.start(records, backend, run.progress).awaitTermination()
     return report.read()
 
 
-def stream_sliding_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_emotions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The mix of top emotions in 24-hour windows of arrival time, six hours apart."""
-    run = _Run(spark, data_dir, "sliding-emotions")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "sliding-emotions"))
     report, predictions = SlidingEmotions(spark, run.output), run.data.table("emotion_predictions")
     deliveries = run.replay("video_comments", "delivery_id", "id", "timestamp").stream()
     report.start(deliveries, predictions, run.progress).awaitTermination()
     return report.read()
 
 
-def stream_entity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entity_leaderboard(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The live top ten names of each entity type, once all service answers have been read."""
-    run = _Run(spark, data_dir, "leaderboard")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "leaderboard"))
     report = EntityLeaderboard(spark, run.output)
     analyses = run.replay("text_analyses", "analysis_id").stream()
     report.start(analyses, run.progress).awaitTermination()
     return report.read()
 
 
-def stream_comment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comment_bursts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The bursts of discussion under each video, with the mood of each."""
-    run = _Run(spark, data_dir, "bursts")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "bursts"))
     report, analyses = CommentBursts(spark, run.output), run.data.table("text_analyses")
     replay = run.replay("video_comments", "delivery_id", "id", "video_id", "published_at")
     report.start(replay.stream(), analyses, run.progress).awaitTermination()
     return report.read()
 
 
-def stream_join_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_analyses(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each delivery with the service answers that followed within an hour, or with none."""
-    run = _Run(spark, data_dir, "answer-matching")
+    run = _Run(spark, data_dir, folder or new_folder(spark, "answer-matching"))
     table = AppendTable(spark, run.output)
     deliveries = run.replay("video_comments", "timestamp", "delivery_id", "id").stream()
     analyses = run.replay(

@@ -16,23 +16,30 @@ from crowdtone.storage.tables import Snapshot
 from crowdtone.storage.workspace import new_folder
 
 
-def comment_table_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_table_from_models(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The comment table, built from the landed comments and both models' stored answers."""
-    data, output = Dataset(spark, data_dir), Snapshot(spark, new_folder(spark, "comment-table"))
+    data = Dataset(spark, data_dir)
+    output = Snapshot(spark, folder or new_folder(spark, "comment-table"))
     tables.build_comment_table(data.enriched(), data.table("text_analyses"), output)
     return with_joined_tokens(output.read(COMMENTS))
 
 
-def entity_table_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_table_from_models(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The entity table, built from the landed comments and both models' stored answers."""
-    output = Snapshot(spark, new_folder(spark, "entity-table"))
+    output = Snapshot(spark, folder or new_folder(spark, "entity-table"))
     tables.build_entity_table(Dataset(spark, data_dir).enriched(), output)
     return with_joined_tokens(output.read(ENTITIES))
 
 
-def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_index_documents(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Both enriched tables as JSON documents with stable ids; the main fields, read back."""
-    export = Snapshot(spark, new_folder(spark, "index-documents"))
+    export = Snapshot(spark, folder or new_folder(spark, "index-documents"))
     tables.export_tables(Dataset(spark, data_dir).enriched(), export)
     return read_documents(export).select(
         "index_name",
@@ -47,52 +54,57 @@ def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_comments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored comments after adding the topic's unseen ones, each with its origin."""
     data = Dataset(spark, data_dir)
-    store = _new_store(data)
+    store = _open_store(data, folder)
     store.merge_new(data.table("topic_records"))
     origin = F.when(F.col("action") == "inserted", "inserted").otherwise("stored")
     return store.read().withColumn("origin", origin).drop("action")
 
 
-def upsert_comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_comment_versions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored comments after applying the topic's later edits, likes and new comments."""
     data = Dataset(spark, data_dir)
-    store = _new_store(data)
+    store = _open_store(data, folder)
     store.upsert_versions(data.table("topic_records"))
     return store.read()
 
 
-def fill_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each comment's sentiment from the service, or from the lexicon where the service has none."""
-    data, store = Dataset(spark, data_dir), ScoreStore(spark, new_folder(spark, "scores"))
+    data = Dataset(spark, data_dir)
+    store = ScoreStore(spark, folder or new_folder(spark, "scores"))
     store.initialize(data.with_sentiment())
     store.fill_missing(LexiconBackend(data.table("lexicon")))
     return store.read()
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each video's headline figures, written together with the dashboard's other tables."""
-    output = Snapshot(spark, new_folder(spark, "dashboard"))
+    output = Snapshot(spark, folder or new_folder(spark, "dashboard"))
     with persisted(Dataset(spark, data_dir).enriched()) as comments:
         dashboard.refresh_dashboard(comments, explode_entities(comments), output)
     return output.read(dashboard.HEADLINES)
 
 
-def urls_to_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def urls_to_daily_sentiment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Day-by-day sentiment of the watched videos, through every stage from URLs and raw pages."""
     data = Dataset(spark, data_dir)
     return run_end_to_end(
         data.table("watch_urls"),
         data.path("thread_pages"),
         LexiconBackend(data.table("lexicon"), data.table("gazetteer")),
-        new_folder(spark, "end-to-end"),
+        folder or new_folder(spark, "end-to-end"),
         page_format="parquet",
     )
 
 
-def _new_store(data: Dataset) -> CommentStore:
-    store = CommentStore(data.spark, new_folder(data.spark, "comment-store"))
+def _open_store(data: Dataset, folder: str | None) -> CommentStore:
+    store = CommentStore(data.spark, folder or new_folder(data.spark, "comment-store"))
     store.initialize(data.comments())
     return store

@@ -111,6 +111,11 @@ class Snapshot:
         number = int(versions[-1].partition("=")[2]) + 1 if versions else 0
         return files.appearing_whole(self.spark, f"{self.path}/version={number:09d}")
 
+    def replace_with(self, table: str, rows: DataFrame) -> None:
+        """Make a version that holds just this table."""
+        with self.replacing() as folder:
+            rows.write.parquet(f"{folder}/{table}")
+
     def current(self) -> str:
         if not (versions := self._versions()):
             raise FileNotFoundError(f"nothing has been written to {self.path}")

@@ -37,12 +37,15 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return files.temporary_folder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, write them below ``folder`` or the shared folder, and read them."""
-    spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/step-{uuid4().hex}"
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder, and return them as read from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a new folder below ``folder`` or the shared folder."""
+    return write_and_read(rows, f"{folder or shared_folder(rows.sparkSession)}/step-{uuid4().hex}")
 
 
 @contextmanager

@@ -110,8 +110,7 @@ class EntityLeaderboard:
                 F.sum("entity_sentiment_score").alias("score_sum"),
             )
             add_to_totals(self._totals, increments, batch.name)
-            with self._board.replacing() as folder:
-                self._leaders().write.parquet(f"{folder}/leaders")
+            self._board.replace_with("leaders", self._leaders())
 
         usable = analyses.where(answers.has_score()).select("analysis_id", "id", "entities")
         return start_on_first_versions(usable, "analysis_id", progress, update)

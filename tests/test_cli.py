@@ -58,3 +58,12 @@ def test_jobs_over_landed_tables(spark, tmp_path, crowdtone):
     assert spark.read.parquet(str(tmp_path / "asked")).count() == 2
     assert Snapshot(spark, str(tmp_path / "export")).exists()
     assert Snapshot(spark, str(tmp_path / "compacted")).read("comments").count() == 2
+
+
+def test_a_kept_model_scores_other_comments(spark, tmp_path, crowdtone, folders):
+    crowdtone(f"query train_emotion_model --data {folders['realistic']} --keep @model")
+    crowdtone("predict emotion --data @data --trained @model --output @predicted")
+    predicted = spark.read.parquet(str(tmp_path / "predicted"))
+    assert values(predicted, "text", "predicted_emotion")[0] == ("Good AUDIO", "approval")
+    with pytest.raises(SystemExit, match="writes nothing"):
+        crowdtone("query top_tokens --data @data --keep @nothing")

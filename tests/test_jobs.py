@@ -1,6 +1,9 @@
 """Batch jobs: what they write beside their result, and what a second run does."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -9,6 +12,7 @@ from crowdtone.jobs import dashboard, store, tables
 from crowdtone.jobs.collector import CollectorTotals, collect_comments
 from crowdtone.operators.enriched import comment_table, entity_table
 from crowdtone.operators.messages import decode_records
+from crowdtone.plans.catalog import QUERIES
 from crowdtone.sinks.search_index import FIELD_TYPES, read_documents
 from crowdtone.sources.dataset import Dataset
 from crowdtone.sources.topics import FolderTopic
@@ -132,3 +136,15 @@ def test_the_dashboard_is_the_same_from_the_stored_float_tables(spark, tmp_path,
     for name in written_tables:
         expected = relation(name.replace(dashboard.HEADLINES, "refresh_dashboard"), awkward.folder)
         assert_same_rows(exact_part(records(output.read(name))), exact_part(expected))
+
+
+def test_every_query_that_writes_can_be_run_again_in_its_folder(spark, tmp_path, awkward):
+    def run_twice(name: str) -> None:
+        run = partial(QUERIES[name], spark, awkward.folder, folder=str(tmp_path / name))
+        first = records(run())
+        assert first and any((tmp_path / name).iterdir())
+        assert_same_rows(run(), first)
+
+    writing = [name for name, query in QUERIES.items() if "folder" in signature(query).parameters]
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(run_twice, writing))
