@@ -1,31 +1,25 @@
 """The network of entities that are mentioned together.
 
 The reports take one row per comment with its ``sentiment_score`` and ``entities`` list.
-Comments that name the same set of entities, pasted copies above all, are first merged into one
-weighted group.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.operators.co_mentions import CoMentions
 from crowdtone.operators.components import connected_components
 from crowdtone.operators.joins import Lookup
 from crowdtone.operators.memberships import PASSES_PER_WRITE, group_sums
-from crowdtone.operators.partitioning import spread
 from crowdtone.schemas import ENTITY_KEY
 from crowdtone.storage.workspace import materialize, scratch_folder
 
-_TILE = 64
-
 
 def entity_pairs(comments: DataFrame, min_comments: int = 2) -> DataFrame:
     """Entities that share ``min_comments`` comments, with their Jaccard overlap and mood."""
-    memberships, _ = _memberships(comments)
-    pairs = _co_mentions(memberships, min_comments)
-    return pairs.where(F.col("comments") >= min_comments).select(
+    pairs = CoMentions.of(comments).pairs(min_comments)
+    return pairs.select(
         F.col("a.entity_name").alias("name_a"),
         F.col("a.entity_type").alias("type_a"),
         F.col("b.entity_name").alias("name_b"),
@@ -44,15 +38,9 @@ def entity_groups(
     A subject is named after its smallest entity, and an entity in no close pair is one by itself.
     """
     with scratch_folder(comments.sparkSession) as scratch:
-        memberships, entities = _memberships(comments, scratch)
-        shared = F.col("comments")
-        links = _co_mentions(memberships, min_comments, min_overlap).where(
-            (shared >= min_comments)
-            & (shared * min_overlap.denominator >= F.col("either") * min_overlap.numerator)
-        )
-        ends = (F.col(end).dropFields("entity_comments").alias(end) for end in "ab")
-        roots = connected_components(links.select(*ends), scratch)
-        nodes = entities.withColumn("node", F.struct(*ENTITY_KEY))
+        network = CoMentions.of(comments, scratch)
+        roots = connected_components(network.pairs(min_comments, min_overlap), scratch)
+        nodes = network.entities.withColumn("node", F.struct(*ENTITY_KEY))
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         followers = roots.groupBy("root").count()
         sized = Lookup(followers).join(rooted, followers, ["root"], split_by=["node"], how="left")
@@ -72,15 +60,16 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
     The iterations never list the links. Each entity puts its value per unit of link weight into
     its groups, and takes out each group's total less what it put in itself.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be positive")
     with scratch_folder(comments.sparkSession) as scratch:
-        memberships, entities = _memberships(comments, scratch, min_size=2)
-        even = 1 / max(entities.count(), 1)
-        ranks = entities.withColumn("centrality", F.lit(even))
+        network = CoMentions.of(comments.where(F.size("entities") > 1), scratch)
+        linked = network.entities.where(F.col("link_weight") > 0)
+        memberships = network.memberships.where(F.col("size") > 1).select(
+            "group", "entity", "comments", "link_weight"
+        )
+        even = 1 / max(linked.count(), 1)
+        ranks = linked.select("entity", "link_weight", F.lit(even).alias("centrality"))
         received = F.sum(F.col("comments") * (F.col("total") - F.col("value")))
-        slim = memberships.select("group", "entity", "comments", "link_weight")
-        with group_sums(slim, entities, ["entity"]) as one_pass:
+        with group_sums(memberships, linked, ["entity"]) as one_pass:
             for done in range(1, iterations + 1):
                 ranks = (
                     one_pass(ranks.withColumn("value", F.col("centrality") / F.col("link_weight")))
@@ -89,90 +78,5 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
                 )
                 if done % PASSES_PER_WRITE == 0:
                     ranks = materialize(ranks, scratch)
-            ranked = entities.join(_neighbours(memberships), "entity").join(ranks, "entity")
+            ranked = linked.join(network.neighbours(), "entity").join(ranks, "entity")
             return materialize(ranked.select(*ENTITY_KEY, "neighbours", "centrality"))
-
-
-def _memberships(
-    comments: DataFrame, folder: str | None = None, min_size: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """One row per ``group`` and entity in it, and one row per entity; stored below ``folder``.
-
-    Both have the ``entity`` number and its totals, ``entity_comments`` and ``link_weight``. The
-    first also has the group's ``size``, ``comments`` and ``score_sum``. The numbers are stored
-    before they are used, so a retried task cannot change them.
-    """
-    names = F.col("entities.name").alias("entity_name")
-    listed = F.arrays_zip(names, F.col("entities.type").alias("entity_type"))
-    named = F.filter(listed, lambda e: e.entity_name.isNotNull() & e.entity_type.isNotNull())
-    # On structs ``array_distinct`` is quadratic; in a sorted list, repeats follow each other.
-    distinct = F.filter("named", lambda entity, i: ~entity.eqNullSafe(F.get("named", i - 1)))
-    groups = (
-        comments.where(F.size("entities") >= min_size)
-        .withColumn("named", F.sort_array(named))
-        .groupBy(distinct.alias("members"))
-        .agg(F.count("*").alias("comments"), F.sum("sentiment_score").alias("score_sum"))
-        .withColumn("size", F.size("members"))
-        .where(F.col("size") >= min_size)
-        .withColumn("group", F.monotonically_increasing_id())
-    )
-    members = materialize(groups, folder).select("*", F.inline("members")).drop("members")
-    totals = members.groupBy(*ENTITY_KEY).agg(
-        F.sum("comments").alias("entity_comments"),
-        F.sum(F.col("comments") * (F.col("size") - 1)).alias("link_weight"),
-    )
-    entities = materialize(totals.withColumn("entity", F.monotonically_increasing_id()), folder)
-    return Lookup(entities).join(members, entities, ENTITY_KEY, split_by=["group"]), entities
-
-
-def _co_mentions(
-    memberships: DataFrame,
-    min_comments: int,
-    min_overlap: Fraction = Fraction(0),
-    keys: Sequence[str] = ENTITY_KEY,
-) -> DataFrame:
-    """Entities ``a`` < ``b`` with the ``comments`` that name both and those that name ``either``.
-
-    Partners are only ever drawn from one comment's own list. Entities too rare, or too unequal, to
-    reach the two minimums are left out beforehand, which changes no pair that does reach them. A
-    long list is cut into tiles that go to different tasks.
-    """
-    member = F.struct(*keys, "entity_comments")
-    size, step = F.size("members"), F.lit(_TILE)
-    tiles = (
-        memberships.where((F.col("entity_comments") >= min_comments) & (F.col("size") > 1))
-        .groupBy("group", "comments", "score_sum")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), size, step)))
-        .withColumn("column", F.explode(F.sequence("row", size, step)))
-        .withColumn("lower", F.slice("members", "row", step))
-        .withColumn("upper", F.slice("members", "column", step))
-        .drop("members")
-    )
-    counts = F.col("a.entity_comments"), F.col("b.entity_comments")
-    comparable = (
-        F.least(*counts) * min_overlap.denominator >= F.greatest(*counts) * min_overlap.numerator
-    )
-    return (
-        spread(tiles, "group", "row", "column")
-        .withColumn("a", F.explode("lower"))
-        .withColumn("b", F.explode("upper"))
-        .where((F.col("a") < F.col("b")) & comparable)
-        .groupBy("a", "b")
-        .agg(F.sum("comments").alias("comments"), F.sum("score_sum").alias("score_sum"))
-        .withColumn("either", counts[0] + counts[1] - F.col("comments"))
-    )
-
-
-def _neighbours(memberships: DataFrame) -> DataFrame:
-    """How many others each entity is linked with.
-
-    A link with an entity of one comment cannot repeat, so those are counted without being listed.
-    """
-    one_off = F.col("entity_comments") == 1
-    one_offs_beside = F.count_if(one_off).over(Window.partitionBy("group"))
-    links = F.when(one_off, F.col("size") - 1).otherwise(one_offs_beside)
-    unlisted = memberships.select("entity", links.alias("links"))
-    pairs = _co_mentions(memberships, min_comments=2, keys=["entity"])
-    listed = pairs.select(F.explode(F.array("a.entity", "b.entity")), F.lit(1))
-    return unlisted.union(listed).groupBy("entity").agg(F.sum("links").alias("neighbours"))

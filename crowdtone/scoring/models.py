@@ -48,7 +48,7 @@ def score_with_model(
             encoded = batch.dictionary_encode()
             texts = encoded.dictionary.to_pylist()
             parts = [
-                _ask(model, texts[start : start + batch_size], arrow_type)
+                _to_arrow(_ask(model, texts[start : start + batch_size]), arrow_type)
                 for start in range(0, len(texts), batch_size)
             ]
             yield pa.concat_arrays([*parts, blank]).take(encoded.indices.fill_null(len(texts)))
@@ -59,18 +59,28 @@ def score_with_model(
     return answered.select(*rows.columns, "_answer.*")
 
 
-def _ask(model: Model, texts: list[str], arrow_type: pa.DataType) -> pa.Array:
+def _ask(model: Model, texts: list[str]) -> list[Mapping]:
     """The model's answers; a failing batch is halved until the texts at fault stand alone."""
     try:
-        given = pa.array(list(model(texts)), arrow_type)
-        if len(given) != len(texts) or given.null_count:
+        given = list(model(texts))
+        if len(given) != len(texts):
             raise ValueError("the model did not give one answer for each text")
-        return given
+        return [{"error": "no answer"} if answer is None else answer for answer in given]
     except Exception as error:
         if len(texts) == 1:
+            return [{"error": error_message(error)}]
+    middle = len(texts) // 2
+    return _ask(model, texts[:middle]) + _ask(model, texts[middle:])
+
+
+def _to_arrow(given: list[Mapping], arrow_type: pa.DataType) -> pa.Array:
+    """The answers as an array, with an error in place of each that doesn't fit the type."""
+    try:
+        return pa.array(given, arrow_type)
+    except (TypeError, ValueError, OverflowError) as error:
+        if len(given) == 1:
             return pa.array([{"error": error_message(error)}], arrow_type)
-    halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
-    return pa.concat_arrays([_ask(model, half, arrow_type) for half in halves])
+    return pa.concat_arrays([_to_arrow([answer], arrow_type) for answer in given])
 
 
 def error_message(error: Exception) -> str:

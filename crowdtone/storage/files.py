@@ -1,6 +1,6 @@
 """The few file system calls that Spark's readers and writers don't offer, for any Hadoop URI."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -80,3 +80,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def read_or_write_text(spark: SparkSession, path: str, choose: Callable[[], str]) -> str:
+    """The text of a small file, which is chosen and written if the file doesn't exist yet."""
+    if not exists(spark, path):
+        write_text(spark, path, choose())
+    return read_text(spark, path)

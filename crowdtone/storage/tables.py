@@ -22,7 +22,7 @@ from crowdtone.storage import files
 
 
 class SchemaConflict(ValueError):
-    """A stored column has another type than the declared one."""
+    """A stored table cannot be read with the declared schema."""
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,11 @@ class AppendTable:
             with files.appearing_whole(self.spark, self._folder(batch)) as pending:
                 rows.write.options(**options).parquet(pending)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet."""
         if self.batches():
             rows = rows.join(self.read(rows.schema), list(keys), "left_anti").select(rows.columns)
-        self.append(rows, batch)
+        self.append(rows)
 
     def read(self, schema: StructType | None = None, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch. Columns that older files lack are null."""
@@ -65,8 +65,10 @@ class AppendTable:
         if declared := self._declarations():
             text = files.read_text(self.spark, f"{self.path}/_schema/{declared[-1]}")
             return StructType.fromJson(json.loads(text))
-        if not self.batches():
+        if not (batches := self.batches()):
             return StructType()
+        if any("=" in name for name in batches):
+            raise SchemaConflict(f"{self.path} keeps a column in its folder names")
         reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return reader.parquet(self.path).schema
 
@@ -192,8 +194,9 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may remove. The last change stays, to recognise a replay."""
-        parts = self._parts()
-        return [f"{self.path}/{part}" for part in parts[: -len(self._live_parts()) - 1]]
+        before_base = self._parts()[: -len(self._live_parts())]
+        last_change = [part for part in before_base if part.split("-")[1] == "change"][-1:]
+        return [f"{self.path}/{part}" for part in before_base if part not in last_change]
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         folder = f"{self.path}/{self._next_number():09d}-{kind}-{batch}"

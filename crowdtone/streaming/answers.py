@@ -1,6 +1,7 @@
 """Matching deliveries with the answers that the language service gives soon after them."""
 
 import json
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from crowdtone.functions.times import plus_seconds, seconds_between, slot
 from crowdtone.operators.comments import count_deliveries
 from crowdtone.storage.tables import AppendTable
 from crowdtone.streaming.repeats import without_nearby_copies
-from crowdtone.streaming.runner import Progress, start
+from crowdtone.streaming.runner import Progress, start, state_partitions
 
 _WAITS_PER_SLOT = 6
 _HOT_SHARE = 0.01
-_SALTS = 64
+_SALTS_PER_PARTITION = 4
 
 
 def start_answer_matching(
@@ -35,8 +36,8 @@ def start_answer_matching(
     ``history`` is a stored table of deliveries. The ids that dominate it when the job first starts
     are salted over several tasks.
     """
-    hot = progress.pinned(deliveries.sparkSession, "hot-ids", lambda: _hot_ids(history))
-    salts = F.when(F.col("id").isin(json.loads(hot)), _SALTS).otherwise(1)
+    hot = progress.pinned(deliveries.sparkSession, "hot-ids", lambda: _salts_of_hot_ids(history))
+    salts = F.coalesce(F.from_json(F.lit(hot), "map<string, int>")[F.col("id")], F.lit(1))
     wait = wait_minutes * 60
     # A time slot in the join key keeps the state that a row must search short. An answer early in
     # its slot may also belong to deliveries of the slot before.
@@ -88,10 +89,13 @@ def close_answer_matching(deliveries: DataFrame, table: AppendTable) -> None:
     table.append_new(waiting.to(table.schema()), ["delivery_id"])
 
 
-def _hot_ids(history: DataFrame | None) -> str:
-    """A JSON list of the ids with more than ``_HOT_SHARE`` of the deliveries, so at most 99."""
+def _salts_of_hot_ids(history: DataFrame | None) -> str:
+    """A JSON object for the ids, 99 at most, with more than ``_HOT_SHARE`` of the deliveries."""
     if history is None:
-        return "[]"
+        return "{}"
     counts = count_deliveries(history.where(F.isnotnull("id")))
-    threshold = max(_HOT_SHARE * history.count(), _SALTS)
-    return json.dumps([row.id for row in counts.where(F.col("deliveries") > threshold).collect()])
+    total = counts.agg(F.sum("deliveries")).scalar()
+    shares = counts.select("id", (F.col("deliveries") / total).alias("share"))
+    hot = shares.where(F.col("share") > _HOT_SHARE).collect()
+    all_salts = _SALTS_PER_PARTITION * state_partitions(history.sparkSession)
+    return json.dumps({row.id: math.ceil(row.share * all_salts) for row in hot})

@@ -44,6 +44,7 @@ class CommentBursts:
             with persisted(self._pieces(comments)) as pieces:
                 self._merge(pieces, batch.name)
 
+        progress.claim(deliveries.sparkSession, self._table.path)
         written = deliveries.select("delivery_id", "id", "video_id", "published_at")
         return start_on_first_versions(written, "delivery_id", progress, update)
 

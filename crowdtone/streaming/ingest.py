@@ -82,6 +82,7 @@ class IngestedCount:
         def publish(batch: Batch) -> None:
             self._table.upsert(batch.rows, batch.name)
 
+        progress.claim(pages.sparkSession, self._table.path)
         return start(totals, progress, publish, output_mode="update")
 
     def read(self) -> DataFrame:

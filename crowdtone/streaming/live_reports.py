@@ -48,6 +48,7 @@ class HourlySentiment:
             )
             add_to_totals(self._table, hours, batch.name, "window_start")
 
+        progress.claim(records.sparkSession, self._table.path)
         parsed = parse_comments(records).select(
             "record_offset", "id", "video_id", "published_at", "text"
         )
@@ -70,6 +71,7 @@ class SlidingEmotions:
         self, deliveries: DataFrame, predictions: DataFrame, progress: Progress
     ) -> StreamingQuery:
         """``predictions`` is a stored table; it is reduced to top emotions once, at the start."""
+        progress.claim(deliveries.sparkSession, self._table.path)
         top = answers.widen_emotions(predictions).select("id", "most_relevant_emotion")
         top_emotions = materialize(top).dropna()
 
@@ -112,6 +114,7 @@ class EntityLeaderboard:
             add_to_totals(self._totals, increments, batch.name)
             self._board.replace_with("leaders", self._leaders())
 
+        progress.claim(analyses.sparkSession, self._totals.path)
         usable = analyses.where(answers.has_score()).select("analysis_id", "id", "entities")
         return start_on_first_versions(usable, "analysis_id", progress, update)
 

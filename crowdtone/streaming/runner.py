@@ -16,6 +16,7 @@ from crowdtone.storage import files
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
@@ -34,10 +35,17 @@ class Progress:
 
     def pinned(self, spark: SparkSession, name: str, choose: Callable[[], str]) -> str:
         """A text that is chosen at the job's first start, and stays the same on every restart."""
-        path = f"{self.folder}/{name}"
-        if not files.exists(spark, path):
-            files.write_text(spark, path, choose())
-        return files.read_text(spark, path)
+        return files.read_or_write_text(spark, f"{self.folder}/{name}", choose)
+
+    def identity(self, spark: SparkSession) -> str:
+        """What tells this progress from any other; batch numbers all start from 0."""
+        return self.pinned(spark, "identity", lambda: uuid4().hex)
+
+    def claim(self, spark: SparkSession, totals_path: str) -> None:
+        """Tie running totals to this progress. With another, a job would count its input again."""
+        own = self.identity(spark)
+        if files.read_or_write_text(spark, f"{totals_path}/_progress", lambda: own) != own:
+            raise ValueError(f"{totals_path} was counted with other progress than {self.folder}")
 
 
 @dataclass(frozen=True)
@@ -62,14 +70,13 @@ def start(
 ) -> StreamingQuery:
     """Run ``handle`` on every micro-batch that has rows after ``prepare``, with those cached."""
     spark = stream.sparkSession
-    # Batch numbers alone would not do as names: they restart from 0 with new progress.
-    writer_id = progress.pinned(spark, "writer", lambda: uuid4().hex)
+    identity = progress.identity(spark)
 
     def each_batch(rows: DataFrame, number: int) -> None:
         with persisted(prepare(rows)) as prepared:
             # The count also commits the batch's state when a replay finds nothing left to write.
             if size := prepared.count():
-                handle(Batch(prepared, size, number, f"{writer_id}-{number:09d}"))
+                handle(Batch(prepared, size, number, f"{identity}-{number:09d}"))
         log.info("%s: batch %d had %d rows", progress.folder, number, size)
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
@@ -78,16 +85,21 @@ def start(
         return writer.start(checkpointLocation=progress.folder)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts a new job's state has. Spark's default of 200 would swamp one machine."""
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, a starting query keeps its state on disk in RocksDB."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        _SHUFFLE_PARTITIONS: str(state_partitions(spark)),
     }
-    if is_local(spark):
-        # State partitions are never merged, and the default of 200 swamps a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -93,12 +93,13 @@ def _answer(rng: Random) -> dict:
         [None, entity("Ada")],
         [entity(f"chain{link}"), entity(f"chain{link + 1}")],
         [entity(name) for name in rng.choices(_NAMES, k=rng.randrange(1, 5))],
-        [entity(f"many{number}") for number in rng.sample(range(200), 150)],
+        [entity(f"many{number}") for number in rng.sample(range(200), rng.choice([40, 90]))],
+        [entity(f"many{number}") for number in rng.sample(range(200), 12)],
     ]
     return {
         "document_sentiment_score": rng.choice(_SCORES),
         "document_sentiment_magnitude": rng.choice([None, 0.0, 0.49, 0.5, 3.2, 1e6]),
-        "entities": rng.choices(lists, weights=[2, 2, 2, 20, 20, 0.5])[0],
+        "entities": rng.choices(lists, weights=[2, 2, 2, 20, 20, 0.8, 2])[0],
     }
 
 

@@ -98,12 +98,12 @@ def calls(folder) -> list[str]:
 
 @contextmanager
 def crash_after_write(path: str) -> Iterator[None]:
-    """Raise right after anything has been moved into place below ``path``."""
+    """Raise right after any rows have been moved into place below ``path``."""
     move = files.move
 
     def move_and_crash(spark, source: str, destination: str) -> None:
         move(spark, source, destination)
-        if destination.startswith(path):
+        if destination.startswith(path) and "/_" not in destination.removeprefix(path):
             raise OSError("power cut, made up for the test")
 
     with patch.object(files, "move", move_and_crash):

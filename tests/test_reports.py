@@ -123,8 +123,9 @@ def test_long_chains_are_joined_in_few_iterations(spark, tmp_path):
 
 def test_one_comment_with_a_huge_entity_list_is_not_expanded_into_pairs(spark):
     listed = [{"name": f"e{number}", "type": "OTHER"} for number in range(20_000)]
-    rows = [{"id": "huge", "entities": listed}, {"id": "small", "entities": listed[:2]}]
-    comments = frame(spark, struct(ANALYSIS, id=STRING, sentiment_score=DOUBLE), rows)
+    lists = [listed, listed[:2], *([entity] for entity in listed)]
+    rows = [{"entities": entities, "sentiment_score": 0.0} for entities in lists]
+    comments = materialize(frame(spark, struct(ANALYSIS, sentiment_score=DOUBLE), rows))
     assert values(network.entity_pairs(comments), "name_a", "name_b") == [("e0", "e1")]
     ranks = records(network.entity_rank(comments, iterations=2))
     assert {row["neighbours"] for row in ranks} == {19_999}

@@ -87,11 +87,11 @@ def test_a_model_that_fails_to_load_stops_the_job(spark):
         score_with_model(texts(spark, "a"), load).collect()
 
 
-def test_filters_copies_and_blanks_cause_no_further_calls(spark, tmp_path):
-    load = logged_model(tmp_path, lambda text: {"sentiment_score": 1.0})
-    answered = score_with_model(texts(spark, "a", "b", "a", "\t").coalesce(1), load)
+def test_filters_copies_blanks_and_malformed_answers_cause_no_further_calls(spark, tmp_path):
+    load = logged_model(tmp_path, lambda text: {"sentiment_score": [] if text == "odd" else 1.0})
+    answered = score_with_model(texts(spark, "a", "b", "a", "\t", "odd").coalesce(1), load)
     assert len(answered.where("sentiment_score > 0").collect()) == 3
-    assert calls(tmp_path) == ["a", "b"]
+    assert calls(tmp_path) == ["a", "b", "odd"]
 
 
 def test_one_model_failing_leaves_the_columns_of_the_other(spark):

@@ -90,6 +90,12 @@ def test_a_type_conflict_changes_neither_table(spark, tmp_path):
     assert listing(tmp_path) == before
 
 
+def test_a_table_partitioned_by_a_column_is_refused_rather_than_read_without_it(spark, tmp_path):
+    pairs(spark, ("a", 1)).write.partitionBy("key").parquet(str(tmp_path / "old"))
+    with pytest.raises(SchemaConflict, match="folder names"):
+        AppendTable(spark, str(tmp_path / "old")).ensure(PAIRS)
+
+
 def test_scratch_is_removed_and_nothing_beside_it(spark):
     kept = workspace.materialize(spark.range(3))
     with workspace.staged(spark.range(2)) as rows:

@@ -40,7 +40,7 @@ def crash_and_restart(start, written_to: str) -> None:
 def test_the_first_version_wins_within_and_across_batches(spark, tmp_path, progress, output):
     feed, table = Feed(spark, "video_comments", tmp_path), AppendTable(spark, output)
     feed.add(delivery(5, "a"), delivery(3, "a"), delivery(4, "a"), delivery(6, None))
-    crash_and_restart(lambda: dedupe.start_dedupe(feed.stream, table, progress), f"{output}/batch=")
+    crash_and_restart(lambda: dedupe.start_dedupe(feed.stream, table, progress), output)
     feed.add(delivery(7, "a", timestamp=at(days=90)), delivery(8, "b", timestamp=at(days=90)))
     feed.add(delivery(9, "old", timestamp=at(days=-90)), delivery(10, "A"))
     dedupe.start_dedupe(feed.stream, table, progress).awaitTermination()
@@ -177,6 +177,8 @@ def test_backfill_corrects_an_old_hour_once(spark, tmp_path, progress, output, w
         (datetime(2024, 1, 10), 2, 0.0),
         (datetime(2024, 3, 13), 1, 0.9),
     ]
+    with pytest.raises(ValueError, match="other progress"):
+        report.start(feed.stream, word_lists, Progress(str(tmp_path / "fresh")))
 
 
 def test_a_comment_counts_in_four_windows(spark, tmp_path, progress, output):
@@ -237,8 +239,10 @@ def test_deliveries_wait_an_hour_for_answers_across_a_restart(spark, tmp_path, p
         analysis(3, "b", 0.3, analyzed_at=at(minutes=65, microseconds=1)),
         analysis(4, "other", 0.4, analyzed_at=at(days=1)),
     )
-    crash_and_restart(start, f"{output}/batch=")
+    crash_and_restart(start, output)
     assert values(table.read(), "delivery_id", "wait_seconds") == [(1, 0), (1, 3600), (2, None)]
+    for side in ("left", "right"):
+        assert spark.read.load(progress.folder, "statestore", joinSide=side).count() <= 2
     for _ in range(2):
         answers.close_answer_matching(frame(spark, "video_comments", [*early, last]), table)
     assert values(table.read(), "delivery_id") == [1, 1, 2, 3]
