@@ -37,6 +37,7 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session or a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command is None:

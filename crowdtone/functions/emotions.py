@@ -43,4 +43,5 @@ def top_emotion(vector: str) -> Column:
 
 
 def emotion_columns(vector: str) -> dict[str, Column]:
+    """One column per emotion, from the named vector column."""
     return {name: F.expr(f"{vector}[{place}]") for place, name in enumerate(EMOTIONS)}

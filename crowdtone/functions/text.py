@@ -21,6 +21,7 @@ def is_scorable(text: Column | str) -> Column:
 
 
 def tokens_sql(text: str) -> str:
+    """``tokens`` as SQL, for use inside larger expressions."""
     return f"regexp_extract_all(lower(coalesce({text}, '')), '{TOKEN}', 0)"
 
 

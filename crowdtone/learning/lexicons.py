@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crowdtone.functions.text import keywords
 from crowdtone.learning.features import ridge
 from crowdtone.operators.comments import explode_keywords, scored
-from crowdtone.operators.joins import broadcast_if_small
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.memberships import PASSES_PER_WRITE, group_sums
 from crowdtone.storage.workspace import materialize, scratch_folder
 
@@ -27,9 +27,11 @@ def expand_lexicon(comments: DataFrame, lexicon: DataFrame, iterations: int = 5)
     if iterations < 1:
         raise ValueError("iterations must be positive")
     comment = Window.partitionBy("id")
+    contained = explode_keywords(comments, "id", distinct=True)
+    polarities = lexicon.select("word", "polarity")
     unknown = (
-        explode_keywords(comments, "id", distinct=True)
-        .join(broadcast_if_small(lexicon.select("word", "polarity")), "word", "left")
+        Lookup(polarities)
+        .join(contained, polarities, ["word"], split_by=["id"], how="left")
         .select(
             F.col("id").alias("group"),
             "word",

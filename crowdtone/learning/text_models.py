@@ -101,6 +101,7 @@ def save_model(model: PipelineModel, error: HeldOutError, store: Snapshot) -> No
 
 
 def load_model(store: Snapshot) -> PipelineModel:
+    """The store's current model."""
     return PipelineModel.load(f"{store.current()}/pipeline")
 
 

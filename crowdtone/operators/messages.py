@@ -9,6 +9,7 @@ from crowdtone.schemas import COMMENT_MESSAGE, RELAY_REQUEST
 
 
 def keep_posts(requests: DataFrame) -> DataFrame:
+    """The requests whose method is exactly POST, which leaves out health probes."""
     return requests.where(F.col("http.method") == "POST")
 
 

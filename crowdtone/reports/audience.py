@@ -13,6 +13,7 @@ from crowdtone.storage.workspace import materialize
 
 
 def total_likes() -> Column:
+    """The aggregate ``likes``, in which a missing count is 0."""
     return F.coalesce(F.sum("like_count"), F.lit(0)).alias("likes")
 
 

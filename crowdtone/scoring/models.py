@@ -84,6 +84,7 @@ def _to_arrow(given: list[Mapping], arrow_type: pa.DataType) -> pa.Array:
 
 
 def error_message(error: Exception) -> str:
+    """The error's message, or its type if it has none."""
     return str(error) or type(error).__name__
 
 

@@ -15,6 +15,8 @@ OUTPUT_TABLES = {COMMENTS: COMMENT_TABLE, ENTITIES: ENTITY_TABLE}
 
 
 class Target(Protocol):
+    """Where the enrichment job writes; see ``FolderTarget`` and ``SearchIndexTarget``."""
+
     def ensure_tables(self, schemas: Mapping[str, StructType] = OUTPUT_TABLES) -> None:
         """Create the tables that are missing, and bring the others up to these schemas."""
 

@@ -18,11 +18,15 @@ MAX_BATCH_RECORDS = 100_000
 
 
 class Source(Protocol):
+    """A topic that can be read."""
+
     def stream(self, max_records: int = MAX_BATCH_RECORDS) -> DataFrame:
         """The records, at most ``max_records`` per micro-batch."""
 
 
 class Topic(Source, Protocol):
+    """A topic that can also be written to."""
+
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Append one keyless record per ``value``. ``batch`` names this write, also on a retry."""
 

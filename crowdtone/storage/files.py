@@ -42,6 +42,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Date a file, and fail if the file system silently ignores that."""
     system, location = _locate(spark, path)
     system.setTimes(location, millis, -1)
     if system.getFileStatus(location).getModificationTime() != millis:
