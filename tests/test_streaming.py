@@ -1,23 +1,26 @@
 """Streaming jobs across batches, restarts and failures. Corrupt records are made up for tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crowdtone.jobs.collector import Collector
 from crowdtone.operators.messages import decode_records
+from crowdtone.plans import sql, streams
 from crowdtone.scoring.models import ModelBackend
 from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget
 from crowdtone.sources.topics import FolderTopic, StoredTopic
-from crowdtone.storage.tables import AppendTable
+from crowdtone.storage.tables import AppendTable, KeyedTable
 from crowdtone.streaming import answers, dedupe, enrichment, ingest, recovery
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
 from crowdtone.streaming.repeats import start_on_first_versions
 from crowdtone.streaming.runner import Progress
 from tests.samples import Feed, analysis, at, delivery, frame, page, record, thread, written
-from tests.support import calls, crash_after_write, logged_model, values
+from tests.support import assert_same_rows, calls, crash_after_write, logged_model, relation, values
 
 
 @pytest.fixture
@@ -246,3 +249,16 @@ def test_deliveries_wait_an_hour_for_answers_across_a_restart(spark, tmp_path, p
     for _ in range(2):
         answers.close_answer_matching(frame(spark, "video_comments", [*early, last]), table)
     assert values(table.read(), "delivery_id") == [1, 1, 2, 3]
+
+
+def test_results_do_not_depend_on_batching_or_compaction(spark, folders, monkeypatch):
+    def check(name: str) -> None:
+        data_dir = folders["awkward"]
+        assert_same_rows(getattr(streams, name)(spark, data_dir), relation(name, data_dir))
+
+    monkeypatch.setattr(streams, "MAX_REPLAY_BATCH_ROWS", 130)
+    for module in ("bursts", "ingest", "live_reports"):
+        eager = partial(KeyedTable, compact_after=2)
+        monkeypatch.setattr(f"crowdtone.streaming.{module}.KeyedTable", eager)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [name for name in sql.names() if name.startswith("stream_")]))
