@@ -17,7 +17,7 @@ from crowdtone.schemas import DOUBLE, LONG, STRING, TIME, struct
 from crowdtone.storage.tables import KeyedTable
 from crowdtone.streaming.repeats import start_on_first_versions
 from crowdtone.streaming.runner import Batch, Progress
-from crowdtone.streaming.totals import time_range, with_mean_score
+from crowdtone.streaming.totals import in_time_of, with_mean_score
 
 _FIRST, _LAST = "first_published", "last_published"
 _SUMS = struct(comments=LONG, scored=LONG, score_sum=DOUBLE)
@@ -67,11 +67,7 @@ class CommentBursts:
 
     def _merge(self, pieces: DataFrame, batch: str) -> None:
         """Write the bursts that hold a new piece, in place of the stored ones they take in."""
-        earliest, latest = time_range(pieces, _FIRST, _LAST)
-        within_reach = self._table.read(_BURSTS).where(
-            (F.col(_LAST) >= plus_seconds(earliest, -self._gap))
-            & (F.col(_FIRST) <= plus_seconds(latest, self._gap))
-        )
+        within_reach = self._table.read(_BURSTS).where(in_time_of(pieces, _FIRST, _LAST, self._gap))
         stored = matching(within_reach, pieces, ["video_id"]).withColumn("new", F.lit(False))
 
         in_order = Window.partitionBy("video_id").orderBy(_FIRST, "new")

@@ -1,12 +1,18 @@
 """Result tables of sums that every micro-batch adds to."""
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtone.functions.times import DAY, MICROS_PER_SECOND, slot
 from crowdtone.operators.joins import matching
 from crowdtone.storage.tables import KeyedTable
 from crowdtone.storage.workspace import staged
 
+_TIME_RANGES = 8
+
 
 def add_to_totals(
     table: KeyedTable, increments: DataFrame, batch: str, time_key: str | None = None
@@ -14,7 +20,7 @@ def add_to_totals(
     """Add a batch's sums to those stored under the same keys, once, and write only those keys.
 
     Any key can change at any time, so no row is ever too late. With a ``time_key``, stored row
-    groups outside the batch's time range are not read.
+    groups far from the batch's times are not read.
     """
     if table.has(batch):
         return
@@ -24,16 +30,29 @@ def add_to_totals(
     with staged(increments) as increments:
         stored = table.read(increments.schema)
         if time_key:
-            stored = stored.where(F.col(time_key).between(*time_range(increments, time_key)))
+            stored = stored.where(in_time_of(increments, time_key, time_key))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         both = matching(stored, increments, table.keys).unionByName(increments)
         table.upsert(both.groupBy(*table.keys).agg(*sums), batch)
 
 
-def time_range(rows: DataFrame, start: str, end: str | None = None) -> tuple[Column, Column]:
-    """The earliest ``start`` and the latest ``end`` as constants, which scans can filter by."""
-    bounds = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end or start))).first()
-    return tuple(F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
+def in_time_of(batch: DataFrame, start: str, end: str, margin_seconds: int = 0) -> Column:
+    """A filter that keeps every row whose span comes within the margin of one in ``batch``.
+
+    It compares with a few constants, so scans skip by it. There are several ranges, or else one
+    backfilled comment would have all the weeks since it read.
+    """
+    days = batch.groupBy(slot(start, DAY))
+    bounds = days.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).collect()
+    spans = sorted((first, last) for _, first, last in bounds)
+    gaps = {place: spans[place][0] - spans[place - 1][1] for place in range(1, len(spans))}
+    widest_gaps = nlargest(_TIME_RANGES - 1, gaps, key=gaps.get)
+    margin, wanted = margin_seconds * MICROS_PER_SECOND, F.lit(False)
+    for low, high in pairwise(sorted({0, *widest_gaps, len(spans)})):
+        earliest = F.timestamp_micros(F.lit(spans[low][0] - margin))
+        latest = F.timestamp_micros(F.lit(max(last for _, last in spans[low:high]) + margin))
+        wanted |= (F.col(end) >= earliest) & (F.col(start) <= latest)
+    return wanted
 
 
 def with_mean_score(totals: DataFrame) -> DataFrame:

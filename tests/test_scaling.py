@@ -5,8 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crowdtone.functions.times import DAY
 from crowdtone.operators import joins
 from crowdtone.plans.catalog import QUERIES
+from crowdtone.schemas import TIME, struct
+from crowdtone.storage.workspace import write_and_read
+from crowdtone.streaming.totals import in_time_of
+from tests.samples import at, frame
 from tests.support import assert_same_rows, relation, setting, values
 
 
@@ -101,3 +106,15 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_a_hot_key(spark, monkeyp
         per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(per_task) == 300_000 and max(per_task) < 1.5 * min(per_task)
+
+
+def test_one_old_comment_does_not_have_the_weeks_since_read(spark, tmp_path, capsys):
+    def times(*days: int):
+        return frame(spark, struct(time=TIME), [{"time": at(days=day)} for day in days])
+
+    stored = write_and_read(times(*range(60)), str(tmp_path / "totals"))
+    nearby = stored.where(in_time_of(times(3, 59), "time", "time", margin_seconds=DAY))
+    assert values(nearby, "time") == values(times(2, 3, 4, 58, 59), "time")
+    nearby.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+    assert stored.where(in_time_of(times(), "time", "time")).isEmpty()
