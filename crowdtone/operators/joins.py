@@ -1,4 +1,4 @@
-"""Joins that hold up under skew. This is the only module that asks Spark to broadcast."""
+"""Joins that hold up under skew, and that broadcast a table only after measuring it."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -14,12 +14,12 @@ _ROWS_PER_SALT = 1_000
 _MAX_SALTS = 4_096
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure, with one job, whether the rows fit into a broadcast."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Measure, with one job, whether the rows fit into that ``share`` of a broadcast."""
     lengths = " + ".join(f"coalesce(octet_length(string(`{name}`)), 0L)" for name in rows.columns)
     overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
     [[size]] = rows.selectExpr(f"sum({lengths} + {overhead})").collect()
-    return (size or 0) < BROADCAST_LIMIT_BYTES
+    return (size or 0) < share * BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 class Lookup:
     """Joins tables with about one row per key onto rows in which any key may be hot.
 
-    ``sized_like`` is measured once, and stands for all the tables. If it fits, they are broadcast.
-    If not, the commonest keys are salted over many tasks, and each of the others, which holds less
-    than a thousandth of the rows, is joined in one.
+    ``sized_like`` is measured once, and stands for all the tables. If it fits into that ``share``
+    of a broadcast, they are broadcast. If not, the commonest keys are salted over many tasks, and
+    each of the others, which holds less than a thousandth of the rows, is joined in one.
     """
 
-    def __init__(self, sized_like: DataFrame):
-        self._fits = is_small(sized_like)
+    def __init__(self, sized_like: DataFrame, share: float = 1.0):
+        self._fits = is_small(sized_like, share)
 
     def join(
         self,

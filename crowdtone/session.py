@@ -1,6 +1,7 @@
 """A Spark session for the command line and for applications that have none yet."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs inside one process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,8 +1,7 @@
 """Starting a query that hands each micro-batch to a function."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.operators.partitioning import persisted
-from crowdtone.session import is_local
+from crowdtone.session import is_local, unless_set
 from crowdtone.storage import files
 
 log = logging.getLogger(__name__)
@@ -81,7 +80,7 @@ def start(
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).outputMode(output_mode).trigger(**trigger)
-    with _STARTING, _state_defaults(spark):
+    with _STARTING, unless_set(spark, _state_defaults(spark)):
         return writer.start(checkpointLocation=progress.folder)
 
 
@@ -92,19 +91,13 @@ def state_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, a starting query keeps its state on disk in RocksDB."""
-    defaults = {
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State is kept on disk in RocksDB, whose stores share a fixed amount of memory per executor."""
+    return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+        # Otherwise every store reserves some megabytes of disk, however little it holds.
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
         _SHUFFLE_PARTITIONS: str(state_partitions(spark)),
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
