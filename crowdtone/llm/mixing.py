@@ -16,6 +16,7 @@ from crowdtone.llm.rows import packed, text_or_empty, unpacked
 from crowdtone.operators.joins import Lookup
 from crowdtone.storage.workspace import scratch_folder
 
+_READ_COLUMNS = ("doc_id", "text", "source")
 _LEAST_QUALITY = 1e-12
 
 
@@ -43,9 +44,9 @@ def plan_mix(
     weights: DataFrame,
     volume: float = 1.0,
     max_epochs: float = 2.0,
+    seed: int = 0,
     size: Column | None = None,
     quality: Column | None = None,
-    seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``size``, its ``source_size`` and ``target``, and its ``copies`` in the mix.
 
@@ -75,12 +76,18 @@ def plan_mix(
     return unpacked(planned, "size", "source_size", "target", copies=copies)
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The documents with their own columns, each as often as ``plan_mix`` takes it."""
-    measures = {name: options[name] for name in ("size", "quality") if options.get(name) is not None}
-    needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    options |= {name: F.col(name) for name in measures}
-    plan = plan_mix(packed(documents, **needed, **measures), weights, **options)
+def mix_sources(
+    documents: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    **measures: Column,
+) -> DataFrame:
+    """The rows, unchanged, each as often as ``plan_mix`` takes it by ``size`` and ``quality``."""
+    rows = packed(documents, **{name: F.col(name) for name in _READ_COLUMNS}, **measures)
+    measured = {name: F.col(name) for name in measures}
+    plan = plan_mix(rows, weights, volume, max_epochs, seed, **measured)
     return unpacked(plan.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))))
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtone.llm import bpe, mixing
+from crowdtone.llm import bpe, mixing, toxicity
 from crowdtone.llm.boilerplate import remove_boilerplate
 from crowdtone.llm.exact_dedup import exact_duplicates
+from crowdtone.llm.factorization import FactorizationMachine
 from crowdtone.llm.sharding import write_shards
 from crowdtone.llm.simhash import simhash_groups
 from crowdtone.llm.token_counts import count_tokens
@@ -95,6 +96,19 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(documents, F.col("source"), BOILERPLATE_SITES)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> FactorizationMachine:
+    """A model of the folder's labels, of which a fifth is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was kept from the model."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write eight shards by language, source and length, and list where each document went."""
     folder = folder or new_folder(spark, "shards")
@@ -141,3 +155,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bytes_of_text() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
