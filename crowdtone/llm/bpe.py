@@ -2,11 +2,11 @@
 
 A corpus has far fewer distinct words than words, so the tokenizer sees each only once, and their
 ids are joined back to the words' positions. The commonest words, up to a fixed number of bytes, are
-joined by broadcast: that covers most positions and every hot key. Only the positions of the other
-words are shuffled.
+joined by broadcast: that covers most positions and every hot key. The positions of the other words
+go through a shuffle join.
 
-Exploding a row and a broadcast join both keep a task's rows in order, so documents are put together
-again by cutting that stream of rows, without sorting or shuffling a row per token.
+The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow lists inside each task.
+Exploding a row per token and collecting the rows again would cost ten times as much.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.llm.execution import stage, use_small_batches
+from crowdtone.llm.execution import SharedTable, stage, use_small_batches
+from crowdtone.llm.lists import offsets, relisted
 from crowdtone.llm.rows import document_key, packed, text_or_empty, unpacked
 from crowdtone.llm.vocabulary import Vocabulary
 from crowdtone.storage.workspace import scratch_folder
 
 COMMON_WORD_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 72
 _WORDS_PER_CALL = 500
 
 
@@ -41,8 +41,8 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
                 ids += encoded.ids
                 owners += [start + word for word in encoded.word_ids]
-            offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
-            yield pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+            starts = np.searchsorted(owners, np.arange(len(batch) + 1))
+            yield pa.ListArray.from_arrays(starts, pa.array(ids, pa.int32()))
 
     words = documents.select(F.explode(vocabulary.words(text_or_empty())).alias("word"))
     return words.groupBy("word").count().withColumn("ids", token_ids("word"))
@@ -56,27 +56,26 @@ def encode(
     No special tokens are added, and the string of one becomes that token. A null or empty text has
     no ids. Repeated rows stay repeated. ``common_bytes`` bounds the broadcast and not the result.
     """
-    use_small_batches(documents.sparkSession)
-    rows = packed(documents, key=document_key(), text=text_or_empty())
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
-    positions = F.posexplode(vocabulary.words(F.col("text"))).alias("position", "word")
-    with scratch_folder(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    use_small_batches(spark)
+    with scratch_folder(spark) as scratch:
         table = stage(word_table(documents, vocabulary), scratch)
         is_common = _is_common(table, common_bytes)
-        common = F.broadcast(stage(table.where(is_common).select("word", "ids")))
-        gaps = rows.select("key", positions).join(common.select("word"), "word", "anti")
-        filled = gaps.join(table.where(~is_common), "word")
+        commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
+        common = SharedTable(spark, commonest_first.select(["word", "ids"]))
+        words = _join_common(vocabulary.words(text_or_empty()), common)
+        rows = packed(documents, key=document_key(), words=words)
+        gaps = rows.select("key", F.posexplode("words.rare").alias("position", "word"))
+        filled = gaps.join(table.where(~is_common), "word").groupBy("key")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare = stage(filled.groupBy("key").agg(in_order.alias("rare")))
-
-    words = rows.join(rare, "key", "left").select("row", "rare", positions)
-    stream = words.join(common, "word", "left").select(_head("row", "rare"), "ids")
-    schema = rows.select("row", F.array(F.lit(None).cast("int")).alias("token_ids")).schema
-    return unpacked(stream.mapInArrow(_token_lists, schema.toNullable()), "token_ids")
+        rare = stage(filled.agg(in_order.alias("rare_ids")))
+    rows = rows.select(F.col("row").dropFields("text").alias("row"), "key", "words.numbers")
+    token_ids = _chain_ids(F.col("numbers"), F.col("rare_ids"), common)
+    return unpacked(rows.join(rare, "key", "left"), token_ids=token_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``text`` that the tokenizer decodes each row's ``token_ids`` to.
+    """Add the ``text`` that the tokenizer decodes each row's ``token_ids`` to, without a shuffle.
 
     Special tokens are written out, and null and unknown ids are skipped. A null or empty list gives
     an empty text. The table of pieces is as large as the vocabulary, whatever the data.
@@ -84,73 +83,57 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark, tokenizer = encoded.sparkSession, vocabulary.tokenizer()
     use_small_batches(spark)
     entries, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    table = pa.table({"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)})
-    pieces = F.broadcast(spark.createDataFrame(table))
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for heads, found, ends in _whole_documents(batches):
-            known = np.concatenate([[0], _is_valid(found).cumsum()])
-            lists = pa.ListArray.from_arrays(known[ends], found.drop_null())
+    columns = {"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)}
+    shared = SharedTable(spark, pa.table(columns))
+
+    @F.arrow_udf("string")
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = shared.read()
+        for ids in batches:
+            pieces = relisted(table["piece"].take(pc.index_in(ids.flatten(), table["id"])), ids)
             if decoder is None:
-                text = pc.binary_join(lists, " ")
+                yield pc.binary_join(pieces, " ")
             else:
-                text = pa.array((decoder.decode(row.as_py()) for row in lists), pa.string())
-            yield pa.record_batch({"row": heads.field("row"), "text": text})
+                yield pa.array((decoder.decode(row.as_py()) for row in pieces), pa.string())
 
-    rows = packed(encoded)
-    tokens = rows.select("row", F.posexplode_outer("row.token_ids").alias("position", "id"))
-    stream = tokens.join(pieces, "id", "left").select(_head("row"), "piece")
-    schema = rows.withColumn("text", F.lit("")).schema
-    return unpacked(stream.mapInArrow(texts, schema.toNullable()), "text")
+    return encoded.withColumn("text", join_pieces("token_ids"))
 
 
 def _is_common(table: DataFrame, budget: int) -> Column:
     """A test for the most frequent words that fit into the budget, from a histogram of counts."""
     level = F.floor(8 * F.log2("count"))
-    size = F.octet_length("word") + 4 * F.size("ids") + _ROW_OVERHEAD_BYTES
+    size = F.octet_length("word") + 4 * F.size("ids") + 8
     histogram = sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
     totals = accumulate(size for _, size in histogram)
     too_many = (rung for (rung, _), total in zip(histogram, totals) if total > budget)
     return level > next(too_many, -1)
 
 
-def _head(*columns: str) -> Column:
-    """A document's own columns, on only the first of its exploded rows."""
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*columns)).alias("head")
-
+def _join_common(words: Column, common: SharedTable) -> Column:
+    """Each word's row in the table or else -1, as ``numbers``, and the ``rare`` words in order."""
 
-def _is_valid(array: pa.Array) -> np.ndarray:
-    return array.is_valid().to_numpy(zero_copy_only=False)
+    @F.arrow_udf("numbers array<int>, rare array<string>")
+    def join_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = common.read()["word"]
+        for texts in batches:
+            found = pc.index_in(texts.flatten(), known)
+            rare = relisted(pc.if_else(found.is_null(), texts.flatten(), None), texts)
+            numbers = relisted(found.fill_null(-1), texts)
+            yield pa.StructArray.from_arrays([numbers, rare], ["numbers", "rare"])
 
+    return join_common(words)
 
-def _whole_documents(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Cut (head, item) rows between documents: yield their heads, items and the items' offsets."""
 
-    def closed(parts: list[pa.RecordBatch]):
-        if parts := [part for part in parts if part.num_rows]:
-            starts = np.concatenate([*(_is_valid(part[0]) for part in parts), [True]])
-            heads = pa.concat_arrays([part[0].drop_null() for part in parts])
-            yield heads, pa.concat_arrays([part[1] for part in parts]), np.flatnonzero(starts)
+def _chain_ids(numbers: Column, rare_ids: Column, common: SharedTable) -> Column:
+    """The ids of all words of a text, where each -1 takes the next of the rare words' ids."""
 
-    unfinished = []
-    for batch in batches:
-        starts = np.flatnonzero(_is_valid(batch[0]))
-        if len(starts):
-            yield from closed([*unfinished, batch.slice(0, starts[-1])])
-            unfinished = [batch.slice(starts[-1])]
-        else:
-            unfinished.append(batch)
-    yield from closed(unfinished)
-
-
-def _token_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain the ids of each document's words, filling the gaps from its list of rare words."""
-    for heads, ids, ends in _whole_documents(batches):
-        rare = heads.field("rare").flatten()
-        sources = np.arange(len(ids))
-        sources[~_is_valid(ids)] = len(ids) + np.arange(len(rare))
-        words = pa.concat_arrays([ids, rare]).take(sources)
-        token_ids = pa.ListArray.from_arrays(words.offsets.take(ends), words.values)
-        yield pa.record_batch({"row": heads.field("row"), "token_ids": token_ids})
+    @F.arrow_udf("array<int>")
+    def chain_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = common.read()["ids"]
+        for texts, gaps in batches:
+            rare, sources = gaps.flatten(), texts.flatten().to_numpy().copy()
+            sources[sources < 0] = len(known) + np.arange(len(rare))
+            words = pa.concat_arrays([known, rare.cast(known.type)]).take(sources)
+            yield pa.ListArray.from_arrays(offsets(words)[offsets(texts)], words.flatten())
+
+    return chain_ids(numbers, rare_ids)

@@ -1,5 +1,6 @@
 """Keeping the disk and the memory of corpus jobs in bounds."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.session import unless_set
@@ -25,3 +26,17 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
+
+
+class SharedTable:
+    """An Arrow table of bounded size, broadcast to the Python workers in compressed form."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table):
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        columns = [column.combine_chunks() for column in table.columns]
+        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+            writer.write_batch(pa.record_batch(columns, table.schema))
+        self._broadcast = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
+
+    def read(self) -> pa.RecordBatch:
+        return pa.ipc.open_stream(self._broadcast.value).read_next_batch()
