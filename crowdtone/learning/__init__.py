@@ -1 +1,8 @@
-"""Models and word lists learned from an audience's own comments."""
+"""Models and word lists learned from an audience's own comments.
+
+Whatever is learned per word is a table, so no vocabulary is too large and no word is left out.
+"""
+
+
+class NotConverged(RuntimeError):
+    """A learner was still moving when it reached its limit of iterations."""

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crowdtone.learning import NotConverged
 from crowdtone.schemas import DOUBLE, EMOTIONS, INT, LONG, struct
-from crowdtone.storage.workspace import materialize
+from crowdtone.storage.workspace import materialize, staged
 
 _CLUSTERS = struct(cluster=INT, comments=LONG, **dict.fromkeys(EMOTIONS, DOUBLE))
 
@@ -26,24 +27,29 @@ def emotion_clusters(
     profile = F.array(*EMOTIONS).cast("array<double>").alias("profile")
     # One test per column: Spark's constraint inference is exponential in the columns of one test.
     complete = comments.where(" AND ".join(f"{name} IS NOT NULL" for name in EMOTIONS))
-    profiles = materialize(complete.select("id", "most_relevant_emotion", profile))
+    with staged(complete.select("id", "most_relevant_emotion", profile)) as profiles:
+        assignment, clusters = _settle(profiles, k, unsettled_share, max_iterations)
+        assigned = materialize(profiles.withColumn("cluster", assignment).drop("profile"))
+    figures = pa.table({name: [row[name] for row in clusters] for name in _CLUSTERS.names})
+    return assigned, comments.sparkSession.createDataFrame(figures, _CLUSTERS)
+
 
+def _settle(
+    profiles: DataFrame, k: int, unsettled_share: float, max_iterations: int
+) -> tuple[Column, list[Row]]:
     counts = profiles.groupBy("most_relevant_emotion").count()
     commonest = counts.orderBy(F.desc("count"), "most_relevant_emotion").take(k - 1)
     seeds = F.lit([row[0] for row in commonest]).cast("array<string>")
     assignment = F.array_position(seeds, F.col("most_relevant_emotion")).cast("int")
     clusters = _describe(profiles, assignment, assignment)
     tolerated = unsettled_share * sum(row.comments for row in clusters)
-    for _ in range(max_iterations if clusters else 0):
+    for _ in range(max_iterations):
         nearest = _nearest(clusters)
         moved = _describe(profiles, nearest, assignment)
         if sum(row.newcomers for row in moved) <= tolerated:
-            break
+            return assignment, clusters
         assignment, clusters = nearest, moved
-
-    figures = pa.table({name: [row[name] for row in clusters] for name in _CLUSTERS.names})
-    summary = comments.sparkSession.createDataFrame(figures, _CLUSTERS)
-    return profiles.select("id", "most_relevant_emotion", assignment.alias("cluster")), summary
+    raise NotConverged(f"the clusters were still changing after {max_iterations} iterations")
 
 
 def _describe(profiles: DataFrame, assignment: Column, previous: Column) -> list[Row]:

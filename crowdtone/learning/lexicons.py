@@ -1,22 +1,15 @@
 """Word lists for an audience's own vocabulary. Both take one row per comment with ``id, text``."""
 
-import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import keywords
-from crowdtone.learning.features import ridge
+from crowdtone.learning.ridge import fit_ridge
 from crowdtone.operators.comments import explode_keywords, scored
 from crowdtone.operators.joins import Lookup
 from crowdtone.operators.memberships import PASSES_PER_WRITE, group_sums
 from crowdtone.storage.workspace import materialize, scratch_folder
 
-# MLlib broadcasts its weights, so it takes vocabularies up to this size. Joins fit larger ones.
-MAX_VECTOR_WORDS = 1_000_000
-_MIN_IMPROVEMENT = 1e-5
-
 
 def expand_lexicon(comments: DataFrame, lexicon: DataFrame, iterations: int = 5) -> DataFrame:
     """A polarity ``estimate`` in [-1, 1] for every word that the lexicon lacks.
@@ -66,66 +59,7 @@ def learn_lexicon(comments: DataFrame, min_comments: int = 5, penalty: float = 1
     errors plus ``penalty`` times the squared weights.
     """
     words = F.array_distinct(keywords("text")).alias("words")
+    answer = F.col("sentiment_score").alias("answer")
     with scratch_folder(comments.sparkSession) as scratch:
-        examples = materialize(scored(comments).select("id", words, "sentiment_score"), scratch)
-        counted = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-        common = counted.where(F.col("count") >= min_comments)
-        vocabulary = materialize(common.withColumnRenamed("count", "comments"), scratch)
-
-        rows, spread = examples.agg(F.count("*"), F.stddev("sentiment_score")).first()
-        size, most = vocabulary.agg(F.count("*"), F.max("comments")).first()
-        # MLlib scales by deviations, so it can fit neither a constant score nor a constant word.
-        if 0 < size <= MAX_VECTOR_WORDS and spread and most < rows:
-            vectors = CountVectorizer(
-                inputCol="words", outputCol="features", minDF=min_comments, vocabSize=size
-            )
-            regression = ridge(penalty, rows, spread, "sentiment_score").setFitIntercept(False)
-            weights = _fit_vector(examples, Pipeline(stages=[vectors, regression]))
-        else:
-            weights = _fit_by_joins(examples, vocabulary, penalty, scratch)
-        return materialize(vocabulary.join(weights.select("word", "weight"), "word"))
-
-
-def _fit_vector(examples: DataFrame, pipeline: Pipeline) -> DataFrame:
-    vectors, regression = pipeline.fit(examples).stages
-    weights = pa.table({"word": vectors.vocabulary, "weight": regression.coefficients.toArray()})
-    return examples.sparkSession.createDataFrame(weights)
-
-
-def _fit_by_joins(
-    examples: DataFrame, vocabulary: DataFrame, penalty: float, scratch: str
-) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, where each vector is a table column.
-
-    ``value`` is the search direction, and ``pushed`` its product with the normal matrix.
-    """
-    diagonal = F.col("comments") + penalty
-    residual, direction, pushed = F.col("residual"), F.col("value"), F.col("pushed")
-    loss = examples.agg(F.sum(F.col("sentiment_score") ** 2)).first()[0]
-    contained = examples.select(
-        F.col("id").alias("group"), F.explode("words").alias("word"), "sentiment_score"
-    )
-    targets = contained.groupBy("word").agg(F.sum("sentiment_score").alias("residual"))
-    start = {"weight": F.lit(0.0), "value": residual / diagonal}
-    state = materialize(vocabulary.join(targets, "word").withColumns(start), scratch)
-    with group_sums(contained.drop("sentiment_score"), vocabulary, ["word"]) as one_pass:
-        while True:
-            product = F.sum("total") + penalty * F.first(direction)
-            products = one_pass(state).groupBy("word").agg(product.alias("pushed"))
-            state = materialize(state.drop("pushed").join(products, "word"), scratch)
-            slope, curvature, mixed, square = state.agg(
-                F.sum(residual * residual / diagonal),
-                F.sum(direction * pushed),
-                F.sum(residual * pushed / diagonal),
-                F.sum(pushed * pushed / diagonal),
-            ).first()
-            if not slope or not curvature:
-                return state
-            step = slope / curvature
-            momentum = (slope - 2 * step * mixed + step**2 * square) / slope
-            state = state.withColumns(
-                {"weight": F.col("weight") + step * direction, "residual": residual - step * pushed}
-            ).withColumn("value", residual / diagonal + momentum * direction)
-            loss -= step * slope
-            if step * slope <= _MIN_IMPROVEMENT * loss:
-                return state
+        examples = materialize(scored(comments).select("id", words, answer), scratch)
+        return materialize(fit_ridge(examples, penalty, scratch, min_comments))

@@ -1,25 +1,24 @@
 """Light models that imitate the language service and the emotion model from their past answers.
 
-Each is an MLlib pipeline from ``text`` to ``prediction``, so a saved one needs nothing else. The
-training functions take one row per comment with a boolean ``held_out``; held-out rows are used
-only to measure the model.
+A model is a table with one row per ``term`` of the training texts, and that term's weight for each
+output. The functions take one row per comment ``id``; those with ``held_out`` set are used only to
+measure the model.
 """
 
 import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions import text
-from crowdtone.learning.features import ridge, term_counter
-from crowdtone.operators.partitioning import persisted
+from crowdtone.learning.ridge import fit_ridge
+from crowdtone.operators.joins import Lookup
+from crowdtone.schemas import EMOTIONS
 from crowdtone.storage import files
 from crowdtone.storage.tables import Snapshot
+from crowdtone.storage.workspace import materialize, materialize_measuring, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +27,9 @@ _NEGATION = "(?<![{word}])(?:{negations})[^{word}.!?]+".format(
     word=text.WORD_CHARACTERS, negations="|".join(text.NEGATIONS)
 )
 _MARKED_TOKENS = text.tokens_sql(f"regexp_replace(lower(text), '{_NEGATION}', 'not_')")
-_TERMS = f"SELECT *, array_append({_MARKED_TOKENS}, '*') AS terms FROM __THIS__"
+_TERMS = f"array_distinct(array_append({_MARKED_TOKENS}, '*'))"
+# Weights are summed as whole numbers of this unit, so that the order of a sum can't change it.
+_UNITS_PER_WEIGHT = 2**32
 
 
 @dataclass(frozen=True)
@@ -42,18 +43,18 @@ class HeldOutError:
 
 
 def train_sentiment_model(
-    comments: DataFrame, penalty: float = 3.0, iterations: int = 15
-) -> PipelineModel:
-    """Ridge regression of ``sentiment_score`` on the terms of the text."""
-    with persisted(_training_rows(comments, "sentiment_score")) as rows:
-        count, spread = rows.agg(F.count("*"), F.stddev("answer")).first()
-        _require_examples(count)
-        return _fit(rows, ridge(penalty, count, spread or 0.0, "answer").setMaxIter(iterations))
+    comments: DataFrame, folder: str | None = None, penalty: float = 3.0, tolerance: float = 1e-4
+) -> DataFrame:
+    """Ridge regression of ``sentiment_score`` on the terms of the text, stored below ``folder``."""
+    with scratch_folder(comments.sparkSession) as scratch:
+        examples = _examples(comments, F.col("sentiment_score"), scratch)
+        fitted = fit_ridge(examples, penalty, scratch, tolerance=tolerance)
+        return materialize(fitted.selectExpr("word AS term", "weight AS score"), folder)
 
 
-def predict_sentiment(model: PipelineModel, comments: DataFrame) -> DataFrame:
+def predict_sentiment(model: DataFrame, comments: DataFrame) -> DataFrame:
     """Add ``predicted_score`` in [-1, 1], null for null or blank text."""
-    score = F.greatest(F.least("prediction", F.lit(1.0)), F.lit(-1.0))
+    score = F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0))
     return _predict(model, comments, score, "predicted_score")
 
 
@@ -66,21 +67,36 @@ def sentiment_error(predicted: DataFrame) -> HeldOutError:
     return _measure("mean absolute error", known, *errors)
 
 
-def train_emotion_model(comments: DataFrame) -> PipelineModel:
-    """Complement naive Bayes (Rennie et al., 2003) for ``most_relevant_emotion``, in one pass."""
-    with persisted(_training_rows(comments, "most_relevant_emotion")) as rows:
-        numbering = StringIndexer(inputCol="answer", outputCol="label").fit(rows)
-        _require_examples(len(numbering.labels))
-        return _fit(
-            numbering.transform(rows),
-            NaiveBayes(modelType="complement", predictionCol="number"),
-            IndexToString(inputCol="number", outputCol="prediction", labels=numbering.labels),
+def train_emotion_model(comments: DataFrame, folder: str | None = None) -> DataFrame:
+    """Complement naive Bayes (Rennie et al., 2003) for ``most_relevant_emotion``, in one pass.
+
+    A term speaks for an emotion as far as it is rare among the comments with any other.
+    """
+    emotion = F.col("most_relevant_emotion")
+    with scratch_folder(comments.sparkSession) as scratch:
+        examples = _examples(comments, F.when(emotion.isin(*EMOTIONS), emotion), scratch)
+        terms = examples.select(F.explode("words").alias("term"), "answer").groupBy("term")
+        per_emotion = (F.count_if(F.col("answer") == name).alias(name) for name in EMOTIONS)
+        counts, (distinct_terms, *totals) = materialize_measuring(
+            terms.agg(F.count("*").alias("comments"), *per_emotion),
+            scratch,
+            F.count("*"),
+            *map(F.sum, EMOTIONS),
         )
+        smoothed = sum(totals) + distinct_terms
+        weights = [
+            F.ln((smoothed - total) / (F.col("comments") - F.col(name) + 1)).alias(name)
+            for name, total in zip(EMOTIONS, totals)
+            if total
+        ]
+        return materialize(counts.select("term", *weights), folder)
 
 
-def predict_emotion(model: PipelineModel, comments: DataFrame) -> DataFrame:
+def predict_emotion(model: DataFrame, comments: DataFrame) -> DataFrame:
     """Add ``predicted_emotion``, null for null or blank text."""
-    return _predict(model, comments, F.col("prediction"), "predicted_emotion")
+    names = model.drop("term").columns
+    best = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int")
+    return _predict(model, comments, F.element_at(F.lit(names), best), "predicted_emotion")
 
 
 def emotion_error(predicted: DataFrame) -> HeldOutError:
@@ -92,39 +108,39 @@ def emotion_error(predicted: DataFrame) -> HeldOutError:
     return _measure("error rate", known, *errors)
 
 
-def save_model(model: PipelineModel, error: HeldOutError, store: Snapshot) -> None:
+def save_model(model: DataFrame, error: HeldOutError, store: Snapshot) -> None:
     """Make this the store's current model, with its held-out error in a JSON file beside it."""
     with store.replacing() as folder:
-        model.save(f"{folder}/pipeline")
+        model.write.parquet(f"{folder}/weights")
         files.write_text(store.spark, f"{folder}/held_out_error.json", json.dumps(asdict(error)))
     log.info("saved a model to %s: %s", store.current(), error)
 
 
-def load_model(store: Snapshot) -> PipelineModel:
+def load_model(store: Snapshot) -> DataFrame:
     """The store's current model."""
-    return PipelineModel.load(f"{store.current()}/pipeline")
-
-
-def _training_rows(comments: DataFrame, answer: str) -> DataFrame:
-    usable = comments.where(~F.col("held_out") & F.isnotnull(answer))
-    with_terms = SQLTransformer(statement=_TERMS).transform(usable.select("text", answer))
-    return with_terms.select("terms", F.col(answer).alias("answer"))
+    return store.read("weights")
 
 
-def _require_examples(count: int) -> None:
-    if not count:
+def _examples(comments: DataFrame, answer: Column, scratch: str) -> DataFrame:
+    usable = comments.where(~F.col("held_out") & answer.isNotNull())
+    columns = "id", F.expr(_TERMS).alias("words"), answer.alias("answer")
+    examples = materialize(usable.select(*columns), scratch)
+    if examples.isEmpty():
         raise ValueError("no comment outside the held-out ones has an answer to learn from")
-
-
-def _fit(rows: DataFrame, *stages: Estimator) -> PipelineModel:
-    counts = term_counter(rows, "terms").setBinary(True)
-    fitted = Pipeline(stages=[counts, *stages]).fit(rows)
-    return PipelineModel([SQLTransformer(statement=_TERMS), *fitted.stages])
-
-
-def _predict(model: PipelineModel, comments: DataFrame, value: Column, name: str) -> DataFrame:
-    predicted = F.when(text.is_scorable("text"), value).alias(name)
-    return model.transform(comments).select(*comments.columns, predicted)
+    return examples
+
+
+def _predict(model: DataFrame, comments: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a ``value`` that is computed from each output's total weight in the text."""
+    scorable = comments.where(text.is_scorable("text"))
+    terms = scorable.select("id", F.explode(F.expr(_TERMS)).alias("term"))
+    totals = [
+        (F.sum((F.col(output) * _UNITS_PER_WEIGHT).cast("long")) / _UNITS_PER_WEIGHT).alias(output)
+        for output in model.drop("term").columns
+    ]
+    summed = Lookup(model).join(terms, model, ["term"], split_by=["id"]).groupBy("id").agg(*totals)
+    predicted = comments.join(summed.select("id", value.alias(name)), "id", "left")
+    return predicted.select(*comments.columns, name)
 
 
 def _measure(measure: str, known: DataFrame, model: Column, constant: Column) -> HeldOutError:

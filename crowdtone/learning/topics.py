@@ -2,49 +2,50 @@
 
 A comment is too short to mix topics as LDA assumes, so each gets exactly one. From a random split,
 every iteration fits naive Bayes to the current topics and moves each comment to its likeliest
-(Nigam et al., 2000). That takes one pass over the cached word counts and no shuffle of them.
+(Nigam et al., 2000). The model is a table of each word's count in each topic.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtone.functions.text import keywords
-from crowdtone.learning.features import term_counter
+from crowdtone.learning import NotConverged
+from crowdtone.operators.joins import Lookup
 from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.ranking import top_per_group
-from crowdtone.storage.workspace import materialize, staged
+from crowdtone.storage.workspace import materialize, materialize_measuring, scratch_folder
 
-# A rarer word says little about topics, and would only tie a comment to the one it started in.
-_MIN_COMMENTS = 3
+# Every word counts this many more times in a topic of average size. Otherwise a rare word would tie
+# its comment to the topic that it started in.
+_SMOOTHING = 4
 
 
 def comment_topics(
-    comments: DataFrame, topics: int = 12, iterations: int = 8, seed: int = 0
+    comments: DataFrame,
+    topics: int = 12,
+    tolerance: float = 1e-4,
+    max_iterations: int = 500,
+    seed: int = 0,
 ) -> DataFrame:
-    """The ``words`` and ``topic`` of each comment that has a word, with its ``id`` and video."""
-    worded = comments.select("id", "video_id", keywords("text").alias("words"))
-    with staged(worded) as worded:
-        worded = worded.where(F.size("words") > 0)
+    """The ``words`` and ``topic`` of each comment that has a word, with its ``id`` and video.
+
+    It ends when an iteration improves the fit by less than ``tolerance`` nats per word. A topic
+    with more than half of the comments, as a flood of copies makes, is split.
+    """
+    with scratch_folder(comments.sparkSession) as scratch:
+        worded = comments.select("id", "video_id", keywords("text").alias("words"))
+        worded = materialize(worded, scratch).where(F.size("words") > 0)
         # Copies of a text start, and so stay, together instead of seeding every topic alike.
         random_topic = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topics)).cast("int")
-        vectorizer = term_counter(worded, "words", _MIN_COMMENTS).fit(worded)
-        with persisted(vectorizer.transform(worded)) as counts:
-            assigned = counts.withColumn("topic", random_topic)
-            for _ in range(iterations if vectorizer.vocabulary else 0):
-                assigned = _reassign(counts, assigned)
-            return materialize(assigned.drop("features"))
-
-
-def _reassign(counts: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Move each comment by its words alone; weighing in size would let one topic take over."""
-    model = NaiveBayes(labelCol="topic").fit(assigned)
-    priors = F.lit(model.pi.toArray().tolist())
-    fits = F.zip_with(vector_to_array(F.col("rawPrediction")), priors, lambda a, b: a - b)
-    best = F.array_position("fits", F.array_max("fits")).cast("int") - 1
-    fitted = model.transform(counts).withColumn("fits", fits)
-    return fitted.select(*counts.columns, best.alias("topic"))
+        started = worded.withColumn("topic", random_topic)
+        if started.isEmpty():
+            return materialize(started)
+        occurrences = started.select("id", "topic", F.explode("words").alias("word"))
+        settled = _settle(occurrences, topics, tolerance, max_iterations, scratch)
+        balanced = _without_majority(settled, topics)
+        return materialize(worded.join(settled, "id").withColumn("topic", balanced))
 
 
 def describe_topics(assigned: DataFrame, words: int = 5) -> DataFrame:
@@ -55,3 +56,42 @@ def describe_topics(assigned: DataFrame, words: int = 5) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     labels = top.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
     return assigned.groupBy("topic").agg(F.count("*").alias("comments")).join(labels, "topic")
+
+
+def _settle(
+    occurrences: DataFrame, topics: int, tolerance: float, max_iterations: int, scratch: str
+) -> DataFrame:
+    """Each comment's final ``topic``, by its words alone: weighing in size lets one take over."""
+    names = [f"topic{topic}" for topic in range(topics)]
+    per_topic = [F.expr(f"count_if(topic = {topic}) AS {name}") for topic, name in enumerate(names)]
+    measures = [F.sum(name) for name in ("fit", *names)]
+    fits = F.array(*(F.sum(name).over(Window.partitionBy("id")) for name in names))
+    best = F.array_position("fits", F.array_max("fits")).cast("int") - 1
+    assigned, previous, lookup = occurrences.withColumn("fit", F.lit(-math.inf)), None, None
+    with persisted(occurrences.drop("topic").repartition("id").sortWithinPartitions("id")) as words:
+        for _ in range(max_iterations):
+            counted = assigned.groupBy("word").agg(F.sum("fit").alias("fit"), *per_topic)
+            counts, (fit, *sizes) = materialize_measuring(counted, scratch, *measures)
+            if previous is not None and fit - previous < tolerance * sum(sizes):
+                return materialize(assigned.select("id", "topic").distinct(), scratch)
+            previous, lookup = fit, lookup or Lookup(counts)
+            floor = _SMOOTHING * topics / sum(sizes)
+            logs = [f"ln({n} / {size or 1} + {floor}D) AS {n}" for n, size in zip(names, sizes)]
+            assigned = (
+                lookup.join(words, counts.selectExpr("word", *logs), ["word"], split_by=["id"])
+                .withColumn("fits", fits)
+                .withColumn("topic", best)
+                .withColumn("fit", F.array(*names)[F.col("topic")])
+            )
+    raise NotConverged(f"the topics were still changing after {max_iterations} iterations")
+
+
+def _without_majority(assigned: DataFrame, topics: int) -> Column:
+    """The topic, with one that holds most comments shared out among itself and the two smallest."""
+    sizes = dict.fromkeys(range(topics), 0) | dict(assigned.groupBy("topic").count().collect())
+    *smaller, largest = sorted(sizes, key=sizes.get)
+    if 2 * sizes[largest] <= sum(sizes.values()):
+        return F.col("topic")
+    heirs = [largest, *smaller[:2]]
+    heir = F.lit(heirs)[F.pmod(F.hash("id"), F.lit(len(heirs)))]
+    return F.when(F.col("topic") == largest, heir).otherwise(F.col("topic"))

@@ -1,5 +1,7 @@
 """Models, word lists, clusters and topics learned from the landed comments."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,29 +9,33 @@ from crowdtone.learning import clusters, lexicons, text_models, topics
 from crowdtone.operators.joins import broadcast_if_small
 from crowdtone.sources.dataset import Dataset
 from crowdtone.storage.tables import Snapshot
-from crowdtone.storage.workspace import materialize, new_folder
+from crowdtone.storage.workspace import materialize, new_folder, scratch_folder
 
 
 def train_sentiment_model(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Each comment's score from a saved local model that learned from the service's answers."""
-    comments = _with_holdout(Dataset(spark, data_dir).with_sentiment(), "sentiment_score")
-    model = text_models.train_sentiment_model(comments)
-    predicted = text_models.predict_sentiment(model, comments)
-    store = Snapshot(spark, folder or new_folder(spark, "sentiment-model"))
-    text_models.save_model(model, text_models.sentiment_error(predicted), store)
-    return predicted.drop("text").withColumnRenamed("sentiment_score", "service_score")
+    return _train_and_apply(
+        Dataset(spark, data_dir).with_sentiment(),
+        "sentiment_score",
+        text_models.train_sentiment_model,
+        text_models.predict_sentiment,
+        text_models.sentiment_error,
+        Snapshot(spark, folder or new_folder(spark, "sentiment-model")),
+    ).withColumnRenamed("sentiment_score", "service_score")
 
 
 def train_emotion_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each comment's emotion from a saved light classifier that learned from the large model."""
-    comments = _with_holdout(Dataset(spark, data_dir).with_emotions(), "most_relevant_emotion")
-    model = text_models.train_emotion_model(comments)
-    predicted = text_models.predict_emotion(model, comments)
-    store = Snapshot(spark, folder or new_folder(spark, "emotion-model"))
-    text_models.save_model(model, text_models.emotion_error(predicted), store)
-    return predicted.drop("text").withColumnRenamed("most_relevant_emotion", "model_emotion")
+    return _train_and_apply(
+        Dataset(spark, data_dir).with_emotions(),
+        "most_relevant_emotion",
+        text_models.train_emotion_model,
+        text_models.predict_emotion,
+        text_models.emotion_error,
+        Snapshot(spark, folder or new_folder(spark, "emotion-model")),
+    ).withColumnRenamed("most_relevant_emotion", "model_emotion")
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -61,7 +67,19 @@ def comment_topics(spark: SparkSession, data_dir: str, folder: str | None = None
     return described.select("id", "video_id", "topic", "topic_words")
 
 
-def _with_holdout(comments: DataFrame, answer: str) -> DataFrame:
-    """Texts and answers, with every fifth delivery marked for measuring instead of training."""
+def _train_and_apply(
+    comments: DataFrame,
+    answer: str,
+    train: Callable[[DataFrame, str], DataFrame],
+    predict: Callable[[DataFrame, DataFrame], DataFrame],
+    measure: Callable[[DataFrame], text_models.HeldOutError],
+    store: Snapshot,
+) -> DataFrame:
+    """Learn from all but every fifth delivery, predict for all, and save the model and its error."""
     held_out = (F.col("delivery_id") % 5 == 0).alias("held_out")
-    return materialize(comments.select("id", held_out, answer, "text"))
+    with scratch_folder(comments.sparkSession) as scratch:
+        texts = materialize(comments.select("id", held_out, answer, "text"), scratch)
+        model = train(texts, scratch)
+        predicted = materialize(predict(model, texts).drop("text"))
+        text_models.save_model(model, measure(predicted), store)
+    return predicted

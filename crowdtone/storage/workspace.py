@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from crowdtone.session import is_local
 from crowdtone.storage import files
@@ -48,6 +48,14 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return write_and_read(rows, f"{folder or shared_folder(rows.sparkSession)}/step-{uuid4().hex}")
 
 
+def materialize_measuring(rows: DataFrame, folder: str, *totals: Column) -> tuple[DataFrame, list]:
+    """``materialize`` rows that are not empty, and compute aggregates of them on the way."""
+    observation = Observation()
+    named = (total.alias(f"total{place}") for place, total in enumerate(totals))
+    stored = materialize(rows.observe(observation, *named), folder)
+    return stored, list(observation.get.values())
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block."""

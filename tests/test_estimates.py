@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtone.learning import lexicons, topics
+from crowdtone.learning import NotConverged, clusters, text_models, topics
+from crowdtone.learning.ridge import fit_ridge
+from crowdtone.operators import joins
 from crowdtone.plans import learning
 from crowdtone.schemas import EMOTIONS
 from crowdtone.sources.dataset import Dataset
@@ -152,12 +154,33 @@ def test_learned_lexicon(result, data_dir):
     assert_near_best_ridge_fit(result, data_dir)
 
 
-def test_lexicon_too_large_for_one_vector_is_fitted_by_joins(spark, folders, monkeypatch):
-    monkeypatch.setattr(lexicons, "MAX_VECTOR_WORDS", 10)
+def test_a_lexicon_too_large_for_a_broadcast_is_fitted_alike(spark, folders, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     data_dir = folders["realistic"]
     assert_near_best_ridge_fit(records(learning.learn_lexicon(spark, data_dir)), data_dir)
 
 
+def test_every_term_gets_a_weight_however_many_and_rare(spark):
+    comments = spark.range(3_000).selectExpr(
+        "id",
+        "array_join(transform(sequence(1, 100), n -> concat(id, '_', n)), ' ') AS text",
+        "if(id % 2 = 0, 'joy', 'fear') AS most_relevant_emotion",
+        "false AS held_out",
+    )
+    assert text_models.train_emotion_model(comments).where("term != '*'").count() == 300_000
+
+
+def test_a_learner_that_has_not_settled_says_so(spark, folders, tmp_path):
+    comments = Dataset(spark, folders["realistic"]).with_emotions()
+    examples = spark.createDataFrame([(1, ["a", "b"], 1.0), (2, ["a"], 0.0)], ["id", "words", "answer"])
+    with pytest.raises(NotConverged):
+        fit_ridge(examples, 0.1, str(tmp_path), max_iterations=1)
+    with pytest.raises(NotConverged):
+        topics.comment_topics(comments, max_iterations=3)
+    with pytest.raises(NotConverged):
+        clusters.emotion_clusters(comments, unsettled_share=0, max_iterations=1)
+
+
 @of_query("emotion_clusters")
 def test_emotion_clusters(result, data_dir):
     known = {row["id"] for row in relation("comments", data_dir)}
@@ -216,6 +239,14 @@ def test_topics_emerge_from_few_comments(spark, folders):
     assert information_gain(found["words"], found["topic"]) >= 0.25
 
 
+def test_a_flood_of_one_text_does_not_make_one_topic_the_majority(spark, folders):
+    comments = Dataset(spark, folders["realistic"]).comments()
+    flooded = F.when(F.pmod(F.xxhash64("id"), F.lit(100)) < 55, "first comment").otherwise(F.col("text"))
+    found = topics.comment_topics(comments.withColumn("text", flooded)).toArrow().to_pydict()
+    assert len(found["id"]) >= 2_000 and max(Counter(found["topic"]).values()) <= len(found["id"]) / 2
+    assert information_gain(found["words"], found["topic"]) >= 0.2
+
+
 def test_comments_without_a_shared_word_still_get_topics(spark):
     comments = texts(spark, "one", "two", "the").withColumn("video_id", F.lit("v"))
     assert values(topics.comment_topics(comments), "id") == [0, 1]
