@@ -1,16 +1,15 @@
 """Which entities are mentioned together, without listing every pair of every comment.
 
 Comments that name the same set of entities, pasted copies above all, are merged into one weighted
-*group*. Partners are listed within short groups, at a bounded cost per mention. A long group lists
-only the entities that recur in long groups. Each of its other entities is *lone* there, and can add
-just that one comment to a pair; this is looked up for the pairs found elsewhere. The counts are
-exact.
+*group*. Partners are listed within short groups, at a bounded cost per mention. In long groups only
+*kinds* are paired: entities of one kind are in the same long groups and in equally many comments,
+so one pair of kinds stands for all pairs of their members. The counts are exact.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.operators.joins import Lookup
@@ -20,22 +19,25 @@ from crowdtone.storage.workspace import materialize
 
 # The most entities of a short group, and the side of the tiles that a long one is cut into.
 _SHORT = 32
+_SUMS = ("comments", "score_sum")
 
 
 @dataclass(frozen=True)
 class CoMentions:
     """The groups of some comments.
 
-    ``entities`` has each entity's name, type, number (``entity``), ``entity_comments``, total
-    ``link_weight`` and the ``lone_group`` in which it is lone. ``memberships`` repeats these for
-    each ``group`` of the entity, beside that group's ``size``, ``comments`` and ``score_sum``.
+    ``entities`` has each entity's name, type, number (``entity``), ``kind`` and ``link_weight``.
+    ``memberships`` repeats these for each ``group`` of the entity, beside that group's ``size``,
+    ``comments`` and ``score_sum``. ``kind_pairs`` has these sums over the long groups that kinds
+    ``kind_a`` and ``kind_b`` share, in both orders and for each kind with itself.
     """
 
     memberships: DataFrame
     entities: DataFrame
+    kind_pairs: DataFrame
 
     @classmethod
-    def of(cls, comments: DataFrame, folder: str | None = None) -> "CoMentions":
+    def of(cls, comments: DataFrame, folder: str) -> "CoMentions":
         """Group comments that have ``entities`` and a ``sentiment_score``, below ``folder``.
 
         Groups and entities are numbered as they are stored, so no retried task renumbers them.
@@ -43,14 +45,23 @@ class CoMentions:
         number, is_long = F.monotonically_increasing_id(), F.col("size") > _SHORT
         groups = materialize(_groups(comments).withColumn("group", number), folder)
         members = groups.select("*", F.inline("members")).drop("members")
-        in_long_groups = F.sum(F.when(is_long, F.col("comments")))
+        # 128 bits that tell sets of long groups apart, without gathering any set in one place.
+        signature = [
+            F.bit_xor(F.when(is_long, F.xxhash64(F.lit(half), "group"))).alias(half)
+            for half in ("high", "low")
+        ]
         totals = members.groupBy(*ENTITY_KEY).agg(
-            F.sum("comments").alias("entity_comments"),
+            F.struct(F.sum("comments").alias("comments"), *signature).alias("kind"),
             F.sum(F.col("comments") * (F.col("size") - 1)).alias("link_weight"),
-            F.when(in_long_groups == 1, F.max(F.when(is_long, F.col("group")))).alias("lone_group"),
         )
         entities = materialize(totals.withColumn("entity", number), folder)
-        return cls(Lookup(entities).join(members, entities, ENTITY_KEY, ["group"]), entities)
+        memberships = Lookup(entities).join(members, entities, ENTITY_KEY, ["group"])
+        in_order = _summed(_partners(memberships.where(is_long), F.col("kind")).where("a <= b"))
+        both_ways = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+        kind_pairs = in_order.withColumn("ends", F.explode(both_ways)).selectExpr(
+            "ends[0] AS kind_a", "ends[1] AS kind_b", *_SUMS
+        )
+        return cls(memberships, entities, materialize(kind_pairs, folder))
 
     def pairs(self, min_comments: int = 2, min_overlap: Fraction = Fraction(0)) -> DataFrame:
         """Entities ``a`` < ``b`` that share enough comments, with a Jaccard overlap high enough.
@@ -58,53 +69,73 @@ class CoMentions:
         ``comments`` and ``score_sum`` cover the comments that name both, and ``either`` counts
         those that name at least one.
         """
-        if min_comments < 2:
-            raise ValueError("pairs must share at least two comments")
-        shared = F.col("comments")
-        either = F.col("a.entity_comments") + F.col("b.entity_comments") - shared
-        ends = (F.struct(*(f"{end}.{part}" for part in ENTITY_KEY)).alias(end) for end in "ab")
-        return (
-            self._listed_pairs(min_comments, min_overlap)
-            .where((shared >= min_comments) & _at_least(shared, min_overlap, either))
-            .select(*ends, "comments", "score_sum", either.alias("either"))
+        is_close, members = _is_close(min_comments, min_overlap), self._members_of_kinds()
+        close = self.kind_pairs.where(is_close)
+        halves = Lookup(close).join(members.toDF("kind_a", "a"), close, ["kind_a"], ["a"])
+        long_pairs = Lookup(members).join(
+            spread(halves, "a", "kind_b"), members.toDF("kind_b", "b"), ["kind_b"], ["a"]
         )
+        short_pairs = self._short_pairs(min_comments, min_overlap).where(is_close)
+        # The sums of a pair that is in both are complete in its row from the short groups.
+        found = long_pairs.where("a < b").union(short_pairs.select(long_pairs.columns))
+        fullest = F.max(F.struct(*_SUMS, _either().alias("either"))).alias("fullest")
+        return found.groupBy("a", "b").agg(fullest).select("a", "b", "fullest.*")
+
+    def links(self, min_comments: int, min_overlap: Fraction) -> DataFrame:
+        """Entities ``a`` and ``b`` that connect just what ``pairs`` do, in far fewer rows."""
+        is_close, members = _is_close(min_comments, min_overlap), self._members_of_kinds()
+        leaders = members.groupBy("kind").agg(F.min("member"))
+        close, lookup = self.kind_pairs.where(is_close), Lookup(members)
+        close = lookup.join(close, leaders.toDF("kind_a", "a"), ["kind_a"], ["kind_b"])
+        between = lookup.join(close, leaders.toDF("kind_b", "b"), ["kind_b"], ["kind_a"])
+        linked_kinds = close.select("kind_a", "a").distinct()
+        within = lookup.join(members.toDF("kind_a", "b"), linked_kinds, ["kind_a"], ["b"])
+        short_pairs = self._short_pairs(min_comments, min_overlap).where(is_close)
+        return short_pairs["a", "b"].union(between["a", "b"]).union(within["a", "b"])
 
     def neighbours(self) -> DataFrame:
-        """For each ``entity`` that shares a comment with others: with how many."""
-        lone_beside = F.count_if(_is_lone()).over(Window.partitionBy("group"))
-        lone_links = F.when(_is_lone(), F.col("size") - 1).otherwise(lone_beside)
-        counted = self._long_groups().select("entity", lone_links.alias("links"))
-        other_links = self._listed_pairs(1, Fraction(0)).where(F.isnull("lone_comments"))
-        listed = other_links.select(F.explode(F.array("a.entity", "b.entity")), F.lit(1))
-        return counted.union(listed).groupBy("entity").agg(F.sum("links").alias("neighbours"))
-
-    def _long_groups(self) -> DataFrame:
-        return self.memberships.where(F.col("size") > _SHORT)
-
-    def _listed_pairs(self, min_comments: int, min_overlap: Fraction) -> DataFrame:
-        """The pairs that meet where neither is lone, less those that cannot reach the minimums."""
+        """For each entity that shares a comment with others: with how many."""
+        members = self._members_of_kinds()
+        lookup, sizes = Lookup(members), members.groupBy(F.col("kind").alias("kind_b")).count()
+        met = lookup.join(self.kind_pairs, sizes, ["kind_b"], ["kind_a"])
+        reach = met.groupBy(F.col("kind_a").alias("kind")).agg((F.sum("count") - 1).alias("links"))
+        in_long_groups = lookup.join(members, reach, ["kind"], ["member"]).drop("kind")
+        others = self._short_pairs(1, Fraction(0)).where(F.isnull("long_comments"))
+        counted = in_long_groups.union(others.select(F.explode(F.array("a", "b")), F.lit(1)))
+        totals = counted.groupBy("member").agg(F.sum("links").alias("neighbours"))
+        return totals.select("member.*", "neighbours")
+
+    def _members_of_kinds(self) -> DataFrame:
+        in_long_groups = self.entities.where(F.isnotnull("kind.high"))
+        return in_long_groups.select("kind", F.struct(*ENTITY_KEY).alias("member"))
+
+    def _short_pairs(self, min_comments: int, min_overlap: Fraction) -> DataFrame:
+        """The pairs in short groups that may reach the minimums, with their sums over all groups."""
         listed = self.memberships.where(
-            ~_is_lone() & (F.col("size") > 1) & (F.col("entity_comments") >= min_comments)
-        )
-        counts = F.col("a.entity_comments"), F.col("b.entity_comments")
-        pairs = (
-            _partners(listed)
-            .where(_at_least(F.least(*counts), min_overlap, F.greatest(*counts)))
-            .groupBy("a", "b")
-            .agg(F.sum("comments").alias("comments"), F.sum("score_sum").alias("score_sum"))
-            .withColumn("group", F.coalesce("a.lone_group", "b.lone_group"))
-            .withColumn("entity", F.nvl2("a.lone_group", "b.entity", "a.entity"))
+            F.col("size").between(2, _SHORT) & (F.col("kind.comments") >= min_comments)
         )
-        lone = self._long_groups().selectExpr(
-            "group", "entity", "comments AS lone_comments", "score_sum AS lone_score_sum"
+        counts = F.col("a.kind.comments"), F.col("b.kind.comments")
+        may_overlap = _at_least(F.least(*counts), min_overlap, F.greatest(*counts))
+        partners = _partners(listed, F.struct(F.struct(*ENTITY_KEY).alias("key"), "kind"))
+        pairs = _summed(partners.where("a < b").where(may_overlap)).selectExpr(
+            "a.key AS a", "b.key AS b", "a.kind AS kind_a", "b.kind AS kind_b", *_SUMS
         )
-        met = Lookup(lone).join(pairs, lone, ["group", "entity"], split_by=["a", "b"], how="left")
-        sums = ("comments", "score_sum")
-        return met.withColumns({name: F.col(name) + F.zeroifnull(f"lone_{name}") for name in sums})
+        long_sums = self.kind_pairs.withColumnsRenamed({name: f"long_{name}" for name in _SUMS})
+        met = Lookup(long_sums).join(pairs, long_sums, ["kind_a", "kind_b"], ["a", "b"], "left")
+        return met.withColumns({name: F.col(name) + F.zeroifnull(f"long_{name}") for name in _SUMS})
+
+
+def _either() -> Column:
+    return F.col("kind_a.comments") + F.col("kind_b.comments") - F.col("comments")
+
+
+def _is_close(min_comments: int, min_overlap: Fraction) -> Column:
+    shared = F.col("comments")
+    return (shared >= min_comments) & _at_least(shared, min_overlap, _either())
 
 
-def _is_lone() -> Column:
-    return F.col("group").eqNullSafe(F.col("lone_group"))
+def _summed(partners: DataFrame) -> DataFrame:
+    return partners.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -126,13 +157,12 @@ def _groups(comments: DataFrame) -> DataFrame:
     )
 
 
-def _partners(memberships: DataFrame) -> DataFrame:
-    """Members ``a`` < ``b`` of the same group. The tiles of a long one go to different tasks."""
-    member = F.struct(*ENTITY_KEY, "entity", "entity_comments", "lone_group")
+def _partners(memberships: DataFrame, member: Column) -> DataFrame:
+    """Members of one group, with all ``a`` <= ``b``. A long one's tiles go to different tasks."""
     size, side = F.size("members"), F.lit(_SHORT)
     tiles = (
         memberships.groupBy("group", "comments", "score_sum")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
         .withColumn("row", F.explode(F.sequence(F.lit(1), size, side)))
         .withColumn("column", F.explode(F.sequence("row", size, side)))
         .withColumn("lower", F.slice("members", "row", side))
@@ -143,5 +173,4 @@ def _partners(memberships: DataFrame) -> DataFrame:
         spread(tiles, "group", "row", "column")
         .withColumn("a", F.explode("lower"))
         .withColumn("b", F.explode("upper"))
-        .where(F.col("a") < F.col("b"))
     )

@@ -9,7 +9,7 @@ from crowdtone.functions.times import utc_week
 from crowdtone.operators.comments import dated
 from crowdtone.operators.threads import THREAD_PLACE, first_replies, flatten_threads
 from crowdtone.scoring import Backend
-from crowdtone.storage.workspace import materialize
+from crowdtone.storage.workspace import materialize, staged
 
 
 def total_likes() -> Column:
@@ -68,17 +68,10 @@ def reply_sentiment(pages: DataFrame, backend: Backend) -> DataFrame:
             F.col("sentiment_label").alias(f"{side}_label"),
         )
 
-    replies = materialize(first_replies(pages))
     threads = flatten_threads(pages).select(*THREAD_PLACE, "html").dropDuplicates(THREAD_PLACE)
-    answered = threads.join(replies, THREAD_PLACE, "semi")
-    return (
-        score(replies, ["thread_id", "reply_id"], "reply")
-        .join(score(answered, THREAD_PLACE, "thread"), THREAD_PLACE)
-        .select(
-            "thread_id",
-            "reply_id",
-            "reply_score",
-            "thread_score",
-            are_opposed("reply_label", "thread_label").alias("opposed"),
-        )
-    )
+    opposed = are_opposed("reply_label", "thread_label").alias("opposed")
+    keys = ["thread_id", "reply_id"]
+    with staged(first_replies(pages)) as replies:
+        answered = score(threads.join(replies, THREAD_PLACE, "semi"), THREAD_PLACE, "thread")
+        both = score(replies, keys, "reply").join(answered, THREAD_PLACE)
+        return materialize(both.select(*keys, "reply_score", "thread_score", opposed))

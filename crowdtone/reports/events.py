@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.emotions import emotion_names
 from crowdtone.functions.times import HOUR, plus_seconds, slot
-from crowdtone.operators.joins import broadcast_if_small
+from crowdtone.operators.joins import Lookup
 from crowdtone.schemas import EMOTIONS, ENTITY_KEY
 
 SPAN_HOURS = 48
@@ -52,23 +52,20 @@ def _around(rows: DataFrame, marks: DataFrame, span_hours: int) -> DataFrame:
     """
     span = span_hours * HOUR
     middle = slot("marked_at", span)
-    reach = marks.select(
-        "mark_id",
-        "marked_at",
-        F.col("video_id").alias("_mark_scope"),
-        F.explode(F.sequence(middle - 1, middle + 1)).alias("_mark_slot"),
-    )
+    # Inside a struct, the null that stands for all videos is a key like any other.
+    scope = F.struct("video_id").alias("_scope")
+    slots = F.explode(F.sequence(middle - 1, middle + 1)).alias("_slot")
+    reach = marks.select("mark_id", "marked_at", scope, slots)
     written = F.col("published_at")
-    scopes = F.array_distinct(F.array("video_id", F.lit(None)))
-    covers = [
-        F.col("_scope").eqNullSafe(F.col("_mark_scope")),
-        slot(written, span) == F.col("_mark_slot"),
-        written >= plus_seconds("marked_at", -span),
-        written < plus_seconds("marked_at", span),
-    ]
+    scoped = rows.withColumn("_video", F.explode(F.array_distinct(F.array("video_id", F.lit(None)))))
+    placed = scoped.withColumns(
+        {"_scope": F.struct(F.col("_video").alias("video_id")), "_slot": slot(written, span)}
+    )
     return (
-        rows.withColumn("_scope", F.explode(scopes))
-        .join(broadcast_if_small(reach), covers)
+        Lookup(reach)
+        .join(placed, reach, ["_scope", "_slot"], split_by=["id"])
+        .where(written >= plus_seconds("marked_at", -span))
+        .where(written < plus_seconds("marked_at", span))
         .withColumn("after", written >= F.col("marked_at"))
     )
 

@@ -18,8 +18,7 @@ from crowdtone.storage.workspace import materialize, scratch_folder
 
 def entity_pairs(comments: DataFrame, min_comments: int = 2) -> DataFrame:
     """Entities that share ``min_comments`` comments, with their Jaccard overlap and mood."""
-    pairs = CoMentions.of(comments).pairs(min_comments)
-    return pairs.select(
+    columns = (
         F.col("a.entity_name").alias("name_a"),
         F.col("a.entity_type").alias("type_a"),
         F.col("b.entity_name").alias("name_b"),
@@ -28,6 +27,8 @@ def entity_pairs(comments: DataFrame, min_comments: int = 2) -> DataFrame:
         (F.col("comments") / F.col("either")).alias("overlap"),
         (F.col("score_sum") / F.col("comments")).alias("mean_score"),
     )
+    with scratch_folder(comments.sparkSession) as scratch:
+        return materialize(CoMentions.of(comments, scratch).pairs(min_comments).select(*columns))
 
 
 def entity_groups(
@@ -39,7 +40,7 @@ def entity_groups(
     """
     with scratch_folder(comments.sparkSession) as scratch:
         network = CoMentions.of(comments, scratch)
-        roots = connected_components(network.pairs(min_comments, min_overlap), scratch)
+        roots = connected_components(network.links(min_comments, min_overlap), scratch)
         nodes = network.entities.withColumn("node", F.struct(*ENTITY_KEY))
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         followers = roots.groupBy("root").count()
@@ -78,5 +79,5 @@ def entity_rank(comments: DataFrame, iterations: int = 20, damping: float = 0.85
                 )
                 if done % PASSES_PER_WRITE == 0:
                     ranks = materialize(ranks, scratch)
-            ranked = linked.join(network.neighbours(), "entity").join(ranks, "entity")
+            ranked = linked.join(network.neighbours(), list(ENTITY_KEY)).join(ranks, "entity")
             return materialize(ranked.select(*ENTITY_KEY, "neighbours", "centrality"))

@@ -11,7 +11,7 @@ from crowdtone.operators.comments import explode_keywords, scored
 from crowdtone.operators.joins import Lookup
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.reports import PER_VIDEO
-from crowdtone.storage.workspace import materialize
+from crowdtone.storage.workspace import materialize, scratch_folder
 
 _SKETCH_MERGERS = 64
 
@@ -50,18 +50,17 @@ def label_keywords(comments: DataFrame, k: int = 25, smoothing: int = 10) -> Dat
 
 def video_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
     """Each video's ``k`` words of highest TF-IDF, with all its comments taken as one document."""
-    counts = materialize(
-        explode_keywords(comments, "video_id")
-        .groupBy("video_id", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    all_videos = counts.select("video_id").distinct().count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("videos"))
-    telling = materialize(spread.where(F.col("videos") < all_videos))
-    weights = Lookup(telling).join(counts, telling, ["word"], split_by=["video_id"]).withColumn(
-        "weight", F.col("occurrences") * F.ln(all_videos / F.col("videos"))
-    )
-    return top_per_group(weights, ["video_id"], [F.round("weight", 6).desc(), "word"], k)
+    words = explode_keywords(comments, "video_id").groupBy("video_id", "word")
+    with scratch_folder(comments.sparkSession) as scratch:
+        counts = materialize(words.agg(F.count("*").alias("occurrences")), scratch)
+        all_videos = counts.select("video_id").distinct().count()
+        spread = counts.groupBy("word").agg(F.count("*").alias("videos"))
+        telling = materialize(spread.where(F.col("videos") < all_videos), scratch)
+        weights = Lookup(telling).join(counts, telling, ["word"], split_by=["video_id"]).withColumn(
+            "weight", F.col("occurrences") * F.ln(all_videos / F.col("videos"))
+        )
+        order = [F.round("weight", 6).desc(), "word"]
+        return materialize(top_per_group(weights, ["video_id"], order, k))
 
 
 def frequent_tokens(comments: DataFrame, share: float = 0.002) -> DataFrame:

@@ -5,7 +5,7 @@ A lexicon (``word, polarity, emotion``) gives words a polarity in thousandths, a
 models do, for free and far more crudely.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -71,8 +71,11 @@ class LexiconBackend:
         )
 
         polarity = F.when(F.col("_negated"), -F.col("_polarity")).otherwise(F.col("_polarity"))
-        hit = F.struct(F.col("_sentence").alias("sentence"), polarity.alias("polarity"))
-        mention = F.struct(F.col("_sentence").alias("sentence"), F.col("_entity").alias("entity"))
+        find = F.struct(
+            F.col("_sentence").alias("sentence"),
+            F.col("_entity").alias("entity"),
+            polarity.alias("polarity"),
+        )
         felt = F.when(F.col("_early") & ~F.col("_negated"), F.col("_emotion"))
         totals = matched.groupBy(*keys).agg(
             # Lists of one; ``first`` would copy these values again for every later word.
@@ -81,8 +84,8 @@ class LexiconBackend:
             F.bool_or("_scorable").alias("_scorable"),
             _mean_polarity(F.sum(polarity), F.count(polarity)).alias("_score"),
             (F.coalesce(F.sum(F.abs(polarity)), F.lit(0)) / 1000).alias("_magnitude"),
-            F.collect_list(F.when(polarity.isNotNull(), hit)).alias("_hits"),
-            F.collect_list(F.when(F.isnotnull("_entity"), mention)).alias("_mentions"),
+            F.collect_list(find).alias("_finds"),
+            F.count("_entity").alias("_mentions"),
             F.collect_list(felt).alias("_felt"),
         )
 
@@ -90,7 +93,7 @@ class LexiconBackend:
         scores = {
             "sentiment_score": F.when(scorable, F.col("_score")),
             "sentiment_magnitude": F.when(scorable, F.col("_magnitude")),
-            "entities": _entities("_mentions", "_hits"),
+            "entities": _entities("_finds", "_mentions"),
             "emotion_vector": F.when(scorable, _emotion_shares("_felt")),
         }
         unpacked = {name: F.get("_others", 0)[name] for name in others} | {"text": F.get("text", 0)}
@@ -167,35 +170,76 @@ def _mean_polarity(total: Column, hits: Column) -> Column:
     return F.coalesce(F.try_divide(total, hits * 1000.0), F.lit(0.0))
 
 
-@cache
-def _entities(mention_list: str, hit_list: str) -> Column:
-    """The entities of one text, the most salient first."""
-    mentions, hits = F.col(mention_list), F.col(hit_list)
-
-    def gather(entity: Column) -> Column:
-        own = F.filter(mentions, lambda mention: mention["entity"] == entity)
-        return entity.withField("sentences", own["sentence"])
-
-    def describe(entity: Column) -> Column:
-        nearby = F.filter(hits, lambda hit: F.array_contains(entity["sentences"], hit["sentence"]))
-        count, zero = F.size(entity["sentences"]).cast("long"), F.lit(0).cast("long")
-        return F.aggregate(
-            nearby["polarity"],
-            F.array(zero, zero, zero),
-            lambda sums, value: F.array(sums[0] + value, sums[1] + F.abs(value), sums[2] + 1),
-            lambda sums: F.struct(
-                entity["name"].alias("name"),
-                entity["type"].alias("type"),
-                (count / F.size(mentions)).alias("salience"),
-                _mean_polarity(total=sums[0], hits=sums[2]).alias("sentiment_score"),
-                (sums[1] / 1000).alias("sentiment_magnitude"),
-                count.alias("mentions"),
-            ),
-        )
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often the lambdas within ``use`` look at it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _grouped(items: Column, field: str) -> Column:
+    """A list of structs as sorted lists that each have one value of the first ``field``."""
+
+    def cut(ordered: Column) -> Column:
+        def starts_run(place: Column) -> Column:
+            return ~F.get(ordered, place)[field].eqNullSafe(F.get(ordered, place - 1)[field])
+
+        def runs(cuts: Column) -> Column:
+            def run(number: Column) -> Column:
+                places = F.sequence(cuts[number - 1], cuts[number] - 1)
+                return F.transform(places, lambda place: ordered[place])
 
-    by_name = F.transform(F.sort_array(F.array_distinct(mentions["entity"])), gather)
-    by_salience = F.array_sort(by_name, lambda a, b: F.size(b.sentences) - F.size(a.sentences))
-    return F.transform(by_salience, describe)
+            return F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), run)
+
+        return _with(F.filter(F.sequence(F.lit(0), F.size(ordered)), starts_run), runs)
+
+    return _with(F.sort_array(items), cut)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
+
+
+@cache
+def _entities(find_list: str, mention_count: str) -> Column:
+    """The entities of one text, the most salient first. Each sentence's hits are summed once."""
+
+    def mentions_in(sentence: Column) -> Column:
+        def totals(hits: Column) -> Column:
+            sizes = F.transform(hits, lambda polarity: F.abs(polarity))
+            return F.array(_sum(hits), _sum(sizes), F.size(hits).cast("long"))
+
+        def mentions(sums: Column) -> Column:
+            named = F.filter(sentence, lambda find: find["entity"].isNotNull())
+            return F.transform(
+                named,
+                lambda find: F.struct(
+                    find["entity"].alias("entity"),
+                    find["sentence"].alias("sentence"),
+                    sums.alias("sums"),
+                ),
+            )
+
+        return _with(_with(F.array_compact(sentence["polarity"]), totals), mentions)
+
+    def describe(own: Column) -> Column:
+        def from_sentences(sentences: Column) -> Column:
+            def summed(place: int) -> Column:
+                return _sum(F.transform(sentences, lambda sentence: sentence["sums"][place]))
+
+            return F.struct(
+                own[0]["entity"]["name"].alias("name"),
+                own[0]["entity"]["type"].alias("type"),
+                (F.size(own) / F.col(mention_count)).alias("salience"),
+                _mean_polarity(total=summed(0), hits=summed(2)).alias("sentiment_score"),
+                (summed(1) / 1000).alias("sentiment_magnitude"),
+                F.size(own).cast("long").alias("mentions"),
+            )
+
+        distinct = F.filter(own, lambda mention, i: ~mention.eqNullSafe(F.get(own, i - 1)))
+        return _with(distinct, from_sentences)
+
+    mentions = F.flatten(F.transform(_grouped(F.col(find_list), "sentence"), mentions_in))
+    by_salience = F.array_sort(_grouped(mentions, "entity"), lambda a, b: F.size(b) - F.size(a))
+    return F.when(F.col(mention_count) > 0, F.transform(by_salience, describe)).otherwise(F.array())
 
 
 @cache

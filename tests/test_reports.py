@@ -121,15 +121,18 @@ def test_long_chains_are_joined_in_few_iterations(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 15
 
 
-def test_one_comment_with_a_huge_entity_list_is_not_expanded_into_pairs(spark):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_huge_entity_list_is_not_expanded_into_pairs(spark, copies):
     listed = [{"name": f"e{number}", "type": "OTHER"} for number in range(20_000)]
-    lists = [listed, listed[:2], *([entity] for entity in listed)]
+    lists = [*[listed] * copies, listed[:2], *([entity] for entity in listed)]
     rows = [{"entities": entities, "sentiment_score": 0.0} for entities in lists]
     comments = materialize(frame(spark, struct(ANALYSIS, sentiment_score=DOUBLE), rows))
-    assert values(network.entity_pairs(comments), "name_a", "name_b") == [("e0", "e1")]
+    assert values(network.entity_pairs(comments, copies + 1), "name_a", "name_b") == [("e0", "e1")]
     ranks = records(network.entity_rank(comments, iterations=2))
     assert {row["neighbours"] for row in ranks} == {19_999}
     assert sum(row["centrality"] for row in ranks) == pytest.approx(1)
+    sizes = Counter(values(network.entity_groups(comments), "group_size"))
+    assert sizes == ({20_000: 20_000} if copies == 2 else {1: 19_998, 2: 2})
 
 
 @pytest.mark.parametrize(
@@ -147,7 +150,8 @@ def test_a_saved_model_scores_alike_and_never_saw_held_out_answers(
         for name in (f"train_{kind}_model", f"predict_{kind}", f"{kind}_error")
     )
     rows = [("good", right, False), ("not good", wrong, False)] * 20 + [("good", wrong, True)] * 99
-    comments = spark.createDataFrame(rows, ["text", answer, "held_out"])
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    comments = spark.createDataFrame(numbered, ["id", "text", answer, "held_out"])
     model, models = train(comments), Snapshot(spark, str(tmp_path))
     text_models.save_model(model, measure(predict(model, comments)), models)
 
