@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from crowdtone.schemas import ENTITY_TABLE, INT, RECORD_POSITION, STRING, struct
 from crowdtone.sinks.targets import COMMENTS, ENTITIES, OUTPUT_TABLES
 from crowdtone.storage import files
-from crowdtone.storage.tables import Snapshot
+from crowdtone.storage.tables import SchemaConflict, Snapshot
 
 # Index types of a comment's own fields. The index infers those of the scores.
 FIELD_TYPES = {
@@ -71,13 +71,14 @@ class SearchIndexTarget:
     headers: dict[str, str] = field(default_factory=dict, repr=False)
 
     def ensure_tables(self, schemas: Mapping[str, StructType] = OUTPUT_TABLES) -> None:
-        for table in schemas:
-            try:
-                self._put(f"{self.prefix}{table}/_mapping", MAPPING)
-            except HTTPError as error:
-                if error.code != HTTPStatus.NOT_FOUND:
-                    raise
-                self._put(f"{self.prefix}{table}", {"mappings": MAPPING})
+        """Create or extend every index, or change none if a field of one has another type."""
+        indices = [f"{self.prefix}{table}" for table in schemas]
+        existing = [index for index in indices if self._exists_compatibly(index)]
+        for index in indices:
+            if index in existing:
+                self._request("PUT", f"{index}/_mapping", MAPPING)
+            else:
+                self._request("PUT", index, {"mappings": MAPPING})
 
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         """Documents are named after their record, so a replayed batch writes over its own."""
@@ -91,8 +92,22 @@ class SearchIndexTarget:
         documents = rows.withColumn("doc_id", F.concat_ws(":", *place))
         documents.write.format("es").options(**settings).mode("append").save(self.prefix + table)
 
-    def _put(self, resource: str, body: dict) -> None:
+    def _exists_compatibly(self, index: str) -> bool:
+        try:
+            described = self._request("GET", f"{index}/_mapping")
+        except HTTPError as error:
+            if error.code != HTTPStatus.NOT_FOUND:
+                raise
+            return False
+        for stored in described.values():
+            fields = stored["mappings"].get("properties", {})
+            for name in sorted(fields.keys() & FIELD_TYPES.keys()):
+                if (found := fields[name].get("type", "object")) != FIELD_TYPES[name]:
+                    raise SchemaConflict(f"{index}: {name} is {found}, not {FIELD_TYPES[name]}")
+        return True
+
+    def _request(self, method: str, resource: str, body: dict | None = None) -> dict:
         headers = {"Content-Type": "application/json", **self.headers}
-        address = f"{self.url.rstrip('/')}/{resource}"
-        request = Request(address, json.dumps(body).encode(), headers, method="PUT")
-        urlopen(request, timeout=60).close()
+        address, data = f"{self.url.rstrip('/')}/{resource}", body and json.dumps(body).encode()
+        with urlopen(Request(address, data, headers, method=method), timeout=60) as response:
+            return json.load(response)

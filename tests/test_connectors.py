@@ -1,5 +1,6 @@
 """Sources and sinks. Kafka and the search index are checked up to the call of their connectors."""
 
+import io
 import json
 from unittest.mock import Mock
 from urllib.error import HTTPError
@@ -14,7 +15,7 @@ from crowdtone.sinks import search_index
 from crowdtone.sinks.targets import ENTITIES
 from crowdtone.sources.replay import Replay
 from crowdtone.sources.topics import FolderTopic, KafkaTopic, StoredTopic
-from crowdtone.storage.tables import AppendTable
+from crowdtone.storage.tables import AppendTable, SchemaConflict
 from crowdtone.streaming.enrichment import replay_backlog
 from crowdtone.streaming.runner import Progress, start
 from tests.samples import frame, record
@@ -107,22 +108,27 @@ def test_index_documents_are_named_after_their_record(spark, monkeypatch):
     assert (noted["format"], noted["es.net.ssl"]) == ("es", "true")
 
 
-def test_a_missing_index_is_created_and_an_existing_one_gets_the_mapping(monkeypatch):
+def test_indices_are_created_or_extended_unless_one_has_a_conflict(monkeypatch):
     sent, refusals = [], {"entities/_mapping": 404}
+    stored = {"comments/_mapping": {}, "entities/_mapping": {"properties": {"id": {"type": "long"}}}}
 
     def answer(request, timeout):
         resource = request.full_url.removeprefix("http://index.example/")
-        sent.append((resource, json.loads(request.data)))
         if resource in refusals:
             raise HTTPError(request.full_url, refusals[resource], "refused", None, None)
-        return Mock()
+        if request.method == "GET":
+            return io.StringIO(json.dumps({"index": {"mappings": stored[resource]}}))
+        sent.append((resource, json.loads(request.data)))
+        return io.StringIO("{}")
 
     monkeypatch.setattr(search_index, "urlopen", answer)
     target = search_index.SearchIndexTarget("http://index.example/")
     target.ensure_tables()
+    refusals.clear()
+    with pytest.raises(SchemaConflict, match="entities: id is long, not keyword"):
+        target.ensure_tables()
     assert sent == [
         ("comments/_mapping", search_index.MAPPING),
-        ("entities/_mapping", search_index.MAPPING),
         ("entities", {"mappings": search_index.MAPPING}),
     ]
     refusals["comments/_mapping"] = 400
