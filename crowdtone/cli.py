@@ -14,7 +14,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.jobs import collector, dashboard, model_answers, store, tables
-from crowdtone.jobs.end_to_end import run_end_to_end
+from crowdtone.jobs.end_to_end import run_end_to_end, start_end_to_end
 from crowdtone.learning import text_models
 from crowdtone.plans.audience import search_comments
 from crowdtone.plans.catalog import QUERIES
@@ -31,7 +31,8 @@ from crowdtone.sources.topics import MAX_BATCH_RECORDS, FolderTopic, KafkaTopic,
 from crowdtone.storage.tables import AppendTable, Snapshot
 from crowdtone.streaming import ingest
 from crowdtone.streaming.enrichment import start_enrichment
-from crowdtone.streaming.runner import Progress
+from crowdtone.streaming.live_reports import HourlySentiment
+from crowdtone.streaming.runner import Progress, await_together
 
 Arguments = argparse.Namespace
 
@@ -49,10 +50,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
-    """Run every stage from video URLs and landed pages, and print sentiment by day."""
-    backend = _backend(spark, args)
-    report = run_end_to_end(_urls(spark, args), args.pages, backend, args.folder, args.format)
-    _deliver(report, args)
+    """Run every stage from video URLs and landed pages, once or continuously."""
+    given = _urls(spark, args), args.pages, _backend(spark, args), args.folder
+    if args.every:
+        await_together(start_end_to_end(*given, args.every, args.format))
+    else:
+        _deliver(run_end_to_end(*given, args.format), args)
 
 
 def collect(spark: SparkSession, args: Arguments) -> None:
@@ -63,11 +66,11 @@ def collect(spark: SparkSession, args: Arguments) -> None:
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
-    """Publish new comments as pages of any video land."""
+    """Publish new comments as pages land, of the watched videos or else of all."""
     pages = landed.read_thread_pages(spark, args.pages, streaming=True, file_format=args.format)
     seen = spark.read.parquet(args.seen_ids) if args.seen_ids else None
     publisher = collector.Collector(spark, args.folder, _topic(spark, args.topic), seen)
-    ingest.start_collector(pages, publisher, _progress(args)).awaitTermination()
+    ingest.start_collector(pages, publisher, _progress(args), _urls(spark, args)).awaitTermination()
 
 
 def relay(spark: SparkSession, args: Arguments) -> None:
@@ -94,6 +97,19 @@ def enrich(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
+def hourly(spark: SparkSession, args: Arguments) -> None:
+    """Keep each video's sentiment by hour up to date from the topic."""
+    records = _topic(spark, args.topic).stream(args.max_records)
+    report = HourlySentiment(spark, args.report)
+    report.start(records, _backend(spark, args), _progress(args)).awaitTermination()
+
+
+def curve(spark: SparkSession, args: Arguments) -> None:
+    """Print an hourly report as it is now, the latest hours first."""
+    hours = HourlySentiment(spark, args.report).read()
+    _deliver(hours.orderBy(hours.window_start.desc(), "video_id"), args)
+
+
 def ask(spark: SparkSession, args: Arguments) -> None:
     """Store a model's answers for the landed comments that it has not answered yet."""
     jobs = {"analyses": model_answers.request_analyses, "emotions": model_answers.request_emotions}
@@ -139,10 +155,10 @@ def predict(spark: SparkSession, args: Arguments) -> None:
     _deliver(scorers[args.kind](model, texts), args)
 
 
-def _urls(spark: SparkSession, args: Arguments) -> DataFrame:
+def _urls(spark: SparkSession, args: Arguments) -> DataFrame | None:
     if args.url_table:
         return spark.read.parquet(args.url_table)
-    return spark.createDataFrame([(url,) for url in args.urls], "url string")
+    return spark.createDataFrame([(url,) for url in args.urls], "url string") if args.urls else None
 
 
 def _topic(spark: SparkSession, address: str) -> Topic:
@@ -190,6 +206,7 @@ _OPTIONS = {
     "--tables": dict(required=True, help="folder that holds the two enriched tables"),
     "--seen-ids": dict(help="Parquet table of ids that were handled elsewhere"),
     "--folder": dict(required=True, help="where this job keeps what it writes"),
+    "--report": dict(required=True, help="folder of an hourly report"),
     "--keep": dict(metavar="FOLDER", help="where the query writes its tables, progress or model"),
     "--trained": dict(required=True, metavar="FOLDER", help="where the model was kept"),
     "--topic": dict(required=True, help="folder or kafka://host:port/name"),
@@ -210,14 +227,16 @@ _OPTIONS = {
 _URLS, _BACKEND = "--urls|--url-table", "--word-lists|--models"
 _STREAM, _RESULT = "--progress --every", "--output --show"
 
-# Each command's options. Exactly one of those joined by "|" must be given.
+# Each command's options. Exactly one of those joined by "|" must be given, or with "?" at most one.
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    run: f"{_URLS} --pages --format {_BACKEND} --folder {_RESULT}",
+    run: f"{_URLS} --pages --format {_BACKEND} --folder --every {_RESULT}",
     collect: f"{_URLS} --pages --format --topic --folder",
-    follow: f"--pages --format --seen-ids --topic --folder {_STREAM}",
+    follow: f"{_URLS}? --pages --format --seen-ids --topic --folder {_STREAM}",
     relay: f"--requests --format --topic {_STREAM} --echo",
     prepare: "--target",
     enrich: f"--topic --target {_BACKEND} {_STREAM} --max-records --echo",
+    hourly: f"--topic --report {_BACKEND} {_STREAM} --max-records",
+    curve: f"--report {_RESULT}",
     ask: "answers --data --model --folder",
     refresh: "--tables --folder",
     export: "--data --folder",
@@ -238,8 +257,10 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(command)
         own = commands.add_parser(command.__name__, help=about, description=about, **layout)
         own.set_defaults(command=command)
-        for choices in (option.split("|") for option in options.split()):
-            group = own.add_mutually_exclusive_group(required=True) if len(choices) > 1 else own
+        for option in options.split():
+            choices, group = option.removesuffix("?").split("|"), own
+            if len(choices) > 1:
+                group = own.add_mutually_exclusive_group(required=not option.endswith("?"))
             for name in choices:
                 group.add_argument(name, **_OPTIONS[name])
     commands.choices["query"].epilog = "queries:\n" + "\n".join(

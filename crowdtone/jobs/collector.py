@@ -1,7 +1,6 @@
 """The collector: pages of comment threads in, one message per new comment out."""
 
 import logging
-from contextlib import nullcontext
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -87,7 +86,8 @@ def collect_comments(
     """Publish each comment on the landed pages of the videos that the ``url`` column names.
 
     Messages go to ``topic``, by default the folder ``<target>/topic``. URLs without a video id are
-    listed in ``<target>/report`` and don't stop the job. A rerun publishes only what is new.
+    listed in ``<target>/report`` and don't stop the job. A rerun publishes only what is new, and
+    reads only the files that have landed since the last run for the same videos.
     """
     spark = watch_urls.sparkSession
     urls = threads.extract_video_ids(watch_urls)
@@ -95,13 +95,20 @@ def collect_comments(
     Snapshot(spark, f"{target}/report").replace_with("unusable_urls", unusable)
 
     collector = Collector(spark, target, topic or FolderTopic(spark, f"{target}/topic"))
-    pages = read_thread_pages(spark, pages_path, file_format=page_format)
-    # The collector reads its pages more than once, so text formats are parsed ahead of that.
-    with nullcontext(pages) if page_format == "parquet" else staged(pages) as pages:
-        collector.run(pages, urls)
-
-    totals = CollectorTotals(
-        collector.seen_ids().count(), collector.quarantine.read().count(), unusable.count()
-    )
+
+    def collect(pages: DataFrame, _: int) -> None:
+        # The collector reads its pages more than once, so they are parsed ahead of that.
+        with staged(pages) as parsed:
+            collector.run(parsed, urls)
+
+    videos = urls.select("video_id").dropna().distinct()
+    [[signature]] = videos.select(F.hex(F.bit_xor(F.xxhash64("video_id")))).collect()
+    # All new files make one batch, since the first copy of a thread may be in any of them.
+    new_pages = read_thread_pages(spark, pages_path, True, page_format, files_per_batch=None)
+    job = new_pages.writeStream.foreachBatch(collect).trigger(availableNow=True)
+    job.start(checkpointLocation=f"{target}/progress/videos-{signature}").awaitTermination()
+
+    rejected = collector.quarantine.read(INPUT_TABLES["seen_ids"]).count()
+    totals = CollectorTotals(collector.seen_ids().count(), rejected, unusable.count())
     log.log(logging.WARNING if totals.unusable_urls else logging.INFO, "%s", totals)
     return totals

@@ -1,13 +1,18 @@
 """The whole system in one call: URLs and landed pages in, enriched tables and a report out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from crowdtone.jobs.collector import collect_comments
+from crowdtone.jobs.collector import Collector, collect_comments
 from crowdtone.reports.headlines import daily_overview
 from crowdtone.scoring import Backend
 from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget
+from crowdtone.sources.landed import read_thread_pages
 from crowdtone.sources.topics import MAX_BATCH_RECORDS, FolderTopic
+from crowdtone.storage import files
 from crowdtone.streaming.enrichment import start_enrichment
+from crowdtone.streaming.ingest import start_collector
+from crowdtone.streaming.live_reports import HourlySentiment
 from crowdtone.streaming.runner import Progress
 
 
@@ -23,9 +28,43 @@ def run_end_to_end(
 
     Every stage remembers what it has done, so a rerun handles only the comments that are new.
     """
-    spark = watch_urls.sparkSession
-    topic, target = FolderTopic(spark, f"{folder}/topic"), FolderTarget(spark, f"{folder}/tables")
+    topic, target = _open(watch_urls.sparkSession, folder, "single runs")
     collect_comments(watch_urls, pages_path, f"{folder}/collector", topic, page_format)
     progress = Progress(f"{folder}/progress")
     start_enrichment(topic, target, backend, progress, max_records=max_records).awaitTermination()
     return daily_overview(target.table(COMMENTS).read(), target.table(ENTITIES).read())
+
+
+def start_end_to_end(
+    watch_urls: DataFrame,
+    pages_path: str,
+    backend: Backend,
+    folder: str,
+    every: str,
+    page_format: str = "json",
+) -> list[StreamingQuery]:
+    """Keep collecting, enriching and reporting below ``folder`` until the three jobs are stopped.
+
+    ``HourlySentiment`` reads the live report from ``<folder>/hourly``. It is fed from the comment
+    table, so no comment is scored twice.
+    """
+    spark = watch_urls.sparkSession
+    topic, target = _open(spark, folder, "continuous runs")
+    collecting, enriching, reporting = (
+        Progress(f"{folder}/progress/{job}", every) for job in ("collect", "enrich", "report")
+    )
+    pages = read_thread_pages(spark, pages_path, True, page_format)
+    collector = Collector(spark, f"{folder}/collector", topic)
+    report = HourlySentiment(spark, f"{folder}/hourly")
+    return [
+        start_collector(pages, collector, collecting, watch_urls),
+        start_enrichment(topic, target, backend, enriching),
+        report.start_on_scores(target.table(COMMENTS).stream(), reporting),
+    ]
+
+
+def _open(spark: SparkSession, folder: str, use: str) -> tuple[FolderTopic, FolderTarget]:
+    """The two ways of running keep different progress, so a folder serves only one of them."""
+    if (first_use := files.read_or_write_text(spark, f"{folder}/_use", lambda: use)) != use:
+        raise ValueError(f"{folder} is in use for {first_use}")
+    return FolderTopic(spark, f"{folder}/topic"), FolderTarget(spark, f"{folder}/tables")

@@ -8,13 +8,12 @@ from crowdtone.functions.text import is_scorable
 from crowdtone.functions.times import utc_day
 from crowdtone.operators.comments import dedupe_comments
 from crowdtone.operators.dedupe import first_per_key
-from crowdtone.operators.joins import matching
-from crowdtone.operators.messages import parse_comments
-from crowdtone.operators.partitioning import persisted
-from crowdtone.operators.threads import new_comments
+from crowdtone.operators.joins import keys_of
+from crowdtone.operators.messages import first_records, parse_comments
 from crowdtone.schemas import COMMENT, LONG, RECORD_POSITION, STRING, struct
 from crowdtone.scoring import Backend
 from crowdtone.storage.tables import AppendTable, KeyedTable, Snapshot
+from crowdtone.storage.workspace import staged
 
 _FIELDS = struct(struct(video_id=STRING), COMMENT)
 _STORED = struct(_FIELDS, action=STRING)
@@ -42,20 +41,19 @@ class CommentStore:
 
     def merge_new(self, records: DataFrame) -> None:
         """Insert the first record of each unknown id, and leave stored comments as they are."""
-        with persisted(parse_comments(records)) as parsed:
-            incoming = first_per_key(self._usable(parsed), ["id"], "record_offset")
-            inserted = new_comments(incoming, self.read()).withColumn("action", F.lit("inserted"))
-            self._table.upsert(inserted.select(_STORED.names))
+        with staged(parse_comments(records)) as parsed:
+            inserted = first_records(self._usable(parsed)).join(self._stored(parsed), "id", "anti")
+            self._table.upsert(inserted.select(*_FIELDS.names, F.lit("inserted").alias("action")))
 
     def upsert_versions(self, records: DataFrame) -> None:
         """Apply the latest record of each id, if it is unknown or later than the stored row.
 
         An update moves the arrival time on, and replaces text and likes where it has them.
         """
-        with persisted(parse_comments(records)) as parsed:
+        with staged(parse_comments(records)) as parsed:
             newest_first = F.desc("timestamp"), F.desc("record_offset")
             latest = first_per_key(self._usable(parsed), ["id"], *newest_first)
-            stored = matching(self.read(), latest, ["id"]).select("id", F.struct("*").alias("old"))
+            stored = self._stored(parsed).select("id", F.struct("*").alias("old"))
             old = F.col("old")
             updated = (
                 old.withField("timestamp", F.col("timestamp"))
@@ -71,6 +69,9 @@ class CommentStore:
             )
             self._table.upsert(changes.select("new.*"))
 
+    def _stored(self, parsed: DataFrame) -> DataFrame:
+        return self._table.read(_STORED, keys_of(parsed, ["id"]))
+
     def _usable(self, parsed: DataFrame) -> DataFrame:
         """The records with an id. The others, which include all corrupt ones, are quarantined."""
         position = [name for name in RECORD_POSITION.names if name in parsed.columns]

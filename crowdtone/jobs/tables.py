@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from crowdtone.operators.answers import has_score, with_call_status
 from crowdtone.operators.enriched import comment_table, entity_table
-from crowdtone.operators.partitioning import persisted
 from crowdtone.sinks.search_index import export_documents
 from crowdtone.sinks.targets import COMMENTS, ENTITIES
 from crowdtone.storage.tables import Snapshot
-from crowdtone.storage.workspace import write_and_read
+from crowdtone.storage.workspace import staged, write_and_read
 
 UNSCORED = "unscored"
 
@@ -33,6 +32,6 @@ def build_entity_table(enriched: DataFrame, output: Snapshot) -> None:
 
 def export_tables(enriched: DataFrame, export: Snapshot) -> None:
     """Replace the export with both tables as documents for a search index."""
-    with persisted(enriched):
+    with staged(enriched) as enriched:
         comments = comment_table(enriched, _COMMENT_ORIGIN)
         export_documents(comments, entity_table(enriched, _ENTITY_ORIGIN), export)

@@ -1,6 +1,6 @@
 """Joins that hold up under skew, and that broadcast a table only after measuring it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -71,14 +71,20 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
     return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys occur in ``batch``.
+def keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored rows whose keys occur in ``batch``.
 
     While the batch's keys fit into a broadcast, the large stored side is filtered where it is read
     and never shuffled.
     """
     wanted = broadcast_if_small(batch.select(*(F.col(key).alias(f"_{key}") for key in keys)))
-    return stored.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "semi")
+    is_wanted = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    return lambda stored: stored.join(wanted, is_wanted, "semi")
+
+
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that pass ``keys_of`` the batch."""
+    return keys_of(batch, keys)(stored)
 
 
 def side_by_side(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.functions.payloads import is_whole_object, parse_object
 from crowdtone.operators.comments import type_timestamps
+from crowdtone.operators.dedupe import first_per_key
 from crowdtone.schemas import COMMENT_MESSAGE, RELAY_REQUEST
 
 
@@ -43,3 +44,18 @@ def decode_records(records: DataFrame) -> DataFrame:
 def parse_comments(records: DataFrame) -> DataFrame:
     """``decode_records``, with ``published_at`` as an instant."""
     return type_timestamps(decode_records(records))
+
+
+def with_partition(records: DataFrame) -> DataFrame:
+    """The records with a ``record_partition``; those that name none are all of the same."""
+    if "record_partition" in records.columns:
+        return records
+    return records.withColumn("record_partition", F.lit("0"))
+
+
+def first_records(parsed: DataFrame) -> DataFrame:
+    """Each id's first record: by offset within a partition, and by time between partitions."""
+    if "record_partition" not in parsed.columns:
+        return first_per_key(parsed, ["id"], "record_offset")
+    in_partitions = first_per_key(parsed, ["id", "record_partition"], "record_offset")
+    return first_per_key(in_partitions, ["id"], "timestamp", "record_partition")

@@ -1,7 +1,8 @@
 """The streaming jobs, run to the end over replays of the landed tables.
 
 A folder holds one replay. Running a job again in the same ``folder`` finishes that replay if it was
-stopped, and takes no notice of rows that have landed since.
+stopped, and takes no notice of rows that have landed since. Jobs that need no order read their table
+in place instead, and do pick up its new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from crowdtone.schemas import COMMENT_MESSAGE
 from crowdtone.scoring.lexicon import LexiconBackend
 from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget
 from crowdtone.sources.dataset import Dataset
+from crowdtone.sources.landed import read_relay_requests, read_thread_pages
 from crowdtone.sources.replay import Replay
 from crowdtone.sources.topics import FolderTopic, StoredTopic
 from crowdtone.storage.tables import AppendTable
 from crowdtone.storage.workspace import new_folder
-from crowdtone.streaming import answers, dedupe, enrichment, ingest, recovery
+from crowdtone.streaming import dedupe, enrichment, ingest, recovery
+from crowdtone.streaming.answers import AnswerMatching
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
 from crowdtone.streaming.runner import Progress
@@ -64,7 +67,7 @@ def relay_comments(spark: SparkSession, data_dir: str, folder: str | None = None
     """The bodies of the POST requests, read back from the messages that the relay published."""
     run = _Run(spark, data_dir, folder or new_folder(spark, "relay"))
     topic = FolderTopic(spark, run.output)
-    requests = run.replay("relay_requests", "request_id", batches=1).stream()
+    requests = read_relay_requests(spark, run.data.path("relay_requests"), True, "parquet")
     ingest.start_relay(requests, topic, run.progress).awaitTermination()
     return decode_records(topic.read()).select(COMMENT_MESSAGE.names)
 
@@ -129,7 +132,8 @@ def stream_ingested_count(
     """Each video's running totals of pages, threads, rejected threads and distinct comments."""
     run = _Run(spark, data_dir, folder or new_folder(spark, "ingest-totals"))
     report = ingest.IngestedCount(spark, run.output)
-    report.start(run.replay("thread_pages", "fetch_id").stream(), run.progress).awaitTermination()
+    pages = read_thread_pages(spark, run.data.path("thread_pages"), True, "parquet")
+    report.start(pages, run.progress).awaitTermination()
     return report.read()
 
 
@@ -182,16 +186,14 @@ def stream_join_analyses(
 ) -> DataFrame:
     """Each delivery with the service answers that followed within an hour, or with none."""
     run = _Run(spark, data_dir, folder or new_folder(spark, "answer-matching"))
-    table = AppendTable(spark, run.output)
+    matches = AnswerMatching(spark, run.output)
     deliveries = run.replay("video_comments", "timestamp", "delivery_id", "id").stream()
     analyses = run.replay(
         "text_analyses", "analyzed_at", "analysis_id", "id", "document_sentiment_score", "error"
     ).stream()
-    stored = run.data.table("video_comments")
-    job = answers.start_answer_matching(deliveries, analyses, table, run.progress, history=stored)
-    job.awaitTermination()
-    answers.close_answer_matching(stored, table)
-    return table.read()
+    matches.start(deliveries, analyses, run.progress).awaitTermination()
+    matches.close(run.data.table("video_comments"), run.data.table("text_analyses"))
+    return matches.read()
 
 
 def _enrich(run: _Run, backend: LexiconBackend, table: str) -> DataFrame:

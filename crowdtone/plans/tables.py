@@ -7,13 +7,12 @@ from crowdtone.jobs import dashboard, tables
 from crowdtone.jobs.end_to_end import run_end_to_end
 from crowdtone.jobs.store import CommentStore, ScoreStore
 from crowdtone.operators.enriched import explode_entities, with_joined_tokens
-from crowdtone.operators.partitioning import persisted
 from crowdtone.scoring.lexicon import LexiconBackend
 from crowdtone.sinks.search_index import read_documents
 from crowdtone.sinks.targets import COMMENTS, ENTITIES
 from crowdtone.sources.dataset import Dataset
 from crowdtone.storage.tables import Snapshot
-from crowdtone.storage.workspace import new_folder
+from crowdtone.storage.workspace import new_folder, staged
 
 
 def comment_table_from_models(
@@ -85,7 +84,7 @@ def fill_missing_scores(spark: SparkSession, data_dir: str, folder: str | None =
 def refresh_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each video's headline figures, written together with the dashboard's other tables."""
     output = Snapshot(spark, folder or new_folder(spark, "dashboard"))
-    with persisted(Dataset(spark, data_dir).enriched()) as comments:
+    with staged(Dataset(spark, data_dir).enriched()) as comments:
         dashboard.refresh_dashboard(comments, explode_entities(comments), output)
     return output.read(dashboard.HEADLINES)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdtone.schemas import RELAY_REQUEST, STRING, THREAD_PAGE, struct
+from crowdtone.storage import files
 
 FILES_PER_BATCH = 1_000
 
@@ -13,11 +14,15 @@ _UNPARSED = "unparsed"
 
 
 def read_thread_pages(
-    spark: SparkSession, path: str, streaming: bool = False, file_format: str = "json"
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    file_format: str = "json",
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pages of comment threads, one per row."""
     schema = struct(THREAD_PAGE, **{_UNPARSED: STRING}) if file_format == "json" else THREAD_PAGE
-    return _read(spark, path, schema, streaming, file_format)
+    return _read(spark, path, schema, streaming, file_format, files_per_batch)
 
 
 def split_malformed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,13 +41,20 @@ def read_relay_requests(
     spark: SparkSession, path: str, streaming: bool = False, file_format: str = "json"
 ) -> DataFrame:
     """HTTP requests with their bodies and envelopes, one per row."""
-    return _read(spark, path, RELAY_REQUEST, streaming, file_format)
+    return _read(spark, path, RELAY_REQUEST, streaming, file_format, FILES_PER_BATCH)
 
 
 def _read(
-    spark: SparkSession, path: str, schema: StructType, streaming: bool, file_format: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    streaming: bool,
+    file_format: str,
+    files_per_batch: int | None,
 ) -> DataFrame:
     reader = spark.read
     if streaming:
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = spark.readStream.options(**limit, **files.ANY_FILE_AGE)
+        path = files.streamable(spark, path)
     return reader.load(path, file_format, schema, columnNameOfCorruptRecord=_UNPARSED)

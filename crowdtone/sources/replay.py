@@ -59,7 +59,7 @@ class Replay:
         for second, name in enumerate(waiting[:count], len(files.list_names(spark, released)) + 1):
             files.set_modified(spark, f"{held}/{name}", second * 1000)
             files.move(spark, f"{held}/{name}", f"{released}/{name}")
-        options = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
+        options = {"maxFilesPerTrigger": self._files_per_batch, **files.ANY_FILE_AGE}
         return spark.readStream.schema(self._schema).options(**options).parquet(released)
 
 

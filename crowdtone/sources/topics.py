@@ -77,7 +77,7 @@ class FolderTopic:
         reader = self.spark.readStream.schema(RECORD).options(
             recursiveFileLookup=True, maxFilesPerTrigger=max_records // self.records_per_file
         )
-        return reader.parquet(self.path)
+        return reader.options(**files.ANY_FILE_AGE).parquet(self.path)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         records = messages.select(

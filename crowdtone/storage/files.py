@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files a week older than its newest, as moved-in backfill often is.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def streamable(spark: SparkSession, path: str) -> str:
+    """The path in a form that a file stream takes: a single file only passes as a pattern."""
+    system, location = _locate(spark, path)
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if system.isFile(location) else path
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -6,9 +6,10 @@ that is what makes a replayed micro-batch harmless.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,11 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(self._folder(batch) if batch else self.path)
 
+    def stream(self) -> DataFrame:
+        """All rows, and then those of every later write."""
+        reader = self.spark.readStream.schema(self.schema())
+        return reader.options(recursiveFileLookup=True, **files.ANY_FILE_AGE).parquet(self.path)
+
     def schema(self) -> StructType:
         """The latest declared schema, else that of the files; empty if there is no table."""
         if declared := self._declarations():
@@ -135,82 +141,136 @@ class Snapshot:
         return [name for name in names if name.startswith("version=")]
 
 
+class _Part(NamedTuple):
+    """A folder of a keyed table, which stands for the writes from ``first`` to ``number``."""
+
+    number: int
+    first: int
+    batch: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        number, kind, batch = name.split("-", 2)
+        first = {"base": 0, "change": number, "since": batch}[kind]
+        return cls(int(number), int(first), batch, name)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where an update writes only the rows that change.
 
-    Its folders are numbered. A ``base`` folder holds the whole table as it was then, and the
-    ``change`` folders after it hold rows that replace or remove those with the same key.
+    Its folders are numbered. A ``base`` folder holds the whole table as it was then, and those
+    after it hold rows that replace or remove the ones with the same key.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    compact_after: int = 64
+    compact_after: int = 32
 
     def exists(self) -> bool:
         return bool(self._parts())
 
     def has(self, batch: str) -> bool:
-        return any(part.split("-", 2)[2] == batch for part in self._parts())
+        """Whether one of the recent writes, which include the last, had that name."""
+        return any(part.batch == batch for part in self._parts())
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, removed: DataFrame | None = None
     ) -> None:
         """Store ``rows``, and drop the keys in ``removed`` that are not among them, in one step."""
-        batch = batch or uuid4().hex
-        if self.has(batch):
-            return
-        if not self.exists():
-            self._write(rows, "base", batch)
-            return
-        changes = rows.withColumn("_present", F.lit(True))
-        if removed is not None:
-            gone = removed.select(*self.keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes.withColumn("_number", F.lit(self._next_number())), "change", batch)
-        if len(self._live_parts()) > self.compact_after:
-            self.compact()
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. With a schema, a table that was never written reads as empty."""
-        if not self.exists():
+        batch, parts = batch or uuid4().hex, self._parts()
+        if not parts:
+            self._write(rows, 0, f"base-{batch}")
+        elif all(part.batch != batch for part in parts):
+            number, changes = parts[-1].number + 1, rows.withColumn("_present", F.lit(True))
+            if removed is not None:
+                gone = removed.select(*self.keys, F.lit(False).alias("_present"))
+                changes = changes.unionByName(gone, allowMissingColumns=True)
+            self._write(changes.withColumn("_number", F.lit(number)), number, f"change-{batch}")
+            if len(_live(parts)) >= self.compact_after:
+                self.compact()
+
+    def read(
+        self,
+        schema: StructType | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows. With a schema, a table that was never written reads as empty.
+
+        ``only`` picks rows by their keys alone, before anything is joined or shuffled.
+        """
+        if not (parts := self._parts()):
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return self.spark.range(0).to(schema)
-        first, *later = (f"{self.path}/{part}" for part in self._live_parts())
-        base = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(first)
+        first, *later = _live(parts)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        base = only(reader.parquet(self._folder(first)))
         if not later:
             return base
-        logged = struct(base.schema, _present=BooleanType(), _number=INT)
-        changes = self.spark.read.schema(logged).parquet(*later)
-        latest = first_per_key(changes, self.keys, F.desc("_number"), F.desc("_present"))
+        changes = only(self._changes(base.schema, later))
         unchanged = base.join(changes, same_keys(base, changes, self.keys), "left_anti")
-        return unchanged.unionByName(latest.where("_present").select(base.columns))
+        return unchanged.unionByName(self._latest(changes).where("_present").select(base.columns))
 
     def compact(self) -> None:
-        """Write the current rows as a new base, so that readers can skip everything before it."""
-        self._write(self.read().sortWithinPartitions(*self.keys), "base", uuid4().hex)
+        """Merge the newest folders, back to one that is more than twice as large as they are.
+
+        A large base is thus rewritten only once the changes have grown in proportion to it.
+        """
+        parts = self._parts()
+        live = _live(parts)
+        # What the last compaction replaced has had its readers, and need not be listed any more.
+        files.make_folder(self.spark, self._attic)
+        for part in _replaced(parts):
+            files.move(self.spark, self._folder(part), f"{self._attic}/{part.name}")
+        sizes = [files.size(self.spark, self._folder(part)) for part in live]
+        kept, number = len(live) // 2, parts[-1].number + 1
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        if kept:
+            schema = self.spark.read.parquet(self._folder(live[0])).schema
+            merged = self._latest(self._changes(schema, live[kept:]))
+            self._write(merged, number, f"since-{live[kept].first}")
+        else:
+            self._write(self.read().sortWithinPartitions(*self.keys), number, f"base-{uuid4().hex}")
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may remove. The last change stays, to recognise a replay."""
-        before_base = self._parts()[: -len(self._live_parts())]
-        last_change = [part for part in before_base if part.split("-")[1] == "change"][-1:]
-        return [f"{self.path}/{part}" for part in before_base if part not in last_change]
+        retired = [f"{self._attic}/{name}" for name in files.list_names(self.spark, self._attic)]
+        return retired + [self._folder(part) for part in _replaced(self._parts())]
 
-    def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
-        folder = f"{self.path}/{self._next_number():09d}-{kind}-{batch}"
-        with files.appearing_whole(self.spark, folder) as pending:
+    @property
+    def _attic(self) -> str:
+        return f"{self.path}/_superseded"
+
+    def _changes(self, schema: StructType, parts: Sequence[_Part]) -> DataFrame:
+        logged = struct(schema, _present=BooleanType(), _number=INT)
+        return self.spark.read.schema(logged).parquet(*map(self._folder, parts))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, F.desc("_number"), F.desc("_present"))
+
+    def _write(self, rows: DataFrame, number: int, label: str) -> None:
+        with files.appearing_whole(self.spark, f"{self.path}/{number:09d}-{label}") as pending:
             rows.write.parquet(pending)
 
-    def _parts(self) -> list[str]:
-        return files.list_names(self.spark, self.path)
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
 
-    def _live_parts(self) -> list[str]:
-        parts = self._parts()
-        bases = [place for place, part in enumerate(parts) if part.split("-")[1] == "base"]
-        return parts[max(bases, default=0) :]
+    def _parts(self) -> list[_Part]:
+        return [_Part.named(name) for name in files.list_names(self.spark, self.path)]
 
-    def _next_number(self) -> int:
-        parts = self._parts()
-        return int(parts[-1].partition("-")[0]) + 1 if parts else 0
+
+def _live(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that no later one stands for, oldest first."""
+    live = []
+    for part in parts:
+        live = [*(earlier for earlier in live if earlier.number < part.first), part]
+    return live
+
+
+def _replaced(parts: Sequence[_Part]) -> list[_Part]:
+    """The other parts, except for the newest of them."""
+    return sorted(set(parts) - set(_live(parts)))[:-1]

@@ -1,101 +1,138 @@
 """Matching deliveries with the answers that the language service gives soon after them."""
 
-import json
-import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.functions.times import plus_seconds, seconds_between, slot
-from crowdtone.operators.comments import count_deliveries
+from crowdtone.operators.joins import broadcast_if_small, matching
+from crowdtone.schemas import LONG, STRING, TIME, struct
+from crowdtone.storage import files
 from crowdtone.storage.tables import AppendTable
+from crowdtone.storage.workspace import staged
 from crowdtone.streaming.repeats import without_nearby_copies
-from crowdtone.streaming.runner import Progress, start, state_partitions
-
-_WAITS_PER_SLOT = 6
-_HOT_SHARE = 0.01
-_SALTS_PER_PARTITION = 4
-
-
-def start_answer_matching(
-    deliveries: DataFrame,
-    analyses: DataFrame,
-    table: AppendTable,
-    progress: Progress,
-    wait_minutes: int = 60,
-    disorder: str = "10 minutes",
-    history: DataFrame | None = None,
-) -> StreamingQuery:
-    """Append each delivery with every answer for its id within ``wait_minutes``, failed ones too.
-
-    A delivery that gets none is appended with null answer columns once both streams have moved
-    past its wait. Each stream may be out of time order by up to ``disorder``, and the state holds
-    only that much and the wait.
-
-    ``history`` is a stored table of deliveries. The ids that dominate it when the job first starts
-    are salted over several tasks.
-    """
-    hot = progress.pinned(deliveries.sparkSession, "hot-ids", lambda: _salts_of_hot_ids(history))
-    salts = F.coalesce(F.from_json(F.lit(hot), "map<string, int>")[F.col("id")], F.lit(1))
-    wait = wait_minutes * 60
-    # A time slot in the join key keeps the state that a row must search short. An answer early in
-    # its slot may also belong to deliveries of the slot before.
-    width = _WAITS_PER_SLOT * wait
-    slots = F.sequence(slot(plus_seconds("analyzed_at", -wait), width), slot("analyzed_at", width))
-    identified = deliveries.select("delivery_id", "id", "timestamp").where(F.isnotnull("id"))
-    arrived = (
-        without_nearby_copies(identified)
-        .withWatermark("timestamp", disorder)
-        .dropDuplicates(["delivery_id", "timestamp"])
-        .withColumn("slot", slot("timestamp", width))
-        .withColumn("salt", F.pmod(F.hash("delivery_id"), salts))
-    )
-    answered = analyses.withWatermark("analyzed_at", disorder).select(
-        "analysis_id",
-        F.col("id").alias("answered_id"),
-        "analyzed_at",
-        F.col("document_sentiment_score").alias("sentiment_score"),
-        "error",
-        F.explode(slots).alias("answered_slot"),
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("answered_salt"),
-    )
-    in_time = [
-        F.col("id") == F.col("answered_id"),
-        F.col("slot") == F.col("answered_slot"),
-        F.col("salt") == F.col("answered_salt"),
-        F.col("analyzed_at") >= F.col("timestamp"),
-        F.col("analyzed_at") <= F.col("timestamp") + F.expr(f"INTERVAL {wait:d} SECONDS"),
-    ]
-    matches = arrived.join(answered, in_time, "left").select(
-        "delivery_id",
-        "id",
-        "analysis_id",
-        seconds_between("timestamp", "analyzed_at").alias("wait_seconds"),
-        "sentiment_score",
-        "error",
-    )
-    table.ensure(matches.schema)
-    return start(matches, progress, lambda batch: table.append(batch.rows, batch.name))
-
-
-def close_answer_matching(deliveries: DataFrame, table: AppendTable) -> None:
-    """Time out the deliveries that still wait when both streams have ended for good.
-
-    No later row will move the watermark past them. ``deliveries`` is the stored table of all that
-    were streamed. Closing again adds nothing.
+from crowdtone.streaming.runner import Batch, Progress, start
+
+_WAITS_PER_SLOT = 3
+_LATE = struct(delivery_id=LONG, analysis_id=LONG, id=STRING, time=TIME)
+
+
+class AnswerMatching:
+    """Each delivery with every answer for its id within ``wait_minutes``, failed ones too.
+
+    Any id may turn hot at any time, on either side. So the rows of every id are spread over a grid
+    of ``parts`` by ``parts`` tasks: a delivery goes to one row of it and an answer to one column,
+    and each pair meets once. That multiplies the state by ``parts``.
     """
-    waiting = deliveries.select("delivery_id", "id").where(F.isnotnull("id")).distinct()
-    table.append_new(waiting.to(table.schema()), ["delivery_id"])
-
-
-def _salts_of_hot_ids(history: DataFrame | None) -> str:
-    """A JSON object for the ids, 99 at most, with more than ``_HOT_SHARE`` of the deliveries."""
-    if history is None:
-        return "{}"
-    counts = count_deliveries(history.where(F.isnotnull("id")))
-    total = counts.agg(F.sum("deliveries")).scalar()
-    shares = counts.select("id", (F.col("deliveries") / total).alias("share"))
-    hot = shares.where(F.col("share") > _HOT_SHARE).collect()
-    all_salts = _SALTS_PER_PARTITION * state_partitions(history.sparkSession)
-    return json.dumps({row.id: math.ceil(row.share * all_salts) for row in hot})
+
+    def __init__(self, spark: SparkSession, path: str, wait_minutes: int = 60, parts: int = 3):
+        self.late_rows = AppendTable(spark, f"{path}/late_rows")
+        self._streamed = AppendTable(spark, f"{path}/streamed")
+        self._settled = AppendTable(spark, f"{path}/settled")
+        self._spark, self._wait, self._parts = spark, wait_minutes * 60, parts
+
+    def start(
+        self,
+        deliveries: DataFrame,
+        analyses: DataFrame,
+        progress: Progress,
+        disorder: str = "10 minutes",
+    ) -> StreamingQuery:
+        """Append matches at once, and unanswered deliveries when both streams are past their wait.
+
+        Each stream may be out of time order by up to ``disorder``, and the state holds only that
+        much and the wait. Later rows are listed in ``late_rows``, and matched by ``close``.
+        """
+        grid = f"{self._wait} seconds, {self._parts} parts"
+        if (first := progress.pinned(self._spark, "grid", lambda: grid)) != grid:
+            raise ValueError(f"the state in {progress.folder} is laid out for {first}")
+        identified = without_nearby_copies(_identified(deliveries))
+        arrived = identified.withWatermark("timestamp", disorder)
+        matches = self._join(
+            arrived.dropDuplicates(["delivery_id", "timestamp"]),
+            analyses.withWatermark("analyzed_at", disorder),
+        )
+        times = identified.withColumnRenamed("timestamp", "time").to(_LATE)
+        times = times.union(analyses.withColumnRenamed("analyzed_at", "time").to(_LATE))
+        self._streamed.ensure(matches.schema)
+        self.late_rows.ensure(_LATE)
+
+        def write(batch: Batch) -> None:
+            late = batch.rows.where(F.col("time") <= self._watermark(progress, batch))
+            if not late.isEmpty():
+                self.late_rows.append(late.select(_LATE.names), batch.name)
+            joined = batch.rows.where(F.isnull("time")).drop("time")
+            self._streamed.append(self._merge_parts(joined), batch.name)
+
+        return start(matches.unionByName(times, allowMissingColumns=True), progress, write)
+
+    def close(self, deliveries: DataFrame, analyses: DataFrame) -> None:
+        """Settle the late rows, and the deliveries that still wait when both streams have ended.
+
+        The arguments are the stored tables of all that was streamed. Closing again adds nothing.
+        """
+        streamed, deliveries = self._streamed.read(), _identified(deliveries).distinct()
+        unwritten = deliveries.join(streamed, "delivery_id", "anti")
+        doubtful = unwritten.union(matching(deliveries, self.late_rows.read(), ["id"])).distinct()
+        with staged(doubtful) as doubtful:
+            found = self._merge_parts(self._join(doubtful, matching(analyses, doubtful, ["id"])))
+            written = streamed.union(self._settled.read(streamed.schema))
+            self._settled.append(found.subtract(matching(written, doubtful, ["delivery_id"])))
+
+    def read(self) -> DataFrame:
+        """The matches, and a row of null answer columns for each delivery that has none."""
+        streamed = self._streamed.read()
+        settled = self._settled.read(streamed.schema)
+        corrected = broadcast_if_small(settled.select(F.col("delivery_id").alias("corrected")))
+        answered_late = (F.col("delivery_id") == F.col("corrected")) & F.isnull("analysis_id")
+        return streamed.join(corrected, answered_late, "anti").union(settled)
+
+    def _join(self, deliveries: DataFrame, analyses: DataFrame) -> DataFrame:
+        """A left join on the grid, in which a delivery has a row for each part without a match."""
+        # A time slot in the key keeps the state that a row must search short. An answer early in
+        # its slot may also belong to deliveries of the slot before.
+        wait, width = self._wait, _WAITS_PER_SLOT * self._wait
+        slots = slot(plus_seconds("analyzed_at", -wait), width), slot("analyzed_at", width)
+        every_part = F.explode(F.lit(list(range(self._parts))))
+        arrived = deliveries.select(
+            "*",
+            slot("timestamp", width).alias("slot"),
+            F.pmod(F.hash("delivery_id"), F.lit(self._parts)).alias("row"),
+            every_part.alias("column"),
+        )
+        answered = analyses.select(
+            "analysis_id",
+            F.col("id").alias("answered_id"),
+            "analyzed_at",
+            F.col("document_sentiment_score").alias("sentiment_score"),
+            "error",
+            F.explode(F.sequence(*slots)).alias("answered_slot"),
+            every_part.alias("answered_row"),
+            F.pmod(F.hash("analysis_id"), F.lit(self._parts)).alias("answered_column"),
+        )
+        in_time = [
+            *(F.col(key) == F.col(f"answered_{key}") for key in ("id", "slot", "row", "column")),
+            F.col("analyzed_at") >= F.col("timestamp"),
+            F.col("analyzed_at") <= F.col("timestamp") + F.expr(f"INTERVAL {wait:d} SECONDS"),
+        ]
+        waited = seconds_between("timestamp", "analyzed_at").alias("wait_seconds")
+        return arrived.join(answered, in_time, "left").select(
+            "delivery_id", "id", "analysis_id", waited, "sentiment_score", "error"
+        )
+
+    def _merge_parts(self, joined: DataFrame) -> DataFrame:
+        """A delivery is unanswered if all its parts are. They time out in the same batch."""
+        misses = joined.where(F.isnull("analysis_id")).groupBy(*joined.columns).count()
+        unanswered = misses.where(F.col("count") == self._parts).drop("count")
+        return joined.where(F.isnotnull("analysis_id")).union(unanswered)
+
+    def _watermark(self, progress: Progress, batch: Batch) -> Column:
+        """The batch's watermark, which Spark notes with its offsets before it runs."""
+        noted = files.read_text(self._spark, f"{progress.folder}/offsets/{batch.number}")
+        return F.timestamp_millis(F.lit(int(re.search(r'"batchWatermarkMs":(\d+)', noted)[1])))
+
+
+def _identified(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select("delivery_id", "id", "timestamp").where(F.isnotnull("id"))

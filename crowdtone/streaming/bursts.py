@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.functions.times import plus_seconds, slot
-from crowdtone.operators.answers import with_analyses
+from crowdtone.operators.answers import first_analyses
 from crowdtone.operators.comments import dated, type_timestamps
-from crowdtone.operators.joins import matching
+from crowdtone.operators.joins import keys_of, matching
 from crowdtone.operators.partitioning import persisted
 from crowdtone.schemas import DOUBLE, LONG, STRING, TIME, struct
 from crowdtone.storage.tables import KeyedTable
@@ -34,17 +34,20 @@ class CommentBursts:
     def start(
         self, deliveries: DataFrame, analyses: DataFrame, progress: Progress
     ) -> StreamingQuery:
-        """``analyses`` is a stored table, of which each batch joins only its own rows."""
+        """``analyses`` is a stored table; it is reduced to a score per id at the first start."""
+        progress.claim(deliveries.sparkSession, self._table.path)
+        reduced = first_analyses(analyses).select("id", "sentiment_score")
+        path = progress.pinned_table("scores", reduced)
+        scores = deliveries.sparkSession.read.schema(reduced.schema).parquet(path)
 
         def update(batch: Batch) -> None:
             if self._table.has(batch.name):
                 return
             comments = dated(type_timestamps(batch.rows))
-            comments = with_analyses(comments, matching(analyses, batch.rows, ["id"]))
+            comments = comments.join(matching(scores, batch.rows, ["id"]), "id", "left")
             with persisted(self._pieces(comments)) as pieces:
                 self._merge(pieces, batch.name)
 
-        progress.claim(deliveries.sparkSession, self._table.path)
         written = deliveries.select("delivery_id", "id", "video_id", "published_at")
         return start_on_first_versions(written, "delivery_id", progress, update)
 
@@ -67,8 +70,9 @@ class CommentBursts:
 
     def _merge(self, pieces: DataFrame, batch: str) -> None:
         """Write the bursts that hold a new piece, in place of the stored ones they take in."""
-        within_reach = self._table.read(_BURSTS).where(in_time_of(pieces, _FIRST, _LAST, self._gap))
-        stored = matching(within_reach, pieces, ["video_id"]).withColumn("new", F.lit(False))
+        of_videos = self._table.read(_BURSTS, keys_of(pieces, ["video_id"]))
+        within_reach = of_videos.where(in_time_of(pieces, _FIRST, _LAST, self._gap))
+        stored = within_reach.withColumn("new", F.lit(False))
 
         in_order = Window.partitionBy("video_id").orderBy(_FIRST, "new")
         reached = F.max(_LAST).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -38,13 +38,15 @@ def start_enrichment(
     Nothing is dropped: resent, old, blank and corrupt records all get their comment row. Corrupt
     payloads and the messages of failed model calls are also kept, in tables of their own. A failed
     write stops the job, and a restart finishes that batch without adding a row twice.
-    ``echo_rows`` entity rows of each batch are printed.
+    ``echo_rows`` entity rows of each batch are printed. Batches run one after the other, so raise
+    ``max_records`` to work through a backlog with a large cluster.
     """
     target.ensure_tables({name: struct(_ORIGINS[name], OUTPUT_TABLES[name]) for name in tables})
 
     def write(batch: Batch) -> None:
         keys = RECORD_POSITION.names
-        target.append(CORRUPT_RECORDS, batch.rows.where("corrupt").select(RECORD.names), batch.name)
+        if not (corrupt := batch.rows.where("corrupt")).isEmpty():
+            target.append(CORRUPT_RECORDS, corrupt.select(RECORD.names), batch.name)
         tasks = batch.size / backend.texts_per_task
         comments = spread(batch.rows.drop("value", "corrupt"), *keys, tasks=tasks)
         scored = backend.score(comments, keys)

@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtone.jobs.collector import Collector
 from crowdtone.operators import messages
-from crowdtone.operators.threads import THREAD_PLACE, as_comments, flatten_threads, received_order
+from crowdtone.operators.joins import broadcast_if_small
+from crowdtone.operators.threads import (
+    THREAD_PLACE,
+    as_comments,
+    extract_video_ids,
+    flatten_threads,
+    received_order,
+)
 from crowdtone.schemas import LONG, STRING, struct
 from crowdtone.sources.landed import split_malformed
 from crowdtone.sources.topics import Topic
@@ -17,14 +24,21 @@ from crowdtone.streaming.runner import Batch, Progress, start
 _TOTALS = struct(video_id=STRING, pages=LONG, threads=LONG, rejected=LONG, comments=LONG)
 
 
-def start_collector(pages: DataFrame, collector: Collector, progress: Progress) -> StreamingQuery:
+def start_collector(
+    pages: DataFrame, collector: Collector, progress: Progress, watch_urls: DataFrame | None = None
+) -> StreamingQuery:
     """Publish the new comments of each batch of pages, however old they are.
 
     The collector's seen ids are loaded into the state at the first start, so no later batch has to
     read them. Rejected threads and malformed pages pass through that state too, under keys of
     their own, and so are set aside once each.
+
+    With ``watch_urls``, only pages of the videos that its ``url`` column names are collected.
     """
     readable, malformed = split_malformed(pages)
+    if watch_urls is not None:
+        videos = extract_video_ids(watch_urls).select("video_id")
+        readable = readable.join(broadcast_if_small(videos), "video_id", "semi")
     threads = flatten_threads(readable)
     is_line, is_rejected = F.isnotnull("line"), F.isnotnull("missing_field")
     comment_key = F.concat(F.lit("comment "), "id")

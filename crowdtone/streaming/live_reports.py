@@ -4,6 +4,8 @@ Each counts a comment once, as its first version, and corrects old figures when
 ``start`` runs the job, and ``read`` gives the report as of the last finished batch.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,12 @@ from crowdtone.functions.times import utc_hour
 from crowdtone.operators import answers
 from crowdtone.operators.comments import dated
 from crowdtone.operators.enriched import mentions
-from crowdtone.operators.joins import broadcast_if_small
-from crowdtone.operators.messages import parse_comments
+from crowdtone.operators.joins import broadcast_if_small, keys_of
+from crowdtone.operators.messages import parse_comments, with_partition
 from crowdtone.operators.ranking import top_per_group
-from crowdtone.schemas import DOUBLE, ENTITY_KEY, LONG, STRING, TIME, struct
+from crowdtone.schemas import DOUBLE, ENTITY_KEY, INT, LONG, RECORD_POSITION, STRING, TIME, struct
 from crowdtone.scoring import Backend
-from crowdtone.storage.tables import KeyedTable, Snapshot
-from crowdtone.storage.workspace import materialize
+from crowdtone.storage.tables import KeyedTable
 from crowdtone.streaming.repeats import start_on_first_versions
 from crowdtone.streaming.runner import Batch, Progress
 from crowdtone.streaming.totals import add_to_totals, with_mean_score
@@ -28,34 +29,50 @@ _WINDOWS = struct(window_start=TIME, window_end=TIME, most_relevant_emotion=STRI
 _ENTITIES = struct(
     entity_name=STRING, entity_type=STRING, mentions=LONG, scored=LONG, score_sum=DOUBLE
 )
+_BOARD = struct(entity_type=STRING, rank=INT, entity_name=STRING, mentions=LONG, mean_score=DOUBLE)
 
 
 class HourlySentiment:
-    """Comments and mean score per video and UTC hour of writing, straight from the topic."""
+    """Comments and mean score per video and UTC hour of writing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["window_start", "video_id"])
 
     def start(self, records: DataFrame, backend: Backend, progress: Progress) -> StreamingQuery:
+        """Follow the topic, and score the first version of each comment."""
+        return self._start(parse_comments(records), "text", backend.score, progress)
+
+    def start_on_scores(self, comments: DataFrame, progress: Progress) -> StreamingQuery:
+        """Follow the comment table that the enrichment job writes."""
+        return self._start(comments, "sentiment_score", lambda rows, _: rows, progress)
+
+    def read(self) -> DataFrame:
+        return with_mean_score(self._table.read(_HOURS))
+
+    def _start(
+        self,
+        comments: DataFrame,
+        needed: str,
+        score: Callable[[DataFrame, Sequence[str]], DataFrame],
+        progress: Progress,
+    ) -> StreamingQuery:
         def update(batch: Batch) -> None:
             hour = utc_hour("published_at").alias("window_start")
-            texts = dated(batch.rows).select("id", "video_id", hour, "text")
-            comments = backend.score(texts, ["id"])
-            hours = comments.groupBy(*self._table.keys).agg(
+            scored = score(dated(batch.rows).select("id", "video_id", hour, needed), ["id"])
+            hours = scored.groupBy(*self._table.keys).agg(
                 F.count("*").alias("comments"),
                 F.count("sentiment_score").alias("scored"),
                 F.sum("sentiment_score").alias("score_sum"),
             )
             add_to_totals(self._table, hours, batch.name, "window_start")
 
-        progress.claim(records.sparkSession, self._table.path)
-        parsed = parse_comments(records).select(
-            "record_offset", "id", "video_id", "published_at", "text"
+        progress.claim(comments.sparkSession, self._table.path)
+        versions = with_partition(comments).select(
+            *RECORD_POSITION.names, "timestamp", "id", "video_id", "published_at", needed
+        )
+        return start_on_first_versions(
+            versions, "record_offset", progress, update, partition="record_partition"
         )
-        return start_on_first_versions(parsed, "record_offset", progress, update)
-
-    def read(self) -> DataFrame:
-        return with_mean_score(self._table.read(_HOURS))
 
 
 class SlidingEmotions:
@@ -70,10 +87,11 @@ class SlidingEmotions:
     def start(
         self, deliveries: DataFrame, predictions: DataFrame, progress: Progress
     ) -> StreamingQuery:
-        """``predictions`` is a stored table; it is reduced to top emotions once, at the start."""
+        """``predictions`` is a stored table; it is reduced to top emotions at the first start."""
         progress.claim(deliveries.sparkSession, self._table.path)
         top = answers.widen_emotions(predictions).select("id", "most_relevant_emotion")
-        top_emotions = materialize(top).dropna()
+        path = progress.pinned_table("top-emotions", top)
+        top_emotions = deliveries.sparkSession.read.schema(top.schema).parquet(path).dropna()
 
         def update(batch: Batch) -> None:
             windows = (
@@ -96,11 +114,12 @@ class EntityLeaderboard:
     """The ``k`` most mentioned names of each entity type.
 
     Totals are kept for all entities, so the count of one that reaches the top late is exact.
+    Counts only rise, so a batch ranks just the last leaders and the entities that it mentions.
     """
 
     def __init__(self, spark: SparkSession, path: str, k: int = 10):
         self._totals = KeyedTable(spark, f"{path}/totals", ENTITY_KEY)
-        self._board = Snapshot(spark, f"{path}/board")
+        self._board = KeyedTable(spark, f"{path}/leaders", ["entity_type", "rank"])
         self._k = k
 
     def start(self, analyses: DataFrame, progress: Progress) -> StreamingQuery:
@@ -112,15 +131,17 @@ class EntityLeaderboard:
                 F.sum("entity_sentiment_score").alias("score_sum"),
             )
             add_to_totals(self._totals, increments, batch.name)
-            self._board.replace_with("leaders", self._leaders())
+            contenders = increments.select(*ENTITY_KEY).union(self.read().select(*ENTITY_KEY))
+            self._board.upsert(self._leaders(contenders), batch.name)
 
         progress.claim(analyses.sparkSession, self._totals.path)
         usable = analyses.where(answers.has_score()).select("analysis_id", "id", "entities")
         return start_on_first_versions(usable, "analysis_id", progress, update)
 
     def read(self) -> DataFrame:
-        return self._board.read("leaders") if self._board.exists() else self._leaders()
+        return self._board.read(_BOARD)
 
-    def _leaders(self) -> DataFrame:
-        totals = with_mean_score(self._totals.read(_ENTITIES)).drop("scored")
+    def _leaders(self, contenders: DataFrame) -> DataFrame:
+        totals = self._totals.read(_ENTITIES, keys_of(contenders, ENTITY_KEY))
+        totals = with_mean_score(totals).drop("scored")
         return top_per_group(totals, ["entity_type"], [F.desc("mentions"), "entity_name"], self._k)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtone.storage import files
 from crowdtone.streaming.runner import Handler, Progress, start
 
 
@@ -19,6 +18,7 @@ def start_on_first_versions(
     key: str = "id",
     known: DataFrame | None = None,
     remember_hours: int | None = None,
+    partition: str | None = None,
 ) -> StreamingQuery:
     """Like ``start``, but pass on each non-null ``key`` once, as its row of lowest ``order``.
 
@@ -30,6 +30,8 @@ def start_on_first_versions(
     By default no key is forgotten and no row is late, and the keys in the stored table ``known``
     count as seen from the job's first start on. With ``remember_hours`` instead, ``order`` must be
     the arrival time, and a key may be passed on again once it has not arrived for that long.
+
+    With a ``partition``, ``order`` holds only within each, and ``timestamp`` decides between them.
     """
     if known is not None and remember_hours:
         raise ValueError("known keys have no arrival time by which to forget them")
@@ -46,10 +48,15 @@ def start_on_first_versions(
     counts_per_row = 2 if remember_hours else 1
 
     def first_versions(rows: DataFrame) -> DataFrame:
-        is_new = F.coalesce(F.sum("_so_far"), F.lit(0)) <= counts_per_row * F.count(order)
-        first = F.min_by(F.struct(*stream.columns), order)
-        keys = rows.groupBy(key).agg(first.alias("first"), is_new.alias("new"))
-        return keys.where("new").select("first.*")
+        totals = F.sum("_so_far").alias("_so_far"), F.sum("_rows").alias("_rows")
+        first = F.min_by(F.struct(*stream.columns), order).alias("first")
+        rows = rows.withColumn("_rows", F.isnotnull(order).cast("int"))
+        if partition:
+            rows = rows.groupBy(key, partition).agg(first, *totals)
+            earliest = F.when(F.isnotnull("first"), F.struct("first.timestamp", partition))
+            first = F.min_by("first", earliest).alias("first")
+        is_new = F.zeroifnull("_so_far") <= counts_per_row * F.col("_rows")
+        return rows.groupBy(key).agg(first, *totals).where(is_new).select("first.*")
 
     both = keyed.unionByName(so_far, allowMissingColumns=True)
     return start(both, progress, handle, output_mode="update", prepare=first_versions)
@@ -57,11 +64,8 @@ def start_on_first_versions(
 
 def _in_first_batch(rows: DataFrame, progress: Progress) -> DataFrame:
     """A stream that delivers the rows all at once, as they are when the job first starts."""
-    spark, path = rows.sparkSession, f"{progress.folder}/known"
-    if not files.exists(spark, path):
-        with files.appearing_whole(spark, path) as pending:
-            rows.write.parquet(pending)
-    return spark.readStream.schema(rows.schema).parquet(path)
+    reader = rows.sparkSession.readStream.schema(rows.schema)
+    return reader.parquet(progress.pinned_table("known", rows))
 
 
 def without_nearby_copies(stream: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Starting a query that hands each micro-batch to a function."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
@@ -36,6 +36,14 @@ class Progress:
         """A text that is chosen at the job's first start, and stays the same on every restart."""
         return files.read_or_write_text(spark, f"{self.folder}/{name}", choose)
 
+    def pinned_table(self, name: str, rows: DataFrame) -> str:
+        """The folder of a copy of the rows as they were at the job's first start."""
+        path = f"{self.folder}/{name}"
+        if not files.exists(rows.sparkSession, path):
+            with files.appearing_whole(rows.sparkSession, path) as pending:
+                rows.write.parquet(pending)
+        return path
+
     def identity(self, spark: SparkSession) -> str:
         """What tells this progress from any other; batch numbers all start from 0."""
         return self.pinned(spark, "identity", lambda: uuid4().hex)
@@ -84,6 +92,16 @@ def start(
         return writer.start(checkpointLocation=progress.folder)
 
 
+def await_together(jobs: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the jobs ends, raise if it failed, and stop the others."""
+    try:
+        while not any(job.awaitTermination(1) for job in jobs):
+            pass
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def state_partitions(spark: SparkSession) -> int:
     """How many parts a new job's state has. Spark's default of 200 would swamp one machine."""
     if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:

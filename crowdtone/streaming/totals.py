@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.functions.times import DAY, MICROS_PER_SECOND, slot
-from crowdtone.operators.joins import matching
+from crowdtone.operators.joins import keys_of
 from crowdtone.storage.tables import KeyedTable
 from crowdtone.storage.workspace import staged
 
@@ -28,12 +28,11 @@ def add_to_totals(
         table.upsert(increments, batch)
         return
     with staged(increments) as increments:
-        stored = table.read(increments.schema)
+        stored = table.read(increments.schema, keys_of(increments, table.keys))
         if time_key:
             stored = stored.where(in_time_of(increments, time_key, time_key))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
-        both = matching(stored, increments, table.keys).unionByName(increments)
-        table.upsert(both.groupBy(*table.keys).agg(*sums), batch)
+        table.upsert(stored.unionByName(increments).groupBy(*table.keys).agg(*sums), batch)
 
 
 def in_time_of(batch: DataFrame, start: str, end: str, margin_seconds: int = 0) -> Column:

@@ -85,6 +85,9 @@ class Feed:
         reader = spark.readStream.schema(INPUT_TABLES[table]).option("maxFilesPerTrigger", 1)
         self.stream = reader.parquet(str(self._folder))
 
+    def stored(self) -> DataFrame:
+        return self.stream.sparkSession.read.schema(self.stream.schema).parquet(str(self._folder))
+
     def add(self, *rows: Mapping) -> None:
         self._added += 1
         path = self._folder / f"{self._added}.parquet"

@@ -40,6 +40,14 @@ def test_stage_by_stage(spark, tmp_path, crowdtone, capsys):
     assert found == [("other", 1, None), ("v", 2, "Ada")]
 
 
+def test_a_live_report_of_the_watched_videos(spark, tmp_path, crowdtone):
+    crowdtone(f"follow --urls {URL} --pages @pages --topic @topic --folder @seen --progress @one")
+    crowdtone("hourly --topic @topic --report @hours --word-lists @data --progress @other")
+    crowdtone("curve --report @hours --output @curve")
+    curve = spark.read.parquet(str(tmp_path / "curve"))
+    assert values(curve, "video_id", "mean_score") == [("v", 0.9)]
+
+
 def test_running_everything_again_adds_no_rows(spark, tmp_path, crowdtone, capsys):
     for _ in range(2):
         crowdtone(f"run --urls {URL} --pages @pages --word-lists @data --folder @system")

@@ -7,6 +7,7 @@ from inspect import signature
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crowdtone.jobs import dashboard, store, tables
 from crowdtone.jobs.collector import CollectorTotals, collect_comments
@@ -39,7 +40,8 @@ def test_the_collector_reports_and_publishes_only_what_is_new(spark, tmp_path):
         page(1, thread("a", "later"), thread("a", "<b>R&amp;B</b>"), thread("b", None)),
         page(2, thread("x"), video="unwatched"),
     )
-    with crash_after_write(str(tmp_path / "topic")), pytest.raises(OSError, match="power cut"):
+    failure = pytest.raises(StreamingQueryException, match="power cut")
+    with crash_after_write(str(tmp_path / "topic")), failure:
         collect()
     land(page(3, thread("a", "edited"), thread("b", "whole")))
     # A page that was cut off on landing, made up for the test.
@@ -52,6 +54,12 @@ def test_the_collector_reports_and_publishes_only_what_is_new(spark, tmp_path):
     assert values(report.read("unusable_urls"), "url") == links[2:]
     assert values(spark.read.parquet(str(tmp_path / "malformed_pages")), "line") == [cut_off]
 
+    # Files are read once, until other videos are asked for.
+    (tmp_path / "pages" / "cut.json").write_text(json.dumps(page(5, thread("d")), default=str))
+    assert collect().accepted_comments == 2
+    urls = urls.union(frame(spark, "watch_urls", [{"url": "https://video.example/?v=unwatched"}]))
+    assert collect().accepted_comments == 4
+
 
 @pytest.mark.parametrize(
     "apply", [store.CommentStore.merge_new, store.CommentStore.upsert_versions]

@@ -9,6 +9,7 @@ from crowdtone.functions.times import DAY
 from crowdtone.operators import joins
 from crowdtone.plans.catalog import QUERIES
 from crowdtone.schemas import TIME, struct
+from crowdtone.storage.tables import KeyedTable
 from crowdtone.storage.workspace import write_and_read
 from crowdtone.streaming.totals import in_time_of
 from tests.samples import at, frame
@@ -118,3 +119,16 @@ def test_one_old_comment_does_not_have_the_weeks_since_read(spark, tmp_path, cap
     nearby.explain()
     assert "PushedFilters: [Or(" in capsys.readouterr().out
     assert stored.where(in_time_of(times(), "time", "time")).isEmpty()
+
+
+def test_stored_totals_are_filtered_by_a_batch_before_any_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for size in (100, 10):
+        table.upsert(spark.range(size).withColumn("n", F.lit(size)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        rows = table.read(only=joins.keys_of(spark.range(9, 11), ["id"]))
+        rows.explain()
+    steps = re.findall(r"Exchange hash|LeftSemi|FileScan", capsys.readouterr().out)
+    above_scans = [steps[place - 1] for place, step in enumerate(steps) if step == "FileScan"]
+    assert set(above_scans) == {"LeftSemi"}
+    assert values(rows, "id", "n") == [(9, 10), (10, 100)]

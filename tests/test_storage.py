@@ -67,6 +67,19 @@ def test_a_keyed_table_replaces_and_removes_rows(spark, tmp_path, compact_after)
     assert not any(old in used for old in table.superseded() for used in table.read().inputFiles())
 
 
+def test_small_changes_neither_rewrite_a_large_base_nor_lengthen_its_listing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0L AS n"))
+    [base] = tmp_path.iterdir()
+    for number in range(1, 12):
+        changed = pairs(spark, ("a", number), (f"k{number}", number))
+        table.upsert(changed, f"job-{number}", removed=pairs(spark, (f"k{number - 1}",)))
+        assert table.has(f"job-{number}") and len(list(tmp_path.iterdir())) <= 8
+    assert values(table.read().where("n > 0"), "key", "n") == [("a", 11), ("k11", 11)]
+    assert table.read().count() == 20_002
+    assert base.exists() and str(base) not in table.superseded()
+
+
 def test_start_up_widens_an_old_table_without_touching_its_files(spark, tmp_path):
     target = FolderTarget(spark, str(tmp_path))
     frame(spark, COMMENT, [{"id": "a", "like_count": 3}]).write.parquet(target.table(COMMENTS).path)

@@ -1,5 +1,8 @@
 """Streaming jobs across batches, restarts and failures. Corrupt records are made up for tests."""
 
+import json
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
@@ -8,13 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crowdtone.jobs.collector import Collector
-from crowdtone.operators.messages import decode_records
+from crowdtone.jobs.end_to_end import start_end_to_end
+from crowdtone.jobs.store import CommentStore
+from crowdtone.operators.messages import decode_records, encode_messages
 from crowdtone.plans import sql, streams
 from crowdtone.scoring.models import ModelBackend
 from crowdtone.sinks.targets import COMMENTS, ENTITIES, FolderTarget
+from crowdtone.sources import landed
 from crowdtone.sources.topics import FolderTopic, StoredTopic
 from crowdtone.storage.tables import AppendTable, KeyedTable
-from crowdtone.streaming import answers, dedupe, enrichment, ingest, recovery
+from crowdtone.streaming import dedupe, enrichment, ingest, recovery
+from crowdtone.streaming.answers import AnswerMatching
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
 from crowdtone.streaming.repeats import start_on_first_versions
@@ -226,12 +233,12 @@ def test_a_late_comment_joins_two_bursts(spark, tmp_path, progress, output):
 
 def test_deliveries_wait_an_hour_for_answers_across_a_restart(spark, tmp_path, progress, output):
     sent, answered = (Feed(spark, name, tmp_path) for name in ("video_comments", "text_analyses"))
-    table = AppendTable(spark, output)
+    table = AnswerMatching(spark, output, parts=2)
     early = [delivery(1, "a", timestamp=at(minutes=5)), delivery(2, "b", timestamp=at(minutes=5))]
     last = delivery(3, "c", timestamp=at(days=1))
 
     def start():
-        return answers.start_answer_matching(sent.stream, answered.stream, table, progress)
+        return table.start(sent.stream, answered.stream, progress)
 
     sent.add(*early, *early)
     answered.add(analysis(1, "a", 0.1, analyzed_at=at(minutes=5)))
@@ -245,12 +252,103 @@ def test_deliveries_wait_an_hour_for_answers_across_a_restart(spark, tmp_path, p
     crash_and_restart(start, output)
     assert values(table.read(), "delivery_id", "wait_seconds") == [(1, 0), (1, 3600), (2, None)]
     for side in ("left", "right"):
-        assert spark.read.load(progress.folder, "statestore", joinSide=side).count() <= 2
+        assert spark.read.load(progress.folder, "statestore", joinSide=side).count() <= 2 * 2
     for _ in range(2):
-        answers.close_answer_matching(frame(spark, "video_comments", [*early, last]), table)
+        table.close(sent.stored(), answered.stored())
     assert values(table.read(), "delivery_id") == [1, 1, 2, 3]
 
 
+def test_late_rows_are_reported_and_never_end_as_timeouts(spark, tmp_path, progress, output):
+    sent, answered = (Feed(spark, name, tmp_path) for name in ("video_comments", "text_analyses"))
+    table = AnswerMatching(spark, output)
+    sent.add(delivery(1, "slow answer"))
+    answered.add(analysis(22, "slow delivery", 0.1))
+    for minute in (200, 210, 220):
+        sent.add(delivery(minute, f"c{minute}"))
+        answered.add(analysis(minute, "other", 0.2))
+    sent.add(delivery(0, "slow delivery"))
+    answered.add(analysis(30, "slow answer", 0.3))
+    table.start(sent.stream, answered.stream, progress).awaitTermination()
+    assert values(table.late_rows.read(), "delivery_id", "analysis_id") == [(None, 30), (0, None)]
+    table.close(sent.stored(), answered.stored())
+    found = values(table.read(), "delivery_id", "analysis_id")
+    assert found == [(0, 22), (1, 30), (200, None), (210, None), (220, None)]
+
+
+def test_an_id_that_turns_hot_is_split_on_both_sides(spark, tmp_path, progress, output):
+    sent, answered = (Feed(spark, name, tmp_path) for name in ("video_comments", "text_analyses"))
+    table = AnswerMatching(spark, output)
+    sent.add(*(delivery(n, "hot", timestamp=at(minutes=70)) for n in range(60)))
+    answered.add(*(analysis(n, "hot", 0.0, analyzed_at=at(minutes=71)) for n in range(60)))
+    table.start(sent.stream, answered.stream, progress).awaitTermination()
+    assert table.read().count() == table.read().distinct().count() == 60 * 60
+    for side in ("left", "right"):
+        state = spark.read.load(progress.folder, "statestore", joinSide=side)
+        assert max(values(state.groupBy("key").count(), "count")) < 30
+
+
+@pytest.mark.parametrize("job", ["collector", "relay"])
+def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path, progress, output, job):
+    folder, topic = tmp_path / "landed", FolderTopic(spark, output)
+    folder.mkdir()
+
+    def land(number: int, days_old: int = 0) -> None:
+        row = page(number, thread(str(number))) | {"http": {"method": "POST"}, "id": str(number)}
+        (folder / f"{number}.json").write_text(json.dumps(row | {"fetched_at": written()}))
+        os.utime(folder / f"{number}.json", (time.time() - days_old * 86_400,) * 2)
+
+    def run() -> None:
+        if job == "relay":
+            requests = landed.read_relay_requests(spark, str(folder), streaming=True)
+            ingest.start_relay(requests, topic, progress).awaitTermination()
+        else:
+            pages = landed.read_thread_pages(spark, str(folder), streaming=True)
+            collector = Collector(spark, str(tmp_path / "state"), topic)
+            ingest.start_collector(pages, collector, progress).awaitTermination()
+
+    land(1)
+    run()
+    land(2, days_old=8)
+    land(3)
+    run()
+    assert values(decode_records(topic.read()), "id") == ["1", "2", "3"]
+
+
+def test_the_earlier_of_two_partitions_wins(spark, tmp_path, progress, output, word_lists):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for name, rows in (("z", [("other", ""), ("a", "love")]), ("y", [("a", "hate")])):
+        dated = [(*row, written()) for row in rows]
+        messages = spark.createDataFrame(dated, ["id", "text", "published_at"]).coalesce(1)
+        topic.publish(encode_messages(messages), name)
+    store, report = CommentStore(spark, str(tmp_path / "store")), HourlySentiment(spark, output)
+    store.merge_new(topic.read())
+    assert values(store.read(), "id", "text") == [("a", "love"), ("other", "")]
+    report.start(topic.stream(), word_lists, progress).awaitTermination()
+    assert values(report.read(), "comments", "mean_score") == [(2, 0.9)]
+
+
+def test_a_page_that_lands_while_everything_runs_reaches_the_report(spark, tmp_path, word_lists):
+    def land_and_read(*pages: dict) -> list[tuple]:
+        frame(spark, "thread_pages", pages).write.mode("append").json(str(tmp_path / "pages"))
+        for job in jobs:
+            # The first wait may end with a look for input that began before it was there.
+            job.processAllAvailable()
+            job.processAllAvailable()
+        report = HourlySentiment(spark, f"{folder}/hourly").read()
+        return values(report, "video_id", "comments", "mean_score")
+
+    (tmp_path / "pages").mkdir()
+    folder, urls = str(tmp_path / "system"), frame(spark, "watch_urls", [{"url": "http://x/?v=v"}])
+    jobs = start_end_to_end(urls, str(tmp_path / "pages"), word_lists, folder, "200 milliseconds")
+    try:
+        first = land_and_read(page(1, thread("a", "okay")), page(2, thread("x"), video="other"))
+        second = land_and_read(page(3, thread("a", "edited"), thread("b", "love")))
+    finally:
+        for job in jobs:
+            job.stop()
+    assert (first, second) == ([("v", 1, 0.0)], [("v", 2, pytest.approx(0.45))])
+
+
 def test_results_do_not_depend_on_batching_or_compaction(spark, folders, monkeypatch):
     def check(name: str) -> None:
         data_dir = folders["awkward"]
