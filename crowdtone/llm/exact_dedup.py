@@ -53,9 +53,9 @@ class ExactDeduplicator:
     def start(self, every: str | None = None, batch_bytes: int = 2**40) -> StreamingQuery:
         """Work through the files not seen yet and end, or with ``every`` keep looking for more."""
         reader = self.spark.readStream.schema(_SOURCE).option("maxBytesPerTrigger", batch_bytes)
-        # As a pattern, the path may name a single file too. No file is too old to be read.
-        parent, _, name = self.source.rstrip("/").rpartition("/")
-        documents = reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{{{name}}}")
+        documents = reader.options(**files.ANY_FILE_AGE).parquet(
+            files.streamable(self.spark, self.source)
+        )
         arrival = F.struct(document_key().alias("key"), _locator().alias("locator"))
         # Both branches below read this one shuffle, so each text is read and digested once.
         arrivals = documents.select(
