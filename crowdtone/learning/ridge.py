@@ -26,7 +26,7 @@ def fit_ridge(
     # ``value`` is the search direction, and ``pushed`` its product with the normal matrix.
     residual, direction, pushed = F.col("residual"), F.col("value"), F.col("pushed")
     diagonal = F.col("comments") + penalty
-    contained = examples.select(F.col("id").alias("group"), F.explode("words").alias("word"), "answer")
+    contained = examples.selectExpr("id AS group", "explode(words) AS word", "answer")
     words = contained.groupBy("word").agg(
         F.count("*").alias("comments"), F.sum("answer").alias("residual")
     )

@@ -110,7 +110,7 @@ class CoMentions:
         return in_long_groups.select("kind", F.struct(*ENTITY_KEY).alias("member"))
 
     def _short_pairs(self, min_comments: int, min_overlap: Fraction) -> DataFrame:
-        """The pairs in short groups that may reach the minimums, with their sums over all groups."""
+        """The pairs in short groups that may reach the minimums, with sums over all groups."""
         listed = self.memberships.where(
             F.col("size").between(2, _SHORT) & (F.col("kind.comments") >= min_comments)
         )

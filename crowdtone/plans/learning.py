@@ -75,7 +75,7 @@ def _train_and_apply(
     measure: Callable[[DataFrame], text_models.HeldOutError],
     store: Snapshot,
 ) -> DataFrame:
-    """Learn from all but every fifth delivery, predict for all, and save the model and its error."""
+    """Learn from all but every fifth delivery, predict for all, and save the model."""
     held_out = (F.col("delivery_id") % 5 == 0).alias("held_out")
     with scratch_folder(comments.sparkSession) as scratch:
         texts = materialize(comments.select("id", held_out, answer, "text"), scratch)

@@ -1,8 +1,8 @@
 """The streaming jobs, run to the end over replays of the landed tables.
 
 A folder holds one replay. Running a job again in the same ``folder`` finishes that replay if it was
-stopped, and takes no notice of rows that have landed since. Jobs that need no order read their table
-in place instead, and do pick up its new files.
+stopped, and takes no notice of rows that have landed since. Jobs that need no order read their
+table in place instead, and do pick up its new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -57,8 +57,8 @@ def _around(rows: DataFrame, marks: DataFrame, span_hours: int) -> DataFrame:
     slots = F.explode(F.sequence(middle - 1, middle + 1)).alias("_slot")
     reach = marks.select("mark_id", "marked_at", scope, slots)
     written = F.col("published_at")
-    scoped = rows.withColumn("_video", F.explode(F.array_distinct(F.array("video_id", F.lit(None)))))
-    placed = scoped.withColumns(
+    scopes = F.array_distinct(F.array("video_id", F.lit(None)))
+    placed = rows.withColumn("_video", F.explode(scopes)).withColumns(
         {"_scope": F.struct(F.col("_video").alias("video_id")), "_slot": slot(written, span)}
     )
     return (

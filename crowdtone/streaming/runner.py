@@ -110,7 +110,7 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """State is kept on disk in RocksDB, whose stores share a fixed amount of memory per executor."""
+    """State is kept on disk in RocksDB, whose stores share a fixed amount of memory."""
     return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",

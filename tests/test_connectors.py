@@ -110,7 +110,8 @@ def test_index_documents_are_named_after_their_record(spark, monkeypatch):
 
 def test_indices_are_created_or_extended_unless_one_has_a_conflict(monkeypatch):
     sent, refusals = [], {"entities/_mapping": 404}
-    stored = {"comments/_mapping": {}, "entities/_mapping": {"properties": {"id": {"type": "long"}}}}
+    conflicting = {"properties": {"id": {"type": "long"}}}
+    stored = {"comments/_mapping": {}, "entities/_mapping": conflicting}
 
     def answer(request, timeout):
         resource = request.full_url.removeprefix("http://index.example/")

@@ -172,7 +172,8 @@ def test_every_term_gets_a_weight_however_many_and_rare(spark):
 
 def test_a_learner_that_has_not_settled_says_so(spark, folders, tmp_path):
     comments = Dataset(spark, folders["realistic"]).with_emotions()
-    examples = spark.createDataFrame([(1, ["a", "b"], 1.0), (2, ["a"], 0.0)], ["id", "words", "answer"])
+    rows = [(1, ["a", "b"], 1.0), (2, ["a"], 0.0)]
+    examples = spark.createDataFrame(rows, ["id", "words", "answer"])
     with pytest.raises(NotConverged):
         fit_ridge(examples, 0.1, str(tmp_path), max_iterations=1)
     with pytest.raises(NotConverged):
@@ -241,9 +242,10 @@ def test_topics_emerge_from_few_comments(spark, folders):
 
 def test_a_flood_of_one_text_does_not_make_one_topic_the_majority(spark, folders):
     comments = Dataset(spark, folders["realistic"]).comments()
-    flooded = F.when(F.pmod(F.xxhash64("id"), F.lit(100)) < 55, "first comment").otherwise(F.col("text"))
+    flooded = F.expr("if(pmod(xxhash64(id), 100) < 55, 'first comment', text)")
     found = topics.comment_topics(comments.withColumn("text", flooded)).toArrow().to_pydict()
-    assert len(found["id"]) >= 2_000 and max(Counter(found["topic"]).values()) <= len(found["id"]) / 2
+    assert len(found["id"]) >= 2_000
+    assert max(Counter(found["topic"]).values()) <= len(found["id"]) / 2
     assert information_gain(found["words"], found["topic"]) >= 0.2
 
 
