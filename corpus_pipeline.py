@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts that differ only in their runs of white space."""
+    """Keep one row, with the smallest id, of texts that differ only in runs of white space."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 

@@ -40,7 +40,7 @@ def site_sketches(occurrences: DataFrame, precision: int = 12) -> DataFrame:
 def widespread_lines(
     occurrences: DataFrame, sketches: DataFrame, min_sites: int, precision: int, scratch: str
 ) -> DataFrame:
-    """The hashes of lines on at least ``min_sites`` sites. ``sketches`` may be of several crawls."""
+    """The hashes of lines on at least ``min_sites`` sites. ``sketches`` may be of many crawls."""
     margin = max(1.0, min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     spread = sketches.groupBy("line_hash").agg(estimate.alias("sites"))

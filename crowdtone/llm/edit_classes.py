@@ -119,8 +119,8 @@ def _verified(
     pairs: DataFrame, documents: DataFrame, max_edits: int, min_similarity: float, scratch: str
 ) -> DataFrame:
     def is_near(one: str, other: str) -> bool:
-        longer = max(len(one), len(other))
-        return within_edits(one, other, min(max_edits, int(longer - longer * min_similarity + 1e-9)))
+        allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
+        return within_edits(one, other, min(max_edits, allowed))
 
     @F.arrow_udf("boolean")
     def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:

@@ -110,7 +110,8 @@ class ExactDeduplicator:
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from their holder's. A large group is checked in parts."""
         parts = F.least(F.ceil(F.col("copies") / _HITS_PER_PART), F.lit(_MAX_PARTS))
-        wanted = hits.select("holder", F.pmod(F.xxhash64("locator"), parts).alias("part"), "locator")
+        part = F.pmod(F.xxhash64("locator"), parts).alias("part")
+        wanted = hits.select("holder", part, "locator")
         wanted = wanted.union(wanted.withColumn("locator", F.col("holder")).distinct())
         holder_first = Window.partitionBy("holder", "part").orderBy(F.expr("locator != holder"))
         compared = self._fetch(wanted).withColumn("held", F.first("text").over(holder_first))
@@ -143,8 +144,7 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     with scratch_folder(documents.sparkSession) as scratch:
         job = ExactDeduplicator(documents.sparkSession, f"{scratch}/texts", scratch)
-        documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
-        documents.select("doc_id", "text").write.parquet(job.source)
+        documents.select(F.col("doc_id").cast("long"), "text").write.parquet(job.source)
         job.start().awaitTermination()
         return keep_representatives(documents, job.members())
 

@@ -26,7 +26,7 @@ _LEAST_SALIENCE = 0.05
 
 @dataclass
 class FactorizationMachine:
-    """A term's input value is its ``salience``, so that a few telling terms among many stand out."""
+    """A term's input value is its ``salience``, so that the few telling terms stand out."""
 
     terms: pa.Array
     salience: np.ndarray
@@ -127,7 +127,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _salience(positive: np.ndarray, seen: np.ndarray, rate: float) -> np.ndarray:
-    """The probability that a term's texts have a rate of label 1 of their own, from a flat prior."""
+    """The probability that a term's texts have a rate of label 1 of their own (flat prior)."""
     log_factorial = np.concatenate([[0], np.log(np.arange(1, seen.max(initial=0) + 2)).cumsum()])
     negative = seen - positive
     own = log_factorial[positive] + log_factorial[negative] - log_factorial[seen + 1]

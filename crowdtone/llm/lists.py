@@ -10,7 +10,7 @@ def offsets(lists: pa.ListArray) -> np.ndarray:
 
 
 def relisted(items: pa.Array, like: pa.ListArray) -> pa.ListArray:
-    """The lists with each of their items replaced by its counterpart, or dropped if that is null."""
+    """The lists with each item replaced by its counterpart, or dropped if that is null."""
     if not items.null_count:
         return pa.ListArray.from_arrays(offsets(like), items)
     kept = np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False))

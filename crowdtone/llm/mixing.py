@@ -54,9 +54,9 @@ def plan_mix(
     target exceeds ``max_epochs`` times its source, and the excess goes to the others. A source
     misses its target by at most half a document.
 
-    ``size`` defaults to ``word_count`` and ``quality`` to ``prose_quality``. A null or negative size
-    is 0, and rows whose quality is not a positive number are drawn last. Null is a source like any
-    other; one without a positive weight or without any size gets no copies. Repeated rows are
+    ``size`` defaults to ``word_count`` and ``quality`` to ``prose_quality``. A null or negative
+    size is 0, and rows whose quality is not a positive number are drawn last. Null is a source like
+    any other; one without a positive weight or without any size gets no copies. Repeated rows are
     separate documents that are drawn one after the other. The same ``seed`` gives the same mix.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))

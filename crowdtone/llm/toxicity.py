@@ -47,7 +47,8 @@ def train_toxicity(
     chosen = sample(known.agg(F.max(F.col("toxic") == 1).cast("int").alias("toxic")))
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.select(text_or_empty().alias("text"), "toxic").distinct()
-    examples = sample(distinct.select(hashed_terms(F.col("text")).alias("terms"), "toxic")).toArrow()
+    hashed = distinct.select(hashed_terms(F.col("text")).alias("terms"), "toxic")
+    examples = sample(hashed).toArrow()
     terms, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
     return FactorizationMachine.fit(terms, toxic, seed=seed)
 

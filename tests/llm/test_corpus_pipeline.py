@@ -9,8 +9,8 @@ from tests.support import records
 
 
 def store_labels(folder, labels: dict[int, int]) -> None:
-    columns = {"doc_id": pa.array(labels, pa.int64()), "toxic": pa.array(labels.values(), pa.int32())}
-    pq.write_table(pa.table(columns), folder / "labels.parquet")
+    ids, toxic = pa.array(labels.keys(), pa.int64()), pa.array(labels.values(), pa.int32())
+    pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), folder / "labels.parquet")
 
 
 def test_every_stage_takes_effect(spark, tmp_path):

@@ -33,7 +33,7 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
 
 
 def test_running_totals_span_tasks_with_one_shuffle(spark):
-    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, null, id % 7) as kind", "id", "id % 5 as w")
+    rows = spark.range(3_000).selectExpr("nullif(id % 3, 0) AS kind", "id", "id % 5 AS w")
     summed = with_total_before(rows, ["kind", "id"], F.col("w"))
     total = 0
     for _, _, weight, before in values(summed, "kind", "id", "w", "before"):

@@ -45,7 +45,8 @@ def test_links_connect_just_what_all_close_pairs_do(spark, tmp_path, distance):
     prints = sorted({bits - 2**63 for bits in [*grown, 1]})
     table = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     found = near_links(table, str(tmp_path), distance, passes=2).collect()
-    links, close = {(prints.index(a), prints.index(b)) for a, b in found}, close_pairs(prints, distance)
+    links = {(prints.index(a), prints.index(b)) for a, b in found}
+    close = close_pairs(prints, distance)
     rows = [{"doc_id": bits} for bits in prints]
     assert links <= set(close)
     assert corpus.smallest_linked_ids(rows, links) == corpus.smallest_linked_ids(rows, close)

@@ -58,8 +58,8 @@ def test_odd_rows_and_labels(spark):
     # "zorp" is an insult made up for the test.
     examples = [document(100 + n, prose(100 + n, 20) + " Zorp!" * (n % 4 == 0)) for n in range(200)]
     labels = [(100 + n, int(n % 4 == 0)) for n in range(200)] + [(None, 1), (5, None), (100, 0)]
-    clean = corpus.odd_documents()
-    model = train_toxicity(corpus.frame(spark, examples + clean), spark.createDataFrame(labels, LABELS))
+    clean, labels = corpus.odd_documents(), spark.createDataFrame(labels, LABELS)
+    model = train_toxicity(corpus.frame(spark, examples + clean), labels)
     rows = [*clean, document(12, prose(12, 20) + " " * 100_000 + "zorp")]
     kept = drop_toxic(corpus.with_clashes(corpus.frame(spark, rows)), model)
     assert_same_rows(corpus.without_clashes(kept), clean)

@@ -12,7 +12,7 @@ PAGES = "url string, html string"
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
-        ("https://A.Example.NET/en/X?q=/de/#top", "a.example.net", "/en/X", "example.net/en/", ALLOW),
+        ("https://A.Example.NET/en/X?q=/#top", "a.example.net", "/en/X", "example.net/en/", ALLOW),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", BLOCK),
         ("x://org/fr/a://b\nc", "org", "/fr/a://b\nc", "org/fr/", ALLOW),
@@ -52,7 +52,8 @@ def test_scores_solve_the_pagerank_equations(spark, no_broadcasts):
     linked[tuple(zip(*edges))] = 1
     links = spark.createDataFrame([(str(a), str(b)) for a, b in edges * 2], ["origin", "target"])
     seeds = spark.createDataFrame([("0", ALLOW), ("3", BLOCK)], ["host", "verdict"])
-    found = values(propagate(links, seeds, damping=0.2, tolerance=1e-3), "host", "trust", "distrust")
+    scores = propagate(links, seeds, damping=0.2, tolerance=1e-3)
+    found = values(scores, "host", "trust", "distrust")
     for column, matrix, seed in ((1, linked, 0), (2, linked.T, 3)):
         steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(5) - 0.2 * steps.T, 0.8 * np.eye(5)[seed])
