@@ -1,14 +1,14 @@
 """Fingerprints that turn a small edit distance into a small Hamming distance.
 
 A walk writes down the character under its cursor, and a coin that depends on the step and on that
-character says whether the cursor moves on (Chakraborty, Goldenberg and Koucky, STOC 2016). All texts
-share the coins, so two walks that an insertion has put out of step drift until they meet again, and
-then stay together. A fingerprint samples the steps of a few such walks.
+character says whether the cursor moves on (Chakraborty, Goldenberg and Koucky, STOC 2016). All
+texts share the coins, so two walks that an insertion has put out of step drift until they meet
+again, and then stay together. A fingerprint samples the steps of a few such walks.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,6 +21,9 @@ _SYMBOLS = 256
 _END = 0
 _STEPS_PER_BLOCK = 256
 _LONGEST_WALK = 2**40
+# A step costs nearly the same for few texts as for many, so up to this many walk together.
+_TEXTS_IN_STEP = 10_000
+_BYTES_IN_STEP = 2**24
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,9 @@ class EditEmbedding:
         """``size`` bytes, drawn evenly from a text of any length. Null and empty give zeros."""
 
         @F.arrow_udf("binary")
-        def edit_fingerprint(texts: pa.Array) -> pa.Array:
-            samples = self.embed(texts.fill_null("").to_pylist())
-            return pa.array(map(bytes, samples), pa.binary())
+        def edit_fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in _regrouped(batches):
+                yield pa.array(map(bytes, self.embed(texts)), pa.binary())
 
         return edit_fingerprint(text)
 
@@ -105,6 +108,17 @@ class EditEmbedding:
         return schedule
 
 
+def _regrouped(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    texts, size = [], 0
+    for batch in batches:
+        texts += batch.fill_null("").to_pylist()
+        if (size := size + batch.nbytes) >= _BYTES_IN_STEP or len(texts) >= _TEXTS_IN_STEP:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
 def _tape(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' characters folded into bytes, with an end mark after each, and their starts."""
     starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
