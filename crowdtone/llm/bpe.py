@@ -5,7 +5,7 @@ ids are joined back to the words' positions. The commonest words, up to a fixed
 joined by broadcast: that covers most positions and every hot key. The positions of the other words
 go through a shuffle join.
 
-The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow lists inside each task.
+The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow lists in each task.
 Exploding a row per token and collecting the rows again would cost ten times as much.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crowdtone.llm.execution import SharedTable, stage, use_small_batches
 from crowdtone.llm.lists import offsets, relisted
-from crowdtone.llm.rows import document_key, packed, text_or_empty, unpacked
+from crowdtone.llm.rows import document_key, packed, unpacked
 from crowdtone.llm.vocabulary import Vocabulary
 from crowdtone.storage.workspace import scratch_folder
 
@@ -44,8 +44,14 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             starts = np.searchsorted(owners, np.arange(len(batch) + 1))
             yield pa.ListArray.from_arrays(starts, pa.array(ids, pa.int32()))
 
-    words = documents.select(F.explode(vocabulary.words(text_or_empty())).alias("word"))
-    return words.groupBy("word").count().withColumn("ids", token_ids("word"))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = vocabulary.words(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counted.flatten(), ["word", "count"])
+
+    words = documents.select("text").mapInArrow(count_words, "word string, count long")
+    counted = words.groupBy("word").agg(F.sum("count").alias("count"))
+    return counted.withColumn("ids", token_ids("word"))
 
 
 def encode(
@@ -63,9 +69,9 @@ def encode(
         is_common = _is_common(table, common_bytes)
         commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
         common = SharedTable(spark, commonest_first.select(["word", "ids"]))
-        words = _join_common(vocabulary.words(text_or_empty()), common)
-        rows = packed(documents, key=document_key(), words=words)
-        gaps = rows.select("key", F.posexplode("words.rare").alias("position", "word"))
+        rows = packed(documents, key=document_key(), words=_join_common(vocabulary, common))
+        # For an inner explode, Spark would look the words up twice, once to skip empty lists.
+        gaps = rows.select("key", F.posexplode_outer("words.rare").alias("position", "word"))
         filled = gaps.join(table.where(~is_common), "word").groupBy("key")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = stage(filled.agg(in_order.alias("rare_ids")))
@@ -84,17 +90,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     use_small_batches(spark)
     entries, decoder = tokenizer.get_vocab(), tokenizer.decoder
     columns = {"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)}
-    shared = SharedTable(spark, pa.table(columns))
+    table = SharedTable(spark, pa.table(columns))
 
     @F.arrow_udf("string")
-    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = shared.read()
-        for ids in batches:
-            pieces = relisted(table["piece"].take(pc.index_in(ids.flatten(), table["id"])), ids)
-            if decoder is None:
-                yield pc.binary_join(pieces, " ")
-            else:
-                yield pa.array((decoder.decode(row.as_py()) for row in pieces), pa.string())
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        pieces = relisted(table["piece"].take(pc.index_in(ids.flatten(), table["id"])), ids)
+        if decoder is None:
+            return pc.binary_join(pieces, " ")
+        return pa.array((decoder.decode(row.as_py()) for row in pieces), pa.string())
 
     return encoded.withColumn("text", join_pieces("token_ids"))
 
@@ -109,31 +112,35 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     return level > next(too_many, -1)
 
 
-def _join_common(words: Column, common: SharedTable) -> Column:
+def _join_common(vocabulary: Vocabulary, common: SharedTable) -> Column:
     """Each word's row in the table or else -1, as ``numbers``, and the ``rare`` words in order."""
 
     @F.arrow_udf("numbers array<int>, rare array<string>")
-    def join_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = common.read()["word"]
-        for texts in batches:
-            found = pc.index_in(texts.flatten(), known)
-            rare = relisted(pc.if_else(found.is_null(), texts.flatten(), None), texts)
-            numbers = relisted(found.fill_null(-1), texts)
-            yield pa.StructArray.from_arrays([numbers, rare], ["numbers", "rare"])
-
-    return join_common(words)
+    def join_common(texts: pa.Array) -> pa.Array:
+        lists = vocabulary.words(texts)
+        words = lists.flatten().dictionary_encode()
+        # The batch's distinct words are the smaller side, so the table's are looked up among them.
+        places = pc.index_in(common["word"], words.dictionary)
+        rows = np.full(len(words.dictionary), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        numbers = rows[words.indices.to_numpy()]
+        gaps = np.flatnonzero(numbers < 0)
+        rare = pa.ListArray.from_arrays(gaps.searchsorted(offsets(lists)), lists.values.take(gaps))
+        return pc.make_struct(
+            relisted(pa.array(numbers), lists), rare, field_names=["numbers", "rare"]
+        )
+
+    return join_common("text")
 
 
 def _chain_ids(numbers: Column, rare_ids: Column, common: SharedTable) -> Column:
     """The ids of all words of a text, where each -1 takes the next of the rare words' ids."""
 
     @F.arrow_udf("array<int>")
-    def chain_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = common.read()["ids"]
-        for texts, gaps in batches:
-            rare, sources = gaps.flatten(), texts.flatten().to_numpy().copy()
-            sources[sources < 0] = len(known) + np.arange(len(rare))
-            words = pa.concat_arrays([known, rare.cast(known.type)]).take(sources)
-            yield pa.ListArray.from_arrays(offsets(words)[offsets(texts)], words.flatten())
+    def chain_ids(texts: pa.Array, gaps: pa.Array) -> pa.Array:
+        known, rare, sources = common["ids"], gaps.flatten(), texts.flatten().to_numpy().copy()
+        sources[sources < 0] = len(known) + np.arange(len(rare))
+        words = pa.concat_arrays([known, rare.cast(known.type)]).take(sources)
+        return pa.ListArray.from_arrays(words.offsets.take(offsets(texts)), words.values)
 
     return chain_ids(numbers, rare_ids)

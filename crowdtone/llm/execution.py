@@ -20,12 +20,12 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python workers 8 MB at a time from now on, unless the session names a size.
+    """Hand Python workers 4 MB at a time from now on, unless the session names a size.
 
     Workers need many times a batch's size while they take its texts apart.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 class SharedTable:
@@ -37,6 +37,9 @@ class SharedTable:
         with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
             writer.write_batch(pa.record_batch(columns, table.schema))
         self._broadcast = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
+        self._table = None
 
-    def read(self) -> pa.RecordBatch:
-        return pa.ipc.open_stream(self._broadcast.value).read_next_batch()
+    def __getitem__(self, column: str) -> pa.Array:
+        if self._table is None:
+            self._table = pa.ipc.open_stream(self._broadcast.value).read_next_batch()
+        return self._table[column]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crowdtone.llm.execution import use_small_batches
-from crowdtone.llm.rows import text_or_empty
+from crowdtone.llm.lists import offsets
 from crowdtone.llm.vocabulary import Vocabulary
 
 _REMEMBERED_WORDS = 2**18
@@ -42,14 +42,13 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = _word_counter(vocabulary.tokenizer(), whole)
-        for texts in batches:
+        for texts in map(vocabulary.words, batches):
             words = texts.flatten().dictionary_encode()
             counts = np.fromiter(map(count, words.dictionary.to_pylist()), np.int64)
             totals = np.concatenate([[0], counts[words.indices.to_numpy()].cumsum()])
-            ends = texts.offsets.to_numpy()
-            yield pa.array(np.diff(totals[ends - ends[0]]))
+            yield pa.array(np.diff(totals[offsets(texts)]))
 
-    return documents.withColumn("n_tokens", token_count(vocabulary.words(text_or_empty())))
+    return documents.withColumn("n_tokens", token_count("text"))
 
 
 def _word_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[str], int]:

@@ -1,19 +1,14 @@
 """A BPE tokenizer file, and where a text can be cut without changing its tokens."""
 
 import os
-import re
 from pathlib import Path
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Patterns for the words of a text. Both also match at its very end, so every text has a word.
-# For tokenizers that drop white space: cut there, and between a letter and a stop or comma.
-_BARE_WORDS = r"[^\s.,]++(?:(?<=[a-z])|\S*+)|\S++|$"
-# For tokenizers that join white space to the next word: cut before it.
-_SPACED_WORDS = r"(?s).+?(?:(?=\s)(?<=[!-~])|(?!.))|$"
-_PROBE = " It's 12,345.6 km,  or\tso...\n\nÉté (a.m.), naïve!\r\n  end.   x,\n"
+_PROBE = " It's 12,345.6 km,  or\tso...\n\nÉté (a.m.), naïve!\r\n  end.   x,\n"
 
 
 class Vocabulary:
@@ -25,27 +20,62 @@ class Vocabulary:
 
     def __init__(self, path: str, folder: str | None = None):
         folder = os.environ.get("TOKENIZER_DIR", "") if folder is None else folder
-        self._definition = Path(folder, path).read_text(encoding="utf-8")
-        self._word_pattern = _word_pattern(self.tokenizer())
+        self._definition = Path(folder, path).read_bytes()
+        self._drops_space = _drops_space(self.tokenizer())
 
     def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def words(self, text: Column) -> Column:
-        """Parts of the text whose tokens, one part after the other, are those of the text."""
-        return F.regexp_extract_all(text, F.lit(self._word_pattern), 0)
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """Parts of each text whose tokens, one part after the other, are those of the text."""
+        return _words(texts, self._drops_space)
 
 
-def _word_pattern(tokenizer: Tokenizer) -> str:
+def _words(texts: pa.Array, drops_space: bool) -> pa.ListArray:
+    """Cut before runs of ASCII white space.
+
+    If the tokenizer drops that space, so does this, and also cuts off a stop or comma after a small
+    letter; both leave fewer distinct words. If not, runs must stay whole, so there is no cut after
+    a character outside ASCII, which might be white space too.
+    """
+    texts = texts.fill_null("").cast(pa.string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    content = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
+    before, after, ends = content[:-1], content[1:], ends - ends[0]
+    is_cut = np.zeros(len(content) + 1, bool)
+    if drops_space:
+        is_mark = _among(before, "a", "z") & ((after == ord(".")) | (after == ord(",")))
+        is_cut[1:-1] = is_mark | (~_is_space(before) & _is_space(after))
+    else:
+        is_cut[1:-1] = _among(before, "!", "~") & _is_space(after)
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    if drops_space:
+        words = pc.ascii_ltrim_whitespace(words)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, ends), words)
+
+
+def _among(codes: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (codes >= ord(first)) & (codes <= ord(last))
+
+
+def _is_space(codes: np.ndarray) -> np.ndarray:
+    return (codes == ord(" ")) | _among(codes, "\t", "\r")
+
+
+def _drops_space(tokenizer: Tokenizer) -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = " ".join([_PROBE, *added, _PROBE])
-    for pattern in (_BARE_WORDS, _SPACED_WORDS):
-        if ids(probe) == [n for word in re.findall(pattern, probe, re.ASCII) for n in ids(word)]:
-            return pattern
+    for drops_space in (True, False):
+        [words] = _words(pa.array([probe]), drops_space).to_pylist()
+        if ids(probe) == [number for word in words for number in ids(word)]:
+            return drops_space
     raise ValueError("this tokenizer does not encode a text word by word")

@@ -1,10 +1,10 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crowdtone.llm import bpe, queries
@@ -63,20 +63,24 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_words_never_cut_a_token(spark, name):
+def test_words_never_cut_a_token(name):
     vocabulary = Vocabulary(name)
-    text = st.lists(st.sampled_from(AWKWARD_PARTS), min_size=6, max_size=12).map("".join)
 
-    @settings(max_examples=4, deadline=None, database=None)
-    @given(st.lists(text, min_size=60, max_size=60))
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
     def check(texts):
-        [[cuts]] = spark.range(1).select(F.transform(F.lit(texts), vocabulary.words)).collect()
-        for whole, words in zip(texts, cuts):
+        sliced = pa.array(["skipped", *texts], pa.string())[1:]
+        for whole, words in zip(texts, vocabulary.words(sliced).to_pylist(), strict=True):
             assert [n for w in words for n in library_ids(name, w)] == library_ids(name, whole)
 
     check()
 
 
+def test_words_are_as_short_as_the_tokenizer_allows():
+    [words] = Vocabulary(FILES[0]).words(pa.array(["été où,\n\nstop. 1.5"])).to_pylist()
+    assert words == ["été", "où,", "stop", ".", "1.5"]
+
+
 def test_an_entry_that_the_merges_never_reach_is_not_whole():
     entries = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
