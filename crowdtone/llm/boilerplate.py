@@ -61,6 +61,9 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without the ASCII white space around them. Blank lines
     stay. All rows with a null site count as one site. A null text stays null and has no lines, and
     a text that loses all its lines becomes empty. Repeated rows stay repeated.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through
+    under any name but those of the results.
     """
     with scratch_folder(documents.sparkSession) as scratch:
         occurrences = stage(line_occurrences(documents, site), scratch)

@@ -130,7 +130,11 @@ class ExactDeduplicator:
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """The ``decisions`` for a Parquet table as it is now, from a stream that is then discarded."""
+    """The ``decisions`` for a Parquet table as it is now, from a stream that is then discarded.
+
+    Texts of any length are read whole, and an empty table stays empty. Null ids come last, and
+    other columns are ignored.
+    """
     with scratch_folder(spark) as scratch:
         job = ExactDeduplicator(spark, source, scratch)
         job.start().awaitTermination()
@@ -141,6 +145,9 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """Of the documents with equal texts, null and empty included, one with the smallest id.
 
     Locators need stored rows, so the stream reads a temporary copy of the ids and texts.
+
+    Texts of any length are read whole, and an empty table stays empty. Null ids come last, and a
+    repeated row stays once. Other columns pass through under any name.
     """
     with scratch_folder(documents.sparkSession) as scratch:
         job = ExactDeduplicator(documents.sparkSession, f"{scratch}/texts", scratch)

@@ -58,6 +58,9 @@ def plan_mix(
     size is 0, and rows whose quality is not a positive number are drawn last. Null is a source like
     any other; one without a positive weight or without any size gets no copies. Repeated rows are
     separate documents that are drawn one after the other. The same ``seed`` gives the same mix.
+
+    Null and empty texts have no words. Texts of any length are read whole, and an empty table stays
+    empty. Other columns pass through under any name but those of the results.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     quality = (prose_quality() if quality is None else quality).cast("double")

@@ -59,6 +59,9 @@ def assign_shards(
     Shards are runs of the curve whose row counts differ by at most one. Rows in the same cell are
     ordered by id (null first) and text hash, so a crowded cell spans tasks and shards like any
     other stretch. Repeated rows take consecutive slots. The texts are shuffled once.
+
+    Null is the smallest value of a dimension, texts may be null or of any length, and an empty
+    table stays empty. Other columns pass through under any name but those of the results.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

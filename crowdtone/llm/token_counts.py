@@ -35,6 +35,9 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special tokens are added, and the string of one counts as that token. A null or empty text
     has 0 tokens.
+
+    Texts of any length are read whole, and an empty table stays empty. Repeated rows stay repeated.
+    Other columns pass through under any name but ``n_tokens``.
     """
     use_small_batches(documents.sparkSession)
     whole = whole_tokens(vocabulary.tokenizer())

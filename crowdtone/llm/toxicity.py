@@ -57,6 +57,9 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFra
     """Add every row's ``score`` from 0 to 1, without a shuffle.
 
     Equal texts get equal scores. Null and empty texts get that of a text without known terms.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through
+    under any name but ``score``.
     """
     return documents.withColumn("score", _score(documents, model))
 

@@ -52,6 +52,9 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and
     is allowed. Null HTML has no links. Repeated rows stay, and their links count once.
+
+    Pages of any length are read whole, and an empty table stays empty. Other columns pass through
+    under any name but those of the results.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = _lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
