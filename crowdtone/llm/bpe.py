@@ -6,7 +6,7 @@ joined by broadcast: that covers most positions and every hot key. The positions
 go through a shuffle join.
 
 The broadcast joins, of words to ids and of ids to pieces, run on whole Arrow lists in each task.
-Exploding a row per token and collecting the rows again would cost ten times as much.
+Exploding a row per token and collecting the rows again would cost several times as much.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.llm.execution import SharedTable, stage, use_small_batches
+from crowdtone.llm.execution import (
+    SharedTable,
+    release_memory,
+    stage,
+    use_plain_allocator,
+    use_small_batches,
+)
 from crowdtone.llm.lists import offsets, relisted
 from crowdtone.llm.rows import document_key, packed, unpacked
 from crowdtone.llm.vocabulary import Vocabulary
@@ -45,6 +51,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.ListArray.from_arrays(starts, pa.array(ids, pa.int32()))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_plain_allocator()
         for batch in batches:
             counted = vocabulary.words(batch["text"]).flatten().value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
@@ -61,14 +68,17 @@ def encode(
 
     No special tokens are added, and the string of one becomes that token. A null or empty text has
     no ids. Repeated rows stay repeated. ``common_bytes`` bounds the broadcast and not the result.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns pass through
+    under any name but ``token_ids``.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
     with scratch_folder(spark) as scratch:
         table = stage(word_table(documents, vocabulary), scratch)
         is_common = _is_common(table, common_bytes)
-        commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
-        common = SharedTable(spark, commonest_first.select(["word", "ids"]))
+        common = _shared(table.where(is_common))
+        release_memory()
         rows = packed(documents, key=document_key(), words=_join_common(vocabulary, common))
         # For an inner explode, Spark would look the words up twice, once to skip empty lists.
         gaps = rows.select("key", F.posexplode_outer("words.rare").alias("position", "word"))
@@ -77,7 +87,8 @@ def encode(
         rare = stage(filled.agg(in_order.alias("rare_ids")))
     rows = rows.select(F.col("row").dropFields("text").alias("row"), "key", "words.numbers")
     token_ids = _chain_ids(F.col("numbers"), F.col("rare_ids"), common)
-    return unpacked(rows.join(rare, "key", "left"), token_ids=token_ids)
+    # A broadcast would put both Python steps into one task, which doubles an executor's workers.
+    return unpacked(rows.join(rare.hint("merge"), "key", "left"), token_ids=token_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,6 +123,12 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     return level > next(too_many, -1)
 
 
+def _shared(words: DataFrame) -> SharedTable:
+    """The commonest words come first, so that most row numbers are small and compress well."""
+    in_order = words.toArrow().sort_by([("count", "descending")])
+    return SharedTable(words.sparkSession, in_order.select(["word", "ids"]))
+
+
 def _join_common(vocabulary: Vocabulary, common: SharedTable) -> Column:
     """Each word's row in the table or else -1, as ``numbers``, and the ``rare`` words in order."""
 

@@ -1,5 +1,7 @@
 """Keeping the disk and the memory of corpus jobs in bounds."""
 
+import gc
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,28 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python workers 4 MB at a time from now on, unless the session names a size.
+    """Hand Python workers 2 MB at a time from now on, unless the session names a size.
 
     Workers need many times a batch's size while they take its texts apart.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
+def release_memory() -> None:
+    """Give what this Python process has freed back to the machine, which it shares with a JVM."""
+    gc.collect()
+    for backend in pa.supported_memory_backends():
+        getattr(pa, f"{backend}_memory_pool")().release_unused()
+
+
+def use_plain_allocator() -> None:
+    """Let Arrow in this Python worker share the heap of numpy and the tokenizers.
+
+    Its own allocator holds on to several times the memory that a batch needs.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    release_memory()
 
 
 class SharedTable:
@@ -41,5 +59,6 @@ class SharedTable:
 
     def __getitem__(self, column: str) -> pa.Array:
         if self._table is None:
+            use_plain_allocator()
             self._table = pa.ipc.open_stream(self._broadcast.value).read_next_batch()
         return self._table[column]

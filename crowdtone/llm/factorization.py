@@ -40,16 +40,14 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimise the logistic loss by AdaGrad. Without both labels, the score is a constant."""
         random = np.random.default_rng(seed)
-        encoded = texts.flatten().dictionary_encode()
-        lengths = texts.value_lengths().to_numpy()
-        columns, size = encoded.indices.to_numpy(), len(encoded.dictionary)
         rate = (labels.sum() + 0.5) / (len(labels) + 2)
-        seen = np.bincount(columns, minlength=size)
-        positive = np.bincount(columns[np.repeat(labels == 1, lengths)], minlength=size)
+        terms, counts = texts.flatten().value_counts().flatten()
+        in_positives = pc.index_in(texts.filter(labels == 1).flatten(), terms)
+        seen, positive = counts.to_numpy(), np.bincount(in_positives, minlength=len(terms))
         # A term of a single text could only memorise that text.
         kept = (seen > 1) & (0 < labels.sum() < len(labels))
         model = cls(
-            terms=encoded.dictionary.filter(kept),
+            terms=terms.filter(kept),
             salience=_salience(positive[kept], seen[kept], rate),
             weights=np.zeros(kept.sum()),
             factors=random.normal(0, 0.1, (rank, kept.sum())),

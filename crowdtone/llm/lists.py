@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets(lists: pa.ListArray) -> np.ndarray:
@@ -13,5 +14,5 @@ def relisted(items: pa.Array, like: pa.ListArray) -> pa.ListArray:
     """The lists with each item replaced by its counterpart, or dropped if that is null."""
     if not items.null_count:
         return pa.ListArray.from_arrays(offsets(like), items)
-    kept = np.flatnonzero(items.is_valid().to_numpy(zero_copy_only=False))
-    return pa.ListArray.from_arrays(np.searchsorted(kept, offsets(like)), items.drop_null())
+    dropped, ends = pc.indices_nonzero(items.is_null()).to_numpy().view(np.int64), offsets(like)
+    return pa.ListArray.from_arrays(ends - dropped.searchsorted(ends), items.drop_null())

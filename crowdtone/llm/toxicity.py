@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.llm.execution import use_small_batches
+from crowdtone.llm.execution import release_memory, use_small_batches
 from crowdtone.llm.factorization import FactorizationMachine
 from crowdtone.llm.rows import text_or_empty
 
@@ -48,9 +48,11 @@ def train_toxicity(
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.select(text_or_empty().alias("text"), "toxic").distinct()
     hashed = distinct.select(hashed_terms(F.col("text")).alias("terms"), "toxic")
-    examples = sample(hashed).toArrow()
-    terms, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
-    return FactorizationMachine.fit(terms, toxic, seed=seed)
+    terms, toxic = (column.combine_chunks() for column in sample(hashed).toArrow().columns)
+    release_memory()
+    model = FactorizationMachine.fit(terms, toxic.to_numpy(), seed=seed)
+    release_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
