@@ -1,9 +1,9 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), found by meeting in the middle.
 
-Two fingerprints differ in at most r bits only if some variant is within r / 2 flips of both. So each
-distinct fingerprint emits all such variants, and a shuffle on them brings neighbours together. A
-variant can be reached from only as many fingerprints as a fingerprint has variants (2,081 for four
-bits), so no key is hot, however many near copies there are.
+Two fingerprints differ in at most r bits only if some variant is within r / 2 flips of both. So
+each distinct fingerprint emits all such variants, and a shuffle on them brings neighbours together.
+A variant can be reached from only as many fingerprints as a fingerprint has variants (2,081 for
+four bits), so no key is hot, however many near copies there are.
 """
 
 import math
@@ -98,6 +98,8 @@ def simhash_groups(
 
     That ``component_id`` is null only if all ids of the group are. Null, empty and blank texts have
     the fingerprint 0 and are linked like any other. Repeated rows stay repeated.
+
+    Texts of any length are read whole, and an empty table stays empty. Other columns are ignored.
     """
     with scratch_folder(documents.sparkSession) as scratch:
         members = _members(documents, shingle_words, max_distance, scratch)
@@ -108,13 +110,18 @@ def simhash_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row of each of the ``simhash_groups``, with the smallest id."""
+    """One row of each of the ``simhash_groups``, with the smallest id.
+
+    Null ids come last, and a repeated row stays once. Other columns pass through under any name.
+    """
     with scratch_folder(documents.sparkSession) as scratch:
         members = _members(documents, shingle_words, max_distance, scratch)
         return keep_representatives(documents, members)
 
 
-def _members(documents: DataFrame, shingle_words: int, max_distance: int, scratch: str) -> DataFrame:
+def _members(
+    documents: DataFrame, shingle_words: int, max_distance: int, scratch: str
+) -> DataFrame:
     use_small_batches(documents.sparkSession)
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     rows = stage(documents.select(document_key().alias("key"), fingerprint), scratch)
@@ -164,16 +171,20 @@ def _packed_variants(
 def _collisions(bucket: pa.Table, flips: np.ndarray) -> pa.Table:
     """Pair the fingerprints that share a variant with the one nearest to it, not with each other.
 
-    Any two within an even distance are both within it of that one. Two within an odd distance also
-    meet in a variant that is nearer to one of them, where the same holds.
+    Two fingerprints share many variants, but are reported only halfway between them, where the
+    nearer has flipped the lower bits. If a third is nearer still, each of the two forms a closer
+    pair with it, or an equally close one of smaller values, so by induction they stay connected.
     """
     variants = np.frombuffer(b"".join(bucket["variants"].to_pylist()), np.uint64)
     numbers = np.frombuffer(b"".join(bucket["flips"].to_pylist()), np.uint16)
     order = np.argsort(variants)
     repeats = np.flatnonzero(np.diff(variants[order]) == 0)
     shared = order[np.union1d(repeats, repeats + 1)]
-    shared = shared[np.lexsort((numbers[shared], variants[shared]))]
-    origins = (variants[shared] ^ flips[numbers[shared]]).view(np.int64)
-    nearest = origins[np.searchsorted(variants[shared], variants[shared])]
-    pairs = np.sort(np.stack([origins, nearest])[:, origins != nearest], axis=0)
+    variants, masks = variants[shared], flips[numbers[shared]]
+    order = np.lexsort((variants ^ masks, np.bitwise_count(masks), variants))
+    variants, masks = variants[order], masks[order]
+    nearest = masks[np.searchsorted(variants, variants)]
+    is_halfway = np.bitwise_count(masks) <= np.bitwise_count(nearest) + 1
+    is_reported = is_halfway & (nearest < (masks & -masks))
+    pairs = np.sort((variants ^ [masks, nearest]).view(np.int64)[:, is_reported], axis=0)
     return pa.table({"a": pairs[0], "b": pairs[1]})
