@@ -3,7 +3,8 @@
 The members of a bucket are not paired with each other. A few pivots are compared with the members
 of other classes, and then leave the bucket. That repeats, with more pivots each time, until every
 bucket holds one class. A crowd of near copies thus costs about one comparison each, and the classes
-are still those that verifying all pairs of every bucket would give.
+are still those that verifying all pairs of every bucket would give. The price is a bucket of
+texts that are alike in length and in a long passage, but not near: those do all meet each other.
 """
 
 from os.path import commonprefix
@@ -27,11 +28,16 @@ _TEXT_BROADCAST_SHARE = 0.1
 
 
 def fingerprint_documents(documents: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """Every row's ``key``, ``text``, the ``digest`` of that text, and its ``fingerprint``."""
+    """Every row's ``key`` and ``text``, with that text's ``length``, ``digest`` and fingerprint."""
     use_small_batches(documents.sparkSession)
     rows = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
-    digest, fingerprint = F.unhex(F.sha2("text", 256)), embedding.fingerprint(F.col("text"))
-    return rows.withColumns({"digest": digest, "fingerprint": fingerprint})
+    return rows.withColumns(
+        {
+            "length": F.length("text"),
+            "digest": F.unhex(F.sha2("text", 256)),
+            "fingerprint": embedding.fingerprint(F.col("text")),
+        }
+    )
 
 
 def edit_classes(
@@ -48,31 +54,35 @@ def edit_classes(
     included, are always in one class. Repeated rows stay repeated.
 
     ``fingerprints`` may hold the result of ``fingerprint_documents``, whose other columns are kept.
+
+    Texts of any length are read whole, and an empty table stays empty. Null ids come last, and the
+    documents' other columns are ignored.
     """
     if fingerprints is None:
         fingerprints = fingerprint_documents(documents, embedding)
     with scratch_folder(documents.sparkSession) as scratch:
         rows = stage(fingerprints.drop("text"), scratch)
-        firsts = F.min("key").alias("node"), F.first("fingerprint").alias("fingerprint")
-        texts = stage(rows.groupBy("digest").agg(*firsts, F.count("*").alias("rows")), scratch)
+        firsts = (F.first(name).alias(name) for name in ("fingerprint", "length"))
+        copies = F.min("key").alias("node"), F.count("*").alias("rows")
+        texts = stage(rows.groupBy("digest").agg(*firsts, *copies), scratch)
         buckets = F.explode(embedding.band_keys(F.col("fingerprint"))).alias("bucket")
-        members = texts.select(buckets, "node")
+        members = texts.select(buckets, "node", "length")
         shared = stage(members.groupBy("bucket").count().where("count > 1").drop("count"), scratch)
         members = Lookup(shared).join(members, shared, ["bucket"], ["node"], "semi")
+        members = stage(members, scratch)
+        verifier = _Verifier(documents, members, max_edits, min_similarity, scratch)
         stars, pivot_count = texts.select("node", F.col("node").alias("root")).limit(0), 1
         while not (members := _undecided(members, stars, scratch)).isEmpty():
             outsiders = members.where(F.col("root") != F.col("largest")).drop("largest")
             pivots = stage(top_per_group(outsiders, ["bucket"], ["node"], pivot_count), scratch)
-            pairs = stage(_pairs(members, pivots), scratch)
-            links = _verified(pairs, documents, max_edits, min_similarity, scratch)
-            stars = connected_components(links.union(stars), scratch)
-            members = members.join(pivots, ["bucket", "node"], "anti").select("bucket", "node")
+            stars = connected_components(verifier.links(members, pivots).union(stars), scratch)
+            members = members.join(pivots, ["bucket", "node"], "anti").drop("root", "largest")
             pivot_count *= _PIVOT_GROWTH
         classes = texts.join(stars, "node", "left").where("rows > 1 or root is not null")
         classes = stage(classes.select("digest", F.coalesce("root", "node").alias("root")), scratch)
         classed = Lookup(classes).join(rows, classes, ["digest"], ["key"], "left")
         ids = {"doc_id": F.col("key.doc_id"), "class_id": F.coalesce("root", "key")["doc_id"]}
-        return stage(classed.withColumns(ids).drop("digest", "key", "root"))
+        return stage(classed.withColumns(ids).drop("length", "digest", "key", "root"))
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -108,29 +118,53 @@ def _undecided(members: DataFrame, stars: DataFrame, scratch: str) -> DataFrame:
     return stage(Lookup(mixed).join(rooted, mixed, ["bucket"], ["node"]), scratch)
 
 
-def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    pivots = pivots.selectExpr("bucket", "node as pivot", "root as pivot_root")
-    met = Lookup(pivots).join(members, pivots, ["bucket"], ["node"]).where("root != pivot_root")
-    ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
-    return met.select(*ends).distinct()
-
-
-def _verified(
-    pairs: DataFrame, documents: DataFrame, max_edits: int, min_similarity: float, scratch: str
-) -> DataFrame:
-    def is_near(one: str, other: str) -> bool:
-        allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
-        return within_edits(one, other, min(max_edits, allowed))
-
-    @F.arrow_udf("boolean")
-    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(is_near, ones.to_pylist(), others.to_pylist()), pa.bool_())
-
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")))
-    texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
-    texts = stage(texts.join(wanted, "key", "semi").distinct(), scratch)
-    lookup = Lookup(texts, _TEXT_BROADCAST_SHARE)
-    pairs = spread(pairs, "a", "b", tasks=pairs.count() / _PAIRS_PER_TASK)
-    pairs = lookup.join(pairs, texts.toDF("a", "a_text"), ["a"], ["b"])
-    pairs = lookup.join(pairs, texts.toDF("b", "b_text"), ["b"], ["a"])
-    return pairs.where(are_near("a_text", "b_text")).select("a", "b")
+class _Verifier:
+    """Reads the texts of the candidates once, and compares no two of them twice."""
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        candidates: DataFrame,
+        max_edits: int,
+        min_similarity: float,
+        scratch: str,
+    ):
+        wanted = broadcast_if_small(candidates.select("node"))
+        texts = documents.select(document_key().alias("node"), text_or_empty().alias("text"))
+        self._texts = stage(texts.join(wanted, "node", "semi").distinct(), scratch)
+        self._lookup = Lookup(self._texts, _TEXT_BROADCAST_SHARE)
+        longer = F.greatest("length", "pivot_length")
+        self._limit = F.least(F.lit(max_edits), F.floor((1 - min_similarity) * longer + 1e-9))
+        self._scratch, self._tried = scratch, []
+
+    def links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        """The near pairs (a, b) of a pivot and a member of its bucket that is in another class."""
+
+        @F.arrow_udf("boolean")
+        def are_near(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
+            columns = (column.to_pylist() for column in (ones, others, limits))
+            return pa.array(map(within_edits, *columns), pa.bool_())
+
+        pairs = self._new_pairs(members, pivots)
+        pairs = spread(pairs, "a", "b", tasks=pairs.count() / _PAIRS_PER_TASK)
+        pairs = self._lookup.join(pairs, self._texts.toDF("a", "a_text"), ["a"], ["b"])
+        pairs = self._lookup.join(pairs, self._texts.toDF("b", "b_text"), ["b"], ["a"])
+        return pairs.where(are_near("a_text", "b_text", "limit")).select("a", "b")
+
+    def _new_pairs(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        pivots = pivots.selectExpr(
+            "bucket", "node AS pivot", "root AS pivot_root", "length AS pivot_length"
+        )
+        met = (
+            Lookup(pivots)
+            .join(members, pivots, ["bucket"], ["node"])
+            # A smaller member outside the largest class is a pivot too, and makes this pair itself.
+            .where("root != pivot_root AND (node > pivot OR root = largest)")
+            .where(F.abs(F.col("length") - F.col("pivot_length")) <= self._limit)
+        )
+        ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+        pairs = met.select(*ends, self._limit.alias("limit")).distinct()
+        for earlier in self._tried:
+            pairs = pairs.join(earlier, pairs.columns, "anti")
+        self._tried.append(stage(pairs, self._scratch))
+        return self._tried[-1]
