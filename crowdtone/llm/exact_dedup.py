@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdtone.llm.execution import stage
 from crowdtone.llm.rows import document_key, keep_representatives, text_or_empty
 from crowdtone.operators.joins import Lookup, broadcast_if_small
+from crowdtone.session import unless_set
 from crowdtone.storage import files
 from crowdtone.storage.workspace import scratch_folder
 from crowdtone.streaming import runner
@@ -152,7 +153,9 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     with scratch_folder(documents.sparkSession) as scratch:
         job = ExactDeduplicator(documents.sparkSession, f"{scratch}/texts", scratch)
         documents.select(F.col("doc_id").cast("long"), "text").write.parquet(job.source)
-        job.start().awaitTermination()
+        # Open state stores would hold on to the executors' memory during whatever comes next.
+        with unless_set(job.spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+            job.start().awaitTermination()
         return keep_representatives(documents, job.members())
 
 

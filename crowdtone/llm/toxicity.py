@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtone.llm.execution import release_memory, use_small_batches
+from crowdtone.llm.execution import release_memory, use_plain_allocator, use_small_batches
 from crowdtone.llm.factorization import FactorizationMachine
 from crowdtone.llm.rows import text_or_empty
 
@@ -78,6 +78,7 @@ def _score(documents: DataFrame, model: FactorizationMachine) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        use_plain_allocator()
         return (pa.array(model.predict(terms)) for terms in batches)
 
     return toxicity(hashed_terms(text_or_empty()))
