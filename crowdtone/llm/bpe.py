@@ -10,7 +10,6 @@ Exploding a row per token and collecting the rows again would cost several times
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,8 @@ from crowdtone.llm.vocabulary import Vocabulary
 from crowdtone.storage.workspace import scratch_folder
 
 COMMON_WORD_BYTES = 32 * 2**20
+# The words of the last few percent of all positions occur too seldom to repay a broadcast.
+_COMMON_SHARE = 0.97
 _WORDS_PER_CALL = 500
 
 
@@ -117,10 +118,13 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     """A test for the most frequent words that fit into the budget, from a histogram of counts."""
     level = F.floor(8 * F.log2("count"))
     size = F.octet_length("word") + 4 * F.size("ids") + 8
-    histogram = sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
-    totals = accumulate(size for _, size in histogram)
-    too_many = (rung for (rung, _), total in zip(histogram, totals) if total > budget)
-    return level > next(too_many, -1)
+    histogram = table.groupBy(level).agg(F.sum(size), F.sum("count")).collect()
+    positions = _COMMON_SHARE * sum(count for _, _, count in histogram)
+    for rung, rung_bytes, count in sorted(histogram, reverse=True):
+        budget, positions = budget - rung_bytes, positions - count
+        if budget < 0 or positions < 0:
+            return level > rung
+    return F.lit(True)
 
 
 def _shared(words: DataFrame) -> SharedTable:
