@@ -3,8 +3,9 @@
 import math
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtone.storage import files
@@ -13,6 +14,7 @@ _MIN_FILE_ROWS = 10_000
 _MAX_FILE_ROWS = 1_000_000
 # Range boundaries come from a sample, so files are planned with room to spare.
 _PLANNED_FILL = 0.8
+_PARALLEL_FILE_CALLS = 32
 
 
 class Replay:
@@ -55,10 +57,12 @@ class Replay:
         spark, held, released = self._spark, f"{self._folder}/held", f"{self._folder}/released"
         waiting = sorted(files.list_names(spark, held), key=_file_order)
         count = math.ceil(share * len(waiting) / self._files_per_batch) * self._files_per_batch
-        # A file stream takes the oldest files first, so each is dated one second after the last.
-        for second, name in enumerate(waiting[:count], len(files.list_names(spark, released)) + 1):
-            files.set_modified(spark, f"{held}/{name}", second * 1000)
-            files.move(spark, f"{held}/{name}", f"{released}/{name}")
+        if count >= len(waiting) and not files.exists(spark, released):
+            files.move(spark, held, released)
+        else:
+            files.make_folder(spark, released)
+            for name in waiting[:count]:
+                files.move(spark, f"{held}/{name}", f"{released}/{name}")
         options = {"maxFilesPerTrigger": self._files_per_batch, **files.ANY_FILE_AGE}
         return spark.readStream.schema(self._schema).options(**options).parquet(released)
 
@@ -83,10 +87,21 @@ def _cut(
     )
     file_limit = max_batch_rows // per_batch if max_batch_rows else 0
     ordered.write.option("maxRecordsPerFile", file_limit).parquet(f"{folder}/held")
-    files.make_folder(spark, f"{folder}/released")
+    _date_in_order(spark, f"{folder}/held")
     files.write_text(spark, f"{folder}/files-per-batch", str(per_batch))
 
 
+def _date_in_order(spark: SparkSession, folder: str) -> None:
+    """A file stream takes the oldest files first, so each is dated one second after the last."""
+
+    def date(name: str, second: int) -> None:
+        files.set_modified(spark, f"{folder}/{name}", second * 1000)
+
+    names = sorted(files.list_names(spark, folder), key=_file_order)
+    with ThreadPoolExecutor(_PARALLEL_FILE_CALLS) as pool:
+        list(pool.map(date, names, range(1, len(names) + 1)))
+
+
 def _file_order(name: str) -> tuple[int, ...]:
     """The task and file numbers in a name such as ``part-00012-<job>-c003.snappy.parquet``."""
     return tuple(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))

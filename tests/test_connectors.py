@@ -15,6 +15,7 @@ from crowdtone.sinks import search_index
 from crowdtone.sinks.targets import ENTITIES
 from crowdtone.sources.replay import Replay
 from crowdtone.sources.topics import FolderTopic, KafkaTopic, StoredTopic
+from crowdtone.storage import files
 from crowdtone.storage.tables import AppendTable, SchemaConflict
 from crowdtone.streaming.enrichment import replay_backlog
 from crowdtone.streaming.runner import Progress, start
@@ -53,6 +54,17 @@ def test_a_replay_is_ordered_and_bounded_even_within_a_run_of_equal_values(spark
     assert [n for batch in first + second for n in batch] == values(rows, "n")
 
 
+def test_a_whole_replay_is_released_in_order_by_one_rename(spark, tmp_path, monkeypatch):
+    rows = spark.range(60, 0, -1, 3).toDF("n")
+    replay = Replay(rows, "n", str(tmp_path / "replay"), batches=4)
+    monkeypatch.setattr(files, "move", Mock(wraps=files.move))
+    first, again = (drain(replay.stream(), tmp_path / "progress", "n") for _ in range(2))
+    assert len(first) == 4 and [n for batch in first for n in batch] == values(rows, "n")
+    moved = [call.args[1] for call in files.move.call_args_list]
+    assert [path for path in moved if "/replay/" in path] == [f"{tmp_path}/replay/held"]
+    assert again == []
+
+
 def test_a_backlog_is_drained_once_in_bounded_batches(spark, tmp_path):
     stored = frame(spark, "topic_records", [record(n * n, id="same") for n in range(25, 0, -1)])
     table = AppendTable(spark, str(tmp_path / "parsed"))
