@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtone.llm import exact_dedup, mixing, queries, simhash, toxicity
 from crowdtone.llm.execution import stage
+from crowdtone.storage.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder."""
+    """Apply all stages to the folder's ``documents``. Only the last one's output stays stored."""
     docs = queries.read_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (apply for _, apply in STAGES)
+    with scratch_folder(spark) as scratch:
+        for apply in earlier:
+            docs = stage(apply(spark, docs, sf_dir), scratch)
+        return stage(last(spark, docs, sf_dir))

@@ -2,6 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from crowdtone.storage import files
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
 from tests.llm.test_tokens import FILES, library_ids
@@ -39,3 +40,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     store_labels(tmp_path, {})
     assert records(corpus_pipeline.run(spark, corpus.store(tmp_path, []))) == []
+
+
+def test_only_the_last_output_stays_stored(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def pass_on(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 3)
+    rows = [document(1, prose(1))]
+    assert records(corpus_pipeline.run(spark, corpus.store(tmp_path, rows))) == rows
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False]
