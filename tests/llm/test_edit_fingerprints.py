@@ -39,6 +39,15 @@ def test_bounded_distance_matches_the_full_table(one, other, limit):
     assert within_edits(one, other, limit) == (levenshtein(one, other) <= limit)
 
 
+def test_the_limit_is_exact_for_few_edits_and_for_many():
+    for edits in (1, 3, 10, 40, 80, 120):
+        for text in (prose(edits, 40), "ab😀" * 50):
+            other = edited(text, edits, edits)
+            distance = levenshtein(text, other)
+            assert within_edits(text, other, distance)
+            assert not within_edits(other, text, distance - 1)
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     texts, embedding = [prose(1), "", prose(2, 900), "😀", prose(1)], EditEmbedding()
     together = embedding.embed(texts)
