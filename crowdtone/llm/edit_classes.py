@@ -7,8 +7,7 @@ are still those that verifying all pairs of every bucket would give. The price i
 texts that are alike in length and in a long passage, but not near: those do all meet each other.
 """
 
-from os.path import commonprefix
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from crowdtone.storage.workspace import scratch_folder
 _PIVOT_GROWTH = 16
 _PAIRS_PER_TASK = 500
 _TEXT_BROADCAST_SHARE = 0.1
+_COLUMNS_PER_BLOCK = 128
 
 
 def fingerprint_documents(documents: DataFrame, embedding: EditEmbedding) -> DataFrame:
@@ -43,15 +43,15 @@ def fingerprint_documents(documents: DataFrame, embedding: EditEmbedding) -> Dat
 def edit_classes(
     documents: DataFrame,
     embedding: EditEmbedding = EditEmbedding(),
-    max_edits: int = 100,
+    max_edits: int | None = None,
     min_similarity: float = 0.8,
     fingerprints: DataFrame | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, and the smallest id in its class, ``class_id``.
 
     Two texts are linked if they share a band, and their Levenshtein distance is at most
-    ``max_edits`` and at most 1 - ``min_similarity`` of the longer. Equal texts, null and empty ones
-    included, are always in one class. Repeated rows stay repeated.
+    1 - ``min_similarity`` of the longer, and at most ``max_edits`` if that is given. Equal texts,
+    null and empty ones included, are always in one class. Repeated rows stay repeated.
 
     ``fingerprints`` may hold the result of ``fingerprint_documents``, whose other columns are kept.
 
@@ -86,25 +86,46 @@ def edit_classes(
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit`` (Ukkonen, 1985).
+    """Whether the Levenshtein distance is at most ``limit`` (Myers, 1999; Ukkonen, 1985).
 
-    For each number of edits, this keeps how far into ``one`` each diagonal of the table gets.
+    A column of the table is the distance in its ``top`` row and two sets of bits: the rows at which
+    the distance rises, and those at which it falls. Only the rows that a path within the limit can
+    cross are kept.
     """
-    goal = len(other) - len(one)
-    reached = {0: -1}
-    for edits in range(limit + 1):
-        spare, before, reached = limit - edits, reached.get, {}
-        low, high = max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other))
-        for shift in range(low, high + 1):
-            end = min(len(one), len(other) - shift)
-            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -2))
-            while at < end and one[at] == other[at + shift]:
-                left, right = one[at : at + 64], other[at + shift : at + shift + 64]
-                at += len(left if left == right else commonprefix([left, right]))
-            reached[shift] = min(at, end)
-        if not reached or reached.get(goal) == len(one):
-            return bool(reached)
-    return False
+    shorter, longer = sorted((one, other), key=len)
+    gap = len(longer) - len(shorter)
+    slack = (limit - gap) // 2
+    top = at_top = falls = done = 0
+    bottom, rises = gap, (1 << gap) - 1
+
+    def distance_at(row: int) -> int:
+        above = (1 << (row - top)) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    # Along the diagonal that ends in the answer, each column adds one edit or none.
+    while (so_far := distance_at(done + gap)) <= limit < so_far + len(shorter) - done:
+        block = shorter[done : done + _COLUMNS_PER_BLOCK]
+        first, last = max(0, done - slack), min(len(longer), done + len(block) + gap + slack)
+        at_top = distance_at(first) + len(block)
+        rises |= ((1 << (last - bottom)) - 1) << (bottom - top)
+        rises, falls = rises >> (first - top), falls >> (first - top)
+        top, bottom, done = first, last, done + len(block)
+        rows, places = (1 << (bottom - top)) - 1, _places(set(block), longer[top:bottom])
+        for letter in block:
+            matches = places[letter]
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            grows = ((falls | (rows ^ (level | rises))) << 1) | 1
+            rises, falls = ((level & rises) << 1) | (rows ^ (level | grows)), level & grows
+        rises, falls = rises & rows, falls & rows
+    return so_far <= limit
+
+
+def _places(letters: set[str], text: str) -> dict[str, int]:
+    """For each letter, a number whose bits say where the text has it."""
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    is_there = np.fromiter(map(ord, letters), np.uint32)[:, None] == code_points
+    bits = np.packbits(is_there, axis=1, bitorder="little")
+    return {letter: int.from_bytes(row, "little") for letter, row in zip(letters, bits)}
 
 
 def _undecided(members: DataFrame, stars: DataFrame, scratch: str) -> DataFrame:
@@ -125,7 +146,7 @@ class _Verifier:
         self,
         documents: DataFrame,
         candidates: DataFrame,
-        max_edits: int,
+        max_edits: int | None,
         min_similarity: float,
         scratch: str,
     ):
@@ -134,7 +155,8 @@ class _Verifier:
         self._texts = stage(texts.join(wanted, "node", "semi").distinct(), scratch)
         self._lookup = Lookup(self._texts, _TEXT_BROADCAST_SHARE)
         longer = F.greatest("length", "pivot_length")
-        self._limit = F.least(F.lit(max_edits), F.floor((1 - min_similarity) * longer + 1e-9))
+        limit = F.floor((1 - min_similarity) * longer + 1e-9)
+        self._limit = limit if max_edits is None else F.least(limit, F.lit(max_edits))
         self._scratch, self._tried = scratch, []
 
     def links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:

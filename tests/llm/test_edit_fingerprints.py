@@ -9,7 +9,7 @@ from crowdtone.llm.edit_classes import edit_classes, within_edits
 from crowdtone.llm.edit_fingerprints import EditEmbedding
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, values
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -48,6 +48,15 @@ def test_the_limit_is_exact_for_few_edits_and_for_many():
             assert not within_edits(other, text, distance - 1)
 
 
+def test_the_limit_is_exact_when_passages_come_and_go():
+    text, passage = prose(1, 80), prose(2, 25)
+    others = passage + text, text + passage, passage + text[:300], text[200:] + text[:200], passage
+    for other in others:
+        distance = levenshtein(text, other)
+        assert within_edits(text, other, distance)
+        assert not within_edits(text, other, distance - 1)
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     texts, embedding = [prose(1), "", prose(2, 900), "😀", prose(1)], EditEmbedding()
     together = embedding.embed(texts)
@@ -85,6 +94,22 @@ def test_classes_are_those_of_verifying_all_pairs_in_every_bucket(spark):
     assert_same_rows(edit_classes(corpus.frame(spark, rows), embedding, max_edits=2), expected)
 
 
+def test_long_texts_may_differ_by_a_fifth_and_no_more(spark):
+    # Made-up changes at the end, of just a fifth of the longer text and of one character more.
+    texts = [prose(seed, 1_000)[:4_000] for seed in range(5)]
+    copies = [
+        texts[0] + "#" * 101,
+        texts[1] + "#" * 1_000,
+        texts[2][:3_200] + "#" * 800,
+        texts[3] + "#" * 1_001,
+        texts[4][:3_199] + "#" * 801,
+    ]
+    documents = corpus.frame(spark, [document(*row) for row in enumerate(texts + copies)])
+    # Tiny bands make all the copies candidates, so that the verification alone decides.
+    found = edit_classes(documents, EditEmbedding(band_size=2))
+    assert values(found, "doc_id", "class_id")[5:] == [(5, 0), (6, 1), (7, 2), (8, 8), (9, 9)]
+
+
 def test_odd_rows(spark, no_broadcasts):
     rows = [*corpus.odd_documents(), document(12, edited(prose(10, 30_000), 5, 0))]
     classes = {2: 1, 12: 9}
