@@ -1,4 +1,4 @@
-"""Classes of texts a few edits apart: candidates from shared bands, verified by edit distance.
+"""Classes of near copies: candidates from shared bands, verified by edit distance.
 
 The members of a bucket are not paired with each other. A few pivots are compared with the members
 of other classes, and then leave the bucket. That repeats, with more pivots each time, until every
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crowdtone.llm.edit_fingerprints import EditEmbedding
 from crowdtone.llm.execution import stage, use_small_batches
 from crowdtone.llm.rows import document_key, text_or_empty
+from crowdtone.llm.snippet_bands import SnippetBands
 from crowdtone.operators.components import connected_components
 from crowdtone.operators.joins import Lookup, broadcast_if_small
 from crowdtone.operators.partitioning import spread
@@ -46,12 +47,14 @@ def edit_classes(
     max_edits: int | None = None,
     min_similarity: float = 0.8,
     fingerprints: DataFrame | None = None,
+    snippets: SnippetBands = SnippetBands(),
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, and the smallest id in its class, ``class_id``.
 
-    Two texts are linked if they share a band, and their Levenshtein distance is at most
-    1 - ``min_similarity`` of the longer, and at most ``max_edits`` if that is given. Equal texts,
-    null and empty ones included, are always in one class. Repeated rows stay repeated.
+    Two texts are linked if they share a band of ``embedding`` or of ``snippets``, and their
+    Levenshtein distance is at most 1 - ``min_similarity`` of the longer, and at most ``max_edits``
+    if that is given. Equal texts, null and empty ones included, are always in one class. Repeated
+    rows stay repeated.
 
     ``fingerprints`` may hold the result of ``fingerprint_documents``, whose other columns are kept.
 
@@ -65,11 +68,7 @@ def edit_classes(
         firsts = (F.first(name).alias(name) for name in ("fingerprint", "length"))
         copies = F.min("key").alias("node"), F.count("*").alias("rows")
         texts = stage(rows.groupBy("digest").agg(*firsts, *copies), scratch)
-        buckets = F.explode(embedding.band_keys(F.col("fingerprint"))).alias("bucket")
-        members = texts.select(buckets, "node", "length")
-        shared = stage(members.groupBy("bucket").count().where("count > 1").drop("count"), scratch)
-        members = Lookup(shared).join(members, shared, ["bucket"], ["node"], "semi")
-        members = stage(members, scratch)
+        members = _bucket_members(documents, texts, embedding, snippets, scratch)
         verifier = _Verifier(documents, members, max_edits, min_similarity, scratch)
         stars, pivot_count = texts.select("node", F.col("node").alias("root")).limit(0), 1
         while not (members := _undecided(members, stars, scratch)).isEmpty():
@@ -128,6 +127,30 @@ def _places(letters: set[str], text: str) -> dict[str, int]:
     return {letter: int.from_bytes(row, "little") for letter, row in zip(letters, bits)}
 
 
+def _bucket_members(
+    documents: DataFrame,
+    texts: DataFrame,
+    embedding: EditEmbedding,
+    snippets: SnippetBands,
+    scratch: str,
+) -> DataFrame:
+    """The ``node`` and ``length`` of the texts in each ``bucket`` that holds several.
+
+    Near copies share many bands. Of buckets with the same members, one stands for all.
+    """
+    bands = snippets.band_keys(F.col("text")).alias("bands")
+    banded = documents.select(document_key().alias("node"), bands).dropDuplicates(["node"])
+    with scratch_folder(documents.sparkSession) as working:
+        banded = stage(texts.join(stage(banded, working), "node"), working)
+        buckets = F.explode(F.concat(embedding.band_keys(F.col("fingerprint")), "bands"))
+        members = banded.select(buckets.alias("bucket"), "node", "length")
+        roll = F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
+        shared = members.groupBy("bucket").agg(*roll).where("size > 1")
+        shared = shared.groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
+        shared = stage(shared.select("bucket"), working)
+        return stage(Lookup(shared).join(members, shared, ["bucket"], ["node"], "semi"), scratch)
+
+
 def _undecided(members: DataFrame, stars: DataFrame, scratch: str) -> DataFrame:
     """The members of buckets with several classes: their ``root``, and that of the ``largest``."""
     rooted = members.join(broadcast_if_small(stars), "node", "left")

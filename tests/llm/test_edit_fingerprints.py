@@ -2,11 +2,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crowdtone.llm.edit_classes import edit_classes, within_edits
 from crowdtone.llm.edit_fingerprints import EditEmbedding
+from crowdtone.llm.snippet_bands import SnippetBands
 from tests.llm import corpus
 from tests.llm.corpus import document, prose
 from tests.support import assert_same_rows, values
@@ -29,6 +31,15 @@ def edited(text: str, edits: int, seed: int) -> str:
     return text
 
 
+def reworded(text: str, share: float, seed: int) -> str:
+    """A made-up copy in which that share of the words is dropped, replaced or added to."""
+    rng, words = random.Random(seed), text.split()
+    for at in rng.sample(range(len(words)), max(1, round(share * len(words)))):
+        new = prose(rng.getrandbits(32), 1)
+        words[at] = rng.choice(["", new, f"{words[at]} {new}"])
+    return " ".join(filter(None, words))
+
+
 def share_a_band(embedding: EditEmbedding, one: np.ndarray, other: np.ndarray) -> bool:
     return (one == other).reshape(-1, embedding.band_size).all(axis=1).any()
 
@@ -80,10 +91,11 @@ def test_classes_are_those_of_verifying_all_pairs_in_every_bucket(spark):
     embedding = EditEmbedding(walks=2, bands=1, band_size=2)
     rows = [document(n, edited(prose(n % 3, 6), n % 5, n)) for n in range(45)]
     prints = embedding.embed([row["text"] for row in rows])
+    snippets = SnippetBands().keys([row["text"] for row in rows])
     links = [
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
-        if share_a_band(embedding, prints[a], prints[b])
+        if (share_a_band(embedding, prints[a], prints[b]) or any(snippets[a] == snippets[b]))
         and levenshtein(rows[a]["text"], rows[b]["text"]) <= 2
     ]
     expected = [
@@ -110,6 +122,28 @@ def test_long_texts_may_differ_by_a_fifth_and_no_more(spark):
     assert values(found, "doc_id", "class_id")[5:] == [(5, 0), (6, 1), (7, 2), (8, 8), (9, 9)]
 
 
+@pytest.mark.parametrize("words", [30, 300, 2_000])
+def test_copies_with_edited_words_are_found(spark, words):
+    texts = [prose(seed, words) for seed in range(60)]
+    copies = [reworded(text, (0.03, 0.08, 0.15)[n % 3], n) for n, text in enumerate(texts)]
+    documents = corpus.frame(spark, [document(*row) for row in enumerate(texts + copies)])
+    classes = dict(values(edit_classes(documents), "doc_id", "class_id"))
+    pairs = enumerate(zip(texts, copies))
+    near = {n for n, pair in pairs if within_edits(*pair, max(map(len, pair)) // 5)}
+    found = {n for n in range(60) if classes[60 + n] == n}
+    assert len(near) > 50 and found <= near
+    assert len(found) >= 0.9 * len(near)
+    assert len(set(classes.values())) == 120 - len(found)
+
+
+def test_snippet_bands_depend_on_their_text_alone_and_on_all_of_it():
+    texts, snippets = [prose(1), "", "😀", prose(2, 3_000)], SnippetBands()
+    together = snippets.keys(texts)
+    assert all((snippets.keys([text])[0] == row).all() for text, row in zip(texts, together))
+    [other_end] = snippets.keys([texts[-1][:-1_000] + prose(3, 500)[:1_000].upper()])
+    assert 0.5 < (other_end == together[-1]).mean() < 1
+
+
 def test_odd_rows(spark, no_broadcasts):
     rows = [*corpus.odd_documents(), document(12, edited(prose(10, 30_000), 5, 0))]
     classes = {2: 1, 12: 9}
