@@ -79,15 +79,16 @@ def propagate(
 
     Each seed (host, verdict) starts with a mass of 1. At every step a host passes the ``damping``
     share of what it received to its neighbours in equal parts, and scores the rest. Mass that has
-    nowhere to go is lost. The steps end when no more than ``tolerance`` of all mass still moves.
+    nowhere to go is lost. The steps end when a mass of at most ``tolerance`` still moves, so no
+    score falls short by more than that, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
     with scratch_folder(links.sparkSession) as scratch:
         steps = _steps(stage(links.distinct(), scratch), scratch)
         arrived = [stage(seeds.distinct().withColumn("mass", F.lit(1.0)), scratch)]
-        moving = total = arrived[0].count()
-        while moving > tolerance * total:
+        moving = arrived[0].count()
+        while moving > tolerance:
             sent = Lookup(arrived[-1]).join(steps, arrived[-1], ["verdict", "host"], ["neighbour"])
             mass = F.sum(damping * F.col("mass") / F.col("degree")).alias("mass")
             received = sent.groupBy("verdict", F.col("neighbour").alias("host")).agg(mass)

@@ -46,6 +46,17 @@ def test_hosts_are_judged_by_what_they_link_to(spark):
     assert blocked == ["bad.test", "farm.test", "feeder.test"]
 
 
+def test_unrelated_seeds_do_not_shorten_the_reach_of_distrust(spark):
+    links = {"b.test": '<a href="//a.test">', "c.test": '<a href="//b.test">'}
+    pages = spark.createDataFrame([(f"http://{h}/", html) for h, html in links.items()], PAGES)
+    hosts = ["a.test", *(f"{n}.test" for n in range(9_999))]
+    seeds = spark.createDataFrame([(host, BLOCK) for host in hosts], ["host", "verdict"])
+    assert values(filter_urls(pages, [], seeds), "host", "verdict", "distrust") == [
+        ("b.test", BLOCK, pytest.approx(0.15 * 0.85)),
+        ("c.test", BLOCK, pytest.approx(0.15 * 0.85**2)),
+    ]
+
+
 def test_scores_solve_the_pagerank_equations(spark, no_broadcasts):
     edges = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 1), (4, 3), (0, 3)]
     linked = np.zeros((5, 5))
