@@ -16,7 +16,7 @@ from crowdtone.storage.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
-BOILERPLATE_SITES = 10
+BOILERPLATE_SITES = 4
 SHARDS = 8
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 SHINGLE_WORDS = 4
@@ -91,7 +91,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources have."""
+    """Every document without the lines that four or more sources have."""
     documents = read_table(spark, data_dir).select("doc_id", "source", "text")
     return remove_boilerplate(documents, F.col("source"), BOILERPLATE_SITES)
 

@@ -15,6 +15,24 @@ def test_matches_sql(spark, corpus_dir, empty_dir):
     assert any(row["removed_lines"] for row in expected)
 
 
+def test_licence_lines_go_and_rarer_lines_stay(spark, tmp_path):
+    # Made-up pages of twenty sites, and the number of sites that have each line.
+    spreads = {
+        "A saying that a few sites quote.": 3,
+        "Licensed under CC BY-NC 4.0.": 4,
+        "All rights reserved.": 6,
+        "Released under the MIT License.": 8,
+    }
+
+    def page(site: int, lines: list[str]) -> str:
+        return "\n".join([corpus.prose(site), *(line for line in lines if site < spreads[line])])
+
+    rows = [document(site, page(site, list(spreads)), f"s{site}") for site in range(20)]
+    cleaned = queries.without_boilerplate(spark, corpus.store(tmp_path, rows))
+    expected = {site: page(site, ["A saying that a few sites quote."]) for site in range(20)}
+    assert {row["doc_id"]: row["text"] for row in records(cleaned)} == expected
+
+
 def test_sites_count_and_repeats_do_not(spark, no_broadcasts):
     cases = [
         (document(1, "shared\nlocal\n\nshared ", "a"), "local\n", 4, 2),
