@@ -1,12 +1,16 @@
 """Classes of near copies: candidates from shared bands, verified by edit distance.
 
-The members of a bucket are not paired with each other. A few pivots are compared with the members
-of other classes, and then leave the bucket. That repeats, with more pivots each time, until every
+The members of a bucket are not paired with each other. First each text meets only the smallest of
+its buckets' leaders, however many buckets it is in. Then a few pivots are compared with the members
+of other classes, and leave the bucket. That repeats, with more pivots each time, until every
 bucket holds one class. A crowd of near copies thus costs about one comparison each, and the classes
 are still those that verifying all pairs of every bucket would give. The price is a bucket of
 texts that are alike in length and in a long passage, but not near: those do all meet each other.
 """
 
+from itertools import compress, count
+from operator import ne
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +30,8 @@ _PIVOT_GROWTH = 16
 _PAIRS_PER_TASK = 500
 _TEXT_BROADCAST_SHARE = 0.1
 _COLUMNS_PER_BLOCK = 128
+_PIECE = 12
+_REACH = 4
 
 
 def fingerprint_documents(documents: DataFrame, embedding: EditEmbedding) -> DataFrame:
@@ -70,7 +76,7 @@ def edit_classes(
         texts = stage(rows.groupBy("digest").agg(*firsts, *copies), scratch)
         members = _bucket_members(documents, texts, embedding, snippets, scratch)
         verifier = _Verifier(documents, members, max_edits, min_similarity, scratch)
-        stars, pivot_count = texts.select("node", F.col("node").alias("root")).limit(0), 1
+        stars, pivot_count = connected_components(verifier.leader_links(members), scratch), 1
         while not (members := _undecided(members, stars, scratch)).isEmpty():
             outsiders = members.where(F.col("root") != F.col("largest")).drop("largest")
             pivots = stage(top_per_group(outsiders, ["bucket"], ["node"], pivot_count), scratch)
@@ -85,7 +91,50 @@ def edit_classes(
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit`` (Myers, 1999; Ukkonen, 1985).
+    """Whether the Levenshtein distance is at most ``limit``.
+
+    Any alignment within the limit proves that, and most near copies have one that is found in a
+    single pass. Only the other pairs need the table, whose cost is length times limit.
+    """
+    one, other = _trimmed(one, other)
+    return _aligns_within(one, other, limit) or _table_within(one, other, limit)
+
+
+def _trimmed(one: str, other: str) -> tuple[str, str]:
+    """Both texts without their common start and end, which leaves their distance as it is."""
+    start = _common_length(one, other)
+    one, other = one[start:], other[start:]
+    end = _common_length(one[::-1], other[::-1])
+    return one[: len(one) - end], other[: len(other) - end]
+
+
+def _common_length(one: str, other: str) -> int:
+    return next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+
+
+def _aligns_within(one: str, other: str, limit: int) -> bool:
+    """Whether it is enough to rewrite the gaps between pieces that both texts have in order."""
+    gaps, done, other_done = [], 0, 0
+    for at in range(0, len(one) - _PIECE + 1, _PIECE):
+        if at - done > limit + _PIECE:
+            break
+        reach = other_done + _REACH * (at - done + 2 * _PIECE)
+        if (found := other.find(one[at : at + _PIECE], other_done, reach)) >= 0:
+            if at > done or found > other_done:
+                gaps.append((one[done:at], other[other_done:found]))
+            done, other_done = at + _PIECE, found + _PIECE
+    gaps.append((one[done:], other[other_done:]))
+    widths = [max(len(own), len(others)) for own, others in gaps]
+    edits = sum(widths)
+    for gap, width in zip(gaps, widths):
+        if edits <= limit:
+            break
+        edits -= width - max(map(len, _trimmed(*gap)))
+    return edits <= limit
+
+
+def _table_within(one: str, other: str, limit: int) -> bool:
+    """``within_edits`` by the table of distances (Myers, 1999; Ukkonen, 1985).
 
     A column of the table is the distance in its ``top`` row and two sets of bits: the rows at which
     the distance rises, and those at which it falls. Only the rows that a path within the limit can
@@ -182,34 +231,42 @@ class _Verifier:
         self._limit = limit if max_edits is None else F.least(limit, F.lit(max_edits))
         self._scratch, self._tried = scratch, []
 
+    def leader_links(self, members: DataFrame) -> DataFrame:
+        """At most one near pair (a, b) for each b, in which a is the smallest node of a bucket."""
+        first = F.min("node").alias("pivot"), F.min_by("length", "node").alias("pivot_length")
+        leaders = stage(members.groupBy("bucket").agg(*first), self._scratch)
+        met = self._meet(members, leaders).where("node > pivot")
+        chosen = F.min("pivot").alias("a"), F.min_by(self._limit, "pivot").alias("limit")
+        return self._near(met.groupBy(F.col("node").alias("b")).agg(*chosen))
+
     def links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """The near pairs (a, b) of a pivot and a member of its bucket that is in another class."""
+        pivots = pivots.selectExpr(
+            "bucket", "node AS pivot", "root AS pivot_root", "length AS pivot_length"
+        )
+        # A smaller member outside the largest class is a pivot too, and makes this pair itself.
+        is_new = "root != pivot_root AND (node > pivot OR root = largest)"
+        met = self._meet(members, pivots).where(is_new)
+        ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
+        return self._near(met.select(*ends, self._limit.alias("limit")).distinct())
+
+    def _meet(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        met = Lookup(pivots).join(members, pivots, ["bucket"], ["node"])
+        return met.where(F.abs(F.col("length") - F.col("pivot_length")) <= self._limit)
+
+    def _near(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs that were not tried before and are within their ``limit``."""
 
         @F.arrow_udf("boolean")
         def are_near(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
             columns = (column.to_pylist() for column in (ones, others, limits))
             return pa.array(map(within_edits, *columns), pa.bool_())
 
-        pairs = self._new_pairs(members, pivots)
+        for earlier in self._tried:
+            pairs = pairs.join(earlier, pairs.columns, "anti")
+        pairs = stage(pairs, self._scratch)
+        self._tried.append(pairs)
         pairs = spread(pairs, "a", "b", tasks=pairs.count() / _PAIRS_PER_TASK)
         pairs = self._lookup.join(pairs, self._texts.toDF("a", "a_text"), ["a"], ["b"])
         pairs = self._lookup.join(pairs, self._texts.toDF("b", "b_text"), ["b"], ["a"])
         return pairs.where(are_near("a_text", "b_text", "limit")).select("a", "b")
-
-    def _new_pairs(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        pivots = pivots.selectExpr(
-            "bucket", "node AS pivot", "root AS pivot_root", "length AS pivot_length"
-        )
-        met = (
-            Lookup(pivots)
-            .join(members, pivots, ["bucket"], ["node"])
-            # A smaller member outside the largest class is a pivot too, and makes this pair itself.
-            .where("root != pivot_root AND (node > pivot OR root = largest)")
-            .where(F.abs(F.col("length") - F.col("pivot_length")) <= self._limit)
-        )
-        ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
-        pairs = met.select(*ends, self._limit.alias("limit")).distinct()
-        for earlier in self._tried:
-            pairs = pairs.join(earlier, pairs.columns, "anti")
-        self._tried.append(stage(pairs, self._scratch))
-        return self._tried[-1]

@@ -24,6 +24,7 @@ _LONGEST_WALK = 2**40
 # A step costs nearly the same for few texts as for many, so up to this many walk together.
 _TEXTS_IN_STEP = 10_000
 _BYTES_IN_STEP = 2**24
+_TEXTS_IN_CACHE = 1_024
 
 
 @dataclass(frozen=True)
@@ -76,14 +77,22 @@ class EditEmbedding:
             unfinished = (tape[cursors] != _END).any(axis=0)
             if not unfinished.any():
                 return samples.reshape(len(texts), self.size)
-            walking, cursors = walking[unfinished], np.ascontiguousarray(cursors[:, unfinished])
-            purses = np.repeat(np.arange(self.walks)[:, None] * _SYMBOLS, len(walking), axis=1)
-            for step, coins in enumerate(self._coins(block), block * _STEPS_PER_BLOCK):
-                symbols = tape.take(cursors)
-                for walk, sample in schedule.get(step, ()):
-                    alive = symbols[walk] != _END
-                    samples[walking[alive], walk, sample] = symbols[walk, alive]
-                cursors += coins.take(purses + symbols)
+            walking, cursors = walking[unfinished], cursors[:, unfinished]
+            steps = list(enumerate(self._coins(block), block * _STEPS_PER_BLOCK))
+            for first in range(0, len(walking), _TEXTS_IN_CACHE):
+                some = slice(first, first + _TEXTS_IN_CACHE)
+                rows, moving = walking[some], cursors[:, some].copy()
+                # A coin's place is its walk's number, followed by the symbol as the lowest byte.
+                places = np.zeros(moving.shape, "<i8")
+                places += np.arange(self.walks)[:, None] * _SYMBOLS
+                symbols = places.view(np.uint8)[:, :: places.itemsize]
+                for step, coins in steps:
+                    symbols[...] = tape.take(moving, mode="clip")
+                    for walk, sample in schedule.get(step, ()):
+                        alive = symbols[walk] != _END
+                        samples[rows[alive], walk, sample] = symbols[walk, alive]
+                    moving += coins.take(places, mode="clip").astype(moving.dtype)
+                cursors[:, some] = moving
 
     def _coins(self, block: int) -> np.ndarray:
         """For each step of a block, whether each walk moves on from each symbol."""

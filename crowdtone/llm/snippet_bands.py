@@ -8,6 +8,7 @@ text, so one common passage seldom makes a band.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = 3
-_SNIPPETS_PER_BLOCK = 2_048
+_SNIPPETS_PER_BLOCK = 32_768
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,21 +45,46 @@ class SnippetBands:
     def keys(self, texts: Sequence[str]) -> np.ndarray:
         """A row of band hashes for each text."""
         random = np.random.default_rng(self.seed)
-        orders = random.integers(2**32, size=(_PARTS, self.bands, 1), dtype=np.uint32) | 1
+        orders = random.integers(2**32, size=(_PARTS, self.bands), dtype=np.uint32) | 1
         keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(texts), 1))
-        for row, text in zip(keys, texts):
-            for order, part in zip(orders, np.array_split(self._snippets(text), _PARTS)):
-                starts = range(0, len(part), _SNIPPETS_PER_BLOCK)
-                blocks = (part[start : start + _SNIPPETS_PER_BLOCK] for start in starts)
-                row *= _MIXER
-                row += np.min([(order * block).min(axis=1) for block in blocks], axis=0)
+        for order, parts in zip(orders, zip(*map(self._parts, texts))):
+            keys *= _MIXER
+            keys += self._smallest(parts, order).T
         return keys.view(np.int64)
 
+    def _parts(self, text: str) -> list[str]:
+        """The text, cut to share out its snippets. A very short one is padded to give each one."""
+        overlap = self.snippet_size - 1
+        padded = text.ljust(overlap + _PARTS, "\0")
+        each, spare = divmod(len(padded) - overlap, _PARTS)
+        cuts = [part * each + min(part, spare) for part in range(_PARTS + 1)]
+        return [padded[start : end + overlap] for start, end in pairwise(cuts)]
+
+    def _smallest(self, parts: Sequence[str], orders: np.ndarray) -> np.ndarray:
+        """For each order, the smallest snippet hash of each part.
+
+        The parts are laid end to end and taken in blocks that fit into the processor's cache.
+        """
+        overlap, joined = self.snippet_size - 1, "".join(parts)
+        bounds = np.cumsum([0, *map(len, parts)])
+        smallest = np.full((len(orders), len(parts)), 2**32 - 1, np.uint32)
+        for start in range(0, len(joined) - overlap, _SNIPPETS_PER_BLOCK):
+            hashes = self._snippets(joined[start : start + _SNIPPETS_PER_BLOCK + overlap])
+            spans = (np.c_[bounds[:-1], bounds[1:] - overlap] - start).clip(0, len(hashes))
+            present = np.flatnonzero(spans[:, 0] < spans[:, 1])
+            cuts, ordered = spans[present].ravel(), np.zeros(len(hashes) + 1, np.uint32)
+            found = np.empty((len(orders), len(cuts)), np.uint32)
+            for order, row in zip(orders, found):
+                np.multiply(hashes, order, out=ordered[:-1])
+                np.minimum.reduceat(ordered, cuts, out=row)
+            # Every second stretch holds the snippets that straddle two parts.
+            smallest[:, present] = np.minimum(smallest[:, present], found[:, ::2])
+        return smallest
+
     def _snippets(self, text: str) -> np.ndarray:
-        """The hash of every snippet. A very short text is padded to give each part one."""
-        padded = text.ljust(self.snippet_size + _PARTS - 1, "\0")
-        code_points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes = np.zeros(len(padded) - self.snippet_size + 1, np.uint64)
+        """The hash of every snippet."""
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        hashes = np.zeros(len(text) - self.snippet_size + 1, np.uint64)
         for place in range(self.snippet_size):
             hashes += code_points[place : place + len(hashes)]
             hashes *= _MIXER

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crowdtone.llm import edit_classes as classing
+from crowdtone.llm import edit_fingerprints, snippet_bands
 from crowdtone.llm.edit_classes import edit_classes, within_edits
 from crowdtone.llm.edit_fingerprints import EditEmbedding
 from crowdtone.llm.snippet_bands import SnippetBands
@@ -68,6 +70,34 @@ def test_the_limit_is_exact_when_passages_come_and_go():
         assert not within_edits(text, other, distance - 1)
 
 
+def test_a_long_near_copy_is_confirmed_without_the_table(monkeypatch):
+    monkeypatch.setattr(classing, "_places", lambda *_: pytest.fail("the table was filled"))
+    text = prose(1, 5_000)
+    assert within_edits(text, reworded(text, 0.05, 1), len(text) // 5)
+
+
+def test_fingerprints_and_bands_do_not_depend_on_the_size_of_blocks(monkeypatch):
+    texts = [prose(1), "", "😀", *(prose(seed, 7 * seed) for seed in range(2, 9))]
+    prints, bands = EditEmbedding().embed(texts), SnippetBands().keys(texts)
+    monkeypatch.setattr(edit_fingerprints, "_TEXTS_IN_CACHE", 3)
+    monkeypatch.setattr(snippet_bands, "_SNIPPETS_PER_BLOCK", 17)
+    assert (EditEmbedding().embed(texts) == prints).all()
+    assert (SnippetBands().keys(texts) == bands).all()
+
+
+def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
+    compared, spread = [], classing.spread
+
+    def counting(pairs, *keys, tasks):
+        compared.append(pairs.count())
+        return spread(pairs, *keys, tasks=tasks)
+
+    monkeypatch.setattr(classing, "spread", counting)
+    rows = [document(n, reworded(prose(1, 200), 0.04, n)) for n in range(200)]
+    assert set(values(edit_classes(corpus.frame(spark, rows)), "class_id")) == {0}
+    assert sum(compared) < 1.2 * len(rows)
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     texts, embedding = [prose(1), "", prose(2, 900), "😀", prose(1)], EditEmbedding()
     together = embedding.embed(texts)
