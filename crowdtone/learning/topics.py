@@ -3,23 +3,33 @@
 A comment is too short to mix topics as LDA assumes, so each gets exactly one. From a random split,
 every iteration fits naive Bayes to the current topics and moves each comment to its likeliest
 (Nigam et al., 2000). The model is a table of each word's count in each topic.
+
+The comments are dealt once into blocks of bounded size, and their words numbered within each. An
+iteration moves no comment: a block gets the model's rows for its own words and returns its counts.
 """
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from crowdtone.functions.text import keywords
 from crowdtone.learning import NotConverged
-from crowdtone.operators.joins import Lookup
 from crowdtone.operators.partitioning import persisted
 from crowdtone.operators.ranking import top_per_group
+from crowdtone.schemas import INT, struct
 from crowdtone.storage.workspace import materialize, materialize_measuring, scratch_folder
 
 # Every word counts this many more times in a topic of average size. Otherwise a rare word would tie
 # its comment to the topic that it started in.
 _SMOOTHING = 4
+_MIN_BLOCK_WORDS = 100_000
+_MAX_BLOCK_WORDS = 3_000_000
 
 
 def comment_topics(
@@ -42,8 +52,7 @@ def comment_topics(
         started = worded.withColumn("topic", random_topic)
         if started.isEmpty():
             return materialize(started)
-        occurrences = started.select("id", "topic", F.explode("words").alias("word"))
-        settled = _settle(occurrences, topics, tolerance, max_iterations, scratch)
+        settled = _settle(started, topics, tolerance, max_iterations, scratch)
         balanced = _without_majority(settled, topics)
         return materialize(worded.join(settled, "id").withColumn("topic", balanced))
 
@@ -59,33 +68,100 @@ def describe_topics(assigned: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _settle(
-    occurrences: DataFrame, topics: int, tolerance: float, max_iterations: int, scratch: str
+    started: DataFrame, topics: int, tolerance: float, max_iterations: int, scratch: str
 ) -> DataFrame:
     """Each comment's final ``topic``, by its words alone: weighing in size lets one take over."""
     names = [f"topic{topic}" for topic in range(topics)]
     per_topic = [F.expr(f"count_if(topic = {topic}) AS {name}") for topic, name in enumerate(names)]
     measures = [F.sum(name) for name in ("fit", *names)]
-    fits = F.array(*(F.sum(name).over(Window.partitionBy("id")) for name in names))
-    best = F.array_position("fits", F.array_max("fits")).cast("int") - 1
-    assigned, previous, lookup = occurrences.withColumn("fit", F.lit(-math.inf)), None, None
-    with persisted(occurrences.drop("topic").repartition("id").sortWithinPartitions("id")) as words:
-        for _ in range(max_iterations):
-            counted = assigned.groupBy("word").agg(F.sum("fit").alias("fit"), *per_topic)
-            counts, (fit, *sizes) = materialize_measuring(counted, scratch, *measures)
-            if previous is not None and fit - previous < tolerance * sum(sizes):
-                return materialize(assigned.select("id", "topic").distinct(), scratch)
-            previous, lookup = fit, lookup or Lookup(counts)
+    blocks = _block_count(started)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks, "block")
+
+    def recount(comments: pa.Table, model: pa.Table) -> pa.Table:
+        codes, lengths, best, fit = _likeliest(comments, model.select(names))
+        cells = np.repeat(best * len(model), lengths) + codes
+        counts = np.bincount(cells, minlength=topics * len(model)).reshape(topics, -1)
+        words = {name: model[name] for name in ("block", "word", "code")}
+        shares = np.full(len(model), fit / len(model))
+        return pa.table(words | {"fit": shares} | dict(zip(names, counts)))
+
+    def assign(comments: pa.Table, model: pa.Table) -> pa.Table:
+        _, _, best, _ = _likeliest(comments, model.select(names))
+        return pa.table({"id": comments["id"], "topic": best.astype(np.int32)})
+
+    started = started.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    occurrences = started.select("block", "topic", F.explode("words").alias("word"))
+    code = F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1
+    counted = occurrences.groupBy("block", "word").agg(*per_topic)
+    counted = counted.withColumns({"code": code, "fit": F.lit(-math.inf)})
+    counts, (previous, *sizes) = materialize_measuring(counted, scratch, *measures)
+    worded, vocabulary = started.select("block", "id", "words"), counts.drop("fit", *names)
+    columns = struct(worded.drop("words").schema, codes=ArrayType(INT))
+    encoded = _in_blocks(by_block(worded), by_block(vocabulary), _encode, columns)
+    with persisted(by_block(encoded).sortWithinPartitions("block")) as encoded:
+        for _ in range(1, max_iterations):
             floor = _SMOOTHING * topics / sum(sizes)
-            logs = [f"ln({n} / {size or 1} + {floor}D) AS {n}" for n, size in zip(names, sizes)]
-            assigned = (
-                lookup.join(words, counts.selectExpr("word", *logs), ["word"], split_by=["id"])
-                .withColumn("fits", fits)
-                .withColumn("topic", best)
-                .withColumn("fit", F.array(*names)[F.col("topic")])
-            )
+            logs = [
+                f"ln(sum({name}) OVER (PARTITION BY word) / {size or 1} + {floor}D) AS {name}"
+                for name, size in zip(names, sizes)
+            ]
+            model = by_block(counts.selectExpr("block", "word", "code", *logs))
+            counted = _in_blocks(encoded.drop("id"), model, recount, counts.schema)
+            counts, (fit, *sizes) = materialize_measuring(counted, scratch, *measures)
+            if fit - previous < tolerance * sum(sizes):
+                columns = started.select("id", "topic").schema
+                return materialize(_in_blocks(encoded, model, assign, columns), scratch)
+            previous = fit
     raise NotConverged(f"the topics were still changing after {max_iterations} iterations")
 
 
+def _block_count(comments: DataFrame) -> int:
+    """Enough blocks for each to fit into a task's memory, and for all cores to have as many."""
+    [[words]] = comments.select(F.sum(F.size("words"))).collect()
+    cores = comments.sparkSession.sparkContext.defaultParallelism
+    even = math.ceil(words / _MAX_BLOCK_WORDS / cores) * cores
+    return min(even, math.ceil(words / _MIN_BLOCK_WORDS))
+
+
+def _in_blocks(
+    comments: DataFrame,
+    vocabulary: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: StructType,
+) -> DataFrame:
+    """Hand each block's comments and its words, in the order of their codes, to ``work``."""
+    together = comments.groupBy("block").cogroup(vocabulary.groupBy("block"))
+    return together.applyInArrow(lambda rows, words: work(rows, words.sort_by("code")), columns)
+
+
+def _encode(comments: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """One row for each id, with the ``codes`` of its words."""
+    ids = comments["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    owners = np.repeat(ids.indices.to_numpy(), pc.list_value_length(comments["words"]).to_numpy())
+    codes = pc.index_in(pc.list_flatten(comments["words"]), vocabulary["word"]).to_numpy()
+    offsets = np.r_[0, np.bincount(owners).cumsum()]
+    lists = pa.ListArray.from_arrays(offsets, codes[owners.argsort(kind="stable")])
+    block = comments["block"][: len(lists)]
+    return pa.table({"block": block, "id": ids.dictionary, "codes": lists})
+
+
+def _likeliest(
+    comments: pa.Table, logs: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """A block's codes end to end, each comment's length and likeliest topic, and the whole fit."""
+    codes = pc.list_flatten(comments["codes"]).to_numpy().astype(np.intp)
+    lengths = pc.list_value_length(comments["codes"]).to_numpy()
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    best, top = np.zeros(len(lengths), np.intp), np.full(len(lengths), -np.inf)
+    for topic, column in enumerate(logs.columns):
+        fits = np.bincount(owners, column.to_numpy().take(codes))
+        best[fits > top] = topic
+        top = np.maximum(top, fits)
+    return codes, lengths, best, top.sum()
+
+
 def _without_majority(assigned: DataFrame, topics: int) -> Column:
     """The topic, with one that holds most comments shared out among itself and the two smallest."""
     sizes = dict.fromkeys(range(topics), 0) | dict(assigned.groupBy("topic").count().collect())

@@ -240,6 +240,17 @@ def test_topics_emerge_from_few_comments(spark, folders):
     assert information_gain(found["words"], found["topic"]) >= 0.25
 
 
+def test_topics_are_the_same_in_one_block_and_in_many(spark, folders, monkeypatch):
+    few = Dataset(spark, folders["realistic"]).comments().orderBy("id").limit(300)
+    whole = topics.comment_topics(few, tolerance=0.01)
+    assert topics._block_count(whole) == 1
+    monkeypatch.setattr(topics, "_MIN_BLOCK_WORDS", 500)
+    monkeypatch.setattr(topics, "_MAX_BLOCK_WORDS", 500)
+    assert topics._block_count(whole) > 3
+    split = topics.comment_topics(few, tolerance=0.01)
+    assert values(split, "id", "topic") == values(whole, "id", "topic")
+
+
 def test_a_flood_of_one_text_does_not_make_one_topic_the_majority(spark, folders):
     comments = Dataset(spark, folders["realistic"]).comments()
     flooded = F.expr("if(pmod(xxhash64(id), 100) < 55, 'first comment', text)")
