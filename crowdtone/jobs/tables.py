@@ -30,8 +30,8 @@ def build_entity_table(enriched: DataFrame, output: Snapshot) -> None:
     output.replace_with(ENTITIES, entity_table(enriched, _ENTITY_ORIGIN))
 
 
-def export_tables(enriched: DataFrame, export: Snapshot) -> None:
-    """Replace the export with both tables as documents for a search index."""
+def export_tables(enriched: DataFrame, export: Snapshot, compressed: bool = False) -> None:
+    """Replace the export with both tables as documents for a search index, plain or in gzip."""
     with staged(enriched) as enriched:
         comments = comment_table(enriched, _COMMENT_ORIGIN)
-        export_documents(comments, entity_table(enriched, _ENTITY_ORIGIN), export)
+        export_documents(comments, entity_table(enriched, _ENTITY_ORIGIN), export, compressed)

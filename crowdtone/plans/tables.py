@@ -37,9 +37,9 @@ def entity_table_from_models(
 def export_index_documents(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Both enriched tables as JSON documents with stable ids; the main fields, read back."""
+    """Both enriched tables as gzipped JSON documents with stable ids; main fields, read back."""
     export = Snapshot(spark, folder or new_folder(spark, "index-documents"))
-    tables.export_tables(Dataset(spark, data_dir).enriched(), export)
+    tables.export_tables(Dataset(spark, data_dir).enriched(), export, compressed=True)
     return read_documents(export).select(
         "index_name",
         "doc_id",

@@ -30,16 +30,22 @@ FIELD_TYPES = {
 MAPPING = {"properties": {name: {"type": kind} for name, kind in FIELD_TYPES.items()}}
 
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# One task must read a gzip file whole, so the files are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 200_000}
 _DOCUMENT = struct(
     ENTITY_TABLE, index_name=STRING, doc_id=STRING, video_id=STRING, entity_position=INT
 )
 
 
-def export_documents(comments: DataFrame, entities: DataFrame, export: Snapshot) -> None:
+def export_documents(
+    comments: DataFrame, entities: DataFrame, export: Snapshot, compressed: bool = False
+) -> None:
     """Replace the export with line-delimited JSON documents of both tables, and their mapping.
 
-    A document's ``doc_id`` follows from its row, so loading it twice stores it once.
+    A document's ``doc_id`` follows from its row, so loading it twice stores it once. Every
+    document repeats some forty field names, so a large export should be ``compressed`` with gzip.
     """
+    options = _JSON_TIMES | (_GZIP if compressed else {})
     indices = {
         COMMENTS: (comments, F.col("id")),
         ENTITIES: (entities, F.concat_ws(":", "id", "entity_position")),
@@ -47,7 +53,7 @@ def export_documents(comments: DataFrame, entities: DataFrame, export: Snapshot)
     with export.replacing() as folder:
         for index, (rows, doc_id) in indices.items():
             documents = rows.select(F.lit(index).alias("index_name"), doc_id.alias("doc_id"), "*")
-            documents.write.options(**_JSON_TIMES).json(f"{folder}/{index}")
+            documents.write.options(**options).json(f"{folder}/{index}")
         files.write_text(export.spark, f"{folder}/mapping.json", json.dumps({"mappings": MAPPING}))
 
 

@@ -1,5 +1,6 @@
 """Batch jobs: what they write beside their result, and what a second run does."""
 
+import gzip
 import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -14,6 +15,7 @@ from crowdtone.jobs.collector import CollectorTotals, collect_comments
 from crowdtone.operators.enriched import comment_table, entity_table
 from crowdtone.operators.messages import decode_records
 from crowdtone.plans.catalog import QUERIES
+from crowdtone.plans.tables import export_index_documents
 from crowdtone.sinks.search_index import FIELD_TYPES, read_documents
 from crowdtone.sources.dataset import Dataset
 from crowdtone.sources.topics import FolderTopic
@@ -132,6 +134,17 @@ def test_a_second_export_replaces_the_first(spark, tmp_path, awkward):
     assert "2024-01-09T23:59:59.999999Z" in {document.get("published_at") for document in documents}
 
 
+def test_a_compressed_export_holds_the_same_documents(spark, tmp_path, awkward):
+    plain, packed = (Snapshot(spark, str(tmp_path / name)) for name in ("plain", "packed"))
+    tables.export_tables(awkward.enriched(), plain)
+    export_index_documents(spark, awkward.folder, str(tmp_path / "packed"))
+    for index in ("comments", "entities"):
+        texts = b"".join(map(Path.read_bytes, Path(plain.current(), index).glob("*.json")))
+        zipped = b"".join(map(Path.read_bytes, Path(packed.current(), index).glob("*.json.gz")))
+        assert sorted(gzip.decompress(zipped).splitlines()) == sorted(texts.splitlines())
+        assert len(zipped) < len(texts) / 3
+
+
 def test_the_dashboard_is_the_same_from_the_stored_float_tables(spark, tmp_path, awkward):
     def exact_part(rows: list[dict]) -> list[dict]:
         return [{k: v for k, v in row.items() if not k.startswith("mean_")} for row in rows]
