@@ -20,7 +20,7 @@ from crowdtone.sources.topics import FolderTopic, StoredTopic
 from crowdtone.storage.tables import AppendTable
 from crowdtone.storage.workspace import new_folder
 from crowdtone.streaming import dedupe, enrichment, ingest, recovery
-from crowdtone.streaming.answers import AnswerMatching
+from crowdtone.streaming.answers import AnswerMatching, crowded_ids
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
 from crowdtone.streaming.runner import Progress
@@ -191,8 +191,10 @@ def stream_join_analyses(
     analyses = run.replay(
         "text_analyses", "analyzed_at", "analysis_id", "id", "document_sentiment_score", "error"
     ).stream()
-    matches.start(deliveries, analyses, run.progress).awaitTermination()
-    matches.close(run.data.table("video_comments"), run.data.table("text_analyses"))
+    stored = run.data.table("video_comments"), run.data.table("text_analyses")
+    job = matches.start(deliveries, analyses, run.progress, crowded=crowded_ids(*stored))
+    job.awaitTermination()
+    matches.close(*stored)
     return matches.read()
 
 

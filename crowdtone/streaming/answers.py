@@ -16,6 +16,15 @@ from crowdtone.streaming.repeats import without_nearby_copies
 from crowdtone.streaming.runner import Batch, Progress, start
 
 _WAITS_PER_SLOT = 3
+_CROWD_ROWS = 16
+# The only row and column of an id that is not spread.
+_OFF_GRID = -1
+_STATE_SETTINGS = {
+    # One store for each part of the join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the rows in the state costs a read before every write and removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _LATE = struct(delivery_id=LONG, analysis_id=LONG, id=STRING, time=TIME)
 
 
@@ -24,7 +33,8 @@ class AnswerMatching:
 
     Any id may turn hot at any time, on either side. So the rows of every id are spread over a grid
     of ``parts`` by ``parts`` tasks: a delivery goes to one row of it and an answer to one column,
-    and each pair meets once. That multiplies the state by ``parts``.
+    and each pair meets once. That multiplies the state by ``parts``, which a caller who knows the
+    crowded ids beforehand, as with a backlog, can spare all the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, wait_minutes: int = 60, parts: int = 3):
@@ -39,24 +49,34 @@ class AnswerMatching:
         analyses: DataFrame,
         progress: Progress,
         disorder: str = "10 minutes",
+        crowded: DataFrame | None = None,
     ) -> StreamingQuery:
         """Append matches at once, and unanswered deliveries when both streams are past their wait.
 
         Each stream may be out of time order by up to ``disorder``, and the state holds only that
         much and the wait. Later rows are listed in ``late_rows``, and matched by ``close``.
+
+        With ``crowded``, such as ``crowded_ids`` gives, only the ids that it holds at the first
+        start are spread over the grid. That changes the cost, and never the rows.
         """
         grid = f"{self._wait} seconds, {self._parts} parts"
+        if crowded is not None:
+            grid += " for crowded ids"
         if (first := progress.pinned(self._spark, "grid", lambda: grid)) != grid:
             raise ValueError(f"the state in {progress.folder} is laid out for {first}")
+        if crowded is not None:
+            pinned = progress.pinned_table("crowded", crowded.select("id").distinct())
+            crowded = broadcast_if_small(self._spark.read.parquet(pinned))
         identified = without_nearby_copies(_identified(deliveries))
         arrived = identified.withWatermark("timestamp", disorder)
         matches = self._join(
             arrived.dropDuplicates(["delivery_id", "timestamp"]),
             analyses.withWatermark("analyzed_at", disorder),
+            crowded,
         )
         times = identified.withColumnRenamed("timestamp", "time").to(_LATE)
         times = times.union(analyses.withColumnRenamed("analyzed_at", "time").to(_LATE))
-        self._streamed.ensure(matches.schema)
+        self._streamed.ensure(matches.drop("column").schema)
         self.late_rows.ensure(_LATE)
 
         def write(batch: Batch) -> None:
@@ -66,7 +86,8 @@ class AnswerMatching:
             joined = batch.rows.where(F.isnull("time")).drop("time")
             self._streamed.append(self._merge_parts(joined), batch.name)
 
-        return start(matches.unionByName(times, allowMissingColumns=True), progress, write)
+        both = matches.unionByName(times, allowMissingColumns=True)
+        return start(both, progress, write, settings=_STATE_SETTINGS)
 
     def close(self, deliveries: DataFrame, analyses: DataFrame) -> None:
         """Settle the late rows, and the deliveries that still wait when both streams have ended.
@@ -89,20 +110,30 @@ class AnswerMatching:
         answered_late = (F.col("delivery_id") == F.col("corrected")) & F.isnull("analysis_id")
         return streamed.join(corrected, answered_late, "anti").union(settled)
 
-    def _join(self, deliveries: DataFrame, analyses: DataFrame) -> DataFrame:
+    def _join(
+        self, deliveries: DataFrame, analyses: DataFrame, crowded: DataFrame | None = None
+    ) -> DataFrame:
         """A left join on the grid, in which a delivery has a row for each part without a match."""
+        wait, on_grid = self._wait, F.col("crowded")
+
+        def slot_of(time: Column | str) -> Column:
+            return F.when(on_grid, slot(time, _WAITS_PER_SLOT * wait)).otherwise(0)
+
+        def part_of(key: str) -> Column:
+            return F.when(on_grid, F.pmod(F.hash(key), F.lit(self._parts))).otherwise(_OFF_GRID)
+
         # A time slot in the key keeps the state that a row must search short. An answer early in
         # its slot may also belong to deliveries of the slot before.
-        wait, width = self._wait, _WAITS_PER_SLOT * self._wait
-        slots = slot(plus_seconds("analyzed_at", -wait), width), slot("analyzed_at", width)
-        every_part = F.explode(F.lit(list(range(self._parts))))
-        arrived = deliveries.select(
-            "*",
-            slot("timestamp", width).alias("slot"),
-            F.pmod(F.hash("delivery_id"), F.lit(self._parts)).alias("row"),
+        slots = slot_of(plus_seconds("analyzed_at", -wait)), slot_of("analyzed_at")
+        parts = F.when(on_grid, F.lit(list(range(self._parts)))).otherwise(F.lit([_OFF_GRID]))
+        every_part = F.explode(parts)
+        arrived = _flag_crowded(deliveries, crowded).select(
+            *deliveries.columns,
+            slot_of("timestamp").alias("slot"),
+            part_of("delivery_id").alias("row"),
             every_part.alias("column"),
         )
-        answered = analyses.select(
+        answered = _flag_crowded(analyses, crowded).select(
             "analysis_id",
             F.col("id").alias("answered_id"),
             "analyzed_at",
@@ -110,7 +141,7 @@ class AnswerMatching:
             "error",
             F.explode(F.sequence(*slots)).alias("answered_slot"),
             every_part.alias("answered_row"),
-            F.pmod(F.hash("analysis_id"), F.lit(self._parts)).alias("answered_column"),
+            part_of("analysis_id").alias("answered_column"),
         )
         in_time = [
             *(F.col(key) == F.col(f"answered_{key}") for key in ("id", "slot", "row", "column")),
@@ -119,14 +150,15 @@ class AnswerMatching:
         ]
         waited = seconds_between("timestamp", "analyzed_at").alias("wait_seconds")
         return arrived.join(answered, in_time, "left").select(
-            "delivery_id", "id", "analysis_id", waited, "sentiment_score", "error"
+            "delivery_id", "id", "analysis_id", waited, "sentiment_score", "error", "column"
         )
 
     def _merge_parts(self, joined: DataFrame) -> DataFrame:
         """A delivery is unanswered if all its parts are. They time out in the same batch."""
-        misses = joined.where(F.isnull("analysis_id")).groupBy(*joined.columns).count()
-        unanswered = misses.where(F.col("count") == self._parts).drop("count")
-        return joined.where(F.isnotnull("analysis_id")).union(unanswered)
+        is_final = F.isnotnull("analysis_id") | (F.col("column") == _OFF_GRID)
+        final = joined.where(is_final).drop("column")
+        misses = joined.where(~is_final).groupBy(*final.columns).count()
+        return final.union(misses.where(F.col("count") == self._parts).drop("count"))
 
     def _watermark(self, progress: Progress, batch: Batch) -> Column:
         """The batch's watermark, which Spark notes with its offsets before it runs."""
@@ -134,5 +166,17 @@ class AnswerMatching:
         return F.timestamp_millis(F.lit(int(re.search(r'"batchWatermarkMs":(\d+)', noted)[1])))
 
 
+def crowded_ids(deliveries: DataFrame, analyses: DataFrame) -> DataFrame:
+    """The ids that have more than a few rows in these stored tables together."""
+    counts = deliveries.select("id").union(analyses.select("id")).dropna().groupBy("id").count()
+    return counts.where(F.col("count") > _CROWD_ROWS).select("id")
+
+
+def _flag_crowded(rows: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    if crowded is None:
+        return rows.withColumn("crowded", F.lit(True))
+    return rows.join(crowded.withColumn("crowded", F.lit(True)), "id", "left")
+
+
 def _identified(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("delivery_id", "id", "timestamp").where(F.isnotnull("id"))

@@ -1,7 +1,7 @@
 """Starting a query that hands each micro-batch to a function."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
@@ -74,8 +74,12 @@ def start(
     handle: Handler,
     output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Run ``handle`` on every micro-batch that has rows after ``prepare``, with those cached."""
+    """Run ``handle`` on every micro-batch that has rows after ``prepare``, with those cached.
+
+    The job's own ``settings`` apply where the session leaves them open.
+    """
     spark = stream.sparkSession
     identity = progress.identity(spark)
 
@@ -88,7 +92,7 @@ def start(
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).outputMode(output_mode).trigger(**trigger)
-    with _STARTING, unless_set(spark, _state_defaults(spark)):
+    with _STARTING, unless_set(spark, {**_state_defaults(spark), **(settings or {})}):
         return writer.start(checkpointLocation=progress.folder)
 
 

@@ -21,7 +21,7 @@ from crowdtone.sources import landed
 from crowdtone.sources.topics import FolderTopic, StoredTopic
 from crowdtone.storage.tables import AppendTable, KeyedTable
 from crowdtone.streaming import dedupe, enrichment, ingest, recovery
-from crowdtone.streaming.answers import AnswerMatching
+from crowdtone.streaming.answers import AnswerMatching, crowded_ids
 from crowdtone.streaming.bursts import CommentBursts
 from crowdtone.streaming.live_reports import EntityLeaderboard, HourlySentiment, SlidingEmotions
 from crowdtone.streaming.repeats import start_on_first_versions
@@ -287,6 +287,31 @@ def test_an_id_that_turns_hot_is_split_on_both_sides(spark, tmp_path, progress,
         assert max(values(state.groupBy("key").count(), "count")) < 30
 
 
+def test_only_crowded_ids_multiply_the_state(spark, tmp_path, progress, output):
+    sent, answered = (Feed(spark, name, tmp_path) for name in ("video_comments", "text_analyses"))
+    table = AnswerMatching(spark, output)
+    ids = ["hot"] * 20 + ["quiet", "unanswered"]
+
+    def run() -> None:
+        crowded = crowded_ids(sent.stored(), answered.stored())
+        table.start(sent.stream, answered.stream, progress, crowded=crowded).awaitTermination()
+
+    early = delivery(50, "hot", timestamp=at(minutes=5))
+    sent.add(early, *(delivery(n, key, timestamp=at(minutes=70)) for n, key in enumerate(ids)))
+    answered.add(analysis(0, "hot", 0.0, analyzed_at=at(minutes=71)))
+    run()
+    state = spark.read.load(progress.folder, "statestore", joinSide="left").select("value.id")
+    assert values(state, "id") == ["hot"] * 21 * 3 + ["quiet", "unanswered"]
+
+    # An id that becomes crowded after the first start stays where its state is.
+    retries = (analysis(n, "quiet", 0.0, analyzed_at=at(minutes=80)) for n in range(1, 21))
+    answered.add(*retries, analysis(99, "other", 0.0, analyzed_at=at(days=1)))
+    sent.add(delivery(99, "last", timestamp=at(days=1)))
+    run()
+    matched = [(n, 0) for n in range(20)] + [(20, n) for n in range(1, 21)]
+    assert values(table.read(), "delivery_id", "analysis_id") == [*matched, (21, None), (50, None)]
+
+
 @pytest.mark.parametrize("job", ["collector", "relay"])
 def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path, progress, output, job):
     folder, topic = tmp_path / "landed", FolderTopic(spark, output)
