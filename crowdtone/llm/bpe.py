@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.decoders import Decoder
 
 from crowdtone.llm.execution import (
     SharedTable,
@@ -78,16 +79,16 @@ def encode(
     with scratch_folder(spark) as scratch:
         table = stage(word_table(documents, vocabulary), scratch)
         is_common = _is_common(table, common_bytes)
-        common = _shared(table.where(is_common))
+        common_words, common_ids = _shared(table.where(is_common))
         release_memory()
-        rows = packed(documents, key=document_key(), words=_join_common(vocabulary, common))
+        rows = packed(documents, key=document_key(), words=_join_common(vocabulary, common_words))
         # For an inner explode, Spark would look the words up twice, once to skip empty lists.
         gaps = rows.select("key", F.posexplode_outer("words.rare").alias("position", "word"))
         filled = gaps.join(table.where(~is_common), "word").groupBy("key")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = stage(filled.agg(in_order.alias("rare_ids")))
     rows = rows.select(F.col("row").dropFields("text").alias("row"), "key", "words.numbers")
-    token_ids = _chain_ids(F.col("numbers"), F.col("rare_ids"), common)
+    token_ids = _chain_ids(F.col("numbers"), F.col("rare_ids"), common_ids)
     # A broadcast would put both Python steps into one task, which doubles an executor's workers.
     return unpacked(rows.join(rare.hint("merge"), "key", "left"), token_ids=token_ids)
 
@@ -98,11 +99,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are written out, and null and unknown ids are skipped. A null or empty list gives
     an empty text. The table of pieces is as large as the vocabulary, whatever the data.
     """
-    spark, tokenizer = encoded.sparkSession, vocabulary.tokenizer()
-    use_small_batches(spark)
-    entries, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    columns = {"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)}
-    table = SharedTable(spark, pa.table(columns))
+    use_small_batches(encoded.sparkSession)
+    entries, decoder = _pieces(vocabulary)
+    table = SharedTable(encoded.sparkSession, entries)
+    release_memory()
 
     @F.arrow_udf("string")
     def join_pieces(ids: pa.Array) -> pa.Array:
@@ -127,10 +127,21 @@ def _is_common(table: DataFrame, budget: int) -> Column:
     return F.lit(True)
 
 
-def _shared(words: DataFrame) -> SharedTable:
-    """The commonest words come first, so that most row numbers are small and compress well."""
+def _shared(words: DataFrame) -> list[SharedTable]:
+    """The words and their ids as two tables in the same order, since no task needs both.
+
+    The commonest words come first, so that most row numbers are small and compress well.
+    """
     in_order = words.toArrow().sort_by([("count", "descending")])
-    return SharedTable(words.sparkSession, in_order.select(["word", "ids"]))
+    return [SharedTable(words.sparkSession, in_order.select([name])) for name in ("word", "ids")]
+
+
+def _pieces(vocabulary: Vocabulary) -> tuple[pa.Table, Decoder | None]:
+    """All that decoding needs of the tokenizer: the ``piece`` of each ``id``, and the decoder."""
+    tokenizer = vocabulary.tokenizer()
+    entries = tokenizer.get_vocab()
+    columns = {"id": pa.array(entries.values(), pa.int32()), "piece": list(entries)}
+    return pa.table(columns), tokenizer.decoder
 
 
 def _join_common(vocabulary: Vocabulary, common: SharedTable) -> Column:

@@ -9,6 +9,7 @@ from crowdtone.session import unless_set
 from crowdtone.storage.workspace import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 _STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -22,12 +23,23 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python workers 2 MB at a time from now on, unless the session names a size.
+    """Hand Python workers 512 KB at a time from now on, unless the session names a size.
 
-    Workers need many times a batch's size while they take its texts apart.
+    Workers need many times a batch's size while they take its texts apart, and the JVM holds their
+    answers, which may be several times as large too, outside its heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
+        spark.conf.set(_BATCH_BYTES, "512k")
+
+
+def use_sequential_reads(spark: SparkSession) -> None:
+    """Read Parquet columns one after the other from now on, unless the session says otherwise.
+
+    A vectored read of a mounted file takes a thread for each column. Every such thread keeps a
+    buffer outside the heap, as large as the largest column of a row group that it has ever read.
+    """
+    if spark.conf.get(_VECTORED_READS, None) is None:
+        spark.conf.set(_VECTORED_READS, "false")
 
 
 def release_memory() -> None:

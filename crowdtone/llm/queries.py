@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crowdtone.llm import bpe, mixing, toxicity
 from crowdtone.llm.boilerplate import remove_boilerplate
 from crowdtone.llm.exact_dedup import exact_duplicates
+from crowdtone.llm.execution import use_sequential_reads
 from crowdtone.llm.factorization import FactorizationMachine
 from crowdtone.llm.sharding import write_shards
 from crowdtone.llm.simhash import simhash_groups
@@ -62,6 +63,7 @@ FROM numbered LEFT JOIN kept USING (n)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    use_sequential_reads(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -149,8 +149,10 @@ def _packed_variants(
 ) -> pa.RecordBatch:
     """One share of the variants, each with the number of its mask, as one row per hash bucket."""
     variants = (fingerprints[:, None] ^ flips).ravel()
-    hashes = (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    slots = (hashes * np.uint64(shares * buckets)) >> np.uint64(32)
+    slots = variants * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(32)
+    slots *= np.uint64(shares * buckets)
+    slots >>= np.uint64(32)
     chosen = np.flatnonzero((slots >= share * buckets) & (slots < (share + 1) * buckets))
     # Sorting slot and place as one number is much faster than an indirect sort.
     ordered = np.sort(slots[chosen] << np.uint64(32) | chosen.view(np.uint64))
