@@ -1,19 +1,20 @@
 """Classes of near copies: candidates from shared bands, verified by edit distance.
 
-The members of a bucket are not paired with each other. First each text meets only the smallest of
-its buckets' leaders, however many buckets it is in. Then a few pivots are compared with the members
-of other classes, and leave the bucket. That repeats, with more pivots each time, until every
-bucket holds one class. A crowd of near copies thus costs about one comparison each, and the classes
-are still those that verifying all pairs of every bucket would give. The price is a bucket of
-texts that are alike in length and in a long passage, but not near: those do all meet each other.
+First each text meets only the smallest of its buckets' leaders, however many buckets it is in, and
+then one pivot of each bucket that still holds several classes. A crowd of near copies thus costs
+about one comparison each. The buckets that are undecided even then are cut into blocks of texts,
+and tasks compare two blocks at a time, so their pairs are never listed, shuffled or joined to their
+texts. The classes are those that verifying all pairs of every bucket would give. The price is a
+bucket of texts that are alike in length and in a long passage, but not near: those are all compared
+with each other.
 """
 
-from itertools import compress, count
+from itertools import combinations, compress, count
 from operator import ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtone.llm.edit_fingerprints import EditEmbedding
@@ -26,8 +27,9 @@ from crowdtone.operators.partitioning import spread
 from crowdtone.operators.ranking import top_per_group
 from crowdtone.storage.workspace import scratch_folder
 
-_PIVOT_GROWTH = 16
 _PAIRS_PER_TASK = 500
+_TEXTS_PER_BLOCK = 64
+_CHARACTERS_PER_BLOCK = 2**20
 _TEXT_BROADCAST_SHARE = 0.1
 _COLUMNS_PER_BLOCK = 128
 _PIECE = 12
@@ -76,13 +78,12 @@ def edit_classes(
         texts = stage(rows.groupBy("digest").agg(*firsts, *copies), scratch)
         members = _bucket_members(documents, texts, embedding, snippets, scratch)
         verifier = _Verifier(documents, members, max_edits, min_similarity, scratch)
-        stars, pivot_count = connected_components(verifier.leader_links(members), scratch), 1
-        while not (members := _undecided(members, stars, scratch)).isEmpty():
-            outsiders = members.where(F.col("root") != F.col("largest")).drop("largest")
-            pivots = stage(top_per_group(outsiders, ["bucket"], ["node"], pivot_count), scratch)
-            stars = connected_components(verifier.links(members, pivots).union(stars), scratch)
-            members = members.join(pivots, ["bucket", "node"], "anti").drop("root", "largest")
-            pivot_count *= _PIVOT_GROWTH
+        stars = connected_components(verifier.leader_links(members), scratch)
+        for links in (verifier.pivot_links, verifier.remaining_links):
+            members = _undecided(members.drop("root", "largest"), stars, scratch)
+            if members.isEmpty():
+                break
+            stars = connected_components(links(members).union(stars), scratch)
         classes = texts.join(stars, "node", "left").where("rows > 1 or root is not null")
         classes = stage(classes.select("digest", F.coalesce("root", "node").alias("root")), scratch)
         classed = Lookup(classes).join(rows, classes, ["digest"], ["key"], "left")
@@ -211,8 +212,51 @@ def _undecided(members: DataFrame, stars: DataFrame, scratch: str) -> DataFrame:
     return stage(Lookup(mixed).join(rooted, mixed, ["bucket"], ["node"]), scratch)
 
 
+def _in_blocks(members: DataFrame, scratch: str) -> DataFrame:
+    """Add each member's ``block`` in its bucket, and the number of blocks it meets, ``partners``.
+
+    The members outside the largest class lie in the first blocks, and only those meet all others.
+    So a large class is not compared with itself.
+    """
+    share = F.least(F.col("length") / _CHARACTERS_PER_BLOCK, F.lit(1))
+    share, is_outside = F.greatest(share, F.lit(1 / _TEXTS_PER_BLOCK)), F.expr("root != largest")
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.sum(share)).alias("blocks"),
+        F.ceil(F.sum(F.when(is_outside, share))).alias("first_blocks"),
+    )
+    sizes = stage(sizes, scratch)
+    blocks, first_blocks = F.col("blocks"), F.col("first_blocks")
+    block = F.pmod(F.xxhash64("node"), F.when(is_outside, first_blocks).otherwise(blocks))
+    partners = F.when(block < first_blocks, blocks).otherwise(first_blocks)
+    sized = Lookup(sizes).join(members, sizes, ["bucket"], ["node"])
+    return sized.withColumns({"block": block, "partners": partners})
+
+
+def _links_between_blocks(texts: pa.Table) -> pa.Table:
+    """Near pairs (a, b) that connect as much as all those of a ``block`` and its ``partner`` do.
+
+    Two texts that also share one of their ``earlier`` buckets are compared there.
+    """
+    texts = texts.sort_by("length")
+    names = "text", "limit", "block", "partner", "root"
+    text, limit, block, partner, root = (texts[name].to_pylist() for name in names)
+    earlier, links = list(map(set, texts["earlier"].to_pylist())), []
+    for shorter, longer in combinations(range(len(texts)), 2):
+        if (
+            block[shorter] == partner[longer]
+            and len(text[longer]) - len(text[shorter]) <= limit[longer]
+            and root[shorter] != root[longer]
+            and earlier[shorter].isdisjoint(earlier[longer])
+            and within_edits(text[shorter], text[longer], limit[longer])
+        ):
+            links.append((shorter, longer))
+            root = [root[shorter] if own == root[longer] else own for own in root]
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([texts["node"].take(end) for end in ends], ["a", "b"])
+
+
 class _Verifier:
-    """Reads the texts of the candidates once, and compares no two of them twice."""
+    """Reads the texts of the candidates once, and finds the near pairs among them."""
 
     def __init__(
         self,
@@ -226,9 +270,8 @@ class _Verifier:
         texts = documents.select(document_key().alias("node"), text_or_empty().alias("text"))
         self._texts = stage(texts.join(wanted, "node", "semi").distinct(), scratch)
         self._lookup = Lookup(self._texts, _TEXT_BROADCAST_SHARE)
-        longer = F.greatest("length", "pivot_length")
-        limit = F.floor((1 - min_similarity) * longer + 1e-9)
-        self._limit = limit if max_edits is None else F.least(limit, F.lit(max_edits))
+        self._max_edits, self._min_similarity = max_edits, min_similarity
+        self._limit = self._limit_at(F.greatest("length", "pivot_length"))
         self._scratch, self._tried = scratch, []
 
     def leader_links(self, members: DataFrame) -> DataFrame:
@@ -239,17 +282,40 @@ class _Verifier:
         chosen = F.min("pivot").alias("a"), F.min_by(self._limit, "pivot").alias("limit")
         return self._near(met.groupBy(F.col("node").alias("b")).agg(*chosen))
 
-    def links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """The near pairs (a, b) of a pivot and a member of its bucket that is in another class."""
-        pivots = pivots.selectExpr(
+    def pivot_links(self, members: DataFrame) -> DataFrame:
+        """The near pairs (a, b) of each bucket's pivot and its members that are in other classes.
+
+        The pivot is drawn by hash from outside the largest class, so it likely lies in any crowd
+        that its leader has missed.
+        """
+        outsiders = members.where("root != largest")
+        pivots = top_per_group(outsiders, ["bucket"], [F.xxhash64("node"), "node"], 1).selectExpr(
             "bucket", "node AS pivot", "root AS pivot_root", "length AS pivot_length"
         )
-        # A smaller member outside the largest class is a pivot too, and makes this pair itself.
-        is_new = "root != pivot_root AND (node > pivot OR root = largest)"
-        met = self._meet(members, pivots).where(is_new)
+        met = self._meet(members, stage(pivots, self._scratch)).where("root != pivot_root")
         ends = F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")
         return self._near(met.select(*ends, self._limit.alias("limit")).distinct())
 
+    def remaining_links(self, members: DataFrame) -> DataFrame:
+        """Near pairs (a, b) that connect all classes which any near pair in a bucket connects."""
+        seats = F.collect_list(F.struct("bucket", "block", "partners")).alias("seats")
+        seated = _in_blocks(members, self._scratch).groupBy("node", "root", "length").agg(seats)
+        texts = seated.join(self._texts, "node").select("*", F.inline("seats"))
+        dealt = texts.select(
+            *("node", "root", "text", "length", "bucket", "block"),
+            self._limit_at(F.col("length")).alias("limit"),
+            F.filter("seats.bucket", lambda other: other < F.col("bucket")).alias("earlier"),
+            F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("partner"),
+        )
+        dealt = dealt.withColumn("blocks", F.sort_array(F.array("block", "partner")))
+        dealt = spread(dealt, "bucket", "blocks", tasks=members.count() / _TEXTS_PER_BLOCK)
+        links = members.select("node", "node").toDF("a", "b").schema
+        return dealt.groupBy("bucket", "blocks").applyInArrow(_links_between_blocks, links)
+
+    def _limit_at(self, longer: Column) -> Column:
+        limit = F.floor((1 - self._min_similarity) * longer + 1e-9)
+        return limit if self._max_edits is None else F.least(limit, F.lit(self._max_edits))
+
     def _meet(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         met = Lookup(pivots).join(members, pivots, ["bucket"], ["node"])
         return met.where(F.abs(F.col("length") - F.col("pivot_length")) <= self._limit)

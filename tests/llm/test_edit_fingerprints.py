@@ -42,6 +42,11 @@ def reworded(text: str, share: float, seed: int) -> str:
     return " ".join(filter(None, words))
 
 
+def letters(seed: int, length: int = 90) -> str:
+    """A made-up text whose snippets of one character are those of any other."""
+    return "".join(random.Random(seed).choices("abc", k=length))
+
+
 def share_a_band(embedding: EditEmbedding, one: np.ndarray, other: np.ndarray) -> bool:
     return (one == other).reshape(-1, embedding.band_size).all(axis=1).any()
 
@@ -98,6 +103,39 @@ def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypat
     assert sum(compared) < 1.2 * len(rows)
 
 
+def test_the_pairs_of_a_bucket_of_distant_texts_are_not_shuffled(spark, monkeypatch):
+    shuffled, spread = [], classing.spread
+
+    def counting(rows, *keys, tasks):
+        shuffled.append(rows.count())
+        return spread(rows, *keys, tasks=tasks)
+
+    monkeypatch.setattr(classing, "spread", counting)
+    texts = [*map(letters, range(180)), *(edited(letters(n), 12, n) for n in range(100, 120))]
+    documents = corpus.frame(spark, [document(*row) for row in enumerate(texts)])
+    found = edit_classes(documents, snippets=SnippetBands(bands=1, snippet_size=1))
+    assert values(found, "doc_id", "class_id") == list(enumerate([*range(180), *range(100, 120)]))
+    assert sum(shuffled) < 8 * len(texts)
+
+
+def test_no_link_is_lost_between_blocks_or_overlapping_buckets(spark, monkeypatch):
+    monkeypatch.setattr(classing, "_TEXTS_PER_BLOCK", 7)
+    embedding, snippets = EditEmbedding(2, 2, 1), SnippetBands(bands=1)
+    texts = [edited(letters(n % 2, 30), n % 9, n) for n in range(120)]
+    rows = [document(*row) for row in enumerate(texts)]
+    prints, bands = embedding.embed(texts), snippets.keys(texts)
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if (share_a_band(embedding, prints[a], prints[b]) or any(bands[a] == bands[b]))
+        and levenshtein(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b])) // 10
+    ]
+    expected = corpus.smallest_linked_ids(rows, links)
+    assert 20 < len(set(expected)) < 80
+    found = edit_classes(corpus.frame(spark, rows), embedding, None, 0.9, snippets=snippets)
+    assert values(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
 def test_a_fingerprint_depends_on_its_text_alone():
     texts, embedding = [prose(1), "", prose(2, 900), "😀", prose(1)], EditEmbedding()
     together = embedding.embed(texts)
